@@ -32,9 +32,16 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 
 def to_matrix(vectors: ListColumn) -> np.ndarray:
-    """A non-empty column of equally long lists, one per matrix row."""
-    return flat_values(vectors).reshape(len(vectors), -1)
-
-
-def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """A non-empty column of equally long vectors, as lists or as packed 32-bit floats, one per matrix row."""
+    if pa.types.is_list(vectors.type):
+        return flat_values(vectors).reshape(len(vectors), -1)
+    packed = pa.concat_arrays(vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors])
+    return np.frombuffer(packed.buffers()[2], np.float32, packed.total_values_length // 4).reshape(len(vectors), -1)
+
+
+def from_matrix(matrix: np.ndarray, packed: bool = False) -> pa.Array:
+    """One list per matrix row, or with ``packed`` the row's bytes."""
+    if packed:
+        row = pa.binary(matrix.shape[1] * matrix.itemsize)
+        return pa.Array.from_buffers(row, len(matrix), [None, pa.py_buffer(matrix.ravel())]).cast(pa.binary())
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))

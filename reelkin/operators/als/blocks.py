@@ -2,7 +2,7 @@
 
 A *cell* is one (user, movie) with a ``target``, its ``weight`` and the ``n_ratings`` that it stands for. The cells
 of a side are gathered once into *problems*, one row per id, and hashed into blocks. A half step sends each fixed
-vector to the blocks that read it and cogroups them with their problems.
+vector to the blocks that read it and cogroups them with their problems. Several ``trial`` models can share a stage.
 
 An id with too many cells for one row is cut into parts in different blocks. Its parts return partial normal
 equations, which Spark sums before the id is solved. No task ever holds all of a hot user or movie.
@@ -11,6 +11,7 @@ equations, which Spark sums before the id is solved. No task ever holds all of a
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,15 +28,10 @@ from reelkin.sources.scratch import materialize
 
 OTHER_KIND = {"user": "movie", "movie": "user"}
 
-_SOLVED_SCHEMA = "id bigint, n_ratings bigint, readers array<int>, is_part boolean, factors array<float>"
+_SOLVED_COLUMNS = "trial int, id bigint, n_ratings bigint, readers array<int>, is_part boolean"
 
-
-@dataclass(frozen=True)
-class Penalty:
-    """A vector x with n ratings adds ``reg * n * |x|^2`` to the loss, plus ``x' background x`` if there is one."""
-
-    reg: float
-    background: np.ndarray | None = None
+# A block with fewer cells spends more time on starting its task than on solving.
+_MIN_BLOCK_CELLS = 20_000
 
 
 @dataclass(frozen=True)
@@ -48,13 +44,15 @@ class Layout:
     cut_ids: DataFrame
 
     @classmethod
-    def plan(cls, cells: DataFrame, kind: str) -> Layout:
+    def plan(cls, cells: DataFrame, kind: str, n_trials: int = 1) -> Layout:
+        """Use as few blocks as bound their size and occupy the cores, since most vectors go to every block."""
         limits = Limits.of(cells.sparkSession)
         per_block = math.ceil(limits.rows_per_task / 2)
         per_part = math.ceil(per_block / 10)
         sizes = cells.groupBy(f"{kind}_id").count().withColumn("parts", F.ceil(F.col("count") / per_part))
         n_cells, n_cut_ids = sizes.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("parts") > 1)).first()
-        n_blocks = max(2, math.ceil(n_cells / per_block), min(limits.cores, math.ceil(4 * n_cells / per_part)))
+        for_speed = min(limits.cores / n_trials, n_cells / _MIN_BLOCK_CELLS)
+        n_blocks = math.ceil(max(2, for_speed, n_cells / per_block))
         return cls(kind, n_blocks, n_cut_ids, sizes.where(F.col("parts") > 1).drop("count"))
 
     def place(self, cells: DataFrame) -> DataFrame:
@@ -69,9 +67,10 @@ class Layout:
     def problems(self, placed: DataFrame) -> DataFrame:
         """Gather placed cells by id and part. ``readers`` are the other side's blocks that need the id's vector."""
         other = OTHER_KIND[self.kind]
-        reader = F.col(f"{other}_block") if f"{other}_block" in placed.columns else F.lit(0)
-        cell = F.struct(F.col(f"{other}_id").alias("other"), "weight", "target", reader.alias("reader"))
-        gathered = placed.groupBy(f"{self.kind}_block", f"{self.kind}_id", f"{self.kind}_part").agg(
+        cell = F.struct(F.col(f"{other}_id").alias("other"), "weight", "target", F.col(f"{other}_block").alias("reader"))
+        key = [f"{self.kind}_block", f"{self.kind}_id", f"{self.kind}_part"]
+        # Gathering shrinks nothing, so it is not worth starting before the shuffle.
+        gathered = placed.repartition(*key).groupBy(key).agg(
             F.sum("n_ratings").alias("n_ratings"), F.sort_array(F.collect_list(cell)).alias("cells")
         )
         return gathered.select(
@@ -85,47 +84,73 @@ class Layout:
             F.col("cells.target").alias("targets"),
         )
 
-    def solve(self, problems: DataFrame, fixed: DataFrame, penalty: Penalty) -> DataFrame:
-        """The best ``factors`` of every id, given the other side's ``id``, ``factors`` and ``readers``."""
-        n_tasks = min(self.n_blocks, MAX_TASKS)
-        sent = fixed.select(F.explode("readers").alias("reader"), "id", "factors")
+    def solve(
+        self,
+        problems: DataFrame,
+        fixed: DataFrame,
+        regs: Sequence[float],
+        backgrounds: Sequence[np.ndarray] | None = None,
+        packed: bool = False,
+    ) -> DataFrame:
+        """The best ``factors`` per ``trial`` and ``id``, given the other side's with their ``readers``.
+
+        In trial t, a vector x with n ratings adds ``regs[t] * n * |x|^2 + x' backgrounds[t] x`` to the loss.
+        With ``packed`` the factors may come as raw bytes, which only another half step can read but Spark moves faster.
+        """
+        packed = packed and not self.n_cut_ids
+        backgrounds = backgrounds or [None] * len(regs)
+        n_tasks = min(len(regs) * self.n_blocks, MAX_TASKS)
+        posed = problems.selectExpr("*", f"explode(sequence(0, {len(regs) - 1})) AS trial")
+        posed = posed.selectExpr("*", f"trial * {self.n_blocks} + block AS slot")
+        sent = fixed.selectExpr("trial", "explode(readers) AS reader", "id AS other", "factors")
+        sent = sent.selectExpr(f"trial * {self.n_blocks} + reader AS destination", "other", "factors")
 
         def solve_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
-            return _solve_block(block, vectors, penalty)
+            trial = block["trial"][0].as_py()
+            return _solve_block(block, vectors, regs[trial], backgrounds[trial], packed)
 
         solved = (
-            problems.repartitionById(n_tasks, "block")
-            .groupBy("block")
-            .cogroup(sent.repartitionById(n_tasks, "reader").groupBy("reader"))
-            .applyInArrow(solve_block, _SOLVED_SCHEMA)
+            posed.repartitionById(n_tasks, "slot")
+            .groupBy("slot")
+            .cogroup(sent.repartitionById(n_tasks, "destination").groupBy("destination"))
+            .applyInArrow(solve_block, f"{_SOLVED_COLUMNS}, factors {'binary' if packed else 'array<float>'}")
         )
         if not self.n_cut_ids:
-            return solved.drop("is_part")
+            return solved
         solved = materialize(solved)
         whole = solved.where(~F.col("is_part")).drop("is_part")
-        return whole.unionByName(_solve_from_parts(solved.where("is_part"), penalty))
+        return whole.unionByName(_solve_from_parts(solved.where("is_part"), regs, backgrounds))
 
 
-def _solve_block(problems: pa.Table, vectors: pa.Table, penalty: Penalty) -> pa.Table:
-    fixed, row_of = to_matrix(vectors["factors"]), pd.Index(vectors["id"].to_numpy())
+def readers_per_id(parts: DataFrame, *keys: str) -> DataFrame:
+    """Unite the ``readers`` of an id's parts."""
+    each = parts.select(*keys, F.explode("readers").alias("reader")).distinct()
+    return each.groupBy(*keys).agg(F.collect_list("reader").alias("readers"))
+
+
+def _solve_block(
+    problems: pa.Table, vectors: pa.Table, reg: float, background: np.ndarray | None, packed: bool
+) -> pa.Table:
+    fixed, row_of = to_matrix(vectors["factors"]), pd.Index(vectors["other"].to_numpy())
     is_part = problems["is_part"].to_numpy()
-    whole, parts = problems.filter(~is_part), problems.filter(is_part)
+    whole, parts = problems.filter(~is_part) if is_part.any() else problems, problems.filter(is_part)
 
     def cells(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return row_of.get_indexer(flat_values(rows["others"])), flat_values(rows["weights"]), flat_values(rows["targets"])
+        others, weights, targets = (flat_values(rows[name]) for name in ("others", "weights", "targets"))
+        return row_of.get_indexer(others), weights, targets
 
     def with_factors(rows: pa.Table, factors: np.ndarray) -> pa.Table:
-        kept = rows.select(["id", "n_ratings", "readers", "is_part"])
-        return kept.append_column("factors", from_matrix(factors.astype(np.float32, copy=False)))
+        kept = rows.select(["trial", "id", "n_ratings", "is_part"])
+        kept = kept.add_column(3, "readers", rows["readers"].cast(pa.list_(pa.int32())))
+        return kept.append_column("factors", from_matrix(factors.astype(np.float32, copy=False), packed))
 
-    lengths, penalties = list_lengths(whole["others"]), penalty.reg * whole["n_ratings"].to_numpy()[:, None]
-    if penalty.background is None:
+    lengths, penalties = list_lengths(whole["others"]), reg * whole["n_ratings"].to_numpy()[:, None]
+    if background is None:
         factors = solve_ridges(fixed, lengths, *cells(whole), penalties)
     else:
         # Along its own axes the background is just one more penalty per coordinate.
-        spread, axes = np.linalg.eigh(penalty.background)
-        rotated = (fixed @ axes).astype(np.float32)
-        factors = solve_ridges(rotated, lengths, *cells(whole), penalties + spread.clip(0)) @ axes.T
+        spread, axes = (part.astype(np.float32) for part in np.linalg.eigh(background))
+        factors = solve_ridges(fixed @ axes, lengths, *cells(whole), penalties + spread.clip(0)) @ axes.T
 
     results = [with_factors(whole, factors)]
     for part in (parts.slice(row, 1) for row in range(len(parts))):
@@ -134,28 +159,29 @@ def _solve_block(problems: pa.Table, vectors: pa.Table, penalty: Penalty) -> pa.
     return pa.concat_tables(results)
 
 
-def _solve_from_parts(parts: DataFrame, penalty: Penalty) -> DataFrame:
-    @F.arrow_udf("array<float>")
-    def solve(equations: pa.Array, n_ratings: pa.Array) -> pa.Array:
-        flat = to_matrix(equations)
-        rank = math.isqrt(flat.shape[1])
-        grams, right_sides = np.split(flat.reshape(-1, rank, rank + 1), [rank], axis=2)
-        damping = penalty.reg * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
-        background = 0 if penalty.background is None else penalty.background
-        return from_matrix(np.linalg.solve(grams + damping + background, right_sides)[:, :, 0].astype(np.float32))
+def _solve_from_parts(parts: DataFrame, regs: Sequence[float], backgrounds: Sequence[np.ndarray | None]) -> DataFrame:
+    def solve_one(trial: int, n_ratings: int, sums: np.ndarray) -> np.ndarray:
+        rank = math.isqrt(len(sums))
+        equations = sums.reshape(rank, rank + 1)
+        penalty = regs[trial] * n_ratings * np.eye(rank) + (0 if backgrounds[trial] is None else backgrounds[trial])
+        return np.linalg.solve(equations[:, :-1] + penalty, equations[:, -1]).astype(np.float32)
+
+    @F.pandas_udf("array<float>")
+    def solve(trials: pd.Series, n_ratings: pd.Series, sums: pd.Series) -> pd.Series:
+        return pd.Series(map(solve_one, trials, n_ratings, sums))
 
-    sums = parts.select("id", F.posexplode("factors")).groupBy("id", "pos").agg(F.sum("col").alias("total"))
-    equations = sums.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("sums"))
-    counts = parts.groupBy("id").agg(F.sum("n_ratings").alias("n_ratings"))
-    readers = parts.select("id", F.explode("readers")).distinct().groupBy("id").agg(F.collect_list("col").alias("readers"))
-    joined = equations.join(counts, "id").join(readers, "id")
-    return joined.select("id", "n_ratings", "readers", solve("sums", "n_ratings").alias("factors"))
+    key = ["trial", "id"]
+    entries = parts.select(*key, F.posexplode("factors")).groupBy(*key, "pos").agg(F.sum("col").alias("total"))
+    equations = entries.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("sums"))
+    counts = parts.groupBy(key).agg(F.sum("n_ratings").alias("n_ratings"))
+    joined = equations.join(counts, key).join(readers_per_id(parts, *key), key)
+    return joined.select(*key, "n_ratings", "readers", solve("trial", "n_ratings", "sums").alias("factors"))
 
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """The sum of the outer products of all ``factors`` with themselves."""
 
-    def partial_sum(batches):
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((rank, rank))
         for batch in batches:
             matrix = to_matrix(batch["factors"]).astype(float)

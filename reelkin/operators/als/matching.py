@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrays import flat_values, list_lengths, to_matrix
+from reelkin.functions.arrays import ListColumn, flat_values, list_lengths, to_matrix
 from reelkin.operators.top import top_per_group
 from reelkin.settings import MAX_TASKS, Limits
 
@@ -26,8 +26,9 @@ def best_matches(
     n_candidates: int,
     n: int,
     excluded: DataFrame | None = None,
+    cosine: bool = False,
 ) -> DataFrame:
-    """The exact top ``n`` per seeker as ``id``, ``rank``, ``match`` and ``score``.
+    """The exact top ``n`` per seeker as ``id``, ``rank``, ``match`` and ``score``: the dot product or the cosine.
 
     Seekers and candidates have an ``id`` and ``factors``; ``excluded`` has two columns, a seeker and a candidate.
     Both sides are hashed into blocks of bounded size. A task scores one block against one block and returns only
@@ -59,22 +60,27 @@ def best_matches(
         return tiled.repartitionById(n_tasks, "tile").groupBy("tile")
 
     def match(askers: pa.Table, offers: pa.Table) -> pa.Table:
-        return _match_tile(askers, offers, n)
+        return _match_tile(askers, offers, n, cosine)
 
     offered = offered.withColumnsRenamed({"id": "match", "factors": "match_factors"})
     matches = by_tile(asking).cogroup(by_tile(offered)).applyInArrow(match, _MATCH_SCHEMA)
     return matches if columns == 1 else top_per_group(matches, ["id"], [-F.col("score"), "match"], n)
 
 
-def _match_tile(seekers: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
+def _match_tile(seekers: pa.Table, candidates: pa.Table, n: int, cosine: bool) -> pa.Table:
+    def vectors(column: ListColumn) -> np.ndarray:
+        matrix = to_matrix(column)
+        lengths = np.linalg.norm(matrix.astype(float), axis=1, keepdims=True) if cosine else 1
+        return (matrix / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+
     if not len(seekers) or not len(candidates):
         return _NO_MATCHES
     candidates = candidates.sort_by("match")
-    offered, matches = to_matrix(candidates["match_factors"]), pd.Index(candidates["match"].to_numpy())
+    offered, matches = vectors(candidates["match_factors"]), pd.Index(candidates["match"].to_numpy())
     n, at_once = min(n, len(matches)), max(1, _SCORES_AT_ONCE // len(matches))
     found = []
     for some in seekers.to_batches(at_once):
-        losses = -to_matrix(some["factors"]) @ offered.T
+        losses = -vectors(some["factors"]) @ offered.T
         if "excluded" in some.column_names:
             owners = np.repeat(np.arange(len(some)), list_lengths(some["excluded"]))
             barred = matches.get_indexer(flat_values(some["excluded"]))

@@ -73,11 +73,8 @@ class FactorModel:
 
     def similar_movies(self, n: int = NEIGHBORS) -> DataFrame:
         """Each movie with its ``n`` nearest ``neighbors`` by cosine, and those ``similarities``."""
-        length = F.col("length")
-        units = self.movies.withColumn("length", F.sqrt(dot(F.col("factors"), F.col("factors")))).select(
-            "id", F.transform("factors", lambda x: F.zeroifnull(F.try_divide(x, length)).cast("float")).alias("factors")
-        )
-        matches = best_matches(units, self.n_movies, units, self.n_movies, n, self.movies.select("id", "id"))
+        itself = self.movies.select("id", "id")
+        matches = best_matches(self.movies, self.n_movies, self.movies, self.n_movies, n, itself, cosine=True)
         ranked = F.sort_array(F.collect_list(F.struct("rank", "match", "score"))).alias("ranked")
         return self.movies.join(matches.groupBy("id").agg(ranked), "id", "left").select(
             F.col("id").alias("movie_id"),

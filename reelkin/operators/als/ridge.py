@@ -6,8 +6,8 @@ import numpy as np
 
 from reelkin.functions.arrays import run_starts
 
-_NUMBERS_AT_ONCE = 250_000
-_PADDING = 1.15
+_NUMBERS_AT_ONCE = 200_000
+_PADDING = 1.1
 
 
 def solve_ridges(
@@ -21,35 +21,40 @@ def solve_ridges(
     """For each run of cells, the x minimizing sum(weight * (fixed[other] . x - target)^2) + sum(penalty * x^2).
 
     ``penalties`` has a row per run, of one positive number or of one per coordinate. Runs of like length are padded
-    and solved together. A run shorter than the rank, as most are, is solved in its smaller dual form.
+    with an empty cell and solved together.
     """
-    rank = fixed.shape[1]
-    starts, root_weights = run_starts(lengths), np.sqrt(weights)
-    shrink = (penalties**-0.5).astype(fixed.dtype)
-    solved = np.empty((len(lengths), rank), fixed.dtype)
+    rank, starts, roots = fixed.shape[1], run_starts(lengths), np.sqrt(weights)
+    weighted = np.flatnonzero(weights != 1)
+    rows = np.concatenate([fixed, fixed[others[weighted]] * roots[weighted, None], np.zeros_like(fixed[:1])])
+    row_of_cell, wanted = np.append(others, -1), np.pad(targets * roots, (0, 1))
+    row_of_cell[weighted] = len(fixed) + np.arange(len(weighted))
+
+    solved, penalties = np.empty((len(lengths), rank), fixed.dtype), penalties.astype(fixed.dtype)
     classes = np.ceil(np.log(lengths) / np.log(_PADDING))
     for size_class in np.unique(classes):
         alike = np.flatnonzero(classes == size_class)
         steps = np.arange(lengths[alike].max())
         at_once = max(1, _NUMBERS_AT_ONCE // (len(steps) * rank))
         for runs in np.split(alike, range(at_once, len(alike), at_once)):
-            real = steps < lengths[runs, None]
-            cells = (starts[runs, None] + steps) * real
-            scale = (root_weights[cells] * real)[:, :, None]
-            design = fixed[others[cells]]
-            design *= scale
-            design *= shrink[runs, None, :]
-            wanted = targets[cells, None] * scale
-            if len(steps) < rank:
-                best = design.mT @ _solve_damped(design @ design.mT, wanted)
-            else:
-                best = _solve_damped(design.mT @ design, design.mT @ wanted)
-            solved[runs] = best[:, :, 0] * shrink[runs]
+            cells = np.where(steps < lengths[runs, None], starts[runs, None] + steps, -1)
+            designs = rows.take(row_of_cell[cells], axis=0)
+            solved[runs] = _solve_stack(designs, wanted[cells, None], penalties[runs])
     return solved
 
 
-def _solve_damped(grams: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
-    grams += np.eye(grams.shape[1], dtype=grams.dtype)
+def _solve_stack(designs: np.ndarray, wanted: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """With fewer cells than coordinates, as most movies have, the dual form is the smaller system."""
+    _, n_cells, rank = designs.shape
+    if n_cells >= rank:
+        return _solve_damped(designs.mT @ designs, penalties, designs.mT @ wanted)[:, :, 0]
+    if penalties.shape[1] == 1:
+        return (designs.mT @ _solve_damped(designs @ designs.mT, penalties, wanted))[:, :, 0]
+    shrunk = (designs / penalties[:, None, :]).mT
+    return (shrunk @ _solve_damped(designs @ shrunk, 1, wanted))[:, :, 0]
+
+
+def _solve_damped(grams: np.ndarray, diagonals: np.ndarray | int, right_sides: np.ndarray) -> np.ndarray:
+    np.einsum("nii->ni", grams)[:] += diagonals
     return np.linalg.solve(grams, right_sides)
 
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import astuple, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.concurrency import in_parallel
 from reelkin.functions.values import all_present
-from reelkin.operators.als.blocks import OTHER_KIND, Layout, Penalty, gram_matrix
+from reelkin.operators.als.blocks import OTHER_KIND, Layout, gram_matrix, readers_per_id
 from reelkin.operators.als.model import AlsSettings, FactorModel
 from reelkin.operators.skew import lookup
 from reelkin.operators.splits import usable
@@ -40,48 +40,56 @@ def preference_cells(ratings: DataFrame, alpha: float) -> DataFrame:
 
 
 class Trainer:
-    """Training rows laid out once for any number of fits.
+    """Training rows laid out once, for fitting ``n_trials`` models at a time.
 
     With ``implicit_alpha`` the models learn which movies a user rates at all, instead of the stars given.
     """
 
-    def __init__(self, train: DataFrame, implicit_alpha: float | None = None) -> None:
+    def __init__(self, train: DataFrame, implicit_alpha: float | None = None, n_trials: int = 1) -> None:
         spark = train.sparkSession
         self._implicit = implicit_alpha is not None
         self.cells = materialize(preference_cells(train, implicit_alpha) if self._implicit else rating_cells(train))
-        layouts = in_parallel(spark, lambda kind: Layout.plan(self.cells, kind), OTHER_KIND)
+        layouts = in_parallel(spark, lambda kind: Layout.plan(self.cells, kind, n_trials), OTHER_KIND)
         placed = layouts[0].place(layouts[1].place(self.cells))
         problems = in_parallel(spark, lambda layout: materialize(layout.problems(placed)), layouts)
         self._layouts, self._problems = dict(zip(OTHER_KIND, layouts)), dict(zip(OTHER_KIND, problems))
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        return next(self.fit_in_stages(settings, [settings.max_iter]))
+        return self.fit_all([settings])[0]
 
-    def fit_in_stages(self, settings: AlsSettings, stops: Sequence[int]) -> Iterator[FactorModel]:
-        """The models that one run passes after each of the given iteration counts, in ascending order.
+    def fit_all(self, points: Sequence[AlsSettings]) -> list[FactorModel]:
+        """Fit a model for each of the settings, all in the same stages.
 
-        Vectors are stored every few iterations, so losing an executor repeats only those.
+        Settings that differ only in iterations share a trial. Vectors are stored every few iterations, so losing an
+        executor repeats only those.
         """
-        users = self._problems["user"].select("id", "readers", _random_vector(settings).alias("factors"))
-        if self._layouts["user"].n_cut_ids:
-            users = _one_row_per_id(users, settings)
-        for iteration in range(1, max(stops) + 1):
-            movies = self._half_step("movie", users, settings)
-            if iteration in stops:
-                movies = materialize(movies)
-            users = self._half_step("user", movies, settings)
-            if iteration in stops or iteration % _ITERATIONS_PER_PLAN == 0:
+        last = max(point.max_iter for point in points)
+        trials = sorted({replace(point, max_iter=last) for point in points}, key=astuple, reverse=True)
+        users, models = self._first_users(trials), {}
+        for iteration in range(1, last + 1):
+            finished = [point for point in points if point.max_iter == iteration]
+            movies = self._half_step("movie", users, trials, is_result=bool(finished))
+            users = self._half_step("user", movies, trials, is_result=bool(finished))
+            if iteration % _ITERATIONS_PER_PLAN == 0 and not (finished or self._implicit):
                 users = materialize(users)
-            if iteration in stops:
-                reached = replace(settings, max_iter=iteration)
-                yield FactorModel(users.select(_VECTOR_COLUMNS), movies.select(_VECTOR_COLUMNS), reached)
+            for point in finished:
+                in_trial = F.col("trial") == trials.index(replace(point, max_iter=last))
+                models[point] = FactorModel(*(side.where(in_trial)[_VECTOR_COLUMNS] for side in (users, movies)), point)
+        return [models[point] for point in points]
+
+    def _first_users(self, trials: Sequence[AlsSettings]) -> DataFrame:
+        users = self._problems["user"]
+        if self._layouts["user"].n_cut_ids:
+            users = readers_per_id(users, "id")
+        starts = F.array(*map(_random_vector, trials))
+        return users.select("id", "readers", F.posexplode(starts).alias("trial", "factors"))
 
-    def _half_step(self, kind: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-        background = None
+    def _half_step(self, kind: str, fixed: DataFrame, trials: Sequence[AlsSettings], is_result: bool) -> DataFrame:
+        regs, backgrounds = [trial.reg for trial in trials], None
         if self._implicit:
-            fixed = materialize(fixed)
-            background = gram_matrix(fixed, settings.rank)
-        return self._layouts[kind].solve(self._problems[kind], fixed, Penalty(settings.reg, background))
+            backgrounds = [gram_matrix(fixed.where(F.col("trial") == n), trial.rank) for n, trial in enumerate(trials)]
+        solved = self._layouts[kind].solve(self._problems[kind], fixed, regs, backgrounds, packed=not is_result)
+        return materialize(solved) if is_result or self._implicit else solved
 
 
 def _random_vector(settings: AlsSettings) -> Column:
@@ -91,11 +99,6 @@ def _random_vector(settings: AlsSettings) -> Column:
     return F.transform(places, lambda place: (F.xxhash64(F.lit(settings.seed), "id", place) * scale).cast("float"))
 
 
-def _one_row_per_id(parts: DataFrame, settings: AlsSettings) -> DataFrame:
-    readers = parts.select("id", F.explode("readers").alias("reader")).distinct()
-    return readers.groupBy("id").agg(F.collect_list("reader").alias("readers")).withColumn("factors", _random_vector(settings))
-
-
 def fit(train: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit one explicit-feedback model. Rows without a user, a movie or a finite rating are ignored."""
     return Trainer(train).fit(settings)
@@ -109,10 +112,10 @@ def fold_in(kind: str, ratings: DataFrame, fixed: DataFrame, reg: float) -> Data
     other = f"{OTHER_KIND[kind]}_id"
     cells = materialize(rating_cells(lookup(ratings, fixed.select(F.col("id").alias(other)), other, "left_semi")))
     layout = Layout.plan(cells, kind)
-    placed = layout.place(cells)
-    reads = placed.select(F.col(other).alias("id"), F.col(f"{kind}_block").alias("reader")).distinct()
-    needed = fixed.join(reads.groupBy("id").agg(F.collect_list("reader").alias("readers")), "id")
-    return materialize(layout.solve(layout.problems(placed), needed, Penalty(reg)).select(_VECTOR_COLUMNS))
+    placed = layout.place(cells).withColumn(f"{OTHER_KIND[kind]}_block", F.lit(0))
+    reads = placed.select(F.col(other).alias("id"), F.array(f"{kind}_block").alias("readers"))
+    needed = fixed.join(readers_per_id(reads, "id"), "id").withColumn("trial", F.lit(0))
+    return materialize(layout.solve(layout.problems(placed), needed, [reg]).select(_VECTOR_COLUMNS))
 
 
 def with_new_users(model: FactorModel, ratings: DataFrame) -> FactorModel:

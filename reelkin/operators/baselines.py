@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.metrics import prediction_error
-from reelkin.operators.skew import fits_broadcast, lookup
+from reelkin.operators.skew import lookup
 from reelkin.operators.splits import held_out, held_out_names, rows_of, usable
+from reelkin.settings import Limits
 from reelkin.sources.scratch import materialize
 
 MEAN_PREDICTORS = ["global_mean", "movie_mean", "user_mean"]
 
-_PASSES_PER_PLAN = 2
+_PASSES_PER_PLAN = 4
 
 
 def mean_predictions(labeled: DataFrame) -> DataFrame:
@@ -58,35 +59,40 @@ def fit_biases(ratings: DataFrame, damping: float = 10.0, passes: int = 20) -> D
 
     Each pass sets the movies' biases given the users', then the users' given the movies'. ``damping`` acts as that
     many extra rows at the mean, which keeps the bias of a rarely seen user or movie near zero.
+
+    Repeats are merged, so a user has at most a row per movie, and those rows stay partitioned by user. A pass then
+    finds the users' biases in place and shuffles only partial sums per movie.
     """
     if passes < 1:
         raise ValueError("The bias model needs at least one pass")
-    per_cell = usable(ratings).groupBy("user_id", "movie_id")
-    cells = materialize(per_cell.agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
-    mean, n_users, n_movies = cells.agg(
-        F.try_divide(F.sum("total"), F.sum("n")), F.count_distinct("user_id"), F.count_distinct("movie_id")
-    ).first()
-    global_mean = F.lit(mean).cast("double")
-    sizes = {"user_id": n_users, "movie_id": n_movies}
-
-    def solve(key: str, other: str, fixed: DataFrame | None) -> DataFrame:
-        if fixed is None:
-            known = cells.withColumn("bias", F.lit(0.0))
-        else:
-            known = lookup(cells, fixed.select(other, "bias"), other, table_rows=sizes[other])
-        residual = F.col("total") - F.col("n") * (global_mean + F.col("bias"))
-        bias = F.sum(residual) / (F.sum("n") + damping)
-        solved = known.groupBy(key).agg(F.sum("n").alias("n_ratings"), bias.alias("bias"))
-        return solved if fits_broadcast(solved, sizes[key]) else materialize(solved)
-
-    users = None
-    for number in range(1, passes + 1):
-        movies = solve("movie_id", "user_id", users)
-        if number % _PASSES_PER_PLAN == 0 or number == passes:
-            movies = materialize(movies)
-        users = solve("user_id", "movie_id", movies)
-
-    def of_kind(kind: str, biases: DataFrame) -> DataFrame:
-        return biases.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), "n_ratings", "bias")
-
-    return of_kind("user", users).unionByName(of_kind("movie", movies)).withColumn("global_mean", global_mean)
+    rated = usable(ratings)
+    mean, n_rows, n_movies = rated.agg(F.avg("rating"), F.count("*"), F.count_distinct("movie_id")).first()
+    global_mean, n = F.lit(mean).cast("double"), F.col("n")
+    cells = (
+        rated.groupBy("user_id", "movie_id")
+        .agg(F.count("*").alias("n"), F.sum(F.col("rating") - global_mean).alias("excess"))
+        .repartition(Limits.of(ratings.sparkSession).tasks_for(n_rows), "user_id")
+        .persist()
+    )
+
+    def biases(rows: DataFrame, kind: str, others: Column) -> DataFrame:
+        bias = F.sum(F.col("excess") - n * others) / (F.sum(n) + damping)
+        return rows.groupBy(f"{kind}_id").agg(F.sum(n).alias("n_ratings"), bias.alias("bias"))
+
+    def given(movies: DataFrame) -> DataFrame:
+        return lookup(cells, movies.drop("n_ratings"), "movie_id", table_rows=n_movies)
+
+    of_user = Window.partitionBy("user_id")
+    user_bias = F.sum(F.col("excess") - n * F.col("bias")).over(of_user) / (F.sum(n).over(of_user) + damping)
+    try:
+        movies = biases(cells, "movie", F.lit(0.0))
+        for number in range(2, passes + 1):
+            movies = biases(given(movies).withColumn("user_bias", user_bias), "movie", F.col("user_bias"))
+            if number % _PASSES_PER_PLAN == 0 or number == passes:
+                movies = materialize(movies)
+        users = materialize(biases(given(movies), "user", F.col("bias")))
+    finally:
+        cells.unpersist()
+
+    both = users.select(F.lit("user"), "*").union(movies.select(F.lit("movie"), "*"))
+    return both.toDF("kind", "id", "n_ratings", "bias").withColumn("global_mean", global_mean)

@@ -205,14 +205,14 @@ def _tile_of_sets(sets: pa.Table) -> Tile:
     bucket, left_block, right_block = _tile_key(sets)
     left = sets.filter(sets["is_left"])
     right = left if left_block == right_block else sets.filter(~sets["is_left"].to_numpy())
-    common = _overlaps(left["elements"], right["elements"])
+    common = overlaps(left["elements"], right["elements"])
     if right is left:
         np.fill_diagonal(common, 0)
     sides = [side[name].to_numpy().astype(np.int64) for side in (left, right) for name in ("id", "size")]
     return Tile(bucket, left_block, right_block, *sides, common)
 
 
-def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+def overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     """The intersection size of every left set with every right set."""
     owners = [np.repeat(np.arange(len(side)), list_lengths(side)) for side in (left, right)]
     all_codes, distinct = pd.factorize(np.concatenate([flat_values(left), flat_values(right)]))

@@ -35,7 +35,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> HotKeys:
-        key_hash = F.xxhash64(F.lit(0), *keys)
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
         sizes = rows.groupBy(key_hash).agg(F.sum(F.lit(1) if weight is None else weight).alias("size"))
         hot = sizes.where(F.col("size") > Limits.of(rows.sparkSession).rows_per_task)
         return cls(key_hash, dict(hot.orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()))
