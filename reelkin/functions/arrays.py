@@ -27,21 +27,33 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(run_starts(lengths), lengths)
 
 
-def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+def _offsets(lengths: np.ndarray) -> pa.Array:
+    return pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+
+
+def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(_offsets(lengths), values)
+
+
+def pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Each run of values as its raw bytes."""
+    offsets, data = _offsets(lengths * values.itemsize).buffers()[1], pa.py_buffer(values.tobytes())
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, data])
+
+
+def unpack(runs: ListColumn, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and lengths that ``pack`` was given."""
+    values = np.frombuffer(b"".join(runs.to_numpy(zero_copy_only=False)), dtype)
+    return values, pc.binary_length(runs).to_numpy().astype(np.int64) // values.itemsize
 
 
 def to_matrix(vectors: ListColumn) -> np.ndarray:
     """A non-empty column of equally long vectors, as lists or as packed 32-bit floats, one per matrix row."""
-    if pa.types.is_list(vectors.type):
-        return flat_values(vectors).reshape(len(vectors), -1)
-    packed = pa.concat_arrays(vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors])
-    return np.frombuffer(packed.buffers()[2], np.float32, packed.total_values_length // 4).reshape(len(vectors), -1)
+    values = flat_values(vectors) if pa.types.is_list(vectors.type) else unpack(vectors, np.float32)[0]
+    return values.reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray, packed: bool = False) -> pa.Array:
     """One list per matrix row, or with ``packed`` the row's bytes."""
-    if packed:
-        row = pa.binary(matrix.shape[1] * matrix.itemsize)
-        return pa.Array.from_buffers(row, len(matrix), [None, pa.py_buffer(matrix.ravel())]).cast(pa.binary())
-    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+    lengths = np.full(len(matrix), matrix.shape[1])
+    return pack(matrix, lengths) if packed else to_lists(matrix.ravel(), lengths)

@@ -56,15 +56,16 @@ def merge_movie_delivery(
 ) -> DataFrame:
     """Upsert delivered CSV lines into the catalog at ``table_path`` and return it, with each movie's ``status``.
 
-    Lines that cannot be trusted go to quarantine with their file, line number and fault. ``initial`` gives the
-    movies that a catalog starts from, and is ignored once it exists.
+    Lines that cannot be trusted go to quarantine with their file, line number and fault, under the ``version`` of the
+    catalog that they missed. ``initial`` gives the movies that a catalog starts from, and is ignored once it exists.
     """
     table = catalog_table(lines.sparkSession, table_path)
     parsed, is_sound = parse_movie_lines(lines), F.col("fault").isNull()
-    rejected = write_parquet(parsed.where(~is_sound).select(*lines.columns, "fault"), quarantine_path)
+    rejected_path = f"{quarantine_path}/version={table.version() + 1}"
+    rejected = write_parquet(parsed.where(~is_sound).select(*lines.columns, "fault"), rejected_path)
     before = initial if initial is not None and table.version() < 0 else table.read()
     table.publish(changes.upsert_movies(before, parsed.where(is_sound)))
-    log.info("Merged the delivery; %d lines are in quarantine at %s", rejected.count(), quarantine_path)
+    log.info("Merged the delivery; %d lines are in quarantine at %s", rejected.count(), rejected_path)
     return table.read()
 
 

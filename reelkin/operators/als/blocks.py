@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrays import flat_values, from_matrix, list_lengths, to_matrix
+from reelkin.functions.arrays import from_matrix, pack, to_matrix, unpack
 from reelkin.operators.als.ridge import normal_equations, solve_ridges
 from reelkin.operators.skew import lookup
 from reelkin.settings import MAX_TASKS, Limits
@@ -28,11 +28,17 @@ from reelkin.sources.scratch import materialize
 
 OTHER_KIND = {"user": "movie", "movie": "user"}
 
-_SOLVED_COLUMNS = "trial int, id bigint, n_ratings bigint, readers array<int>, is_part boolean"
+_ID_COLUMNS = "id bigint, n_ratings bigint, readers array<int>, is_part boolean"
+
+# Every iteration reads all cells, and Spark hands over one run of bytes far faster than a list of structs.
+_CELL = np.dtype([("other", np.int64), ("weight", np.float32), ("target", np.float32)])
 
 # A block with fewer cells spends more time on starting its task than on solving.
 _MIN_BLOCK_CELLS = 20_000
 
+# Beside squares this many times its size, a penalty would drown in the error of 32-bit arithmetic.
+_SINGLE_PRECISION_RANGE = 2000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -66,23 +72,11 @@ class Layout:
 
     def problems(self, placed: DataFrame) -> DataFrame:
         """Gather placed cells by id and part. ``readers`` are the other side's blocks that need the id's vector."""
-        other = OTHER_KIND[self.kind]
-        cell = F.struct(F.col(f"{other}_id").alias("other"), "weight", "target", F.col(f"{other}_block").alias("reader"))
-        key = [f"{self.kind}_block", f"{self.kind}_id", f"{self.kind}_part"]
-        # Gathering shrinks nothing, so it is not worth starting before the shuffle.
-        gathered = placed.repartition(*key).groupBy(key).agg(
-            F.sum("n_ratings").alias("n_ratings"), F.sort_array(F.collect_list(cell)).alias("cells")
-        )
-        return gathered.select(
-            F.col(f"{self.kind}_block").alias("block"),
-            F.col(f"{self.kind}_id").alias("id"),
-            "n_ratings",
-            F.array_distinct("cells.reader").alias("readers"),
-            F.col(f"{self.kind}_part").isNotNull().alias("is_part"),
-            F.col("cells.other").alias("others"),
-            F.col("cells.weight").alias("weights"),
-            F.col("cells.target").alias("targets"),
-        )
+        own, other = self.kind, OTHER_KIND[self.kind]
+        names = {f"{own}_block": "block", f"{own}_id": "id", f"{own}_part": "part"}
+        cells = placed.withColumnsRenamed({**names, f"{other}_id": "other", f"{other}_block": "reader"})
+        by_block = cells.repartitionById(min(self.n_blocks, MAX_TASKS), "block").groupBy("block")
+        return by_block.applyInArrow(_gather_block, f"block int, {_ID_COLUMNS}, cells binary")
 
     def solve(
         self,
@@ -113,7 +107,7 @@ class Layout:
             posed.repartitionById(n_tasks, "slot")
             .groupBy("slot")
             .cogroup(sent.repartitionById(n_tasks, "destination").groupBy("destination"))
-            .applyInArrow(solve_block, f"{_SOLVED_COLUMNS}, factors {'binary' if packed else 'array<float>'}")
+            .applyInArrow(solve_block, f"trial int, {_ID_COLUMNS}, factors {'binary' if packed else 'array<float>'}")
         )
         if not self.n_cut_ids:
             return solved
@@ -128,33 +122,53 @@ def readers_per_id(parts: DataFrame, *keys: str) -> DataFrame:
     return each.groupBy(*keys).agg(F.collect_list("reader").alias("readers"))
 
 
+def _gather_block(cells: pa.Table) -> pa.Table:
+    cells = cells.sort_by([(name, "ascending") for name in ("id", "part", "other")])
+    runs = cells.group_by(["block", "id", "part"], use_threads=False).aggregate(
+        [("n_ratings", "sum"), ("reader", "distinct"), ("other", "count")]
+    )
+    runs = runs.sort_by([("id", "ascending"), ("part", "ascending")])
+    records = np.rec.fromarrays([cells[name].to_numpy() for name in _CELL.names], _CELL)
+    return pa.table(
+        {
+            "block": runs["block"],
+            "id": runs["id"],
+            "n_ratings": runs["n_ratings_sum"],
+            "readers": runs["reader_distinct"],
+            "is_part": runs["part"].is_valid(),
+            "cells": pack(records, runs["other_count"].to_numpy()),
+        }
+    )
+
+
 def _solve_block(
     problems: pa.Table, vectors: pa.Table, reg: float, background: np.ndarray | None, packed: bool
 ) -> pa.Table:
     fixed, row_of = to_matrix(vectors["factors"]), pd.Index(vectors["other"].to_numpy())
+    if np.abs(fixed).max() > math.sqrt(_SINGLE_PRECISION_RANGE * reg):
+        fixed = fixed.astype(np.float64)
     is_part = problems["is_part"].to_numpy()
-    whole, parts = problems.filter(~is_part) if is_part.any() else problems, problems.filter(is_part)
+    whole, parts = problems.filter(~is_part), problems.filter(is_part)
 
-    def cells(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        others, weights, targets = (flat_values(rows[name]) for name in ("others", "weights", "targets"))
-        return row_of.get_indexer(others), weights, targets
+    def runs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        cells, lengths = unpack(rows["cells"], _CELL)
+        return lengths, row_of.get_indexer(cells["other"]), cells["weight"], cells["target"]
 
     def with_factors(rows: pa.Table, factors: np.ndarray) -> pa.Table:
-        kept = rows.select(["trial", "id", "n_ratings", "is_part"])
-        kept = kept.add_column(3, "readers", rows["readers"].cast(pa.list_(pa.int32())))
+        kept = rows.select(["trial", "id", "n_ratings", "readers", "is_part"])
         return kept.append_column("factors", from_matrix(factors.astype(np.float32, copy=False), packed))
 
-    lengths, penalties = list_lengths(whole["others"]), reg * whole["n_ratings"].to_numpy()[:, None]
+    penalties = reg * whole["n_ratings"].to_numpy()[:, None]
     if background is None:
-        factors = solve_ridges(fixed, lengths, *cells(whole), penalties)
+        factors = solve_ridges(fixed, *runs(whole), penalties)
     else:
         # Along its own axes the background is just one more penalty per coordinate.
         spread, axes = (part.astype(np.float32) for part in np.linalg.eigh(background))
-        factors = solve_ridges(fixed @ axes, lengths, *cells(whole), penalties + spread.clip(0)) @ axes.T
+        factors = solve_ridges(fixed @ axes, *runs(whole), penalties + spread.clip(0)) @ axes.T
 
     results = [with_factors(whole, factors)]
     for part in (parts.slice(row, 1) for row in range(len(parts))):
-        others, weights, targets = cells(part)
+        _, others, weights, targets = runs(part)
         results.append(with_factors(part, normal_equations(fixed[others], weights, targets).reshape(1, -1)))
     return pa.concat_tables(results)
 

@@ -17,7 +17,7 @@ from reelkin.operators.skew import lookup
 from reelkin.operators.splits import usable
 from reelkin.sources.scratch import materialize
 
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 2
 _VECTOR_COLUMNS = ["id", "n_ratings", "factors"]
 
 

@@ -15,6 +15,7 @@ from reelkin.operators.splits import held_out, held_out_names, rows_of
 from reelkin.operators.top import top_overall
 from reelkin.settings import TOP_N
 from reelkin.sources.scratch import materialize
+from reelkin.sources.tables import small_table
 
 
 def top_movies(ratings: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -82,14 +83,15 @@ def recommend_unseen(counts: DataFrame, history: DataFrame, n: int = TOP_N) -> D
 
 
 def recommend_unseen_from_train(train: DataFrame, n: int = TOP_N) -> DataFrame:
-    """``recommend_unseen`` where one table gives both the popularity and the histories."""
-    rated = materialize(train.select("user_id", "movie_id").where(all_present("user_id", "movie_id")))
+    """``recommend_unseen`` where one stored table gives both the popularity and the histories."""
+    rated = train.where(all_present("user_id", "movie_id"))
     return recommend_unseen(ratings_per(rated, "movie_id"), rated, n)
 
 
-def _hits_and_length(labeled: DataFrame, n: int) -> tuple[DataFrame, Column]:
-    top = top_movies(rows_of(labeled, "train"), n)
-    return shared_list_hits(top, held_out(labeled)), top.agg(F.count("*").cast("int")).scalar()
+def _hits_and_length(labeled: DataFrame, n: int) -> tuple[DataFrame, int]:
+    top = top_movies(rows_of(labeled, "train"), n).select("rank", "movie_id").take(n)
+    shared_list = small_table(labeled.sparkSession, top, "rank int, movie_id bigint")
+    return shared_list_hits(shared_list, held_out(labeled)), len(top)
 
 
 def metrics_per_user(labeled: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -100,7 +102,7 @@ def metrics_per_user(labeled: DataFrame, n: int = TOP_N) -> DataFrame:
 def metrics_by_cutoff(labeled: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     """Mean precision, MAP and NDCG on val and test for several list lengths ``top_n``, from one pass."""
     hits, length = _hits_and_length(labeled, max(cutoffs))
-    top_n, k = F.explode(F.lit(list(cutoffs))), F.least("top_n", length)
+    top_n, k = F.explode(F.lit(list(cutoffs))), F.least("top_n", F.lit(length))
     means = mean_metrics(list_metrics(hits.withColumn("top_n", top_n), k), ["split", "top_n"])
     every = held_out_names(labeled.sparkSession).withColumn("top_n", top_n).withColumn("k", k)
     return every.join(means, ["split", "top_n"], "left").fillna(0, "n_users")

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.scores import jaccard, overlap
 from reelkin.operators.similarity import tiles
-from reelkin.operators.similarity.sets import EqualSets, first_copies
-from reelkin.operators.similarity.signatures import Bands, Covering
+from reelkin.operators.similarity.sets import EqualSets, first_copies, searchable
+from reelkin.operators.similarity.signatures import Bands, Covering, sign_sets
 from reelkin.operators.skew import lookup
-from reelkin.operators.top import top_overall, top_per_group
-from reelkin.settings import HASH_TABLES, NEIGHBORS, SEED, TOP_N, Limits
+from reelkin.operators.top import top_overall
+from reelkin.settings import HASH_TABLES, SEED, TOP_N, Limits
 from reelkin.sources.scratch import materialize
 
 PAIR_SCHEMA = "user_1 bigint, user_2 bigint, common_count bigint, jaccard double"
@@ -27,8 +27,6 @@ PAIR_SCHEMA = "user_1 bigint, user_2 bigint, common_count bigint, jaccard double
 MISS_CHANCE = 0.01
 
 _SMALL_BUCKET = 64
-# Checking one listed pair costs about as much as this many pairs in a tile.
-_LISTED_PAIR_COST = 30
 # Keys are never planned for a similarity nearer to 1 than this.
 _HIGHEST_THRESHOLD = 0.99
 _SCOUTING_WIDTHS = (2, 4, 8, 16)
@@ -39,10 +37,6 @@ def best_first(*ties: str) -> list[Column | str]:
     return [-F.col("jaccard"), -F.col("common_count"), *ties]
 
 
-def _searchable(sets: DataFrame) -> DataFrame:
-    return sets.where(F.size("movies") > 0).select(F.col("user_id").alias("id"), F.col("movies").alias("elements"))
-
-
 def _are_few(sets: DataFrame, n_sets: int) -> bool:
     return n_sets <= 2 * Limits.of(sets.sparkSession).sets_per_block
 
@@ -60,7 +54,7 @@ def pairs_reaching(
     Each is missed with at most ``miss_chance``; at 0 the search is exact. With ``limit``, pairs that cannot be
     among the best ``limit`` may be left out. ``n_sets`` is an upper bound on the number of sets.
     """
-    sets, report = _searchable(sets), tiles.pairs_from(threshold, limit)
+    sets, report = searchable(sets), tiles.pairs_from(threshold, limit)
     planned_for = min(threshold, _HIGHEST_THRESHOLD)
     if threshold <= 0 or _are_few(sets, n_sets):
         scheme = None
@@ -72,38 +66,43 @@ def pairs_reaching(
     if scheme is None:
         found = tiles.compare_all(sets, n_sets, report)
     else:
-        found = _compare_by_keys(sets, n_sets, scheme.keys(F.col("elements")), threshold, report)
+        found = _compare_by_keys(sets, n_sets, scheme, threshold, report)
     return found.toDF("user_1", "user_2", "common_count", "jaccard")
 
 
-def _compare_by_keys(sets: DataFrame, n_sets: int, keys: Column, threshold: float, report: tiles.Report) -> DataFrame:
+def _compare_by_keys(
+    sets: DataFrame, n_sets: int, scheme: Bands | Covering, threshold: float, report: tiles.Report
+) -> DataFrame:
     limits = Limits.of(sets.sparkSession)
-    filed = materialize(sets.select("id", F.size("elements").alias("size"), F.explode(keys).alias("bucket")))
+    filed = materialize(sign_sets(sets, scheme)).select("id", "size", "sketch", F.explode("keys").alias("bucket"))
     members = F.col("count")
-    buckets = filed.groupBy("bucket").count().withColumn("blocks", F.ceil(members / limits.sets_per_block))
-    is_small, n_pairs = members <= _SMALL_BUCKET, members * ((members - 1) / 2)
-    small_pairs, crowded_pairs, n_tiles = buckets.agg(
-        F.sum(F.when(is_small, n_pairs)),
-        F.sum(F.when(~is_small, n_pairs + members * _LISTED_PAIR_COST)),
-        F.sum(F.when(~is_small, F.col("blocks") * ((F.col("blocks") + 1) / 2))),
-    ).fillna(0).first()
-    if small_pairs * _LISTED_PAIR_COST + crowded_pairs > math.comb(n_sets, 2):
+    buckets = materialize(filed.groupBy("bucket").count().where(members > 1))
+    is_small, work = members <= _SMALL_BUCKET, tiles.BucketWork(members, limits.sets_per_block)
+    workload = buckets.agg(
+        F.count("*"),
+        F.sum(F.when(is_small, work.n_pairs * scheme.pair_cost)),
+        F.sum(F.when(~is_small, work.cost)),
+        F.sum(F.when(~is_small, work.n_tiles)),
+    )
+    n_buckets, listed_cost, tiled_cost, n_tiles = (int(total or 0) for total in workload.first())
+    if listed_cost + tiled_cost > math.comb(n_sets, 2):
         return tiles.compare_all(sets, n_sets, report)
 
-    def check_listed(in_small_buckets: DataFrame) -> DataFrame:
-        first, second = (in_small_buckets.withColumnsRenamed({"id": f"id_{n}", "size": f"size_{n}"}) for n in (1, 2))
-        sizes_allow = F.least("size_1", "size_2") / F.greatest("size_1", "size_2") >= threshold
-        listed = first.join(second, "bucket").where((F.col("id_1") < F.col("id_2")) & sizes_allow)
-        n_tasks = limits.tasks_for(int(small_pairs) * _LISTED_PAIR_COST)
-        candidates = listed.select("id_1", "id_2").repartition(n_tasks, "id_1").distinct()
-        return _measured(candidates, sets).where(F.col("jaccard") >= threshold)
-
+    shared = lookup(filed, buckets, "bucket", table_rows=n_buckets)
+    in_small = shared.where(is_small).select("bucket", "id", "size", "sketch")
+    first, second = (in_small.toDF("bucket", f"id_{side}", f"size_{side}", f"sketch_{side}") for side in (1, 2))
+    listed = (
+        first.join(second, "bucket")
+        .where(F.col("id_1") < F.col("id_2"))
+        .where(F.least("size_1", "size_2") / F.greatest("size_1", "size_2") >= threshold)
+        .where(scheme.may_be_similar(F.col("sketch_1"), F.col("sketch_2")))
+    )
+    candidates = listed.select("id_1", "id_2").repartition(limits.tasks_for(listed_cost), "id_1").distinct()
+    found = _measured(candidates, sets).where(F.col("jaccard") >= threshold)
     if not n_tiles:
-        return check_listed(filed)
-    crowded = materialize(buckets.where(~is_small).select("bucket", "blocks"))
-    in_small, in_crowded = (lookup(filed, crowded, "bucket", how, table_rows=int(n_tiles)) for how in ("left_anti", "inner"))
-    tiled = tiles.compare_in_buckets(in_crowded.join(sets, "id"), F.col("blocks"), int(n_tiles), report)
-    return check_listed(in_small).unionByName(tiled).distinct()
+        return found
+    tiled = tiles.compare_in_buckets(shared.where(~is_small).join(sets, "id"), work.blocks, n_tiles, report)
+    return found.unionByName(tiled).distinct()
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -119,12 +118,12 @@ def similarity_floor(sets: DataFrame, k: int, seed: int = SEED) -> float:
 
     Every MinHash bucket nominates one pair, and the pairs with the most nominations are measured.
     """
-    sets = _searchable(sets)
-    keys = F.concat(*(Bands(width, _SCOUTING_BANDS, seed).keys(F.col("elements")) for width in _SCOUTING_WIDTHS))
+    sets = searchable(sets)
     draw = F.xxhash64("bucket", "id")
     ends = F.min_by("id", draw), F.max_by("id", draw)
     nominated = (
-        sets.select("id", F.explode(keys).alias("bucket"))
+        sign_sets(sets, *(Bands(width, _SCOUTING_BANDS, seed) for width in _SCOUTING_WIDTHS))
+        .select("id", F.explode("keys").alias("bucket"))
         .groupBy("bucket")
         .agg(F.least(*ends).alias("id_1"), F.greatest(*ends).alias("id_2"))
         .where(F.col("id_1") < F.col("id_2"))
@@ -171,32 +170,3 @@ def similarity_join(
         "common_count",
         "jaccard",
     )
-
-
-def nearest_users(sets: DataFrame, n: int = NEIGHBORS) -> DataFrame:
-    """Each user's ``n`` most similar peers, exactly."""
-    sets = materialize(sets)
-    found = tiles.compare_all(_searchable(sets), sets.count(), tiles.neighbors_of_each(n))
-    named = found.toDF("user_id", "neighbor_id", "common_count", "jaccard")
-    return top_per_group(named, ["user_id"], best_first("neighbor_id"), n)
-
-
-def similar_movies(ratings: DataFrame, min_audience: int = 20, n: int = NEIGHBORS) -> DataFrame:
-    """For each movie with enough distinct raters, the ``n`` such movies whose audiences overlap most, exactly.
-
-    An audience has no bound, so it is never gathered: users are sharded, and the work grows linearly with them.
-    """
-    spark = ratings.sparkSession
-    viewings = materialize(ratings.select(F.col("movie_id").alias("id"), "user_id").dropna().distinct())
-    sizes = materialize(viewings.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_audience))
-    n_movies, total, largest = sizes.agg(F.count("*"), F.sum("size"), F.max("size")).fillna(1).first()
-    largest_block = total / tiles.blocks_for(spark, n_movies) + largest
-    n_shards = math.ceil(largest_block / (2 * Limits.of(spark).rows_per_task))
-    pieces = (
-        lookup(viewings, sizes, "id", table_rows=n_movies)
-        .groupBy("id", "size", F.pmod(F.xxhash64("user_id"), F.lit(n_shards)).alias("bucket"))
-        .agg(F.collect_list("user_id").alias("elements"))
-    )
-    found = tiles.compare_sharded(pieces, n_movies, n_shards, tiles.neighbors_of_each(n))
-    named = found.toDF("movie_id", "neighbor_id", "common_count", "jaccard")
-    return top_per_group(named, ["movie_id"], best_first("neighbor_id"), n)

@@ -12,6 +12,8 @@ from reelkin.operators.top import top_per_group
 from reelkin.settings import Limits
 from reelkin.sources.scratch import materialize
 
+FINGERPRINT = ["print_1", "print_2"]
+
 
 def rated_cells(ratings: DataFrame) -> DataFrame:
     """``n_ratings`` per known user and movie. A null movie stays, as its rows count towards the user's activity."""
@@ -62,16 +64,21 @@ def as_ml_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("features", F.from_json(as_json, ArrayType(VectorUDT()), {"mode": "FAILFAST"})[0])
 
 
-def _fingerprints(sets: DataFrame) -> DataFrame:
+def searchable(sets: DataFrame) -> DataFrame:
+    """The non-empty sets as ``id`` and ``elements``, the names that searches use for users and movies alike."""
+    return sets.where(F.size("movies") > 0).select(F.col("user_id").alias("id"), F.col("movies").alias("elements"))
+
+
+def fingerprints(sets: DataFrame) -> DataFrame:
     """A 128-bit key that equal sets share. Users with an empty set resemble nobody and get a key of their own."""
     content = [F.col("movies"), F.when(F.size("movies") == 0, F.col("user_id"))]
-    halves = [F.xxhash64(F.lit(half), *content).alias(f"print_{half}") for half in (1, 2)]
+    halves = [F.xxhash64(F.lit(half), *content).alias(half) for half in FINGERPRINT]
     return sets.select("user_id", F.size("movies").cast("bigint").alias("n_movies"), *halves)
 
 
 def first_copies(sets: DataFrame, n: int, n_sets: int) -> DataFrame:
     """The sets of the ``n`` lowest user ids in every group of equal sets."""
-    kept = top_per_group(_fingerprints(sets), ["print_1", "print_2"], ["user_id"], n).select("user_id")
+    kept = top_per_group(fingerprints(sets), FINGERPRINT, ["user_id"], n).select("user_id")
     return lookup(sets, kept, "user_id", "left_semi", table_rows=n_sets)
 
 
@@ -85,10 +92,9 @@ class EqualSets:
     def __init__(self, sets: DataFrame) -> None:
         sets = materialize(sets)
         self.n_users = sets.count()
-        key = ["print_1", "print_2"]
-        prints = _fingerprints(sets)
-        groups = prints.groupBy(key).agg(F.min("user_id").alias("set_id"), F.count("*").alias("n_copies"))
-        self.members = materialize(lookup(prints, groups, key, table_rows=self.n_users).drop(*key))
+        prints = fingerprints(sets)
+        groups = prints.groupBy(FINGERPRINT).agg(F.min("user_id").alias("set_id"), F.count("*").alias("n_copies"))
+        self.members = materialize(lookup(prints, groups, FINGERPRINT, table_rows=self.n_users).drop(*FINGERPRINT))
         others = self.members.where(F.col("user_id") != F.col("set_id")).select("user_id")
         self.distinct = lookup(sets, others, "user_id", "left_anti", table_rows=self.n_users)
 

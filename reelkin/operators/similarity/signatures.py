@@ -6,8 +6,11 @@ Pagh 2016) never miss one, at the price of more keys per set.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,17 @@ from reelkin.functions.values import all_present
 from reelkin.settings import HASH_TABLES, SEED
 
 _MAX_BAND_WIDTH = 32
+_MAX_SKETCH_WORDS = 8
+# The part of the allowed miss chance that is spent on the sketch; the bands get the rest.
+_SKETCH_SHARE = 0.1
+
 _MAX_COVERING_DEPTH = 10
 _SIZE_CLASS_GROWTH = 1.25
+_SIZE_CLASSES = np.unique(np.ceil(_SIZE_CLASS_GROWTH ** np.arange(150)).astype(np.int64))
+# Keeps a bound that is a whole number from falling just short of it in floating point.
+_SLACK = 1e-6
+
+_ELEMENTS_AT_ONCE = 50_000
 
 
 def min_hash_arrays(ratings: DataFrame, num_hashes: int = HASH_TABLES, seed: int = SEED) -> DataFrame:
@@ -29,7 +41,8 @@ def min_hash_arrays(ratings: DataFrame, num_hashes: int = HASH_TABLES, seed: int
     Two users agree at a place with a chance equal to their Jaccard similarity. A minimum needs no set to be built.
     """
     smallest = [F.min(F.xxhash64("movie_id", F.lit(seed), F.lit(index))) for index in range(num_hashes)]
-    return ratings.where(all_present("user_id", "movie_id")).groupBy("user_id").agg(F.array(smallest).alias("signature"))
+    rated = ratings.where(all_present("user_id", "movie_id"))
+    return rated.groupBy("user_id").agg(F.array(smallest).alias("signature"))
 
 
 def min_hashes(ratings: DataFrame, num_hashes: int = HASH_TABLES, seed: int = SEED) -> DataFrame:
@@ -38,24 +51,21 @@ def min_hashes(ratings: DataFrame, num_hashes: int = HASH_TABLES, seed: int = SE
     return signatures.select("user_id", F.posexplode("signature").alias("hash_idx", "min_hash"))
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def _odd_numbers(seed: int, *shape: int) -> np.ndarray:
-    return np.random.default_rng(seed % 2**64).integers(0, 2**64, shape, np.uint64) | 1
-
-
 @dataclass(frozen=True)
 class Bands:
-    """``count`` keys per set, each made of ``width`` MinHash values. Similarity s shares one with chance s^width."""
+    """``count`` keys per set, each made of ``width`` MinHash values. Similarity s shares one with chance s^width.
+
+    One bit of each value also goes into a sketch (Li and König 2010), where it differs with chance (1 - s) / 2.
+    Sets that share a key by luck mostly differ in over ``differing_share`` of those bits, and are not compared.
+    """
 
     width: int
     count: int
     seed: int = SEED
+    differing_share: float = 1.0
+
+    # Checking one pair that shares a key costs about as much as this many pairs in a tile.
+    pair_cost: ClassVar[int] = 3
 
     @classmethod
     def plan(cls, threshold: float, miss_chance: float, n_sets: int, seed: int = SEED) -> Bands | None:
@@ -63,29 +73,36 @@ class Bands:
 
         Wider bands let fewer dissimilar pairs through but take more hashes, which pays off as the sets multiply.
         """
-        budget = max(256, 32 * n_sets**0.3)
+        budget = max(320, 32 * n_sets**0.3)
         for width in range(_MAX_BAND_WIDTH, 0, -1):
-            if threshold**width > 0:
-                count = math.ceil(math.log(miss_chance) / math.log1p(-(threshold**width)))
-                if width * count <= budget:
-                    return cls(width, count, seed)
+            if threshold**width * budget < 1:
+                continue
+            count = math.ceil(math.log((1 - _SKETCH_SHARE) * miss_chance) / math.log1p(-(threshold**width)))
+            if width * count <= budget:
+                bits = max(1, 64 * cls(width, count).sketch_words)
+                hoeffding_margin = math.sqrt(-math.log(_SKETCH_SHARE * miss_chance) / (2 * bits))
+                return cls(width, count, seed, (1 - threshold) / 2 + hoeffding_margin)
         return None
 
-    def keys(self, elements: Column) -> Column:
-        """The keys of non-empty sets."""
-        offset, multipliers = _odd_numbers(self.seed, 1), _odd_numbers(self.seed + self.width, self.count, self.width)
+    @property
+    def sketch_words(self) -> int:
+        return min(self.width * self.count // 64, _MAX_SKETCH_WORDS)
 
-        @F.arrow_udf("array<bigint>")
-        def band_keys(sets: pa.Array) -> pa.Array:
-            hashed = _scramble(flat_values(sets).view(np.uint64) + offset).astype(np.uint32)
-            starts = run_starts(list_lengths(sets))
-            keys = np.repeat(multipliers[:, :1], len(sets), axis=1)
-            for key, band in zip(keys, multipliers.astype(np.uint32)):
-                for multiplier in band:
-                    key[:] = _scramble(key + np.minimum.reduceat(hashed * multiplier, starts))
-            return from_matrix(keys.T.view(np.int64))
+    def may_be_similar(self, first: Column, second: Column) -> Column:
+        """Whether two sketches are close enough."""
+        words = range(self.sketch_words)
+        differing = sum((F.bit_count(first[word].bitwiseXOR(second[word])) for word in words), F.lit(0))
+        return differing <= 64 * self.sketch_words * self.differing_share
 
-        return band_keys(elements)
+    def sign(self, hashed: np.ndarray, sizes: np.ndarray) -> tuple[Sequence[np.ndarray], np.ndarray]:
+        """The keys and the sketch of each of some non-empty sets, whose hashed elements lie end to end."""
+        multipliers = _odd_numbers(self.seed + self.width, self.width * self.count)
+        elements, starts = hashed.astype(np.uint32), run_starts(sizes)
+        smallest = [np.minimum.reduceat(elements * multiplier, starts) for multiplier in multipliers.astype(np.uint32)]
+        values = _scramble(np.column_stack(smallest) + multipliers)
+        bits = (values[:, : 64 * self.sketch_words] & 1).reshape(len(sizes), self.sketch_words, 64)
+        keys = values.reshape(len(sizes), self.count, self.width).sum(axis=2)
+        return keys, (bits << np.arange(64, dtype=np.uint64)).sum(axis=2)
 
 
 @dataclass(frozen=True)
@@ -102,10 +119,12 @@ class Covering:
     depth: int
     seed: int = SEED
 
+    pair_cost: ClassVar[int] = 30
+
     @classmethod
     def plan(cls, threshold: float, n_sets: int, n_elements: int, seed: int = SEED) -> Covering | None:
         """The most selective keys that still cost far less than comparing all pairs, if there are any."""
-        differences = 2 * (1 - threshold) / (1 + threshold) * n_elements + n_sets
+        differences = _differing_share(threshold) * n_elements + n_sets
         classes = 1 + math.log(1 / threshold, _SIZE_CLASS_GROWTH)
         # Each level of depth makes the keys that much longer, and a longer key is needed as the sets multiply.
         needed = math.ceil(2 * math.log(n_sets) * differences / n_elements)
@@ -114,32 +133,63 @@ class Covering:
                 return cls(threshold, depth, seed)
         return None
 
-    def keys(self, elements: Column) -> Column:
-        """The keys of non-empty sets."""
-        threshold, depth, offset = self.threshold * (1 - 1e-9), self.depth, _odd_numbers(self.seed, 1)
-        class_limits = np.unique(np.ceil(_SIZE_CLASS_GROWTH ** np.arange(150)).astype(np.int64))
-
-        def in_class(hashed: np.ndarray, limit: int) -> np.ndarray:
-            parts = int(2 * (1 - threshold) / (1 + threshold) * limit) // depth + 1
-            sums = np.zeros(parts << depth, np.uint64)
-            np.add.at(sums, hashed % len(sums), _scramble(hashed))
-            signed = sums.reshape(parts, *[2] * depth)
-            for axis in range(1, depth + 1):
-                even, odd = np.split(signed, 2, axis)
-                signed = np.concatenate([even + odd, even - odd], axis)
-            signed = signed.reshape(parts, -1)
-            picked = (signed[:, :1] - signed[:, 1:]).ravel()
-            return picked + _scramble(np.arange(len(picked), dtype=np.uint64) + offset * np.uint64(limit))
-
-        def of_set(values: np.ndarray) -> np.ndarray:
-            """A pair meets in the size class of its larger set, so a set signs in every class within its reach."""
-            first, last = np.searchsorted(class_limits, [len(values), int(len(values) / threshold)])
-            hashed = _scramble(values.view(np.uint64) + offset)
-            return np.concatenate([in_class(hashed, limit) for limit in class_limits[first : last + 1]])
-
-        @F.arrow_udf("array<bigint>")
-        def covering_keys(sets: pa.Array) -> pa.Array:
-            keys = [of_set(one.values.to_numpy()) for one in sets]
-            return to_lists(np.concatenate(keys).view(np.int64), np.array([len(of_one) for of_one in keys]))
-
-        return covering_keys(elements)
+    def may_be_similar(self, first: Column, second: Column) -> Column:
+        return F.lit(True)
+
+    def sign(self, hashed: np.ndarray, sizes: np.ndarray) -> tuple[Sequence[np.ndarray], np.ndarray]:
+        """Like ``Bands.sign``, with empty sketches.
+
+        A pair meets in the size class of its larger set, so a set gets keys in every class within its reach.
+        """
+        firsts, lasts = np.searchsorted(_SIZE_CLASSES, [sizes, np.floor(sizes / self.threshold + _SLACK)])
+        keys = [
+            np.concatenate([self._in_class(one, largest) for largest in _SIZE_CLASSES[first : last + 1]])
+            for one, first, last in zip(np.split(hashed, run_starts(sizes)[1:]), firsts, lasts)
+        ]
+        return keys, np.empty((len(sizes), 0), np.uint64)
+
+    def _in_class(self, hashed: np.ndarray, largest: int) -> np.ndarray:
+        """The sums under all masks at once, by a Walsh-Hadamard transform of the sums per code."""
+        parts = int(_differing_share(self.threshold) * largest + _SLACK) // self.depth + 1
+        sums = np.zeros(parts << self.depth, np.uint64)
+        np.add.at(sums, hashed % len(sums), _scramble(hashed))
+        signed = sums.reshape(parts, *[2] * self.depth)
+        for axis in range(1, self.depth + 1):
+            even, odd = np.split(signed, 2, axis)
+            signed = np.concatenate([even + odd, even - odd], axis)
+        signed = signed.reshape(parts, -1)
+        picked = (signed[:, :1] - signed[:, 1:]).ravel()
+        return picked + _scramble(np.arange(len(picked), dtype=np.uint64) + _scramble(np.array([largest], np.uint64)))
+
+
+def sign_sets(sets: DataFrame, *schemes: Bands | Covering) -> DataFrame:
+    """``id``, ``size``, ``keys`` and ``sketch`` per scheme and set, given as ``id`` and non-empty ``elements``."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at_once = math.ceil(_ELEMENTS_AT_ONCE / list_lengths(batch["elements"]).mean())
+            for some, scheme in itertools.product(pa.table(batch).to_batches(at_once), schemes):
+                sizes = list_lengths(some["elements"])
+                hashed = _scramble(flat_values(some["elements"]).astype(np.uint64) + _odd_numbers(scheme.seed, 1))
+                keys, sketches = scheme.sign(hashed, sizes)
+                key_lists = to_lists(np.concatenate(keys).view(np.int64), np.array([len(of_one) for of_one in keys]))
+                columns = [some["id"], pa.array(sizes), key_lists, from_matrix(sketches.view(np.int64))]
+                yield pa.record_batch(columns, names=["id", "size", "keys", "sketch"])
+
+    return sets.mapInArrow(sign, "id bigint, size bigint, keys array<bigint>, sketch array<bigint>")
+
+
+def _differing_share(threshold: float) -> float:
+    """Two sets of at most n elements with this similarity differ in at most this many times n."""
+    return 2 * (1 - threshold) / (1 + threshold)
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finalizer."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+def _odd_numbers(seed: int, count: int) -> np.ndarray:
+    return np.random.default_rng(seed % 2**64).integers(0, 2**64, count, np.uint64) | 1

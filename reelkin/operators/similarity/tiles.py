@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrays import flat_values, from_matrix, list_lengths, places_in_runs, run_starts
+from reelkin.functions.arrays import flat_values, list_lengths, places_in_runs, run_starts, unpack
 from reelkin.settings import MAX_TASKS, Limits
 
 _PAIR_SCHEMA = "id_1 bigint, id_2 bigint, common_count bigint, jaccard double"
@@ -26,6 +26,8 @@ _DENSE_SHARE = 1 / 1000
 _COLUMNS_AT_ONCE = 4096
 _PAIRS_AT_ONCE = 2_000_000
 _TILES_PER_MERGE = 16
+# Sending a set to a tile costs about as much as comparing this many pairs there.
+_SHIPPING_COST = 30
 
 
 class Tile(NamedTuple):
@@ -58,6 +60,29 @@ class Report(NamedTuple):
     rows: Callable[[Tile], pa.Table]
 
 
+class BucketWork(NamedTuple):
+    """What it takes to compare a bucket of ``n_sets`` in tiles. The unit of ``cost`` is one pair."""
+
+    n_sets: Column
+    sets_per_block: int
+
+    @property
+    def blocks(self) -> Column:
+        return F.ceil(self.n_sets / self.sets_per_block)
+
+    @property
+    def n_tiles(self) -> Column:
+        return self.blocks * ((self.blocks + 1) / 2)
+
+    @property
+    def n_pairs(self) -> Column:
+        return self.n_sets * ((self.n_sets - 1) / 2)
+
+    @property
+    def cost(self) -> Column:
+        return self.n_pairs + self.n_sets * _SHIPPING_COST
+
+
 def pairs_from(threshold: float, limit: int | None = None) -> Report:
     """The overlapping pairs ``id_1 < id_2`` with at least this similarity; with ``limit``, each tile's best."""
 
@@ -174,12 +199,11 @@ def _merge_shards(tiles: DataFrame, n_tasks: int, report: Report) -> DataFrame:
 
 
 def _tile_as_row(tile: Tile) -> pa.Table:
-    cells = [[value] for value in tile[:3]] + [from_matrix(values.reshape(1, -1)) for values in tile[3:]]
-    return pa.table(cells, names=Tile._fields)
+    return pa.table([[value] for value in tile[:3]] + [[values.tobytes()] for values in tile[3:]], names=Tile._fields)
 
 
 _WHOLE_TILE = Report(
-    ", ".join([f"{name} bigint" for name in Tile._fields[:3]] + [f"{name} array<bigint>" for name in Tile._fields[3:]]),
+    ", ".join([f"{name} bigint" for name in Tile._fields[:3]] + [f"{name} binary" for name in Tile._fields[3:]]),
     _tile_as_row,
 )
 
@@ -189,16 +213,18 @@ def _tile_key(rows: pa.Table) -> list[int]:
 
 
 def _sum_of_tiles(parts: pa.Table) -> Tile:
-    def all_sets(side: str) -> tuple[np.ndarray, np.ndarray]:
-        ids, first = np.unique(flat_values(parts[f"{side}_ids"]), return_index=True)
-        return ids, flat_values(parts[f"{side}_sizes"])[first]
-
-    (left_ids, left_sizes), (right_ids, right_sizes) = all_sets("left"), all_sets("right")
-    common = np.zeros((len(left_ids), len(right_ids)), np.int64)
-    for lefts, rights, counts in zip(parts["left_ids"], parts["right_ids"], parts["common"]):
-        cells = np.ix_(np.searchsorted(left_ids, lefts.values), np.searchsorted(right_ids, rights.values))
-        common[cells] += counts.values.to_numpy().reshape(len(lefts), len(rights))
-    return Tile(*_tile_key(parts), left_ids, left_sizes, right_ids, right_sizes, common)
+    """Add up rows of ``_WHOLE_TILE``, each of which knows only the sets that occur in its shard."""
+
+    def all_sets(side: str) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        listed, lengths = unpack(parts[f"{side}_ids"], np.int64)
+        ids, first, places = np.unique(listed, return_index=True, return_inverse=True)
+        return ids, unpack(parts[f"{side}_sizes"], np.int64)[0][first], np.split(places, run_starts(lengths)[1:])
+
+    (*left, left_places), (*right, right_places) = all_sets("left"), all_sets("right")
+    common = np.zeros((len(left[0]), len(right[0])), np.int64)
+    for rows, columns, counts in zip(left_places, right_places, parts["common"]):
+        common[np.ix_(rows, columns)] += np.frombuffer(counts.as_py(), np.int64).reshape(len(rows), len(columns))
+    return Tile(*_tile_key(parts), *left, *right, common)
 
 
 def _tile_of_sets(sets: pa.Table) -> Tile:

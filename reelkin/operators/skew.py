@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.settings import MAX_TASKS, Limits
+from reelkin.settings import MAX_TASKS, SEED, Limits
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import small_table
 
@@ -24,6 +24,7 @@ MAX_HOT_KEYS = 1000
 NARROW_ROW_BYTES = 64
 
 _COPIES_PER_ROW = 65_536
+_TALLIES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,14 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> HotKeys:
+        """Estimate the keys' sizes from a random tally, which shuffles next to nothing. It only picks the plan."""
+        per_task = Limits.of(rows.sparkSession).rows_per_task
+        weight, step = F.lit(1) if weight is None else weight, math.ceil(per_task / _TALLIES_PER_TASK)
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        sizes = rows.groupBy(key_hash).agg(F.sum(F.lit(1) if weight is None else weight).alias("size"))
-        hot = sizes.where(F.col("size") > Limits.of(rows.sparkSession).rows_per_task)
-        return cls(key_hash, dict(hot.orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()))
+        tallied = rows.select(key_hash.alias("key"), weight.alias("weight")).where(F.rand(SEED) * step < F.col("weight"))
+        sizes = tallied.groupBy("key").agg(F.sum(F.greatest("weight", F.lit(step))).alias("size"))
+        largest = sizes.where(F.col("size") > per_task).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
+        return cls(key_hash, dict(largest.collect()))
 
     @property
     def total_rows(self) -> int:
@@ -119,18 +124,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     ``order`` may use the column ``copy``, which numbers the exact copies of a row from 1.
     """
     hot = HotKeys.of(rows, keys)
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordinary = (
-        rows.where(~hot.is_hot)
-        .repartition(*keys)
-        .withColumn("copy", F.row_number().over(Window.partitionBy(rows.columns).orderBy(*keys)).cast("bigint"))
-        .select(
-            *rows.columns,
-            F.row_number().over(in_order).cast("bigint").alias("position"),
-            F.count("*").over(whole_key).alias("n_rows"),
-        )
-    )
+    ordinary = number_by_window(rows.where(~hot.is_hot), keys, order)
     if not hot.total_rows:
         return ordinary
     copies = _number_copies(rows.where(hot.is_hot), hot.total_rows).withColumn("_one", F.lit(1))
@@ -138,6 +132,16 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return ordinary.unionByName(crowded.select(ordinary.columns))
 
 
+def number_by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``number_rows`` for rows that are known to have no hot key."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    copy = F.row_number().over(Window.partitionBy(rows.columns).orderBy(*keys)).cast("bigint")
+    position, n_rows = F.row_number().over(in_order).cast("bigint"), F.count("*").over(whole_key)
+    with_copies = rows.repartition(*keys).withColumn("copy", copy)
+    return with_copies.select(*rows.columns, position.alias("position"), n_rows.alias("n_rows"))
+
+
 def _number_copies(rows: DataFrame, n_rows: int) -> DataFrame:
     """Number exact copies without gathering them: count them, then regenerate them in runs of bounded length."""
     limits = Limits.of(rows.sparkSession)

@@ -6,17 +6,23 @@ import math
 from dataclasses import astuple, dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.values import all_present, is_finite
-from reelkin.operators.skew import number_rows
+from reelkin.functions.values import DAY_SECONDS, all_present, is_finite
+from reelkin.operators.skew import MAX_HOT_KEYS, HotKeys, lookup, number_by_window, number_rows
 from reelkin.settings import MIN_ACTIVE_RATINGS, SEED
 from reelkin.sources.schemas import RATING_COLUMNS
+from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import small_table
 
 HELD_OUT = ("val", "test")
 
+_TIME_ORDER = ["ts", "movie_id", "rating"]
+
+# Periods are days since 1970. Missing and far-off times share the first and the last.
+_LAST_DAY = 100_000
+
 
 @dataclass(frozen=True)
 class Ratios:
@@ -39,10 +45,8 @@ class Ratios:
         train, val = (Fraction(share).limit_denominator(10**9) for share in (self.train, self.val))
 
         def within(share: Fraction) -> Column:
-            before, total = (position - 1).cast("decimal(19, 0)"), n_rows.cast("decimal(19, 0)")
-            if share.denominator <= 1000:
-                before, total = position - 1, n_rows
-            return before * share.denominator < total * share.numerator
+            wide_enough = "bigint" if share.denominator <= 1000 else "decimal(19, 0)"
+            return (position - 1).cast(wide_enough) * share.denominator < n_rows.cast(wide_enough) * share.numerator
 
         return F.when(within(train), "train").when(within(train + val), "val").otherwise("test")
 
@@ -53,7 +57,7 @@ def _of_known_users(ratings: DataFrame) -> DataFrame:
 
 def positions_by_time(ratings: DataFrame) -> DataFrame:
     """Number each user's rows by time, then movie, then rating, nulls first. Adds ``position`` and ``n_rows``."""
-    return number_rows(_of_known_users(ratings), ["user_id"], ["ts", "movie_id", "rating"])
+    return number_rows(_of_known_users(ratings), ["user_id"], _TIME_ORDER)
 
 
 def positions_at_random(ratings: DataFrame, seed: int = SEED) -> DataFrame:
@@ -63,7 +67,7 @@ def positions_at_random(ratings: DataFrame, seed: int = SEED) -> DataFrame:
     Exact copies are hashed with their copy number and fall independently.
     """
     draw = F.xxhash64(F.lit(seed), *RATING_COLUMNS, "copy")
-    return number_rows(_of_known_users(ratings), ["user_id"], [draw, "ts", "movie_id", "rating"])
+    return number_rows(_of_known_users(ratings), ["user_id"], [draw, *_TIME_ORDER])
 
 
 def position_fraction() -> Column:
@@ -79,7 +83,46 @@ def assign_splits(positions: DataFrame, ratios: Ratios = Ratios(), min_ratings:
 
 def split_by_time(ratings: DataFrame, ratios: Ratios = Ratios(), min_ratings: int = MIN_ACTIVE_RATINGS) -> DataFrame:
     """Split each active user's rows in time order, the oldest for training."""
-    return assign_splits(positions_by_time(ratings), ratios, min_ratings)
+    rows = _of_known_users(ratings)
+    hot = HotKeys.of(rows, ["user_id"])
+    ordinary = assign_splits(number_by_window(rows.where(~hot.is_hot), ["user_id"], _TIME_ORDER), ratios, min_ratings)
+    if not hot.total_rows:
+        return ordinary
+    return ordinary.unionByName(_split_by_period(rows.where(hot.is_hot), ratios, min_ratings))
+
+
+def _split_by_period(hot_rows: DataFrame, ratios: Ratios, min_ratings: int) -> DataFrame:
+    """The time split for the few hot users, without shuffling or sorting most of their rows.
+
+    Counting a user's rows per period shows the two periods in which val and test begin. Only those need ordering.
+    """
+    period = F.least(F.greatest(F.floor(F.col("ts") / DAY_SECONDS), F.lit(0)), F.lit(_LAST_DAY))
+    of_user = Window.partitionBy("user_id")
+    through, total = F.sum("count").over(of_user.orderBy("period")), F.sum("count").over(of_user)
+    ends_in = ratios.label(F.col("through"), F.col("total"))
+    beginning = F.struct("period", (F.col("through") - F.col("count")).alias("earlier"))
+    cuts = materialize(
+        hot_rows.groupBy("user_id", period.alias("period"))
+        .count()
+        .withColumns({"through": through, "total": total})
+        .where(F.col("total") >= min_ratings)
+        .groupBy("user_id", "total")
+        .agg(
+            F.min(F.when(ends_in != "train", beginning)).alias("val"),
+            F.min(F.when(ends_in == "test", beginning)).alias("test"),
+        )
+    )
+
+    val, test = F.col("val"), F.col("test")
+    earlier = F.when(period == val.period, val.earlier).when(period == test.period, test.earlier)
+    placed = lookup(hot_rows, cuts, "user_id", table_rows=MAX_HOT_KEYS)
+    by_period = F.when(period > test.period, "test").when(period > val.period, "val").otherwise("train")
+    clear = placed.where(earlier.isNull()).select(*RATING_COLUMNS, by_period.alias("split"))
+
+    at_a_cut = placed.where(earlier.isNotNull()).select(*RATING_COLUMNS, earlier.alias("earlier"), "total")
+    by_position = ratios.label(F.col("earlier") + F.col("position"), F.col("total"))
+    numbered = number_rows(at_a_cut, ["user_id", "earlier"], _TIME_ORDER)
+    return clear.unionByName(numbered.select(*RATING_COLUMNS, by_position.alias("split")))
 
 
 def split_at_random(

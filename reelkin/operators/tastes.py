@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.scores import array_sum
 from reelkin.operators.catalog import named_genres
-from reelkin.operators.skew import lookup
+from reelkin.operators.skew import NARROW_ROW_BYTES, lookup
 from reelkin.settings import MAX_TASKS, SEED, Limits
 from reelkin.sources.scratch import materialize
 
@@ -24,18 +24,15 @@ def genre_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, the ``shares`` of their distinct movies' genres, in the sorted order of all genres. They sum to 1."""
     genres = named_genres(movies)
     all_genres = genres.agg(F.sort_array(F.collect_set("genre"))).scalar()
-    indexed = materialize(genres.select("movie_id", F.array_position(all_genres, F.col("genre")).alias("genre")))
-    n_rows, n_genres = indexed.agg(F.count("*"), F.coalesce(F.max("genre"), F.lit(1))).first()
+    numbered = genres.select("movie_id", F.array_position(all_genres, F.col("genre")).alias("genre"))
+    catalog = materialize(numbered.groupBy("movie_id").agg(F.collect_list("genre").alias("genres")))
+    n_movies, n_genres = catalog.agg(F.count("*"), F.coalesce(F.max(F.array_max("genres")), F.lit(1))).first()
 
     rated = ratings.select("user_id", "movie_id").dropna().distinct()
-    counts = lookup(rated, indexed, "movie_id", table_rows=n_rows).groupBy("user_id", "genre").count()
-    users = counts.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("genre", "count"))).alias("counts"), F.sum("count").alias("total")
-    )
-    shares = F.transform(
-        F.sequence(F.lit(1), F.lit(n_genres)), lambda genre: F.coalesce(users.counts[genre], F.lit(0)) / users.total
-    )
-    return users.select("user_id", shares.alias("shares"))
+    with_genres = lookup(rated, catalog, "movie_id", table_rows=n_movies, row_bytes=NARROW_ROW_BYTES + 8 * n_genres)
+    total = F.sum(F.size("genres"))
+    shares = [F.count_if(F.array_contains("genres", genre)) / total for genre in range(1, n_genres + 1)]
+    return with_genres.groupBy("user_id").agg(F.array(shares).alias("shares"))
 
 
 def taste_segments(ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int = SEED) -> DataFrame:

@@ -58,6 +58,11 @@ found AS (
 ),{LIST_SCORES}"""
 
 
+def _stored(labeled: DataFrame) -> DataFrame:
+    """Who rated what in which split, stored once for the queries that pass over it more than once."""
+    return materialize(labeled.select("user_id", "movie_id", "split"))
+
+
 def item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every movie's popularity: its number of training rows."""
     return ratings_per(rows_of(time_split(spark, folder), "train"), "movie_id")
@@ -81,7 +86,7 @@ def top_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def popularity_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The same top 100 for every evaluated user, with the movies that they have already rated marked."""
-    return popularity.recommend_to_all(time_split(spark, folder))
+    return popularity.recommend_to_all(_stored(time_split(spark, folder)))
 
 
 POPULARITY_RECOMMENDATIONS_SQL = f"""
@@ -95,12 +100,12 @@ LEFT JOIN (SELECT * FROM rated WHERE split = 'train') USING (user_id, movie_id)
 
 def popularity_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """The same top 100 for every evaluated user of the random split."""
-    return popularity.recommend_to_all(random_split(spark, folder))
+    return popularity.recommend_to_all(_stored(random_split(spark, folder)))
 
 
 def popularity_unseen_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For each active user, the 100 most popular movies outside their training rows."""
-    return popularity.recommend_unseen_from_train(rows_of(time_split(spark, folder), "train"))
+    return popularity.recommend_unseen_from_train(rows_of(_stored(time_split(spark, folder)), "train"))
 
 
 POPULARITY_UNSEEN_RECOMMENDATIONS_SQL = f"WITH {_UNSEEN_LISTS} SELECT * FROM lists"
@@ -108,7 +113,7 @@ POPULARITY_UNSEEN_RECOMMENDATIONS_SQL = f"WITH {_UNSEEN_LISTS} SELECT * FROM lis
 
 def popularity_metrics_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """How well the top 100 matches each user's val and test movies."""
-    return popularity.metrics_per_user(time_split(spark, folder)).drop("k")
+    return popularity.metrics_per_user(_stored(time_split(spark, folder))).drop("k")
 
 
 POPULARITY_METRICS_PER_USER_SQL = f"WITH {_POPULARITY_SCORES} SELECT * EXCLUDE (top_n, k) FROM scored WHERE top_n = 100"
@@ -116,7 +121,7 @@ POPULARITY_METRICS_PER_USER_SQL = f"WITH {_POPULARITY_SCORES} SELECT * EXCLUDE (
 
 def popularity_metrics_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline's precision, MAP and NDCG at five list lengths."""
-    return popularity.metrics_by_cutoff(time_split(spark, folder), CUTOFFS)
+    return popularity.metrics_by_cutoff(_stored(time_split(spark, folder)), CUTOFFS)
 
 
 POPULARITY_METRICS_BY_CUTOFF_SQL = f"""
@@ -138,14 +143,13 @@ SELECT * EXCLUDE (top_n) FROM ({POPULARITY_METRICS_BY_CUTOFF_SQL}) WHERE top_n =
 
 def popularity_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, MAP and NDCG of the top 100 on val and test of the random split."""
-    return popularity.evaluate(random_split(spark, folder))
+    return popularity.evaluate(_stored(random_split(spark, folder)))
 
 
 def recs_truth_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's list of unseen popular movies lined up with their test movies: how many, and the ranks hit."""
-    labeled = materialize(time_split(spark, folder).select("user_id", "movie_id", "split"))
-    train = rows_of(labeled, "train").dropna()
-    lists = popularity.recommend_unseen(ratings_per(train, "movie_id"), train)
+    labeled = _stored(time_split(spark, folder))
+    lists = popularity.recommend_unseen_from_train(rows_of(labeled, "train"))
     return metrics.personal_list_hits(lists, rows_of(labeled, "test"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.jobs.twins import cohort_names, find_twins, read_twins, validate_twins
 from reelkin.operators.pairs import PairComparison, mean_correlation
-from reelkin.operators.similarity import search, sets
+from reelkin.operators.similarity import neighbors, search, sets
 from reelkin.operators.similarity.recall import recall_report
 from reelkin.operators.similarity.signatures import min_hashes
 from reelkin.operators.similarity.twins import TwinGraph
@@ -161,7 +161,7 @@ def lsh_recall_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each heavy rater's ten most similar peers."""
-    nearest = search.nearest_users(_sets(spark, folder, MIN_HEAVY_RATINGS))
+    nearest = neighbors.nearest_users(_sets(spark, folder, MIN_HEAVY_RATINGS))
     return nearest.select("user_id", "neighbor_id", "rank", "common_count", "jaccard")
 
 
@@ -212,7 +212,7 @@ FROM votes ANTI JOIN members USING (user_id, movie_id) QUALIFY rank <= 100
 
 def similar_movies_by_audience(spark: SparkSession, folder: str) -> DataFrame:
     """For each movie with at least 20 raters, the ten such movies whose audiences overlap most with its own."""
-    return search.similar_movies(ratings_in(spark, folder))
+    return neighbors.similar_movies(ratings_in(spark, folder))
 
 
 SIMILAR_MOVIES_BY_AUDIENCE_SQL = """

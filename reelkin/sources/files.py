@@ -48,7 +48,7 @@ def require_input(spark: SparkSession, path: str, what: str) -> None:
 
 
 def require_apart(spark: SparkSession, source: str, destination: str) -> None:
-    """Refuse a destination that, when overwritten, would take the source with it."""
-    inner, outer = (StoredPath(spark, path).qualified().rstrip("/") + "/" for path in (source, destination))
+    """Refuse a destination that holds the source or lies inside it."""
+    outer, inner = sorted(StoredPath(spark, path).qualified().rstrip("/") + "/" for path in (source, destination))
     if inner.startswith(outer):
-        raise ValueError(f"Writing to {destination} would overwrite the input {source}")
+        raise ValueError(f"Writing to {destination} would overwrite or change the input {source}")

@@ -7,7 +7,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +30,12 @@ class _NumberedFolders:
     def folder(self, number: int) -> str:
         return f"{self.path}/{number:010d}"
 
+    def _marker(self, number: int) -> StoredPath:
+        return StoredPath(self.spark, f"{self.folder(number)}/{COMPLETE}")
+
     def _write(self, rows: DataFrame, number: int) -> None:
         write_parquet(rows, self.folder(number))
-        StoredPath(self.spark, f"{self.folder(number)}/{COMPLETE}").touch()
+        self._marker(number).touch()
         self._written_here.add(number)
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -40,7 +43,7 @@ class _NumberedFolders:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _retire(self, numbers: list[int]) -> None:
+    def _retire(self, numbers: Iterable[int]) -> None:
         """Remove those of the folders that this object wrote itself. Folders of earlier runs are left alone."""
         for number in self._written_here.intersection(numbers):
             StoredPath(self.spark, self.folder(number)).remove()
@@ -97,10 +100,10 @@ class BatchTable(_NumberedFolders):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless that batch is already in the table."""
-        start, numbers = self._folded.version(), self.numbers()
-        if batch_id <= max(numbers, default=start):
+        start = self._folded.version()
+        if batch_id <= start or self._marker(batch_id).exists():
             return
         self._write(rows, batch_id)
         if self._fold and batch_id - start >= self._fold_every:
             self._folded.publish(self.read(), batch_id)
-            self._retire([number for number in numbers if number <= start])
+            self._retire(range(start + 1))

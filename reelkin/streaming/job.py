@@ -3,14 +3,38 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelkin.sources.scratch import scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late for these jobs, so their state only grows and belongs on disk.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as a starting query needs to copy them."""
+    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Spark cannot merge the partitions of a state, and its default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -34,21 +58,12 @@ class StreamJob(ABC):
         """The job's table as of its last complete batch."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or with an interval such as ``"1 minute"`` keep going.
-
-        No row is ever too late for these jobs, so their state only grows. It is kept on disk, in RocksDB,
-        unless the session names another state store.
-        """
+        """Process what has arrived and stop, or with an interval such as ``"1 minute"`` keep going."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = self.sink(writer.option("checkpointLocation", f"{self.folder}/checkpoint"))
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKS_DB)
-        try:
+        with _state_defaults(self.spark):
             return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def run(self, *streams: DataFrame) -> DataFrame:
         """Catch up with the streams and return the result."""

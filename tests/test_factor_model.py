@@ -70,6 +70,13 @@ def test_cutting_hot_users_and_movies_into_parts_changes_nothing(spark, ratings,
         assert_same_vectors(vectors_of(in_parts.users), vectors_of(in_one.users))
 
 
+def test_a_wild_rating_leaves_the_solutions_exact(spark):
+    rows = [*ROWS, (BIG + 2, 0, 1e5, 0)]
+    wild = fit(table(spark, "ratings", rows), replace(SMALL, max_iter=2))
+    expected = best_vectors([row[:3] for row in rows], vectors_of(wild.movies), SMALL.reg)
+    assert_same_vectors(vectors_of(wild.users), expected)
+
+
 def test_implicit_feedback_counts_every_unrated_pair_as_a_weak_zero(ratings):
     implicit = Trainer(ratings, implicit_alpha=1.0).fit(replace(SMALL, max_iter=2))
     rated = {row[:2] for row in ROWS + UNUSABLE if None not in row[:2]}

@@ -137,4 +137,5 @@ def test_a_delivery_is_merged_once_and_its_faulty_lines_are_quarantined(spark, t
     again = upkeep.merge_movie_delivery(lines, *paths, catalog)
     assert_same_rows(again, [(1, "New", "War", "unchanged"), (5, "Add", None, "unchanged")])
     faults = [(3, "broken_quoting"), (4, "broken_quoting"), (5, "wrong_field_count"), (6, "bad_movie_id")]
-    assert_same_rows(spark.read.parquet(paths[1]).where("file_name = 'm.csv'").select("line_no", "fault"), faults)
+    quarantined = spark.read.parquet(paths[1]).select("version", "file_name", "line_no", "fault")
+    assert_same_rows(quarantined, [(version, "m.csv", *fault) for version in (0, 1) for fault in faults])

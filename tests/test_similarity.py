@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,9 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import MinHashLSH
 from pyspark.sql import functions as F
 
-from reelkin.operators.similarity import search, tiles
+from reelkin.operators.similarity import neighbors, search, tiles
 from reelkin.operators.similarity.sets import as_ml_vectors, sparse_vectors
-from reelkin.operators.similarity.signatures import Bands, Covering, min_hash_arrays
+from reelkin.operators.similarity.signatures import Bands, Covering, min_hash_arrays, sign_sets
 from reelkin.operators.similarity.twins import TwinGraph, connected_components
 from reelkin.plans import twins
 from reelkin.plans.pairs import PAIR_MEASURES
@@ -33,6 +35,27 @@ def as_ratings(spark, sets):
     return table(spark, "ratings", [(user, movie, 3.0, 0) for user in sets for movie in sets[user]])
 
 
+def signed(spark, sets, scheme):
+    return sign_sets(as_frame(spark, dict(enumerate(sets))).toDF("id", "elements"), scheme)
+
+
+def keys_of(spark, sets, scheme):
+    return [set(row["keys"]) for row in sorted(signed(spark, sets, scheme).collect())]
+
+
+def best_neighbors(sets, n):
+    """By brute force: (id, rank, neighbor, common_count, jaccard)."""
+    partners = defaultdict(list)
+    for first, second, common, jaccard in overlapping_pairs(sets):
+        partners[first].append((-jaccard, -common, second))
+        partners[second].append((-jaccard, -common, first))
+    return [
+        (own, rank, other, -common, -jaccard)
+        for own, others in partners.items()
+        for rank, (jaccard, common, other) in enumerate(sorted(others)[:n], 1)
+    ]
+
+
 def families(chance, n_families, size, changes):
     """Groups of sets, each made from a common set by swapping a few elements."""
     made = []
@@ -47,7 +70,7 @@ def population():
     """Many strangers, small families of twins, one crowd of near copies, exact copies and empty sets."""
     chance = random.Random(5)
     made = families(chance, 2000, 20, [0]) + families(chance, 30, 40, [0, 1, 2, 9]) + [set(), set()]
-    made += families(chance, 1, 30, [0] * 4) + [{*range(20), 100 + n} for n in range(80)]
+    made += families(chance, 1, 30, [0] * 4) + [{*range(20), 100 + n} for n in range(160)]
     chance.shuffle(made)
     sets = dict(enumerate(made, -100))
     return sets, overlapping_pairs(sets)
@@ -78,23 +101,31 @@ def test_covering_keys_miss_no_pair_even_at_the_threshold(spark, threshold, dept
         union, common = chance.sample(range(-(10**9), 10**9), union_size), int(union_size * threshold + 0.5)
         cut = chance.randint(common, union_size)
         made += [set(union[:cut]), set(union[:common] + union[cut:])]
-    signed = as_frame(spark, dict(enumerate(made))).select("user_id", Covering(threshold, depth).keys(F.col("movies")))
-    keys = [set(row[1]) for row in sorted(signed.collect())]
+    keys = keys_of(spark, made, Covering(threshold, depth))
     assert all(first & second for first, second in zip(keys[::2], keys[1::2]))
 
 
 def test_band_keys_agree_as_often_as_the_similarity_says(spark):
-    sets = as_frame(spark, {1: set(range(80)), 2: set(range(20, 100))})
-    first, second = (row[0] for row in sets.select(Bands(2, 2000).keys(F.col("movies"))).collect())
-    assert len(set(first) & set(second)) / 2000 == pytest.approx(0.6**2, abs=0.04)
+    first, second = keys_of(spark, [range(80), range(20, 100)], Bands(2, 2000))
+    assert len(first & second) / 2000 == pytest.approx(0.6**2, abs=0.04)
 
 
 @pytest.mark.parametrize("floor", [0.05, 0.3, 0.63, 0.9, 0.99])
 @pytest.mark.parametrize("n_sets", [3000, 10**9])
 def test_planned_bands_miss_no_more_than_five_tables_above_the_floor(floor, n_sets):
     bands = Bands.plan(floor, (1 - floor) ** 5, n_sets)
-    similarity = np.linspace(floor, 1, 200)
-    assert ((1 - similarity**bands.width) ** bands.count <= (1 - similarity) ** 5 * (1 + 1e-9)).all()
+    similarity, bits = np.linspace(floor, 1, 200), 64 * bands.sketch_words
+    differs, too_many = (1 - similarity) / 2, range(int(bits * bands.differing_share) + 1, bits + 1)
+    by_sketch = sum(float(math.comb(bits, n)) * differs**n * (1 - differs) ** (bits - n) for n in too_many)
+    assert ((1 - similarity**bands.width) ** bands.count + by_sketch <= (1 - similarity) ** 5).all()
+
+
+def test_sketches_keep_pairs_at_the_threshold_and_turn_away_strangers(spark):
+    bands = Bands.plan(0.5, 0.01, 10**5)
+    made = [range(1000 * pair + shift, 1000 * pair + shift + 60) for pair in range(200) for shift in (0, 20 + pair // 100 * 20)]
+    sketches = signed(spark, made, bands).groupBy(F.expr("id div 2").alias("pair")).agg(F.collect_list("sketch").alias("both"))
+    kept = [row.pair for row in sketches.where(bands.may_be_similar(F.col("both")[0], F.col("both")[1])).collect()]
+    assert set(range(100)) <= set(kept) and len(kept) < 105
 
 
 @pytest.mark.parametrize("hash_tables", [5, None])
@@ -106,7 +137,9 @@ def test_top_pairs_by_keys(spark, population, keys_only, hash_tables):
 
 def test_exact_threshold_search_by_keys_with_a_crowded_bucket(spark, population, keys_only):
     sets, pairs = population
-    found = search.pairs_reaching(as_frame(spark, sets), len(sets), 0.85)
+    with mock.patch.object(tiles, "compare_in_buckets", wraps=tiles.compare_in_buckets) as crowded:
+        found = search.pairs_reaching(as_frame(spark, sets), len(sets), 0.85)
+    assert crowded.called
     assert_same_rows(found, [pair for pair in pairs if pair[3] >= 0.85])
 
 
@@ -143,17 +176,29 @@ def test_audiences_in_many_shards_add_up(spark):
     audiences = {movie: set(chance.sample(range(600), chance.choice([3, 25, 60, 500]))) for movie in range(30)}
     ratings = as_ratings(spark, audiences).toDF("movie_id", "user_id", "rating", "ts")
     with session_settings(spark, {"spark.reelkin.rowsPerTask": 40}):
-        found = search.similar_movies(ratings, n=3).collect()
-    neighbors = defaultdict(list)
-    for first, second, common, jaccard in overlapping_pairs({m: a for m, a in audiences.items() if len(a) >= 20}):
-        neighbors[first].append((-jaccard, -common, second))
-        neighbors[second].append((-jaccard, -common, first))
-    expected = [
-        (movie, rank, other, -common, -jaccard)
-        for movie, others in neighbors.items()
-        for rank, (jaccard, common, other) in enumerate(sorted(others)[:3], 1)
-    ]
-    assert_same_rows(found, expected)
+        found = neighbors.similar_movies(ratings, n=3).collect()
+    assert_same_rows(found, best_neighbors({movie: users for movie, users in audiences.items() if len(users) >= 20}, 3))
+
+
+def test_nearest_users_by_bands_reach_the_wanted_quality(spark, keys_only):
+    chance = random.Random(6)
+    made = families(chance, 300, 30, [0, 1, 2, 3, 5, 8]) + families(chance, 1, 30, [0] * 900) + [set()]
+    sets = dict(enumerate(made))
+    found, exact = neighbors.nearest_users(as_frame(spark, sets), 3).collect(), best_neighbors(sets, 3)
+    assert all(common == len(sets[user] & sets[other]) for user, _, other, common, _ in found)
+    assert {row for row in exact if row[0] >= 1800} <= set(found)
+    shortfall = Counter()
+    for rows, weight in ((exact, 0.9), (found, -1)):
+        for user, *_, jaccard in rows:
+            shortfall[user] += weight * jaccard
+    assert len(found) == len({row[:2] for row in found}) and len(+shortfall) <= 0.01 * len(sets)
+
+
+def test_nearest_users_become_exact_when_bands_fail_the_audit(spark):
+    chance = random.Random(7)
+    sets = {user: set(chance.sample(range(40_000), 100)) for user in range(340)}
+    with session_settings(spark, {"spark.reelkin.setsPerBlock": 10}):
+        assert_same_rows(neighbors.nearest_users(as_frame(spark, sets), 3), best_neighbors(sets, 3))
 
 
 def test_vectors_work_with_mllib_and_give_the_same_distances(spark):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -41,6 +42,17 @@ def test_cuts_are_exact_for_any_ratios(spark, ratios, sizes):
     assert sizes_of(split_by_time(ratings, Ratios(*ratios), 1)) == {1: sizes}
 
 
+@pytest.mark.parametrize("ratios", [Ratios(), Ratios(0, 0.5, 0.5), Ratios(0.7, 0.3, 0), Ratios(1, 0, 0)])
+def test_hot_users_are_cut_at_the_same_rows_as_others(spark, ratios):
+    chance = random.Random(4)
+    times = [None, -(2**63), -1, 2**63 - 1, *range(0, 40 * 86_400, 43_200)]
+    rows = [(user, chance.randrange(5), 3.0, chance.choice(times)) for user in [1] * 900 + [2] * 333 + [3] * 20]
+    ratings = table(spark, "ratings", rows)
+    plain = split_by_time(ratings, ratios, 10)
+    with session_settings(spark, {"spark.reelkin.rowsPerTask": 100}):
+        assert_same_rows(split_by_time(ratings, ratios, 10), plain)
+
+
 @pytest.mark.parametrize("ratios", [(0.8, 0.1, 0.2), (1.1, 0.0, -0.1), (0.8, 0.1, float("nan"))])
 def test_bad_ratios_are_rejected(ratios):
     with pytest.raises(ValueError, match="ratios"):

@@ -102,6 +102,12 @@ def test_counts_outlast_a_stop_and_no_notice_repeats(spark, deliver, home):
     assert_same_rows(notices, [(1, 2), (2, 2), (3, 2), (3, 4)])
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, deliver, home, tmp_path):
+    before = spark.conf.getAll
+    ActiveUserNotices(spark, home).run(deliver("ratings", [(1, 1, 3.0, 0)]))
+    assert list(tmp_path.glob("job/checkpoint/state/**/*.changelog")) and spark.conf.getAll == before
+
+
 def test_twins_follow_growing_histories(spark, deliver, home):
     def rows(histories):
         return deliver("ratings", [(user, movie, 3.0, 0) for user in histories for movie in histories[user]])
