@@ -59,7 +59,7 @@ def validate_twins(
     ratings, names = read_ratings(spark, ratings_path), cohort_names(n)
     lists = read_twins(spark, pairs_path), random_pairs(distinct_users(ratings), n, seed)
     twins, controls = (pairs.select(F.lit(name).alias("pair_type"), *PAIR) for name, pairs in zip(names, lists))
-    per_pair = materialize(cohort_correlations(twins.union(controls), ratings))
+    per_pair = materialize(cohort_correlations(materialize(twins.union(controls)), ratings))
 
     means = mean_correlation(per_pair, "pair_type").select("pair_type", "avg_correlation")
     mean_of = dict(means.take(len(names)))

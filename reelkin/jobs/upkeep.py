@@ -42,8 +42,11 @@ def merge_rating_feed(feed: DataFrame, table_path: str, initial: DataFrame | Non
     by event time wins, so feeds may be merged in any order and more than once.
     """
     table = ratings_table(feed.sparkSession, table_path)
-    before = changes.stored_versions(initial) if initial is not None and table.version() < 0 else table.read()
-    table.publish(changes.winning_versions(before.unionByName(changes.feed_versions(feed))))
+    events = changes.feed_versions(feed)
+    if initial is not None and table.version() < 0:
+        table.publish(changes.winning_versions(changes.stored_versions(initial).unionByName(events)))
+    else:
+        table.publish(changes.merge_versions(table.read(), events))
     return changes.live_ratings(table.read())
 
 

@@ -78,38 +78,43 @@ class Layout:
         by_block = cells.repartitionById(min(self.n_blocks, MAX_TASKS), "block").groupBy("block")
         return by_block.applyInArrow(_gather_block, f"block int, {_ID_COLUMNS}, cells binary")
 
+
+class HalfStep:
+    """Solves the problems of one side for several trials, again and again as the other side changes."""
+
+    def __init__(self, layout: Layout, problems: DataFrame, regs: Sequence[float]) -> None:
+        self._layout, self._regs = layout, regs
+        self._n_tasks = min(len(regs) * layout.n_blocks, MAX_TASKS)
+        posed = problems.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(regs) - 1))))
+        slot = F.col("trial") * layout.n_blocks + F.col("block")
+        self._problems = posed.withColumn("slot", slot).repartitionById(self._n_tasks, "slot").groupBy("slot")
+        self._reader = F.explode("readers")
+        self._message = [
+            (F.col("trial") * layout.n_blocks + F.col("reader")).alias("destination"),
+            F.col("id").alias("other"),
+            F.col("factors"),
+        ]
+
     def solve(
-        self,
-        problems: DataFrame,
-        fixed: DataFrame,
-        regs: Sequence[float],
-        backgrounds: Sequence[np.ndarray] | None = None,
-        packed: bool = False,
+        self, fixed: DataFrame, backgrounds: Sequence[np.ndarray] | None = None, packed: bool = False
     ) -> DataFrame:
         """The best ``factors`` per ``trial`` and ``id``, given the other side's with their ``readers``.
 
         In trial t, a vector x with n ratings adds ``regs[t] * n * |x|^2 + x' backgrounds[t] x`` to the loss.
-        With ``packed`` the factors may come as raw bytes, which only another half step can read but Spark moves faster.
+        With ``packed`` the factors may come as raw bytes, which Spark moves faster but SQL cannot read.
         """
-        packed = packed and not self.n_cut_ids
+        regs, packed = self._regs, packed and not self._layout.n_cut_ids
         backgrounds = backgrounds or [None] * len(regs)
-        n_tasks = min(len(regs) * self.n_blocks, MAX_TASKS)
-        posed = problems.selectExpr("*", f"explode(sequence(0, {len(regs) - 1})) AS trial")
-        posed = posed.selectExpr("*", f"trial * {self.n_blocks} + block AS slot")
-        sent = fixed.selectExpr("trial", "explode(readers) AS reader", "id AS other", "factors")
-        sent = sent.selectExpr(f"trial * {self.n_blocks} + reader AS destination", "other", "factors")
 
         def solve_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
             trial = block["trial"][0].as_py()
             return _solve_block(block, vectors, regs[trial], backgrounds[trial], packed)
 
-        solved = (
-            posed.repartitionById(n_tasks, "slot")
-            .groupBy("slot")
-            .cogroup(sent.repartitionById(n_tasks, "destination").groupBy("destination"))
-            .applyInArrow(solve_block, f"trial int, {_ID_COLUMNS}, factors {'binary' if packed else 'array<float>'}")
-        )
-        if not self.n_cut_ids:
+        sent = fixed.withColumn("reader", self._reader).select(self._message)
+        together = self._problems.cogroup(sent.repartitionById(self._n_tasks, "destination").groupBy("destination"))
+        factors_type = "binary" if packed else "array<float>"
+        solved = together.applyInArrow(solve_block, f"trial int, {_ID_COLUMNS}, factors {factors_type}")
+        if not self._layout.n_cut_ids:
             return solved
         solved = materialize(solved)
         whole = solved.where(~F.col("is_part")).drop("is_part")

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.functions.arrays import ListColumn, flat_values, list_lengths, to_matrix
@@ -15,7 +15,7 @@ from reelkin.operators.top import top_per_group
 from reelkin.settings import MAX_TASKS, Limits
 
 _MATCH_SCHEMA = "id bigint, rank int, match bigint, score double"
-_NO_MATCHES = pa.schema({"id": pa.int64(), "rank": pa.int32(), "match": pa.int64(), "score": pa.float64()}).empty_table()
+_MATCH_TYPES = pa.schema({"id": pa.int64(), "rank": pa.int32(), "match": pa.int64(), "score": pa.float64()})
 _SCORES_AT_ONCE = 1_000_000
 
 
@@ -48,14 +48,15 @@ def best_matches(
 
     asking = seekers.select("id", "factors", block("id", rows).alias("row"), every(columns).alias("column"))
     if excluded is not None:
-        per_block = excluded.toDF("id", "match").dropna().distinct().groupBy("id", block("match", columns).alias("column"))
+        barred = excluded.toDF("id", "match").dropna().distinct()
+        per_block = barred.groupBy("id", block("match", columns).alias("column"))
         asking = asking.join(per_block.agg(F.collect_list("match").alias("excluded")), ["id", "column"], "left")
         asking = asking.withColumn("excluded", F.coalesce("excluded", F.array()))
     if rows > limits.cores:
         candidates = candidates.repartition(limits.tasks_for(rows * n_candidates), "id")
     offered = candidates.select("id", "factors", every(rows).alias("row"), block("id", columns).alias("column"))
 
-    def by_tile(side: DataFrame):
+    def by_tile(side: DataFrame) -> GroupedData:
         tiled = side.withColumn("tile", (F.col("row") * columns + F.col("column")).cast("int")).drop("row", "column")
         return tiled.repartitionById(n_tasks, "tile").groupBy("tile")
 
@@ -74,7 +75,7 @@ def _match_tile(seekers: pa.Table, candidates: pa.Table, n: int, cosine: bool) -
         return (matrix / np.where(lengths > 0, lengths, 1)).astype(np.float32)
 
     if not len(seekers) or not len(candidates):
-        return _NO_MATCHES
+        return _MATCH_TYPES.empty_table()
     candidates = candidates.sort_by("match")
     offered, matches = vectors(candidates["match_factors"]), pd.Index(candidates["match"].to_numpy())
     n, at_once = min(n, len(matches)), max(1, _SCORES_AT_ONCE // len(matches))
@@ -90,5 +91,5 @@ def _match_tile(seekers: pa.Table, candidates: pa.Table, n: int, cosine: bool) -
         scores = -np.take_along_axis(losses, best, 1).astype(float)
         seeker, place = allowed = np.nonzero(np.isfinite(scores))
         columns = [some["id"].take(seeker), place.astype(np.int32) + 1, matches.values[best[allowed]], scores[allowed]]
-        found.append(pa.table(columns, schema=_NO_MATCHES.schema))
+        found.append(pa.table(columns, schema=_MATCH_TYPES))
     return pa.concat_tables(found)

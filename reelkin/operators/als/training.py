@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkin.concurrency import in_parallel
 from reelkin.functions.values import all_present
-from reelkin.operators.als.blocks import OTHER_KIND, Layout, gram_matrix, readers_per_id
+from reelkin.operators.als.blocks import OTHER_KIND, HalfStep, Layout, gram_matrix, readers_per_id
 from reelkin.operators.als.model import AlsSettings, FactorModel
 from reelkin.operators.skew import lookup
 from reelkin.operators.splits import usable
@@ -65,11 +65,13 @@ class Trainer:
         """
         last = max(point.max_iter for point in points)
         trials = sorted({replace(point, max_iter=last) for point in points}, key=astuple, reverse=True)
+        regs = [trial.reg for trial in trials]
+        steps = {kind: HalfStep(self._layouts[kind], self._problems[kind], regs) for kind in OTHER_KIND}
         users, models = self._first_users(trials), {}
         for iteration in range(1, last + 1):
             finished = [point for point in points if point.max_iter == iteration]
-            movies = self._half_step("movie", users, trials, is_result=bool(finished))
-            users = self._half_step("user", movies, trials, is_result=bool(finished))
+            movies = self._take(steps["movie"], users, trials, is_result=bool(finished))
+            users = self._take(steps["user"], movies, trials, is_result=bool(finished))
             if iteration % _ITERATIONS_PER_PLAN == 0 and not (finished or self._implicit):
                 users = materialize(users)
             for point in finished:
@@ -84,11 +86,11 @@ class Trainer:
         starts = F.array(*map(_random_vector, trials))
         return users.select("id", "readers", F.posexplode(starts).alias("trial", "factors"))
 
-    def _half_step(self, kind: str, fixed: DataFrame, trials: Sequence[AlsSettings], is_result: bool) -> DataFrame:
-        regs, backgrounds = [trial.reg for trial in trials], None
+    def _take(self, step: HalfStep, fixed: DataFrame, trials: Sequence[AlsSettings], is_result: bool) -> DataFrame:
+        backgrounds = None
         if self._implicit:
             backgrounds = [gram_matrix(fixed.where(F.col("trial") == n), trial.rank) for n, trial in enumerate(trials)]
-        solved = self._layouts[kind].solve(self._problems[kind], fixed, regs, backgrounds, packed=not is_result)
+        solved = step.solve(fixed, backgrounds, packed=not is_result)
         return materialize(solved) if is_result or self._implicit else solved
 
 
@@ -115,7 +117,7 @@ def fold_in(kind: str, ratings: DataFrame, fixed: DataFrame, reg: float) -> Data
     placed = layout.place(cells).withColumn(f"{OTHER_KIND[kind]}_block", F.lit(0))
     reads = placed.select(F.col(other).alias("id"), F.array(f"{kind}_block").alias("readers"))
     needed = fixed.join(readers_per_id(reads, "id"), "id").withColumn("trial", F.lit(0))
-    return materialize(layout.solve(layout.problems(placed), needed, [reg]).select(_VECTOR_COLUMNS))
+    return materialize(HalfStep(layout, layout.problems(placed), [reg]).solve(needed).select(_VECTOR_COLUMNS))
 
 
 def with_new_users(model: FactorModel, ratings: DataFrame) -> FactorModel:

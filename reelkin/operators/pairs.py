@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.scores import jaccard, overlap, pearson
 from reelkin.functions.values import all_present, is_finite
-from reelkin.operators.skew import fits_broadcast, lookup, salted_join
+from reelkin.operators.skew import NARROW_ROW_BYTES, fits_broadcast, lookup, never_broadcast, salted_join
 from reelkin.operators.top import top_overall
 from reelkin.settings import SEED, TOP_N
 from reelkin.sources.scratch import materialize
@@ -64,7 +64,7 @@ class PairComparison:
         rated = ratings.where(all_present("user_id", "movie_id")).select("user_id", "movie_id", "rating")
         self._ratings = lookup(rated, members, "user_id", "left_semi", table_rows=2 * self._n_pairs)
 
-    def _with_both(self, per_user: DataFrame, name: str, how: str, row_bytes: int = 64) -> DataFrame:
+    def _with_both(self, per_user: DataFrame, name: str, how: str, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
         """The pairs with the column ``name`` of each of their users, as ``name_1`` and ``name_2``."""
         pairs = self._pairs
         for side in (1, 2):
@@ -93,7 +93,8 @@ class PairComparison:
             steps = cells.join(F.broadcast(walks), "user_id")
         else:
             steps = salted_join(walks, cells, ["user_id"], weight=F.col("steps"))
-        both = steps.join(cells.toDF("partner", "movie_id", "partner_rating"), ["partner", "movie_id"])
+        partners = never_broadcast(cells.toDF("partner", "movie_id", "partner_rating"))
+        both = steps.join(partners, ["partner", "movie_id"])
 
         in_order = F.col("user_id") < F.col("partner")
         return sized, both.select(

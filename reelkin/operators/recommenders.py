@@ -13,7 +13,7 @@ from reelkin.operators.als.model import AlsSettings, FactorModel
 from reelkin.operators.als.training import Trainer, fit, with_new_users
 from reelkin.operators.als.tuning import ranking_quality
 from reelkin.operators.metrics import prediction_error
-from reelkin.operators.skew import NARROW_ROW_BYTES, lookup
+from reelkin.operators.skew import NARROW_ROW_BYTES, lookup, never_broadcast
 from reelkin.operators.splits import Ratios, positions_by_time, rows_of, usable
 from reelkin.settings import MIN_ACTIVE_RATINGS, TOP_N
 from reelkin.sources.schemas import RATING_COLUMNS
@@ -60,7 +60,7 @@ def compare_seen_exclusion(labeled: DataFrame, settings: AlsSettings = AlsSettin
     rated = materialize(per_cell.agg(F.bool_or(F.col("split") == "train").alias("seen")))
     scored_users = rated.where(~F.col("seen")).select("user_id").distinct().join(users, "user_id")
     totals = (
-        entries.join(rated, ["user_id", "movie_id"])
+        entries.join(never_broadcast(rated), ["user_id", "movie_id"])
         .join(scored_users, "user_id", "left_semi")
         .groupBy(variant)
         .agg(F.count_if(~F.col("seen")).alias("n_hits"), F.count_if("seen").alias("n_seen"))

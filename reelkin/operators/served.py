@@ -39,8 +39,12 @@ def first_positions(lists: DataFrame) -> DataFrame:
     """One row per list of a known user and distinct movie in it, with the ``rank`` of its first appearance."""
     about = ["list_id", "user_id", "model_name", "served_ts"]
     known = lists.where(F.col("user_id").isNotNull()).select(*about, F.col("recommendations.movie_id").alias("movies"))
-    entries = known.select("*", F.posexplode("movies").alias("index", "movie_id")).withColumn("rank", F.col("index") + 1)
-    return entries.where(F.array_position("movies", F.col("movie_id")) == F.col("rank")).drop("movies", "index")
+    return (
+        known.select("*", F.posexplode("movies").alias("index", "movie_id"))
+        .withColumn("rank", F.col("index") + 1)
+        .where(F.array_position("movies", F.col("movie_id")) == F.col("rank"))
+        .drop("movies", "index")
+    )
 
 
 def ranking_metrics(lists: DataFrame, feed: DataFrame, k: int = TOP_N) -> DataFrame:

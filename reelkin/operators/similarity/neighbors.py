@@ -11,7 +11,7 @@ from reelkin.operators.similarity import tiles
 from reelkin.operators.similarity.search import best_first
 from reelkin.operators.similarity.sets import FINGERPRINT, fingerprints, first_copies, searchable
 from reelkin.operators.similarity.signatures import Bands, sign_sets
-from reelkin.operators.skew import lookup
+from reelkin.operators.skew import lookup, never_broadcast
 from reelkin.operators.top import top_per_group
 from reelkin.settings import NEIGHBORS, SEED, Limits
 from reelkin.sources.scratch import materialize
@@ -51,8 +51,9 @@ def _lists_of_later_copies(sets: DataFrame, n: int, n_sets: int) -> DataFrame:
     ranked = top_per_group(prints, FINGERPRINT, ["user_id"], n + 1).groupBy(FINGERPRINT)
     full = ranked.agg(F.sort_array(F.collect_list("user_id")).alias("first")).where(F.size("first") > n)
     later = lookup(prints, full, FINGERPRINT, table_rows=n_sets).where(F.col("user_id") > F.array_max("first"))
-    entries = later.select("user_id", "n_movies", F.posexplode(F.slice("first", 1, n)))
-    return entries.selectExpr("user_id AS id_1", "pos + 1 AS rank", "col AS id_2", "n_movies AS common_count", "1D AS jaccard")
+    entries = later.select("user_id", "n_movies", F.posexplode(F.slice("first", 1, n)).alias("index", "neighbor"))
+    listed = entries.select("user_id", F.col("index") + 1, "neighbor", "n_movies", F.lit(1.0))
+    return listed.toDF("id_1", "rank", "id_2", "common_count", "jaccard")
 
 
 def _audited_search(sets: DataFrame, n: int, quality: float, seed: int) -> DataFrame:
@@ -69,8 +70,8 @@ def _audited_search(sets: DataFrame, n: int, quality: float, seed: int) -> DataF
             continue
         if cost > math.comb(n_sets, 2):
             break
-        members = lookup(filed, buckets, "bucket", table_rows=n_buckets).join(sets, "id")
-        pairs = tiles.compare_in_buckets(members.withColumn("size", F.size("elements")), work.blocks, int(n_tiles), report)
+        members = lookup(filed, buckets, "bucket", table_rows=n_buckets).join(never_broadcast(sets), "id")
+        pairs = tiles.compare_in_buckets(members, work.blocks, int(n_tiles), report)
         found = materialize(_best(pairs.distinct(), n))
         if _share_reaching(found, best_sums, quality) >= _AUDIT_PASS_SHARE:
             return found
@@ -81,10 +82,11 @@ def _exact_sums_of_some(sets: DataFrame, n_sets: int, n: int, seed: int) -> Data
     """The summed similarity of the true neighbors of a few random users, who visit every block of the others."""
     n_blocks = tiles.blocks_for(sets.sparkSession, n_sets)
     audited = materialize(sets.select("id").orderBy(F.xxhash64(F.lit(seed), "id")).limit(_AUDITED_USERS))
-    visitors = sets.join(F.broadcast(audited), "id").withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    hosts = sets.join(F.broadcast(audited), "id", "left_anti").withColumn("bucket", F.pmod(F.hash("id"), F.lit(n_blocks)))
-    members = visitors.unionByName(hosts).withColumn("size", F.size("elements"))
-    pairs = tiles.compare_in_buckets(members, F.lit(1), n_blocks, tiles.neighbors_of_each(n))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    own_block = F.pmod(F.hash("id"), F.lit(n_blocks))
+    visitors = sets.join(F.broadcast(audited), "id").withColumn("bucket", every_block)
+    hosts = sets.join(F.broadcast(audited), "id", "left_anti").withColumn("bucket", own_block)
+    pairs = tiles.compare_in_buckets(visitors.unionByName(hosts), F.lit(1), n_blocks, tiles.neighbors_of_each(n))
     theirs = pairs.join(F.broadcast(audited.toDF("id_1")), "id_1").distinct()
     return _best(theirs, n).groupBy("id_1").agg(F.sum("jaccard").alias("best_sum"))
 

@@ -17,7 +17,7 @@ from reelkin.functions.scores import jaccard, overlap
 from reelkin.operators.similarity import tiles
 from reelkin.operators.similarity.sets import EqualSets, first_copies, searchable
 from reelkin.operators.similarity.signatures import Bands, Covering, sign_sets
-from reelkin.operators.skew import lookup
+from reelkin.operators.skew import lookup, never_broadcast
 from reelkin.operators.top import top_overall
 from reelkin.settings import HASH_TABLES, SEED, TOP_N, Limits
 from reelkin.sources.scratch import materialize
@@ -61,7 +61,7 @@ def pairs_reaching(
     elif miss_chance:
         scheme = Bands.plan(planned_for, miss_chance, n_sets, seed)
     else:
-        (n_elements,) = sets.agg(F.sum(F.size("elements"))).first()
+        (n_elements,) = sets.agg(F.sum("size")).first()
         scheme = Covering.plan(planned_for, n_sets, n_elements or 1, seed)
     if scheme is None:
         found = tiles.compare_all(sets, n_sets, report)
@@ -97,19 +97,20 @@ def _compare_by_keys(
         .where(F.least("size_1", "size_2") / F.greatest("size_1", "size_2") >= threshold)
         .where(scheme.may_be_similar(F.col("sketch_1"), F.col("sketch_2")))
     )
-    candidates = listed.select("id_1", "id_2").repartition(limits.tasks_for(listed_cost), "id_1").distinct()
+    candidates = listed.select("id_1", "id_2").distinct()
     found = _measured(candidates, sets).where(F.col("jaccard") >= threshold)
     if not n_tiles:
         return found
-    tiled = tiles.compare_in_buckets(shared.where(~is_small).join(sets, "id"), work.blocks, n_tiles, report)
-    return found.unionByName(tiled).distinct()
+    crowded = shared.where(~is_small).select("bucket", "count", "id").join(never_broadcast(sets), "id")
+    return found.unionByName(tiles.compare_in_buckets(crowded, work.blocks, n_tiles, report)).distinct()
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in (1, 2):
-        pairs = pairs.join(sets.toDF(f"id_{side}", f"elements_{side}"), f"id_{side}")
+        of_side = sets.toDF(f"id_{side}", f"size_{side}", f"elements_{side}")
+        pairs = pairs.join(never_broadcast(of_side), f"id_{side}")
     counted = pairs.withColumn("common_count", overlap(F.col("elements_1"), F.col("elements_2")))
-    similarity = jaccard(F.col("common_count"), F.size("elements_1"), F.size("elements_2"))
+    similarity = jaccard(F.col("common_count"), F.col("size_1"), F.col("size_2"))
     return counted.select("id_1", "id_2", "common_count", similarity.alias("jaccard"))
 
 

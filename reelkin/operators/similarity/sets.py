@@ -15,28 +15,22 @@ from reelkin.sources.scratch import materialize
 FINGERPRINT = ["print_1", "print_2"]
 
 
-def rated_cells(ratings: DataFrame) -> DataFrame:
-    """``n_ratings`` per known user and movie. A null movie stays, as its rows count towards the user's activity."""
-    return ratings.where(F.col("user_id").isNotNull()).groupBy("user_id", "movie_id").agg(F.count("*").alias("n_ratings"))
-
+def movie_sets(ratings: DataFrame, min_ratings: int = 1) -> DataFrame:
+    """The distinct ``movies``, ascending, of each user with at least ``min_ratings`` rows, null movies counted.
 
-def sets_of_cells(cells: DataFrame, min_ratings: int) -> DataFrame:
+    Repeats are removed by user and movie first, so a shared account's rows are spread over all tasks.
+    """
     return (
-        cells.groupBy("user_id")
-        .agg(F.sum("n_ratings").alias("n_ratings"), F.collect_list("movie_id").alias("movies"))
+        ratings.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "movie_id")
+        .count()
+        .groupBy("user_id")
+        .agg(F.sum("count").alias("n_ratings"), F.collect_list("movie_id").alias("movies"))
         .where(F.col("n_ratings") >= min_ratings)
         .select("user_id", F.sort_array("movies").alias("movies"))
     )
 
 
-def movie_sets(ratings: DataFrame, min_ratings: int = 1) -> DataFrame:
-    """The distinct ``movies``, ascending, of each user with at least ``min_ratings`` rows.
-
-    Repeats are removed by user and movie first, so a shared account's rows are spread over all tasks.
-    """
-    return sets_of_cells(rated_cells(ratings), min_ratings)
-
-
 def movie_dimension(ratings: DataFrame) -> DataFrame:
     """One row: the ``dimension`` of a vector that is indexed by movie id."""
     return ratings.agg((F.max("movie_id") + 1).alias("dimension"))
@@ -65,8 +59,8 @@ def as_ml_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def searchable(sets: DataFrame) -> DataFrame:
-    """The non-empty sets as ``id`` and ``elements``, the names that searches use for users and movies alike."""
-    return sets.where(F.size("movies") > 0).select(F.col("user_id").alias("id"), F.col("movies").alias("elements"))
+    """The non-empty sets as ``id``, ``size`` and ``elements``, the names that searches use for users and movies."""
+    return sets.select("user_id", F.size("movies"), "movies").toDF("id", "size", "elements").where(F.col("size") > 0)
 
 
 def fingerprints(sets: DataFrame) -> DataFrame:

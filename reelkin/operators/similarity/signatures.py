@@ -21,6 +21,7 @@ from reelkin.functions.arrays import flat_values, from_matrix, list_lengths, run
 from reelkin.functions.values import all_present
 from reelkin.settings import HASH_TABLES, SEED
 
+_MIN_HASH_BUDGET = 768
 _MAX_BAND_WIDTH = 32
 _MAX_SKETCH_WORDS = 8
 # The part of the allowed miss chance that is spent on the sketch; the bands get the rest.
@@ -73,7 +74,7 @@ class Bands:
 
         Wider bands let fewer dissimilar pairs through but take more hashes, which pays off as the sets multiply.
         """
-        budget = max(320, 32 * n_sets**0.3)
+        budget = max(_MIN_HASH_BUDGET, 32 * n_sets**0.3)
         for width in range(_MAX_BAND_WIDTH, 0, -1):
             if threshold**width * budget < 1:
                 continue

@@ -138,10 +138,9 @@ def blocks_for(spark: SparkSession, n_sets: int) -> int:
 
 
 def compare_all(sets: DataFrame, n_sets: int, report: Report) -> DataFrame:
-    """Report on all pairs of sets, given as ``id`` and distinct ``elements``."""
+    """Report on all pairs of sets, given as ``id``, ``size`` and distinct ``elements``."""
     blocks = blocks_for(sets.sparkSession, n_sets)
-    members = sets.withColumns({"bucket": F.lit(0), "size": F.size("elements")})
-    return compare_in_buckets(members, F.lit(blocks), math.comb(blocks + 1, 2), report)
+    return compare_in_buckets(sets.withColumn("bucket", F.lit(0)), F.lit(blocks), math.comb(blocks + 1, 2), report)
 
 
 def compare_in_buckets(members: DataFrame, blocks: Column, n_tiles: int, report: Report) -> DataFrame:

@@ -20,14 +20,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` of the stored edges (``node``, ``other``), equal exactly for connected nodes.
 
-    At each level every node merges into its neighbor with the lowest fresh hash, which shrinks even a long chain
-    by a constant factor (Łącki, Mirrokni and Włodarczyk 2018). The labels are then passed back down the levels.
+    At each level every node merges into the node with the lowest fresh hash within two steps, which shrinks even a
+    long chain by a constant factor (Łącki, Mirrokni and Włodarczyk 2018). The labels are then passed back down.
     """
     levels: list[tuple[DataFrame, int]] = []
     while n_edges := edges.count():
-        choices = _both_ways(edges).select("node", F.explode(F.array("node", "other")).alias("choice"))
-        choice = F.min_by("choice", F.xxhash64(F.lit(len(levels)), "choice"))
-        merges = materialize(choices.groupBy("node").agg(choice.alias("label")))
+        lowest = F.min_by("label", F.xxhash64(F.lit(len(levels)), "label")).alias("label")
+        near = _both_ways(edges).select("node", F.explode(F.array("node", "other")).alias("other"))
+        one_step = near.toDF("node", "label").groupBy("node").agg(lowest).toDF("other", "label")
+        merges = materialize(lookup(near, one_step, "other", table_rows=2 * n_edges).groupBy("node").agg(lowest))
         levels.append((merges, 2 * n_edges))
         for end in ("node", "other"):
             edges = lookup(edges, merges.toDF(end, "label"), end, table_rows=2 * n_edges)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.settings import MAX_TASKS, SEED, Limits
+from reelkin.settings import SEED, Limits
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import small_table
 
@@ -24,12 +24,17 @@ MAX_HOT_KEYS = 1000
 NARROW_ROW_BYTES = 64
 
 _COPIES_PER_ROW = 65_536
+_SALTS_PER_TASK = 4
 _TALLIES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more rows than a task should hold, known by their hash so that null keys are covered too."""
+    """The keys with more rows than one task should take, known by their hash so that null keys are covered too.
+
+    A key is hot above ``rows_per_task`` rows. So is a key of a tenth that size if it holds over a fifth of all rows,
+    since its task would keep the others waiting.
+    """
 
     key_hash: Column
     rows_by_hash: Mapping[int, int]
@@ -38,12 +43,19 @@ class HotKeys:
     def of(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> HotKeys:
         """Estimate the keys' sizes from a random tally, which shuffles next to nothing. It only picks the plan."""
         per_task = Limits.of(rows.sparkSession).rows_per_task
-        weight, step = F.lit(1) if weight is None else weight, math.ceil(per_task / _TALLIES_PER_TASK)
+        step = math.ceil(per_task / _TALLIES_PER_TASK)
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        tallied = rows.select(key_hash.alias("key"), weight.alias("weight")).where(F.rand(SEED) * step < F.col("weight"))
-        sizes = tallied.groupBy("key").agg(F.sum(F.greatest("weight", F.lit(step))).alias("size"))
-        largest = sizes.where(F.col("size") > per_task).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
-        return cls(key_hash, dict(largest.collect()))
+        largest = dict(
+            rows.select(key_hash.alias("key"), (F.lit(1) if weight is None else weight).alias("weight"))
+            .where(F.rand(SEED) * step < F.col("weight"))
+            .rollup("key")
+            .agg(F.sum(F.greatest("weight", F.lit(step))).alias("size"))
+            .where(F.col("size") > per_task / 10)
+            .orderBy(F.desc("size"))
+            .take(1 + MAX_HOT_KEYS)
+        )
+        total = largest.pop(None, 0)
+        return cls(key_hash, {key: size for key, size in largest.items() if size > min(per_task, total / 5)})
 
     @property
     def total_rows(self) -> int:
@@ -58,6 +70,11 @@ def fits_broadcast(table: DataFrame, n_rows: int, row_bytes: int = NARROW_ROW_BY
     return n_rows * row_bytes <= Limits.of(table.sparkSession).broadcast_bytes
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the ratings. Spark goes by file size, which understates sorted ids."""
+    return table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -86,13 +103,13 @@ def salted_join(
     ``weight`` is the number of matches that a row will have, where that is known and far above one.
     """
     hot = HotKeys.of(rows, keys, weight)
+    ordinary = rows.where(~hot.is_hot).join(never_broadcast(table), list(keys), how)
     if not hot.total_rows:
-        return rows.join(table, list(keys), how)
+        return ordinary
 
-    spark = rows.sparkSession
-    per_task = Limits.of(spark).rows_per_task
-    counts = [(key, min(MAX_TASKS, math.ceil(4 * size / per_task))) for key, size in hot.rows_by_hash.items()]
-    salts = F.broadcast(small_table(spark, counts, "_key bigint, _salts int"))
+    limits = Limits.of(rows.sparkSession)
+    counts = [(key, _SALTS_PER_TASK * limits.tasks_for(size)) for key, size in hot.rows_by_hash.items()]
+    salts = F.broadcast(small_table(rows.sparkSession, counts, "_key bigint, _salts int"))
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.join(salts, hot.key_hash == F.col("_key")).drop("_key")
@@ -101,8 +118,9 @@ def salted_join(
     # shuffled, so that a retried task deals its rows out as it did the first time.
     dealt = materialize(with_salts(rows).withColumn("_salt", (F.rand() * F.col("_salts")).cast("int")).drop("_salts"))
     copied = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    ordinary = rows.where(~hot.is_hot).join(table, list(keys), how)
-    return ordinary.unionByName(dealt.join(copied, [*keys, "_salt"], how).drop("_salt"))
+    # A fixed task count keeps Spark from merging salts whose few rows will have very many matches.
+    dealt, copied = (side.repartition(limits.tasks_for(hot.total_rows), *keys, "_salt") for side in (dealt, copied))
+    return ordinary.unionByName(dealt.join(never_broadcast(copied), [*keys, "_salt"], how).drop("_salt"))
 
 
 def running_totals(
@@ -172,7 +190,7 @@ def _totals_by_slice(
         .withColumn("n_rows", F.sum("n_rows").over(whole_key))
         .withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in totals})
     )
-    # Slices are ranges, so there are at most MAX_TASKS + MAX_HOT_KEYS rows to broadcast.
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Slices are ranges, so the broadcast has at most a row per slice plus a row per hot key.
     joined = sliced.join(F.broadcast(carried), ["_key", "_slice"]).drop("_key")
     return joined.withColumns({name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()})

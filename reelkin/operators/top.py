@@ -19,7 +19,7 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataF
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """Each group's first ``n`` rows with their ``rank``.
 
-    Spark applies the limit before the shuffle too, so a huge group arrives as ``n`` rows per upstream task.
+    Up to n = 1000, Spark applies the limit before the shuffle too, so a huge group arrives as ``n`` rows per task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     others = [name for name in rows.columns if name not in (*keys, "rank")]

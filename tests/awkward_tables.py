@@ -101,13 +101,18 @@ def _feed(chance):
 
 
 def _served_lists(chance):
+    def entry():
+        movie, score = chance.choice([None, 3, 3, 7777, *range(150)]), chance.choice([None, NAN, 0.5, 3.7, 6.0])
+        return (movie, score) if chance.random() > 0.02 else None
+
     def entries(length):
-        movies, scores = [None, 3, 3, 7777, *range(150)], [None, NAN, 0.5, 3.7, 6.0]
-        return [(chance.choice(movies), chance.choice(scores)) if chance.random() > 0.02 else None for _ in range(length)]
+        return [entry() for _ in range(length)]
 
-    lists = [(0, 1, "only null", MONDAY, None), (1, 1, "only empty", MONDAY, []), (2, None, "no user", MONDAY, entries(5))]
+    lists = [(0, 1, "null", MONDAY, None), (1, 1, "empty", MONDAY, []), (2, None, "no user", MONDAY, entries(5))]
     for number in range(3, 1300):
-        user, length = (SHARED_ACCOUNT, 2) if number > 60 else (chance.choice([1, 8, 100, 101]), chance.choice([3, 400]))
+        user, length = chance.choice([1, 8, 100, 101]), chance.choice([3, 400])
+        if number > 60:
+            user, length = SHARED_ACCOUNT, 2
         served = MONDAY + chance.choice([0, 1, WEEK, 9 * WEEK])
         lists.append((number, user, chance.choice(["model", "Model"]), served, [*entries(length), (3, 2.0)]))
     return lists
@@ -127,7 +132,7 @@ def _lines(files):
 def _deliveries():
     header = "userId,movieId,rating,timestamp"
     ratings = [header, "1,10,4.0,1000", "1,10,4.0,1000", "", header, "2,x,3.5,1", "3,30", "4,40,2.0,2147483648,extra"]
-    ratings += ['"5","50","1.0","4"', '-6,1.5,"3,5",', "9223372036854775808,9223372036854775807,-1,0", ",,,", "#1,2,3,4"]
+    ratings += ['"5","50","1.0","4"', '-6,1.5,"3,5",', f"{HUGE_ID + 1},{HUGE_ID},-1,0", ",,,", "#1,2,3,4"]
     movies = ["movieId,title,genres", '8,"Title 8 (2001)",Drama', "9,First,War", '9,"Say ""hi"", ok",A||B|A', "10,,"]
     movies += ['11,"",(no genres listed)', "+12, padded ,Drama", "x,Bad id,Drama", "13,Short", "14,Long,Drama,extra"]
     movies += ["", "3,,", "99999999999999999999,Huge,Drama", f'7000,"{"long, " * 2000}",back\\slash', '7001,"""",|']

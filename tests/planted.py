@@ -13,12 +13,12 @@ BIG = 2**40
 def planted_ratings(n_users=40, n_movies=30):
     """Two taste groups: users like the movies of their own parity. Some rows repeat, and ids need 64 bits."""
     chance = random.Random(3)
-    rows = [
-        (BIG + user, movie - 5, (4.5 if (user + movie) % 2 == 0 else 1.0) + chance.choice([-0.5, 0, 0.5]), chance.random())
-        for user in range(n_users)
-        for movie in chance.choices(range(n_movies), k=chance.choice([2, 30, 40]))
-    ]
-    return [(user, movie, rating, int(1000 * time)) for user, movie, rating, time in rows]
+    rows = []
+    for user in range(n_users):
+        for movie in chance.choices(range(n_movies), k=chance.choice([2, 30, 40])):
+            rating = (4.5 if (user + movie) % 2 == 0 else 1.0) + chance.choice([-0.5, 0, 0.5])
+            rows.append((BIG + user, movie - 5, rating, int(1000 * chance.random())))
+    return rows
 
 
 def vectors_of(side):

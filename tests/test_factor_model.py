@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ from tests.support import assert_same_rows, session_settings, table
 
 SMALL = AlsSettings(rank=4, reg=0.05, max_iter=6)
 ROWS = planted_ratings() + [(BIG, 99, 5.0, 0)]
-UNUSABLE = [(None, 1, 3.0, 0), (BIG, None, 3.0, 0), (BIG, 77, None, 0), (5, 1, float("nan"), 0), (5, 2, float("inf"), 0)]
+UNUSABLE = [(None, 1, 3.0, 0), (BIG, None, 3.0, 0), (BIG, 77, None, 0), (5, 1, np.nan, 0), (5, 2, np.inf, 0)]
 SEEN = {row[:2] for row in ROWS}
 
 
@@ -53,7 +54,8 @@ def search(labeled):
 
 def test_each_half_step_is_the_exact_solution_over_all_rows(last_two_models):
     before, after = last_two_models
-    movies = best_vectors([(movie, user, rating) for user, movie, rating, _ in ROWS], vectors_of(before.users), SMALL.reg)
+    by_movie = [(movie, user, rating) for user, movie, rating, _ in ROWS]
+    movies = best_vectors(by_movie, vectors_of(before.users), SMALL.reg)
     assert_same_vectors(vectors_of(after.movies), movies)
     assert_same_vectors(vectors_of(after.users), best_vectors([row[:3] for row in ROWS], movies, SMALL.reg))
     counts = Counter(key for user, movie, _, _ in ROWS for key in (("user", user), ("movie", movie)))
@@ -164,12 +166,12 @@ def test_both_models_are_compared_on_the_same_rows(search, labeled):
         ranked = {user: [(user, movie) for movie in sorted(counts, key=order(user))] for user in for_users}
         return {pair for pairs in ranked.values() for pair in [pair for pair in pairs if pair not in without][:5]}
 
-    scored = {user for user, _ in test}
-    expected = [(name, 5, len(scored), len(listed(name, scored) & test) / 5 / len(scored)) for name in ("popularity", "als")]
+    names, scored = ("popularity", "als"), {user for user, _ in test}
+    expected = [(name, 5, len(scored), len(listed(name, scored) & test) / 5 / len(scored)) for name in names]
     assert_same_rows([row[:4] for row in recommenders.compare_models(labeled, SMALL, 5).collect()], expected)
 
     scored, expected = {user for user, _ in test - train}, []
-    for name, exclude in [(name, exclude) for name in ("popularity", "als") for exclude in (False, True)]:
+    for name, exclude in product(names, (False, True)):
         pairs = listed(name, scored, train if exclude else ())
         hits = len(pairs & (test - train))
         expected.append((name, exclude, len(scored), hits, len(pairs & train), hits / 5 / len(scored)))

@@ -112,7 +112,7 @@ def test_validation_writes_a_clean_table_and_a_quarantine(spark, tmp_path):
     assert_same_rows(verdicts, [(2, "missing_movie"), (3, "missing_rating"), (5, "unknown_movie")])
 
 
-def test_feeds_merge_in_any_order_and_a_stopped_merge_changes_nothing(spark, tmp_path):
+def test_feeds_merge_in_any_order_and_a_stopped_merge_changes_nothing(spark, tmp_path, either_limits):
     path, stored = str(tmp_path), table(spark, "ratings", [(1, 1, 2.0, 10), (1, 2, 2.0, 10)])
     newer = table(spark, "rating_feed", [(8, 1, 1, "delete", None, 30, None), (9, 1, 2, "rate", 1.0, 10, None)])
     older = table(spark, "rating_feed", [(3, 1, 1, "rate", 5.0, 20, None), (4, 2, 2, "rate", 4.0, 20, None)])

@@ -122,8 +122,10 @@ def test_planned_bands_miss_no_more_than_five_tables_above_the_floor(floor, n_se
 
 def test_sketches_keep_pairs_at_the_threshold_and_turn_away_strangers(spark):
     bands = Bands.plan(0.5, 0.01, 10**5)
-    made = [range(1000 * pair + shift, 1000 * pair + shift + 60) for pair in range(200) for shift in (0, 20 + pair // 100 * 20)]
-    sketches = signed(spark, made, bands).groupBy(F.expr("id div 2").alias("pair")).agg(F.collect_list("sketch").alias("both"))
+    shifts = [20] * 100 + [40] * 100
+    starts = [1000 * pair + offset for pair, shift in enumerate(shifts) for offset in (0, shift)]
+    sets = signed(spark, [range(start, start + 60) for start in starts], bands)
+    sketches = sets.groupBy(F.expr("id div 2").alias("pair")).agg(F.collect_list("sketch").alias("both"))
     kept = [row.pair for row in sketches.where(bands.may_be_similar(F.col("both")[0], F.col("both")[1])).collect()]
     assert set(range(100)) <= set(kept) and len(kept) < 105
 
@@ -236,9 +238,10 @@ def test_approximate_searches_on_the_sample_tables(spark, medium_folder):
 def test_the_recall_report_counts_what_the_signatures_give(spark, medium_folder):
     sets = stored_sets(medium_folder, 2500)
     signatures = dict(min_hash_arrays(ratings_in(spark, medium_folder), 64).collect())
+    all_pairs = list(combinations(sorted(sets), 2))
     true_pairs, expected = overlapping_pairs(sets)[:100], []
     for n in (5, 32, 64):
-        agreeing = {(a, b) for a, b in combinations(sorted(sets), 2) if np.equal(signatures[a], signatures[b])[:n].any()}
+        agreeing = {(a, b) for a, b in all_pairs if np.equal(signatures[a], signatures[b])[:n].any()}
         found = sum(pair[:2] in agreeing for pair in true_pairs)
         chance = float(np.mean([1 - (1 - pair[3]) ** n for pair in true_pairs]))
         expected.append((n, 100, len(agreeing), found, found / 100, chance))

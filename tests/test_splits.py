@@ -81,7 +81,8 @@ def test_the_stored_random_split_holds_every_active_row_once(spark, small_folder
 
 
 def test_shuffled_positions_number_every_row_once(spark, awkward_folder):
-    shuffled, by_time = splits.user_shuffle_rank(spark, awkward_folder), splits.user_position_fraction(spark, awkward_folder)
+    shuffled = splits.user_shuffle_rank(spark, awkward_folder)
+    by_time = splits.user_position_fraction(spark, awkward_folder)
     for columns in (RATING_COLUMNS, ["user_id", "position"]):
         assert_same_rows(shuffled.select(columns), by_time.select(columns))
 

@@ -144,9 +144,10 @@ def test_each_event_is_scored_once(spark, deliver, home, tmp_path):
 def test_the_model_follows_new_users_new_movies_and_deletes(spark, deliver, home):
     stored = {(user, movie): rating for user, movie, rating, _ in planted_ratings()} | {(7, 70): 3.0}
     settings = AlsSettings(rank=3, max_iter=2)
+    ratings = table(spark, "ratings", [(*key, stored[key], 50) for key in stored])
 
     def job():
-        return ModelRefresh(spark, home, table(spark, "ratings", [(*key, stored[key], 50) for key in stored]), settings, 4)
+        return ModelRefresh(spark, home, ratings, settings, 4)
 
     crash_after_applying(job(), deliver("rating_feed", [rate(1, 8, 0, 5.0), rate(2, 8, 80, 4.0), delete(3, 7, 70, 60)]))
     resumed = job()
