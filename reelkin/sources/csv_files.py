@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from reelkin.functions.text import genre_list
-from reelkin.sources.schemas import TABLES
+from reelkin.sources.files import require_input
+from reelkin.sources.schemas import CSV_HEADERS, TABLES
 
 # Inner quotes are doubled, so a backslash is an ordinary character.
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
@@ -15,21 +17,28 @@ _READING = {**_DIALECT, "mode": "PERMISSIVE", "recursiveFileLookup": True}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _typed(reader: DataFrameReader | DataStreamReader, path: str, dataset: str) -> DataFrame:
+    """Read under the header's own names and rename, so that Spark warns only about a header that really differs."""
+    table = StructType.fromDDL(TABLES[dataset])
+    fields = [StructField(name, field.dataType) for name, field in zip(CSV_HEADERS[dataset].split(","), table)]
+    return reader.schema(StructType(fields)).options(**_READING).csv(path).toDF(*table.names)
+
+
 def read_csv(spark: SparkSession, path: str, dataset: str = "ratings") -> DataFrame:
     """Read a dataset's files under its fixed schema, one row per non-blank line after the header.
 
     Fields bind by position. One that is missing, empty or not of its type is null and leaves the others intact.
     The genres of movies become a list.
     """
-    rows = spark.read.schema(TABLES[dataset]).options(**_READING).csv(path)
+    rows = _typed(spark.read, path, dataset)
     return rows.withColumn("genres", genre_list(F.col("genres"))) if dataset == "movies" else rows
 
 
 def watch_ratings_csv(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Ratings files as they arrive in ``folder``, parsed as by ``read_csv``, with each row's ``file_name``."""
-    reader = spark.readStream.schema(TABLES["ratings"]).options(**_READING, maxFilesPerTrigger=files_per_batch)
-    path = _unescape(F.col("_metadata.file_path"))
-    return reader.csv(folder).select(delivered_name(path).alias("file_name"), "*")
+    require_input(spark, folder, "the folder of ratings CSV files")
+    rows = _typed(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, "ratings")
+    return rows.select(_delivered_name(_unescape(F.col("_metadata.file_path"))).alias("file_name"), "*")
 
 
 def read_inferred_csv(spark: SparkSession, path: str, widen_to: str | None = None) -> DataFrame:
@@ -48,7 +57,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_WRITING).csv(path, mode="overwrite")
 
 
-def delivered_name(path: Column) -> Column:
+def _delivered_name(path: Column) -> Column:
     """The name under which a file was delivered: that of its ``file_name=`` folder if it is stored in parts."""
     folder = F.nullif(F.regexp_extract(path, r"/file_name=([^/]+)/part=[^/]+/[^/]+\z", 1), F.lit(""))
     return F.coalesce(_unescape(folder), F.substring_index(path, "/", -1))
