@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.activity import distinct_users
-from reelkin.operators.pairs import PAIR, cohort_correlations, mean_correlation, random_pairs
+from reelkin.operators.pairs import cohort_correlations, mean_correlation, random_pairs
 from reelkin.operators.similarity.search import PAIR_SCHEMA, top_pairs
 from reelkin.operators.similarity.sets import movie_sets
 from reelkin.settings import HASH_TABLES, MIN_HEAVY_RATINGS, SEED, TOP_N
@@ -42,9 +42,9 @@ def find_twins(
     write_csv(pairs.orderBy("rank").drop("rank"), pairs_path)
 
 
-def read_twins(spark: SparkSession, pairs_path: str) -> DataFrame:
+def read_twins(spark: SparkSession, pairs_path: str, columns: str = PAIR_SCHEMA) -> DataFrame:
     require_input(spark, pairs_path, "the twin pairs")
-    return read_inferred_csv(spark, pairs_path, PAIR_SCHEMA)
+    return read_inferred_csv(spark, pairs_path, columns)
 
 
 def validate_twins(
@@ -57,9 +57,9 @@ def validate_twins(
     for source in (ratings_path, pairs_path):
         require_apart(spark, source, comparison_path)
     ratings, names = read_ratings(spark, ratings_path), cohort_names(n)
-    lists = read_twins(spark, pairs_path), random_pairs(distinct_users(ratings), n, seed)
-    twins, controls = (pairs.select(F.lit(name).alias("pair_type"), *PAIR) for name, pairs in zip(names, lists))
-    per_pair = materialize(cohort_correlations(materialize(twins.union(controls)), ratings))
+    twins = read_twins(spark, pairs_path, "user_1 bigint, user_2 bigint").withColumn("pair_type", F.lit(names[0]))
+    controls = random_pairs(distinct_users(ratings), n, seed).withColumn("pair_type", F.lit(names[1]))
+    per_pair = materialize(cohort_correlations(materialize(twins.unionByName(controls)), ratings))
 
     means = mean_correlation(per_pair, "pair_type").select("pair_type", "avg_correlation")
     mean_of = dict(means.take(len(names)))

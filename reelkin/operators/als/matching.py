@@ -17,6 +17,8 @@ from reelkin.settings import MAX_TASKS, Limits
 _MATCH_SCHEMA = "id bigint, rank int, match bigint, score double"
 _MATCH_TYPES = pa.schema({"id": pa.int64(), "rank": pa.int32(), "match": pa.int64(), "score": pa.float64()})
 _SCORES_AT_ONCE = 1_000_000
+# With its exclusions and its results, a seeker takes the room of several candidates.
+_SEEKER_WEIGHT = 4
 
 
 def best_matches(
@@ -36,8 +38,9 @@ def best_matches(
     """
     limits = Limits.of(seekers.sparkSession)
     columns = max(1, math.ceil(n_candidates / limits.vectors_per_block))
-    worth_a_task = math.ceil(n_seekers * n_candidates / _SCORES_AT_ONCE)
-    rows = max(2, math.ceil(n_seekers / limits.vectors_per_block), min(limits.cores, worth_a_task) // columns)
+    for_size = math.ceil(_SEEKER_WEIGHT * n_seekers / limits.vectors_per_block)
+    for_speed = min(limits.cores, math.ceil(n_seekers * n_candidates / _SCORES_AT_ONCE)) // columns
+    rows = max(2, for_size, for_speed)
     n_tasks = min(rows * columns, MAX_TASKS)
 
     def block(name: str, blocks: int) -> Column:
@@ -69,27 +72,36 @@ def best_matches(
 
 
 def _match_tile(seekers: pa.Table, candidates: pa.Table, n: int, cosine: bool) -> pa.Table:
-    def vectors(column: ListColumn) -> np.ndarray:
-        matrix = to_matrix(column)
-        lengths = np.linalg.norm(matrix.astype(float), axis=1, keepdims=True) if cosine else 1
-        return (matrix / np.where(lengths > 0, lengths, 1)).astype(np.float32)
-
     if not len(seekers) or not len(candidates):
         return _MATCH_TYPES.empty_table()
     candidates = candidates.sort_by("match")
-    offered, matches = vectors(candidates["match_factors"]), pd.Index(candidates["match"].to_numpy())
-    n, at_once = min(n, len(matches)), max(1, _SCORES_AT_ONCE // len(matches))
+    matches = pd.Index(candidates["match"].to_numpy())
+    offered = _vectors(candidates["match_factors"], cosine)
     found = []
-    for some in seekers.to_batches(at_once):
-        losses = -vectors(some["factors"]) @ offered.T
+    for some in seekers.to_batches(max(1, _SCORES_AT_ONCE // len(matches))):
+        scores = _vectors(some["factors"], cosine) @ offered.T
         if "excluded" in some.column_names:
             owners = np.repeat(np.arange(len(some)), list_lengths(some["excluded"]))
             barred = matches.get_indexer(flat_values(some["excluded"]))
-            losses[owners[barred >= 0], barred[barred >= 0]] = np.inf
-        best = np.sort(np.argpartition(losses, n - 1, axis=1)[:, :n], axis=1)
-        best = np.take_along_axis(best, np.argsort(np.take_along_axis(losses, best, 1), axis=1, stable=True), 1)
-        scores = -np.take_along_axis(losses, best, 1).astype(float)
-        seeker, place = allowed = np.nonzero(np.isfinite(scores))
-        columns = [some["id"].take(seeker), place.astype(np.int32) + 1, matches.values[best[allowed]], scores[allowed]]
-        found.append(pa.table(columns, schema=_MATCH_TYPES))
+            scores[owners[barred >= 0], barred[barred >= 0]] = -np.inf
+        best = _best_columns(scores, min(n, len(matches)))
+        seeker, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+        column = best[seeker, place]
+        rows = [some["id"].take(seeker), place + 1, matches.values[column], scores[seeker, column]]
+        found.append(pa.table(rows, schema=_MATCH_TYPES))
     return pa.concat_tables(found)
+
+
+def _vectors(factors: ListColumn, unit_length: bool) -> np.ndarray:
+    matrix = to_matrix(factors)
+    if not unit_length:
+        return matrix
+    lengths = np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+    return (matrix / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+
+
+def _best_columns(scores: np.ndarray, n: int) -> np.ndarray:
+    """Per row, the columns of the ``n`` highest scores, best first."""
+    chosen = np.sort(np.argpartition(scores, -n, axis=1)[:, -n:], axis=1)
+    order = np.argsort(-np.take_along_axis(scores, chosen, axis=1), axis=1, stable=True)
+    return np.take_along_axis(chosen, order, axis=1)

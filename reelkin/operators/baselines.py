@@ -67,11 +67,13 @@ def fit_biases(ratings: DataFrame, damping: float = 10.0, passes: int = 20) -> D
         raise ValueError("The bias model needs at least one pass")
     rated = usable(ratings)
     mean, n_rows, n_movies = rated.agg(F.avg("rating"), F.count("*"), F.count_distinct("movie_id")).first()
-    global_mean, n = F.lit(mean).cast("double"), F.col("n")
+    global_mean = F.lit(mean).cast("double")
+    n, of_user = F.col("n"), Window.partitionBy("user_id")
     cells = (
         rated.groupBy("user_id", "movie_id")
         .agg(F.count("*").alias("n"), F.sum(F.col("rating") - global_mean).alias("excess"))
         .repartition(Limits.of(ratings.sparkSession).tasks_for(n_rows), "user_id")
+        .withColumn("user_rows", F.sum(n).over(of_user))
         .persist()
     )
 
@@ -82,8 +84,7 @@ def fit_biases(ratings: DataFrame, damping: float = 10.0, passes: int = 20) -> D
     def given(movies: DataFrame) -> DataFrame:
         return lookup(cells, movies.drop("n_ratings"), "movie_id", table_rows=n_movies)
 
-    of_user = Window.partitionBy("user_id")
-    user_bias = F.sum(F.col("excess") - n * F.col("bias")).over(of_user) / (F.sum(n).over(of_user) + damping)
+    user_bias = F.sum(F.col("excess") - n * F.col("bias")).over(of_user) / (F.col("user_rows") + damping)
     try:
         movies = biases(cells, "movie", F.lit(0.0))
         for number in range(2, passes + 1):

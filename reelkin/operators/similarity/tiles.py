@@ -11,20 +11,16 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrays import flat_values, list_lengths, places_in_runs, run_starts, unpack
+from reelkin.functions.arrays import places_in_runs, run_starts, unpack
+from reelkin.operators.similarity.overlaps import overlaps
 from reelkin.settings import MAX_TASKS, Limits
 
 _PAIR_SCHEMA = "id_1 bigint, id_2 bigint, common_count bigint, jaccard double"
 
-# An element that fewer than this share of a tile's pairs have in common is cheaper to count pair by pair.
-_DENSE_SHARE = 1 / 1000
-_COLUMNS_AT_ONCE = 4096
-_PAIRS_AT_ONCE = 2_000_000
 _TILES_PER_MERGE = 16
 # Sending a set to a tile costs about as much as comparing this many pairs there.
 _SHIPPING_COST = 30
@@ -53,6 +49,9 @@ class Tile(NamedTuple):
         return np.triu(self.common > 0) if self.is_diagonal else self.common > 0
 
 
+_TILE_KEY, _TILE_ARRAYS = Tile._fields[:3], Tile._fields[3:]
+
+
 class Report(NamedTuple):
     """What to keep of each tile."""
 
@@ -151,9 +150,11 @@ def compare_in_buckets(members: DataFrame, blocks: Column, n_tiles: int, report:
     cores = Limits.of(members.sparkSession).cores
     n_tasks = min(n_tiles, max(4 * cores, n_tiles // 8), MAX_TASKS)
     if n_tiles > 100 * cores:
+        # Each set is about to be copied many times, which is too much work for the few tasks that read them.
         members = members.repartition(n_tasks, "bucket", "id")
     own, other = F.pmod(F.xxhash64("id"), blocks), F.col("other")
     left, right = F.least(own, other), F.greatest(own, other)
+    # A bucket's tiles are numbered consecutively and dealt out to the tasks in turn.
     number = F.hash("bucket") + F.floor(right * (right + 1) / 2) + left
     copies = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         F.pmod(number, F.lit(n_tasks)).cast("int").alias("task"),
@@ -192,23 +193,24 @@ def _merge_shards(tiles: DataFrame, n_tasks: int, report: Report) -> DataFrame:
     def merge(parts: pa.Table) -> pa.Table:
         return report.rows(_sum_of_tiles(parts))
 
-    key = Tile._fields[:3]
+    key = _TILE_KEY
     regrouped = tiles.withColumn("bucket", F.floor(F.col("bucket") / _TILES_PER_MERGE)).repartition(n_tasks, *key)
     return regrouped.groupBy(*key).applyInArrow(merge, report.schema)
 
 
 def _tile_as_row(tile: Tile) -> pa.Table:
-    return pa.table([[value] for value in tile[:3]] + [[values.tobytes()] for values in tile[3:]], names=Tile._fields)
+    key = {name: [getattr(tile, name)] for name in _TILE_KEY}
+    return pa.table(key | {name: [getattr(tile, name).tobytes()] for name in _TILE_ARRAYS})
 
 
 _WHOLE_TILE = Report(
-    ", ".join([f"{name} bigint" for name in Tile._fields[:3]] + [f"{name} binary" for name in Tile._fields[3:]]),
+    ", ".join([f"{name} bigint" for name in _TILE_KEY] + [f"{name} binary" for name in _TILE_ARRAYS]),
     _tile_as_row,
 )
 
 
 def _tile_key(rows: pa.Table) -> list[int]:
-    return [rows[name][0].as_py() for name in Tile._fields[:3]]
+    return [rows[name][0].as_py() for name in _TILE_KEY]
 
 
 def _sum_of_tiles(parts: pa.Table) -> Tile:
@@ -237,39 +239,6 @@ def _tile_of_sets(sets: pa.Table) -> Tile:
     return Tile(bucket, left_block, right_block, *sides, common)
 
 
-def overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """The intersection size of every left set with every right set."""
-    owners = [np.repeat(np.arange(len(side)), list_lengths(side)) for side in (left, right)]
-    all_codes, distinct = pd.factorize(np.concatenate([flat_values(left), flat_values(right)]))
-    codes = np.split(all_codes, [len(owners[0])])
-    holders = [np.bincount(side, minlength=len(distinct)) for side in codes]
-    common = np.zeros((len(left), len(right)), np.int64)
-    n_pairs = holders[0] * holders[1]
-    is_dense = n_pairs > _DENSE_SHARE * common.size
-
-    dense = np.flatnonzero(is_dense)
-    for start in range(0, len(dense), _COLUMNS_AT_ONCE):
-        chosen = dense[start : start + _COLUMNS_AT_ONCE]
-        column_of = np.full(len(distinct), len(chosen))
-        column_of[chosen] = np.arange(len(chosen))
-        matrices = [np.zeros((height, len(chosen) + 1), np.float32) for height in common.shape]
-        for matrix, owner, code in zip(matrices, owners, codes):
-            matrix[owner, column_of[code]] = 1
-        common += (matrices[0][:, :-1] @ matrices[1][:, :-1].T).astype(np.int64)
-
-    is_rare = ~is_dense & (n_pairs > 0)
-    lefts, rights = (np.flatnonzero(is_rare[code]) for code in codes)
-    partners = owners[1][rights[np.argsort(codes[1][rights])]]
-    first_partner = run_starts(holders[1] * is_rare)
-    for chunk in np.array_split(lefts, 1 + n_pairs[is_rare].sum() // _PAIRS_AT_ONCE):
-        code = codes[0][chunk]
-        repeats = holders[1][code]
-        partner = partners[np.repeat(first_partner[code], repeats) + places_in_runs(repeats)]
-        cell = np.repeat(owners[0][chunk] * len(right), repeats) + partner
-        common += np.bincount(cell, minlength=common.size).reshape(common.shape)
-    return common
-
-
 def _pair_table(id_1: np.ndarray, id_2: np.ndarray, common: np.ndarray, similarity: np.ndarray) -> pa.Table:
     return pa.table({"id_1": id_1, "id_2": id_2, "common_count": common, "jaccard": similarity.astype(float)})
 

@@ -17,6 +17,7 @@ from pyspark.ml.feature import MinHashLSH
 from pyspark.sql import functions as F
 
 from reelkin.operators.similarity import neighbors, search, tiles
+from reelkin.operators.similarity.overlaps import overlaps
 from reelkin.operators.similarity.sets import as_ml_vectors, sparse_vectors
 from reelkin.operators.similarity.signatures import Bands, Covering, min_hash_arrays, sign_sets
 from reelkin.operators.similarity.twins import TwinGraph, connected_components
@@ -90,7 +91,7 @@ def test_tile_overlaps_equal_set_intersections(sets, data):
     sets = sets + [{number, 400} for number in range(80)] * data.draw(st.integers(0, 1))
     left, right = sets[::2], sets[1::2]
     columns = [pa.chunked_array([[list(one) for one in side]], pa.list_(pa.int64())) for side in (left, right)]
-    assert tiles.overlaps(*columns).tolist() == [[len(a & b) for b in right] for a in left]
+    assert overlaps(*columns).tolist() == [[len(a & b) for b in right] for a in left]
 
 
 @pytest.mark.parametrize(("threshold", "depth"), [(0.5, 1), (0.7, 3), (0.7, 6), (0.9, 2)])
