@@ -8,6 +8,8 @@ from reelkin.functions.arrays import run_starts
 
 _NUMBERS_AT_ONCE = 200_000
 _PADDING = 1.1
+# A sum over more cells than this gathers too much error in 32 bits.
+_LONG_RUN = 10_000
 
 
 def solve_ridges(
@@ -45,6 +47,8 @@ def solve_ridges(
 def _solve_stack(designs: np.ndarray, wanted: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """With fewer cells than coordinates, as most movies have, the dual form is the smaller system."""
     _, n_cells, rank = designs.shape
+    if n_cells > _LONG_RUN:
+        designs = designs.astype(np.float64)
     if n_cells >= rank:
         return _solve_damped(designs.mT @ designs, penalties, designs.mT @ wanted)[:, :, 0]
     if penalties.shape[1] == 1:
@@ -60,4 +64,5 @@ def _solve_damped(grams: np.ndarray, diagonals: np.ndarray | int, right_sides: n
 
 def normal_equations(vectors: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The Gram matrix of some cells with the right-hand side as a last column. It adds up over parts of a run."""
+    vectors = vectors.astype(np.float64)
     return (vectors * weights[:, None]).T @ np.column_stack([vectors, targets])

@@ -114,6 +114,7 @@ def fold_in(kind: str, ratings: DataFrame, fixed: DataFrame, reg: float) -> Data
     other = f"{OTHER_KIND[kind]}_id"
     cells = materialize(rating_cells(lookup(ratings, fixed.select(F.col("id").alias(other)), other, "left_semi")))
     layout = Layout.plan(cells, kind)
+    # The other side is not solved, so any block number will do for it.
     placed = layout.place(cells).withColumn(f"{OTHER_KIND[kind]}_block", F.lit(0))
     reads = placed.select(F.col(other).alias("id"), F.array(f"{kind}_block").alias("readers"))
     needed = fixed.join(readers_per_id(reads, "id"), "id").withColumn("trial", F.lit(0))

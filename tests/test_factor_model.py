@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelkin.jobs.upkeep import publish_recommendations
 from reelkin.operators import recommenders
 from reelkin.operators.als.model import VECTOR_SCHEMA, AlsSettings, FactorModel
+from reelkin.operators.als.ridge import solve_ridges
 from reelkin.operators.als.training import Trainer, fit, with_new_users
 from reelkin.operators.als.tuning import Grid, GridSearch
 from reelkin.operators.metrics import prediction_error
@@ -79,6 +80,17 @@ def test_a_wild_rating_leaves_the_solutions_exact(spark):
     assert_same_vectors(vectors_of(wild.users), expected)
 
 
+def test_a_very_long_run_of_like_vectors_is_solved_accurately():
+    chance, n_cells = np.random.default_rng(1), 400_000
+    fixed = np.outer([1, 2, 3, 4, 5], chance.normal(size=20)).astype(np.float32)
+    others = chance.integers(0, 5, n_cells)
+    weights, targets, reg = np.ones(n_cells, np.float32), np.float32(others + 1), np.array([[0.05 * n_cells]])
+    design = fixed[others].astype(float)
+    expected = np.linalg.solve(design.T @ design + reg * np.eye(20), design.T @ targets)
+    solved = solve_ridges(fixed, np.array([n_cells]), others, weights, targets, reg)
+    np.testing.assert_allclose(solved[0], expected, atol=1e-5)
+
+
 def test_implicit_feedback_counts_every_unrated_pair_as_a_weak_zero(ratings):
     implicit = Trainer(ratings, implicit_alpha=1.0).fit(replace(SMALL, max_iter=2))
     rated = {row[:2] for row in ROWS + UNUSABLE if None not in row[:2]}
