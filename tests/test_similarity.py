@@ -16,11 +16,12 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import MinHashLSH
 from pyspark.sql import functions as F
 
+from reelkin.operators.components import connected_components
 from reelkin.operators.similarity import neighbors, search, tiles
 from reelkin.operators.similarity.overlaps import overlaps
 from reelkin.operators.similarity.sets import as_ml_vectors, sparse_vectors
 from reelkin.operators.similarity.signatures import Bands, Covering, min_hash_arrays, sign_sets
-from reelkin.operators.similarity.twins import TwinGraph, connected_components
+from reelkin.operators.similarity.twins import TwinGraph
 from reelkin.plans import twins
 from reelkin.plans.pairs import PAIR_MEASURES
 from reelkin.plans.shared import ratings_in
