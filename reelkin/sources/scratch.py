@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,8 @@ from reelkin.sources.tables import write_parquet
 
 # A Spark local property, so that threads started by a job share the job's scope.
 _SCOPE = "reelkin.scratch"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_lock = threading.Lock()
 _run_folders: dict[tuple[str, str], str] = {}
 
 
@@ -32,12 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _run_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
-    with _lock:
-        if key not in _run_folders:
-            folder = f"{key[1].rstrip('/')}/reelkin-{uuid.uuid4().hex}"
-            StoredPath(spark, folder).make_temporary_folder()
-            _run_folders[key] = folder
-        return _run_folders[key]
+    if key not in _run_folders:
+        folder = f"{key[1].rstrip('/')}/reelkin-{uuid.uuid4().hex}"
+        StoredPath(spark, folder).make_temporary_folder()
+        _run_folders.setdefault(key, folder)
+    return _run_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -62,3 +60,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table. This cuts the lineage and gives the optimizer true sizes."""
     return write_parquet(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize`` for a step whose working data is far larger than its result.
+
+    The step's shuffle files are freed as each of its queries ends, and its own scratch tables when it ends.
+    """
+    path, setting = scratch_path(spark, "table"), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            return write_parquet(compute(), path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, setting)
