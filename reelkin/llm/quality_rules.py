@@ -110,8 +110,9 @@ class QualityRules:
     """
 
     references: Mapping[str, Reference]
-    characters: Tolerance = Tolerance(min_length=50, distance=0.25, leeway=2.0)
-    words: Tolerance = Tolerance(min_length=30, distance=0.33, leeway=2.0)
+    # Characters come a word at a time, so they stray further by chance than independent draws would.
+    characters: Tolerance = Tolerance(min_length=100, distance=0.15, leeway=7.0)
+    words: Tolerance = Tolerance(min_length=30, distance=0.22, leeway=3.0)
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
