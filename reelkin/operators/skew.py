@@ -13,12 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.settings import SEED, Limits
+from reelkin.settings import MAX_TASKS, SEED, Limits
 from reelkin.sources.scratch import materialize
-from reelkin.sources.tables import small_table
-
-# Only this many keys get special treatment. Any other key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
 
 # What a row of a few numbers takes up in a broadcast hash table.
 NARROW_ROW_BYTES = 64
@@ -26,6 +22,7 @@ NARROW_ROW_BYTES = 64
 _COPIES_PER_ROW = 65_536
 _SALTS_PER_TASK = 4
 _TALLIES_PER_TASK = 1000
+_ALWAYS_BROADCAST_KEYS = 100
 
 
 @dataclass(frozen=True)
@@ -37,33 +34,50 @@ class HotKeys:
     """
 
     key_hash: Column
-    rows_by_hash: Mapping[int, int]
+    sizes: DataFrame
+    n_keys: int
+    total_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> HotKeys:
         """Estimate the keys' sizes from a random tally, which shuffles next to nothing. It only picks the plan."""
         per_task = Limits.of(rows.sparkSession).rows_per_task
         step = math.ceil(per_task / _TALLIES_PER_TASK)
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        largest = dict(
-            rows.select(key_hash.alias("key"), (F.lit(1) if weight is None else weight).alias("weight"))
+        key_hash, size = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), F.col("_size")
+        large = materialize(
+            rows.select(key_hash.alias("_hash"), (F.lit(1) if weight is None else weight).alias("weight"))
             .where(F.rand(SEED) * step < F.col("weight"))
-            .rollup("key")
-            .agg(F.sum(F.greatest("weight", F.lit(step))).alias("size"))
-            .where(F.col("size") > per_task / 10)
-            .orderBy(F.desc("size"))
-            .take(1 + MAX_HOT_KEYS)
+            .rollup("_hash")
+            .agg(F.sum(F.greatest("weight", F.lit(step))).alias("_size"))
+            .where(size > per_task / 10)
         )
-        total = largest.pop(None, 0)
-        return cls(key_hash, {key: size for key, size in largest.items() if size > min(per_task, total / 5)})
+        (total,) = large.agg(F.max(size)).first()
+        if total is None:
+            return cls(key_hash, large, 0, 0)
+        sizes = large.where(F.col("_hash").isNotNull() & (size > min(per_task, total / 5)))
+        return cls(key_hash, sizes, *sizes.agg(F.count("*"), F.zeroifnull(F.sum(size))).first())
+
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return self._with_sizes(rows).where(F.col("_size").isNull()).drop("_size") if self.n_keys else rows
+
+    def crowded(self, rows: DataFrame, keep_size: bool = False) -> DataFrame:
+        """The rows of the hot keys, if wanted with their key's estimated ``_size``."""
+        sized = self._with_sizes(rows).where(F.col("_size").isNotNull())
+        return sized if keep_size else sized.drop("_size")
+
+    def _with_sizes(self, rows: DataFrame) -> DataFrame:
+        """Of too many keys to broadcast, only the largest are. Each other one has too small a share to skew a join."""
 
-    @property
-    def total_rows(self) -> int:
-        return sum(self.rows_by_hash.values())
+        def joined(some: DataFrame, sizes: DataFrame) -> DataFrame:
+            return some.join(sizes, self.key_hash == F.col("_hash"), "left").drop("_hash")
 
-    @property
-    def is_hot(self) -> Column:
-        return self.key_hash.isin(list(self.rows_by_hash)) if self.rows_by_hash else F.lit(False)
+        room = max(_ALWAYS_BROADCAST_KEYS, Limits.of(rows.sparkSession).broadcast_bytes // NARROW_ROW_BYTES)
+        if self.n_keys <= room:
+            return joined(rows, F.broadcast(self.sizes))
+        tried = joined(rows, F.broadcast(self.sizes.where(F.col("_size") >= self.total_rows / room)))
+        is_found = F.col("_size").isNotNull()
+        return tried.where(is_found).union(joined(tried.where(~is_found).drop("_size"), never_broadcast(self.sizes)))
 
 
 def fits_broadcast(table: DataFrame, n_rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
@@ -86,7 +100,7 @@ def lookup(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``table`` with few rows per key: by broadcast if it is small, else with salt.
 
-    The table is counted unless the caller knows an upper bound, ``table_rows``.
+    The table is counted, and so should be stored, unless the caller knows an upper bound, ``table_rows``.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -103,16 +117,16 @@ def salted_join(
     ``weight`` is the number of matches that a row will have, where that is known and far above one.
     """
     hot = HotKeys.of(rows, keys, weight)
-    ordinary = rows.where(~hot.is_hot).join(never_broadcast(table), list(keys), how)
-    if not hot.total_rows:
+    ordinary = hot.ordinary(rows).join(never_broadcast(table), list(keys), how)
+    if not hot.n_keys:
         return ordinary
 
     limits = Limits.of(rows.sparkSession)
-    counts = [(key, _SALTS_PER_TASK * limits.tasks_for(size)) for key, size in hot.rows_by_hash.items()]
-    salts = F.broadcast(small_table(rows.sparkSession, counts, "_key bigint, _salts int"))
+    tasks_of_key = F.ceil(F.col("_size") / min(limits.rows_per_task, hot.total_rows / limits.cores))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(salts, hot.key_hash == F.col("_key")).drop("_key")
+        salts = _SALTS_PER_TASK * F.least(tasks_of_key, F.lit(MAX_TASKS)).cast("int")
+        return hot.crowded(side, keep_size=True).withColumn("_salts", salts).drop("_size")
 
     # A salt taken from a row's content would keep exact copies together. A random one is stored before it is
     # shuffled, so that a retried task deals its rows out as it did the first time.
@@ -129,10 +143,10 @@ def running_totals(
     """Add, for each ``{name: column}``, the column's sum over the key's rows up to and including this one."""
     hot = HotKeys.of(rows, keys)
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ordinary = rows.where(~hot.is_hot).withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-    if not hot.total_rows:
+    ordinary = hot.ordinary(rows).withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+    if not hot.n_keys:
         return ordinary
-    crowded = _totals_by_slice(rows.where(hot.is_hot), hot.total_rows, keys, order, totals)
+    crowded = _totals_by_slice(hot.crowded(rows), hot, keys, order, totals)
     return ordinary.unionByName(crowded.select(ordinary.columns))
 
 
@@ -142,11 +156,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     ``order`` may use the column ``copy``, which numbers the exact copies of a row from 1.
     """
     hot = HotKeys.of(rows, keys)
-    ordinary = number_by_window(rows.where(~hot.is_hot), keys, order)
-    if not hot.total_rows:
+    ordinary = number_by_window(hot.ordinary(rows), keys, order)
+    if not hot.n_keys:
         return ordinary
-    copies = _number_copies(rows.where(hot.is_hot), hot.total_rows).withColumn("_one", F.lit(1))
-    crowded = _totals_by_slice(copies, hot.total_rows, keys, [*order, "copy"], {"position": "_one"})
+    copies = _number_copies(hot.crowded(rows), hot.total_rows).withColumn("_one", F.lit(1))
+    crowded = _totals_by_slice(copies, hot, keys, [*order, "copy"], {"position": "_one"})
     return ordinary.unionByName(crowded.select(ordinary.columns))
 
 
@@ -173,10 +187,10 @@ def _number_copies(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def _totals_by_slice(
-    rows: DataFrame, n_rows: int, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
+    rows: DataFrame, hot: HotKeys, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
 ) -> DataFrame:
     """Running totals and ``n_rows`` for hot keys: sum within ranges of the order, then add the earlier ranges."""
-    n_slices = Limits.of(rows.sparkSession).tasks_for(n_rows)
+    n_slices = Limits.of(rows.sparkSession).tasks_for(hot.total_rows)
     # Storing the slices fixes their borders, which come from a sample, for both of the passes below.
     sliced = materialize(
         rows.repartitionByRange(n_slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
@@ -191,6 +205,7 @@ def _totals_by_slice(
         .withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in totals})
     )
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Slices are ranges, so the broadcast has at most a row per slice plus a row per hot key.
-    joined = sliced.join(F.broadcast(carried), ["_key", "_slice"]).drop("_key")
+    # Slices are ranges, so there is at most a row to carry per slice plus a row per hot key.
+    carried = F.broadcast(carried) if fits_broadcast(carried, n_slices + hot.n_keys) else never_broadcast(carried)
+    joined = sliced.join(carried, ["_key", "_slice"]).drop("_key")
     return joined.withColumns({name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()})

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.values import DAY_SECONDS, all_present, is_finite
-from reelkin.operators.skew import MAX_HOT_KEYS, HotKeys, lookup, number_by_window, number_rows
+from reelkin.operators.skew import HotKeys, lookup, number_by_window, number_rows
 from reelkin.settings import MIN_ACTIVE_RATINGS, SEED
 from reelkin.sources.schemas import RATING_COLUMNS
 from reelkin.sources.scratch import materialize
@@ -85,14 +85,14 @@ def split_by_time(ratings: DataFrame, ratios: Ratios = Ratios(), min_ratings: in
     """Split each active user's rows in time order, the oldest for training."""
     rows = _of_known_users(ratings)
     hot = HotKeys.of(rows, ["user_id"])
-    ordinary = assign_splits(number_by_window(rows.where(~hot.is_hot), ["user_id"], _TIME_ORDER), ratios, min_ratings)
-    if not hot.total_rows:
+    ordinary = assign_splits(number_by_window(hot.ordinary(rows), ["user_id"], _TIME_ORDER), ratios, min_ratings)
+    if not hot.n_keys:
         return ordinary
-    return ordinary.unionByName(_split_by_period(rows.where(hot.is_hot), ratios, min_ratings))
+    return ordinary.unionByName(_split_by_period(hot.crowded(rows), hot.n_keys, ratios, min_ratings))
 
 
-def _split_by_period(hot_rows: DataFrame, ratios: Ratios, min_ratings: int) -> DataFrame:
-    """The time split for the few hot users, without shuffling or sorting most of their rows.
+def _split_by_period(hot_rows: DataFrame, n_users: int, ratios: Ratios, min_ratings: int) -> DataFrame:
+    """The time split for hot users, without shuffling or sorting most of their rows.
 
     Counting a user's rows per period shows the two periods in which val and test begin. Only those need ordering.
     """
@@ -115,7 +115,7 @@ def _split_by_period(hot_rows: DataFrame, ratios: Ratios, min_ratings: int) -> D
 
     val, test = F.col("val"), F.col("test")
     earlier = F.when(period == val.period, val.earlier).when(period == test.period, test.earlier)
-    placed = lookup(hot_rows, cuts, "user_id", table_rows=MAX_HOT_KEYS)
+    placed = lookup(hot_rows, cuts, "user_id", table_rows=n_users)
     by_period = F.when(period > test.period, "test").when(period > val.period, "val").otherwise("train")
     clear = placed.where(earlier.isNull()).select(*RATING_COLUMNS, by_period.alias("split"))
 

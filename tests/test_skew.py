@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from unittest import mock
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelkin.operators.skew import lookup, number_rows, running_totals
+from reelkin.operators.skew import HotKeys, lookup, number_rows, running_totals, salted_join
 from tests.support import assert_same_rows, session_settings
 
 N_ROWS = 12_000
@@ -35,6 +38,19 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, tight_limits):
     assert largest_task(lookup(skewed, spark.range(200).toDF("key"), "key")) < N_ROWS / 5
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 26, 0])
+def test_thousands_of_hot_keys_are_all_spread(spark, broadcast_bytes):
+    rows = spark.range(45_000).select(F.when(F.col("id") < 36_000, F.col("id") % 1200).otherwise(-1).alias("key"))
+    rows, table = rows.union(spark.range(2000, 2100)), spark.range(-1, 2050).toDF("key")
+    with session_settings(spark, {"spark.reelkin.rowsPerTask": 29, "spark.reelkin.broadcastBytes": broadcast_bytes}):
+        hot = HotKeys.of(rows, ["key"])
+        assert (hot.n_keys, hot.crowded(rows).count(), hot.ordinary(rows).count()) == (1201, 45_000, 100)
+        with mock.patch("reelkin.settings.MAX_TASKS", 16):
+            joined = salted_join(rows, table, ["key"])
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task").alias("n"))
+    assert Counter(n > 1 for _, n in tasks.collect()) == {True: 1201, False: 50}
+
+
 def test_a_salted_lookup_matches_keys_of_different_widths(spark, skewed, tight_limits):
     table = spark.range(200).select(F.col("id").cast("int").alias("key"))
     assert lookup(skewed, table, "key").count() == skewed.join(table, "key").count()
