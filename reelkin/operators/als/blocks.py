@@ -4,8 +4,9 @@ A *cell* is one (user, movie) with a ``target``, its ``weight`` and the ``n_rati
 of a side are gathered once into *problems*, one row per id, and hashed into blocks. A half step sends each fixed
 vector to the blocks that read it and cogroups them with their problems. Several ``trial`` models can share a stage.
 
-An id with too many cells for one row is cut into parts in different blocks. Its parts return partial normal
-equations, which Spark sums before the id is solved. No task ever holds all of a hot user or movie.
+An id with too many cells for one row is cut into parts by a hash of the other side's id, the same for all ids. Their
+blocks form a grid: one group of users against one group of movies, so that a shipped vector serves many parts. A part
+returns its normal equations, which are summed in a tree before the id is solved. No task holds all of a hot id.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrays import from_matrix, pack, to_matrix, unpack
+from reelkin.functions.arrays import from_matrix, pack, run_starts, to_matrix, unpack
 from reelkin.operators.als.ridge import normal_equations, solve_ridges
 from reelkin.operators.skew import lookup
 from reelkin.settings import MAX_TASKS, Limits
@@ -28,7 +31,8 @@ from reelkin.sources.scratch import materialize
 
 OTHER_KIND = {"user": "movie", "movie": "user"}
 
-_ID_COLUMNS = "id bigint, n_ratings bigint, readers array<int>, is_part boolean"
+_ID_COLUMNS = "id bigint, n_ratings bigint, readers array<int>, part bigint"
+_KEPT_COLUMNS = ["trial", "id", "n_ratings", "readers", "part"]
 
 # Every iteration reads all cells, and Spark hands over one run of bytes far faster than a list of structs.
 _CELL = np.dtype([("other", np.int64), ("weight", np.float32), ("target", np.float32)])
@@ -36,39 +40,66 @@ _CELL = np.dtype([("other", np.int64), ("weight", np.float32), ("target", np.flo
 # A block with fewer cells spends more time on starting its task than on solving.
 _MIN_BLOCK_CELLS = 20_000
 
-# Beside squares this many times its size, a penalty would drown in the error of 32-bit arithmetic.
-_SINGLE_PRECISION_RANGE = 2000
+# An id is cut once it fills this share of a block. The smaller its parts, the more of them share a block's vectors,
+# but each returns rank squared numbers.
+_CUT_SHARE = 1 / 10
+_PART_SHARE = 1 / 128
+_PARTS_PER_SUM = 64
+
+
+class _Grid(NamedTuple):
+    """The blocks of the ids that have equally many parts. The part picks a row, and the id a column."""
+
+    first_block: int
+    rows: int
+    columns: int
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the cells of one ``kind``, user or movie, are solved."""
+    """Where the cells of one ``kind``, user or movie, are solved. An id of ``level`` k has 2^k parts in grid k."""
 
     kind: str
     n_blocks: int
     n_cut_ids: int
     cut_ids: DataFrame
+    grids: Sequence[_Grid]
 
     @classmethod
     def plan(cls, cells: DataFrame, kind: str, n_trials: int = 1) -> Layout:
         """Use as few blocks as bound their size and occupy the cores, since most vectors go to every block."""
-        limits = Limits.of(cells.sparkSession)
+        limits, count = Limits.of(cells.sparkSession), F.col("count")
         per_block = math.ceil(limits.rows_per_task / 2)
-        per_part = math.ceil(per_block / 10)
-        sizes = cells.groupBy(f"{kind}_id").count().withColumn("parts", F.ceil(F.col("count") / per_part))
-        n_cells, n_cut_ids = sizes.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("parts") > 1)).first()
-        for_speed = min(limits.cores / n_trials, n_cells / _MIN_BLOCK_CELLS)
-        n_blocks = math.ceil(max(2, for_speed, n_cells / per_block))
-        return cls(kind, n_blocks, n_cut_ids, sizes.where(F.col("parts") > 1).drop("count"))
+        level = F.when(count > per_block * _CUT_SHARE, F.ceil(F.log2(count / math.ceil(per_block * _PART_SHARE))))
+        sizes = cells.groupBy(f"{kind}_id").count().withColumn("level", F.zeroifnull(level).cast("int"))
+        totals = sizes.groupBy("level").agg(F.sum(count).alias("n_cells"), F.count("*").alias("n_ids")).collect()
+        n_cells = {row.level: row.n_cells for row in totals}
+
+        for_speed = min(limits.cores / n_trials, n_cells.get(0, 0) / _MIN_BLOCK_CELLS)
+        n_blocks = math.ceil(max(2, for_speed, n_cells.get(0, 0) / per_block))
+        grids = [_Grid(0, 1, n_blocks)]
+        for depth in range(1, max(n_cells, default=0) + 1):
+            needed = math.ceil(n_cells.get(depth, 0) / per_block)
+            rows = 2 ** min(depth, max(needed - 1, 0).bit_length())
+            grids.append(_Grid(n_blocks, rows, math.ceil(needed / rows)))
+            n_blocks += rows * grids[-1].columns
+        n_cut_ids = sum(row.n_ids for row in totals if row.level)
+        return cls(kind, n_blocks, n_cut_ids, sizes.where(F.col("level") > 0).drop("count"), grids)
+
+    @property
+    def max_parts(self) -> int:
+        return 2 ** (len(self.grids) - 1)
 
     def place(self, cells: DataFrame) -> DataFrame:
         """Add ``<kind>_block`` and ``<kind>_part`` to the cells. The part is null for an id that is not cut."""
-        own, other = f"{self.kind}_id", f"{OTHER_KIND[self.kind]}_id"
+        own, other, level = f"{self.kind}_id", f"{OTHER_KIND[self.kind]}_id", F.lit(0)
         if self.n_cut_ids:
-            cells = lookup(cells, self.cut_ids, own, "left", table_rows=self.n_cut_ids)
-        part = F.pmod(F.xxhash64(other), F.col("parts")) if self.n_cut_ids else F.lit(None).cast("bigint")
-        block = F.pmod(F.xxhash64(own, part), F.lit(self.n_blocks)).cast("int")
-        return cells.withColumns({f"{self.kind}_part": part, f"{self.kind}_block": block}).drop("parts")
+            cells, level = lookup(cells, self.cut_ids, own, "left", table_rows=self.n_cut_ids), F.zeroifnull("level")
+        first_block, rows, columns = (F.lit(list(values))[level] for values in zip(*self.grids))
+        part = F.pmod(F.xxhash64(other), F.pow(2, level).cast("bigint"))
+        block = (first_block + part % rows * columns + F.pmod(F.xxhash64(own), columns)).cast("int")
+        placed = {f"{self.kind}_part": F.when(level > 0, part), f"{self.kind}_block": block}
+        return cells.withColumns(placed).drop("level")
 
     def problems(self, placed: DataFrame) -> DataFrame:
         """Gather placed cells by id and part. ``readers`` are the other side's blocks that need the id's vector."""
@@ -103,22 +134,31 @@ class HalfStep:
         In trial t, a vector x with n ratings adds ``regs[t] * n * |x|^2 + x' backgrounds[t] x`` to the loss.
         With ``packed`` the factors may come as raw bytes, which Spark moves faster but SQL cannot read.
         """
-        regs, packed = self._regs, packed and not self._layout.n_cut_ids
-        backgrounds = backgrounds or [None] * len(regs)
+        regs, backgrounds = self._regs, backgrounds or [None] * len(self._regs)
 
         def solve_block(block: pa.Table, vectors: pa.Table) -> pa.Table:
             trial = block["trial"][0].as_py()
             return _solve_block(block, vectors, regs[trial], backgrounds[trial], packed)
 
+        def solve_cut_id(parts: pa.Table) -> pa.Table:
+            trial = parts["trial"][0].as_py()
+            return _solve_equations(_sum_parts(parts), regs[trial], backgrounds[trial], packed)
+
         sent = fixed.withColumn("reader", self._reader).select(self._message)
         together = self._problems.cogroup(sent.repartitionById(self._n_tasks, "destination").groupBy("destination"))
-        factors_type = "binary" if packed else "array<float>"
-        solved = together.applyInArrow(solve_block, f"trial int, {_ID_COLUMNS}, factors {factors_type}")
+        schema = f"trial int, {_ID_COLUMNS}, factors {'binary' if packed else 'array<float>'}"
+        solved = together.applyInArrow(solve_block, f"{schema}, equations binary")
         if not self._layout.n_cut_ids:
-            return solved
+            return solved.drop("part", "equations")
+
         solved = materialize(solved)
-        whole = solved.where(~F.col("is_part")).drop("is_part")
-        return whole.unionByName(_solve_from_parts(solved.where("is_part"), regs, backgrounds))
+        parts, n_parts = solved.where(F.col("part").isNotNull()).drop("factors"), self._layout.max_parts
+        while n_parts > _PARTS_PER_SUM:
+            n_parts //= _PARTS_PER_SUM
+            merging = parts.withColumn("part", F.col("part") % n_parts).groupBy("trial", "id", "part")
+            parts = merging.applyInArrow(_sum_parts, parts.schema)
+        whole = solved.where(F.col("part").isNull()).drop("equations")
+        return whole.union(parts.groupBy("trial", "id").applyInArrow(solve_cut_id, schema)).drop("part")
 
 
 def readers_per_id(parts: DataFrame, *keys: str) -> DataFrame:
@@ -140,7 +180,7 @@ def _gather_block(cells: pa.Table) -> pa.Table:
             "id": runs["id"],
             "n_ratings": runs["n_ratings_sum"],
             "readers": runs["reader_distinct"],
-            "is_part": runs["part"].is_valid(),
+            "part": runs["part"],
             "cells": pack(records, runs["other_count"].to_numpy()),
         }
     )
@@ -149,52 +189,52 @@ def _gather_block(cells: pa.Table) -> pa.Table:
 def _solve_block(
     problems: pa.Table, vectors: pa.Table, reg: float, background: np.ndarray | None, packed: bool
 ) -> pa.Table:
-    fixed, row_of = to_matrix(vectors["factors"]), pd.Index(vectors["other"].to_numpy())
-    if np.abs(fixed).max() > math.sqrt(_SINGLE_PRECISION_RANGE * reg):
-        fixed = fixed.astype(np.float64)
-    is_part = problems["is_part"].to_numpy()
+    fixed, row_of = to_matrix(vectors["factors"]).astype(float), pd.Index(vectors["other"].to_numpy())
+    is_part = problems["part"].is_valid().to_numpy()
     whole, parts = problems.filter(~is_part), problems.filter(is_part)
 
     def runs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         cells, lengths = unpack(rows["cells"], _CELL)
         return lengths, row_of.get_indexer(cells["other"]), cells["weight"], cells["target"]
 
-    def with_factors(rows: pa.Table, factors: np.ndarray) -> pa.Table:
-        kept = rows.select(["trial", "id", "n_ratings", "readers", "is_part"])
-        return kept.append_column("factors", from_matrix(factors.astype(np.float32, copy=False), packed))
-
     penalties = reg * whole["n_ratings"].to_numpy()[:, None]
     if background is None:
         factors = solve_ridges(fixed, *runs(whole), penalties)
     else:
         # Along its own axes the background is just one more penalty per coordinate.
-        spread, axes = (part.astype(np.float32) for part in np.linalg.eigh(background))
+        spread, axes = np.linalg.eigh(background)
         factors = solve_ridges(fixed @ axes, *runs(whole), penalties + spread.clip(0)) @ axes.T
 
-    results = [with_factors(whole, factors)]
-    for part in (parts.slice(row, 1) for row in range(len(parts))):
-        _, others, weights, targets = runs(part)
-        results.append(with_factors(part, normal_equations(fixed[others], weights, targets).reshape(1, -1)))
-    return pa.concat_tables(results)
-
-
-def _solve_from_parts(parts: DataFrame, regs: Sequence[float], backgrounds: Sequence[np.ndarray | None]) -> DataFrame:
-    def solve_one(trial: int, n_ratings: int, sums: np.ndarray) -> np.ndarray:
-        rank = math.isqrt(len(sums))
-        equations = sums.reshape(rank, rank + 1)
-        penalty = regs[trial] * n_ratings * np.eye(rank) + (0 if backgrounds[trial] is None else backgrounds[trial])
-        return np.linalg.solve(equations[:, :-1] + penalty, equations[:, -1]).astype(np.float32)
-
-    @F.pandas_udf("array<float>")
-    def solve(trials: pd.Series, n_ratings: pd.Series, sums: pd.Series) -> pd.Series:
-        return pd.Series(map(solve_one, trials, n_ratings, sums))
-
-    key = ["trial", "id"]
-    entries = parts.select(*key, F.posexplode("factors")).groupBy(*key, "pos").agg(F.sum("col").alias("total"))
-    equations = entries.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("sums"))
-    counts = parts.groupBy(key).agg(F.sum("n_ratings").alias("n_ratings"))
-    joined = equations.join(counts, key).join(readers_per_id(parts, *key), key)
-    return joined.select(*key, "n_ratings", "readers", solve("trial", "n_ratings", "sums").alias("factors"))
+    lengths, others, weights, targets = runs(parts)
+    equations = [
+        normal_equations(fixed[others[start:end]], weights[start:end], targets[start:end]).tobytes()
+        for start, end in zip(run_starts(lengths), np.cumsum(lengths))
+    ]
+    unsolved = parts.select(_KEPT_COLUMNS).append_column("equations", pa.array(equations, pa.binary()))
+    return pa.concat_tables([_with_factors(whole, factors, packed), unsolved], promote_options="default")
+
+
+def _with_factors(rows: pa.Table, factors: np.ndarray, packed: bool) -> pa.Table:
+    return rows.select(_KEPT_COLUMNS).append_column("factors", from_matrix(factors.astype(np.float32), packed))
+
+
+def _sum_parts(parts: pa.Table) -> pa.Table:
+    """One row that stands for several parts of an id."""
+    equations = unpack(parts["equations"], np.float64)[0].reshape(len(parts), -1).sum(axis=0)
+    sums = {
+        "n_ratings": [pc.sum(parts["n_ratings"]).as_py()],
+        "readers": [pc.unique(pc.list_flatten(parts["readers"])).to_numpy()],
+        "equations": [equations.tobytes()],
+    }
+    return pa.table({name: sums.get(name, parts[name][:1]) for name in parts.column_names}, parts.schema)
+
+
+def _solve_equations(row: pa.Table, reg: float, background: np.ndarray | None, packed: bool) -> pa.Table:
+    sums = unpack(row["equations"], np.float64)[0]
+    rank = math.isqrt(len(sums))
+    equations = sums.reshape(rank, rank + 1)
+    penalty = reg * row["n_ratings"][0].as_py() * np.eye(rank) + (0 if background is None else background)
+    return _with_factors(row, np.linalg.solve(equations[:, :-1] + penalty, equations[:, -1])[None], packed)
 
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:

@@ -6,10 +6,8 @@ import numpy as np
 
 from reelkin.functions.arrays import run_starts
 
-_NUMBERS_AT_ONCE = 200_000
+_NUMBERS_AT_ONCE = 100_000
 _PADDING = 1.1
-# A sum over more cells than this gathers too much error in 32 bits.
-_LONG_RUN = 10_000
 
 
 def solve_ridges(
@@ -23,15 +21,15 @@ def solve_ridges(
     """For each run of cells, the x minimizing sum(weight * (fixed[other] . x - target)^2) + sum(penalty * x^2).
 
     ``penalties`` has a row per run, of one positive number or of one per coordinate. Runs of like length are padded
-    with an empty cell and solved together.
+    with an empty cell and solved together. All sums are taken in 64 bits.
     """
-    rank, starts, roots = fixed.shape[1], run_starts(lengths), np.sqrt(weights)
+    rank, starts, roots = fixed.shape[1], run_starts(lengths), np.sqrt(weights, dtype=float)
     weighted = np.flatnonzero(weights != 1)
     rows = np.concatenate([fixed, fixed[others[weighted]] * roots[weighted, None], np.zeros_like(fixed[:1])])
     row_of_cell, wanted = np.append(others, -1), np.pad(targets * roots, (0, 1))
     row_of_cell[weighted] = len(fixed) + np.arange(len(weighted))
 
-    solved, penalties = np.empty((len(lengths), rank), fixed.dtype), penalties.astype(fixed.dtype)
+    solved = np.empty((len(lengths), rank))
     classes = np.ceil(np.log(lengths) / np.log(_PADDING))
     for size_class in np.unique(classes):
         alike = np.flatnonzero(classes == size_class)
@@ -47,8 +45,6 @@ def solve_ridges(
 def _solve_stack(designs: np.ndarray, wanted: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """With fewer cells than coordinates, as most movies have, the dual form is the smaller system."""
     _, n_cells, rank = designs.shape
-    if n_cells > _LONG_RUN:
-        designs = designs.astype(np.float64)
     if n_cells >= rank:
         return _solve_damped(designs.mT @ designs, penalties, designs.mT @ wanted)[:, :, 0]
     if penalties.shape[1] == 1:
@@ -64,5 +60,4 @@ def _solve_damped(grams: np.ndarray, diagonals: np.ndarray | int, right_sides: n
 
 def normal_equations(vectors: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The Gram matrix of some cells with the right-hand side as a last column. It adds up over parts of a run."""
-    vectors = vectors.astype(np.float64)
     return (vectors * weights[:, None]).T @ np.column_stack([vectors, targets])

@@ -56,3 +56,14 @@ def assert_best_lists(lists, users, movies, n, seen=frozenset()):
         assert len({movie for _, movie, _ in listed[user]}) == len(best)
         np.testing.assert_allclose([score for _, _, score in listed[user]], best, atol=1e-4)
         np.testing.assert_allclose([scores[movie] for _, movie, _ in listed[user]], best, atol=1e-4)
+
+
+def ranking_scores(lists, true_pairs, k):
+    """Mean precision, average precision and NDCG at k of each user's ranked movies, from their definitions."""
+    scores = []
+    for user, movies in lists.items():
+        best = min(k, sum(owner == user for owner, _ in true_pairs))
+        hits = np.array([rank for rank, movie in enumerate(movies[:k], 1) if (user, movie) in true_pairs])
+        gain, ideal = (sum(1 / np.log2(ranks + 1)) for ranks in (hits, np.arange(1, best + 1)))
+        scores.append((len(hits) / k, sum(np.arange(1, len(hits) + 1) / hits) / best, gain / ideal))
+    return np.mean(scores, axis=0).tolist()

@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 
 from reelkin.jobs.upkeep import publish_recommendations
 from reelkin.operators import recommenders
+from reelkin.operators.als import blocks
 from reelkin.operators.als.model import VECTOR_SCHEMA, AlsSettings, FactorModel
 from reelkin.operators.als.ridge import solve_ridges
-from reelkin.operators.als.training import Trainer, fit, with_new_users
+from reelkin.operators.als.training import Trainer, fit, rating_cells, with_new_users
 from reelkin.operators.als.tuning import Grid, GridSearch
 from reelkin.operators.metrics import prediction_error
 from reelkin.operators.splits import rows_of, split_by_time
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import small_table
-from tests.planted import BIG, assert_best_lists, assert_same_vectors, best_vectors, planted_ratings, vectors_of
+from tests.planted import (
+    BIG,
+    assert_best_lists,
+    assert_same_vectors,
+    best_vectors,
+    planted_ratings,
+    ranking_scores,
+    vectors_of,
+)
 from tests.support import assert_same_rows, session_settings, table
 
 SMALL = AlsSettings(rank=4, reg=0.05, max_iter=6)
@@ -64,7 +73,8 @@ def test_each_half_step_is_the_exact_solution_over_all_rows(last_two_models):
 
 
 @pytest.mark.parametrize("alpha", [None, 1.0])
-def test_cutting_hot_users_and_movies_into_parts_changes_nothing(spark, ratings, alpha):
+def test_cutting_hot_users_and_movies_into_parts_changes_nothing(spark, ratings, alpha, monkeypatch):
+    monkeypatch.setattr(blocks, "_PARTS_PER_SUM", 8)
     points = [replace(SMALL, max_iter=1), replace(SMALL, rank=2, reg=0.3, max_iter=1)]
     whole = Trainer(ratings, alpha).fit_all(points)
     with session_settings(spark, {"spark.reelkin.rowsPerTask": 200}):
@@ -73,6 +83,16 @@ def test_cutting_hot_users_and_movies_into_parts_changes_nothing(spark, ratings,
         assert_same_vectors(vectors_of(in_parts.users), vectors_of(in_one.users))
 
 
+def test_one_shipped_user_vector_serves_many_cut_movies(spark):
+    drawn = spark.range(200_000).selectExpr("id div 10 AS user_id", "pmod(hash(id), 50) AS movie_id", "3.0d AS rating")
+    cells = materialize(rating_cells(drawn))
+    with session_settings(spark, {"spark.reelkin.rowsPerTask": 10_000}):
+        layout = blocks.Layout.plan(cells, "movie")
+    per_block = layout.place(cells).groupBy("movie_block").agg(F.count("*"), F.count_distinct("user_id"))
+    _, n_cells, n_vectors = np.array(per_block.collect()).T
+    assert layout.n_cut_ids == 50 and n_cells.max() < 6000 and n_vectors.sum() < 0.15 * n_cells.sum()
+
+
 def test_a_wild_rating_leaves_the_solutions_exact(spark):
     rows = [*ROWS, (BIG + 2, 0, 1e5, 0)]
     wild = fit(table(spark, "ratings", rows), replace(SMALL, max_iter=2))
@@ -171,20 +191,24 @@ def test_both_models_are_compared_on_the_same_rows(search, labeled):
     counts = Counter(row.movie_id for row in rows if row.split == "train")
     users, movies = vectors_of(search.best.model.users), vectors_of(search.best.model.movies)
 
-    def listed(name, for_users, without=frozenset()):
-        def order(user):
-            return lambda movie: (-counts[movie], movie) if name == "popularity" else -users[user] @ movies[movie]
+    def ranked(name, user, without=frozenset()):
+        def order(movie):
+            return (-counts[movie], movie) if name == "popularity" else -users[user] @ movies[movie]
 
-        ranked = {user: [(user, movie) for movie in sorted(counts, key=order(user))] for user in for_users}
-        return {pair for pairs in ranked.values() for pair in [pair for pair in pairs if pair not in without][:5]}
+        return [movie for movie in sorted(counts, key=order) if (user, movie) not in without][:5]
 
     names, scored = ("popularity", "als"), {user for user, _ in test}
-    expected = [(name, 5, len(scored), len(listed(name, scored) & test) / 5 / len(scored)) for name in names]
-    assert_same_rows([row[:4] for row in recommenders.compare_models(labeled, SMALL, 5).collect()], expected)
+    warm = [row for row in rows if row.split == "test" and row.movie_id in movies]
+    error = np.sqrt(np.mean([(users[row.user_id] @ movies[row.movie_id] - row.rating) ** 2 for row in warm]))
+    expected = [
+        (name, 5, len(scored), *ranking_scores({user: ranked(name, user) for user in scored}, test, 5), rmse)
+        for name, rmse in zip(names, (None, float(error)))
+    ]
+    assert_same_rows(recommenders.compare_models(labeled, SMALL, 5), expected)
 
     scored, expected = {user for user, _ in test - train}, []
     for name, exclude in product(names, (False, True)):
-        pairs = listed(name, scored, train if exclude else ())
+        pairs = {(user, movie) for user in scored for movie in ranked(name, user, train if exclude else ())}
         hits = len(pairs & (test - train))
         expected.append((name, exclude, len(scored), hits, len(pairs & train), hits / 5 / len(scored)))
     assert_same_rows(recommenders.compare_seen_exclusion(labeled, SMALL, 5), expected)
