@@ -14,7 +14,7 @@ from reelkin.operators.quality import OK, with_verdicts
 from reelkin.operators.recommenders import recommend_with_fallback
 from reelkin.settings import MIN_ACTIVE_RATINGS, TOP_N
 from reelkin.sources.deliveries import parse_movie_lines
-from reelkin.sources.published import SnapshotTable
+from reelkin.sources.published import BatchTable, SnapshotTable
 from reelkin.sources.schemas import TABLES
 from reelkin.sources.tables import write_parquet
 
@@ -31,23 +31,27 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame, clean_path: str, qua
     return stored
 
 
-def ratings_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, changes.VERSION_SCHEMA)
+def _ratings_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, changes.VERSION_SCHEMA, changes.winning_versions)
+
+
+def merged_ratings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current ratings of a table that feeds were merged into. Rows that no recent feed touched are only scanned."""
+    return changes.live_ratings(changes.merge_versions(*_ratings_table(spark, table_path).oldest_and_later()))
 
 
 def merge_rating_feed(feed: DataFrame, table_path: str, initial: DataFrame | None = None) -> DataFrame:
     """Apply a feed's ratings and deletes to the table at ``table_path`` and return its current ratings.
 
     ``initial`` gives the ratings that a table starts from, and is ignored once the table exists. The latest change
-    by event time wins, so feeds may be merged in any order and more than once.
+    by event time wins, so feeds may be merged in any order and more than once. A merge writes only its own changes;
+    every 32nd also folds all of them into a new copy of the table.
     """
-    table = ratings_table(feed.sparkSession, table_path)
-    events = changes.feed_versions(feed)
-    if initial is not None and table.version() < 0:
-        table.publish(changes.winning_versions(changes.stored_versions(initial).unionByName(events)))
-    else:
-        table.publish(changes.merge_versions(table.read(), events))
-    return changes.live_ratings(table.read())
+    table = _ratings_table(feed.sparkSession, table_path)
+    if initial is not None and table.last_batch() < 0:
+        table.append(changes.winning_versions(changes.stored_versions(initial)), 0)
+    table.append(changes.winning_versions(changes.feed_versions(feed)), table.last_batch() + 1)
+    return merged_ratings(feed.sparkSession, table_path)
 
 
 def catalog_table(spark: SparkSession, path: str) -> SnapshotTable:

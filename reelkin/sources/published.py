@@ -10,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.sources.files import StoredPath
 from reelkin.sources.tables import small_table, write_parquet
 
 COMPLETE = "_COMPLETE"
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -78,22 +81,30 @@ class BatchTable(_NumberedFolders):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        fold: Callable[[DataFrame], DataFrame] | None = None,
-        fold_every: int = 32,
+        self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None, fold_every: int = 32
     ) -> None:
         super().__init__(spark, path, schema)
         self._fold, self._fold_every = fold, fold_every
         self._folded = SnapshotTable(spark, f"{path}/folded", schema)
 
-    def entries(self) -> DataFrame:
-        """The stored rows before folding, for readers that first narrow them down to some keys."""
+    def last_batch(self) -> int:
+        """The highest batch number in the table, or -1."""
+        return max([self._folded.version(), *self.numbers()])
+
+    def _live_folders(self) -> list[str]:
+        """The last fold, if any, and the batches after it."""
         start = self._folded.version()
         base = [self._folded.folder(start)] if start >= 0 else []
-        return self._read(base + [self.folder(number) for number in self.numbers() if number > start])
+        return base + [self.folder(number) for number in self.numbers() if number > start]
+
+    def entries(self) -> DataFrame:
+        """The stored rows before folding, for readers that first narrow them down to some keys."""
+        return self._read(self._live_folders())
+
+    def oldest_and_later(self) -> tuple[DataFrame, DataFrame]:
+        """The entries in two parts: the last fold or else the first batch, and all that came after."""
+        folders = self._live_folders()
+        return self._read(folders[:1]), self._read(folders[1:])
 
     def read(self) -> DataFrame:
         return self._fold(self.entries()) if self._fold else self.entries()
@@ -103,7 +114,36 @@ class BatchTable(_NumberedFolders):
         start = self._folded.version()
         if batch_id <= start or self._marker(batch_id).exists():
             return
-        self._write(rows, batch_id)
+        self._write(self._laid_out(rows), batch_id)
         if self._fold and batch_id - start >= self._fold_every:
-            self._folded.publish(self.read(), batch_id)
+            self._folded.publish(self._laid_out(self.read()), batch_id)
             self._retire(range(start + 1))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class KeyedTable(BatchTable):
+    """A ``BatchTable`` whose rows are sorted into buckets by a hash of one ``key``.
+
+    Parquet knows which buckets each row group holds, so reading a few keys skips most of the table.
+    """
+
+    N_BUCKETS = 4096
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, fold: Fold | None = None) -> None:
+        super().__init__(spark, path, f"{schema}, bucket bigint", fold)
+        self._key, self._bucket = key, F.pmod(F.xxhash64(key), F.lit(self.N_BUCKETS))
+
+    def entries(self) -> DataFrame:
+        return super().entries().drop("bucket")
+
+    def entries_near(self, keys: DataFrame) -> DataFrame:
+        """The entries in the buckets of some keys, given as one column. Those of other keys are among them."""
+        buckets = keys.toDF(self._key).select(self._bucket).distinct().collect()
+        listed = ", ".join(["-1", *(str(bucket) for (bucket,) in buckets)])
+        return super().entries().where(f"bucket IN ({listed})").drop("bucket")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        # Unlike repartitioning, rebalancing splits a bucket that one hot key makes too large for a task.
+        return rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket")

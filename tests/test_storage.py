@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from reelkin.concurrency import in_parallel
 from reelkin.sources.files import StoredPath
-from reelkin.sources.published import BatchTable, SnapshotTable
+from reelkin.sources.published import BatchTable, KeyedTable, SnapshotTable
 from reelkin.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 
 def test_a_half_written_version_is_invisible_and_is_replaced(spark, tmp_path):
@@ -41,6 +41,16 @@ def test_batches_count_once_through_replays_folds_and_restarts(spark, tmp_path):
     assert totals().entries().count() == 2
 
 
+def test_reading_a_few_keys_skips_most_of_a_keyed_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint", "id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        keyed.append(spark.range(400_000).select((F.col("id") % 1000).alias("id")), 0)
+    near = keyed.entries_near(spark.range(7, 8))
+    assert near.where("id = 7").count() == 400 and len(near.collect()) <= 1200
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     assert scratch_path(spark, "x").startswith(shared_folder(spark))
     outside = materialize(spark.range(3))
