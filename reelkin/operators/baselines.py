@@ -22,7 +22,8 @@ def mean_predictions(labeled: DataFrame) -> DataFrame:
     train = rows_of(rows, "train")
     predicted = held_out(rows).withColumn("global_mean", train.agg(F.avg("rating")).scalar())
     for key, predictor in (("movie_id", "movie_mean"), ("user_id", "user_mean")):
-        predicted = lookup(predicted, train.groupBy(key).agg(F.avg("rating").alias(predictor)), key, "left")
+        means = materialize(train.groupBy(key).agg(F.avg("rating").alias(predictor)))
+        predicted = lookup(predicted, means, key, "left")
     return predicted
 
 

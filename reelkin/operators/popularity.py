@@ -38,7 +38,7 @@ def rank_all_movies(counts: DataFrame) -> DataFrame:
     histogram = counts.groupBy("n_ratings").count()
     ahead = histogram.select("n_ratings", F.zeroifnull(F.sum("count").over(more)).alias("ahead"))
     among_equals = number_rows(counts.select("movie_id", "n_ratings"), ["n_ratings"], ["movie_id"])
-    ranked = lookup(among_equals, ahead, "n_ratings")
+    ranked = lookup(among_equals, materialize(ahead), "n_ratings")
     return ranked.select((F.col("ahead") + F.col("position")).alias("place"), "movie_id", "n_ratings")
 
 

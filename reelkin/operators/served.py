@@ -17,6 +17,7 @@ from reelkin.operators.metrics import list_metrics, mean_metrics
 from reelkin.operators.popularity import top_movies
 from reelkin.operators.skew import lookup, running_totals
 from reelkin.settings import TOP_N
+from reelkin.sources.scratch import materialize
 
 
 def _entries(lists: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def ranking_metrics(lists: DataFrame, feed: DataFrame, k: int = TOP_N) -> DataFr
     """
     shown = lists.where(all_present("user_id", "recommendations"))
     events = feed.where(is_rate_event() & all_present("user_id", "movie_id", "ts"))
-    last_rated = events.groupBy("user_id", "movie_id").agg(F.max("ts").alias("ts"))
+    last_rated = materialize(events.groupBy("user_id", "movie_id").agg(F.max("ts").alias("ts")))
 
     time_line = last_rated.select("user_id", "ts", F.lit(1).alias("movies")).unionByName(
         shown.select("user_id", F.col("served_ts").alias("ts"), F.lit(0).alias("movies"), "list_id", "model_name"),
@@ -79,7 +80,7 @@ def rating_errors(lists: DataFrame, feed: DataFrame) -> DataFrame:
     """The RMSE of each recommender's scores over every pairing of an entry with a later rating of its movie."""
     cell = ["user_id", "movie_id"]
     rating, score = F.col("rating"), F.col("score")
-    events = (
+    events = materialize(
         feed.where(is_rate_event() & all_present(*cell, "ts") & is_finite("rating"))
         .select("event_id", *cell, "ts", "rating")
         .distinct()
@@ -87,7 +88,7 @@ def rating_errors(lists: DataFrame, feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares"))
     )
     entries = _entries(lists).where(is_finite("score")).withColumnRenamed("served_ts", "ts")
-    rated_entries = lookup(entries, events.select(cell).distinct(), cell, "left_semi")
+    rated_entries = lookup(entries, events.select(cell).distinct(), cell, "left_semi", table_rows=events.count())
 
     totals = {"n_later": "n", "total_later": "total", "squares_later": "squares"}
     time_line = events.unionByName(rated_entries, allowMissingColumns=True).fillna(0, list(totals.values()))

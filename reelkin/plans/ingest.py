@@ -128,13 +128,14 @@ PARQUET_SCAN_SQL = "SELECT user_id, movie_id, rating, ts FROM ratings"
 
 
 def ratings_normalize(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed's ratings in the ratings schema, timed by when they were logged."""
-    events = read_table(spark, folder, "rating_feed").where(is_rate_event())
+    """The feed's ratings in the ratings schema, each event once, timed by when it was logged."""
+    events = read_table(spark, folder, "rating_feed").where(is_rate_event()).dropDuplicates(["event_id"])
     return as_ratings(events, "user_id", "movie_id", "rating", "received_at")
 
 
 RATINGS_NORMALIZE_SQL = """
-SELECT user_id, movie_id, rating, floor(epoch(received_at))::BIGINT AS ts FROM rating_feed WHERE op = 'rate'
+SELECT user_id, movie_id, rating, floor(epoch(received_at))::BIGINT AS ts
+FROM (SELECT DISTINCT * FROM rating_feed) WHERE op = 'rate'
 """
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from reelkin.functions.text import genre_list
-from reelkin.sources.files import require_input
+from reelkin.sources.files import StoredPath, require_input
 from reelkin.sources.schemas import CSV_HEADERS, TABLES
 
 # Inner quotes are doubled, so a backslash is an ordinary character.
@@ -17,11 +17,15 @@ _READING = {**_DIALECT, "mode": "PERMISSIVE", "recursiveFileLookup": True}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _typed(reader: DataFrameReader | DataStreamReader, path: str, dataset: str) -> DataFrame:
-    """Read under the header's own names and rename, so that Spark warns only about a header that really differs."""
+def _typed(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, dataset: str) -> DataFrame:
+    """Read under the header's own names and rename, so that Spark warns only about a header that really differs.
+
+    In a laid-out delivery only a line feed ends a record, and a carriage return is text. Other files may use either.
+    """
     table = StructType.fromDDL(TABLES[dataset])
     fields = [StructField(name, field.dataType) for name, field in zip(CSV_HEADERS[dataset].split(","), table)]
-    return reader.schema(StructType(fields)).options(**_READING).csv(path).toDF(*table.names)
+    line_ends = {"lineSep": "\n"} if StoredPath(spark, f"{path}/file_name=*").matches() else {}
+    return reader.schema(StructType(fields)).options(**_READING, **line_ends).csv(path).toDF(*table.names)
 
 
 def read_csv(spark: SparkSession, path: str, dataset: str = "ratings") -> DataFrame:
@@ -30,14 +34,14 @@ def read_csv(spark: SparkSession, path: str, dataset: str = "ratings") -> DataFr
     Fields bind by position. One that is missing, empty or not of its type is null and leaves the others intact.
     The genres of movies become a list.
     """
-    rows = _typed(spark.read, path, dataset)
+    rows = _typed(spark, spark.read, path, dataset)
     return rows.withColumn("genres", genre_list(F.col("genres"))) if dataset == "movies" else rows
 
 
 def watch_ratings_csv(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Ratings files as they arrive in ``folder``, parsed as by ``read_csv``, with each row's ``file_name``."""
     require_input(spark, folder, "the folder of ratings CSV files")
-    rows = _typed(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, "ratings")
+    rows = _typed(spark, spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, "ratings")
     return rows.select(_delivered_name(_unescape(F.col("_metadata.file_path"))).alias("file_name"), "*")
 
 

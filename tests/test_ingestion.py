@@ -71,6 +71,14 @@ def test_written_csv_reads_back_unchanged(spark, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/tags", "tags"), tags)
 
 
+def test_a_delivered_carriage_return_is_text_while_outside_files_may_end_lines_with_it(spark, tmp_path):
+    lines = ["userId,movieId,tag,timestamp", '1,2,"a\rb",5', "3,4,c\rd,6"]
+    lay_out(table(spark, "tag_lines", [("t.csv", *line) for line in enumerate(lines, 1)]), "tags", f"{tmp_path}/out")
+    assert_same_rows(read_csv(spark, f"{tmp_path}/out", "tags"), [(1, 2, "a\rb", 5), (3, 4, "c\rd", 6)])
+    (tmp_path / "outside.csv").write_text(RATINGS_CSV, newline="\r\n")
+    assert_same_rows(read_csv(spark, f"{tmp_path}/outside.csv"), RATINGS)
+
+
 def test_a_long_file_is_laid_out_in_ordered_headered_parts(spark, tmp_path, tight_limits):
     lines = ["movieId,imdbId,tmdbId", *(f"{n},0,0" for n in range(2400))]
     delivered = table(spark, "link_lines", [("links.csv", n, line) for n, line in enumerate(lines, 1)])
@@ -121,12 +129,23 @@ def test_feeds_merge_in_any_order_and_a_stopped_merge_changes_nothing(spark, tmp
     failing = older.repartition(2).withColumn("ts", F.when(F.rand() < 2, F.raise_error("lost")).otherwise(F.col("ts")))
     with pytest.raises(PySparkException, match="lost"):
         upkeep.merge_rating_feed(failing, path)
-    assert upkeep.ratings_table(spark, path).read().where("NOT deleted").count() == 1
+    assert upkeep.merged_ratings(spark, path).count() == 1
 
     for feed in (older, newer):
         assert_same_rows(upkeep.merge_rating_feed(feed, path, stored), [(1, 2, 1.0, 10, 9), (2, 2, 4.0, 20, 4)])
 
 
+def test_a_feed_of_one_event_writes_one_row(spark, tmp_path):
+    def stored_rows():
+        return {file: pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")}
+
+    stored = table(spark, "ratings", [(user, 1, 2.0, 10) for user in range(500)])
+    upkeep.merge_rating_feed(table(spark, "rating_feed", []), str(tmp_path), stored)
+    before, feed = stored_rows(), table(spark, "rating_feed", [(1, 7, 1, "delete", None, 20, None)])
+    assert upkeep.merge_rating_feed(feed, str(tmp_path)).count() == 499
+    assert before.items() <= stored_rows().items() and sum(stored_rows().values()) == 501
+
+
 def test_a_delivery_is_merged_once_and_its_faulty_lines_are_quarantined(spark, tmp_path):
     texts = ["movieId,title,genres", "1,New,War", '2,"Open,War', '3,In"side,War', "4,Short", "4.5,Half,War", "5,Add,"]
     lines = table(spark, "movie_lines", [("m.csv", number, text) for number, text in enumerate(texts, 1)])
