@@ -7,24 +7,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators.activity import distinct_users
+from reelkin.operators.activity import ratings_per
 from reelkin.operators.pairs import cohort_correlations, mean_correlation, random_pairs
 from reelkin.operators.similarity.search import PAIR_SCHEMA, top_pairs
 from reelkin.operators.similarity.sets import movie_sets
+from reelkin.operators.similarity.signatures import min_hash_arrays
+from reelkin.operators.similarity.stored import SignatureSearch
 from reelkin.settings import HASH_TABLES, MIN_HEAVY_RATINGS, SEED, TOP_N
 from reelkin.sources.csv_files import read_inferred_csv, write_csv
 from reelkin.sources.files import require_apart, require_input
 from reelkin.sources.scratch import materialize
-from reelkin.sources.tables import read_ratings, small_table
+from reelkin.sources.tables import read_ratings, small_table, write_parquet
 
 log = logging.getLogger(__name__)
 
 COMPARISON_SCHEMA = "pair_type string, avg_correlation double"
 
 
-def cohort_names(n: int = TOP_N) -> tuple[str, str]:
+def cohort_names(n: int = TOP_N, heavy_controls: bool = False) -> tuple[str, str]:
     """The ``pair_type`` of the twins and of the control pairs."""
-    return f"top_{n}_pairs", f"random_{n}_pairs"
+    return f"top_{n}_pairs", f"random_{'heavy' if heavy_controls else n}_pairs"
 
 
 def find_twins(
@@ -42,23 +44,58 @@ def find_twins(
     write_csv(pairs.orderBy("rank").drop("rank"), pairs_path)
 
 
+def store_signatures(
+    spark: SparkSession, ratings_path: str, signatures_path: str, num_hashes: int = HASH_TABLES, seed: int = SEED
+) -> None:
+    """Overwrite a Parquet table with every user's MinHash ``signature``."""
+    require_apart(spark, ratings_path, signatures_path)
+    write_parquet(min_hash_arrays(read_ratings(spark, ratings_path), num_hashes, seed), signatures_path)
+
+
+def find_twins_by_signatures(
+    spark: SparkSession,
+    signatures_path: str,
+    ratings_path: str,
+    pairs_path: str,
+    n: int = TOP_N,
+    min_ratings: int = MIN_HEAVY_RATINGS,
+) -> SignatureSearch:
+    """Like ``find_twins``, among exactly the pairs whose stored signatures agree at some index."""
+    require_input(spark, signatures_path, "the signatures")
+    for source in (signatures_path, ratings_path):
+        require_apart(spark, source, pairs_path)
+    signatures = spark.read.schema("user_id bigint, signature array<bigint>").parquet(signatures_path)
+    search = SignatureSearch(signatures, movie_sets(read_ratings(spark, ratings_path), min_ratings), n)
+    write_csv(search.pairs.orderBy("rank").drop("rank"), pairs_path)
+    return search
+
+
 def read_twins(spark: SparkSession, pairs_path: str, columns: str = PAIR_SCHEMA) -> DataFrame:
     require_input(spark, pairs_path, "the twin pairs")
     return read_inferred_csv(spark, pairs_path, columns)
 
 
 def validate_twins(
-    spark: SparkSession, ratings_path: str, pairs_path: str, comparison_path: str, n: int = TOP_N, seed: int = SEED
+    spark: SparkSession,
+    ratings_path: str,
+    pairs_path: str,
+    comparison_path: str,
+    n: int = TOP_N,
+    seed: int = SEED,
+    control_min_ratings: int = 1,
 ) -> DataFrame:
     """Overwrite a CSV folder with the mean rating correlation of the stored twins and of ``n`` random pairs.
 
-    Returns every pair with its ``pearson`` and its cohort's ``avg_correlation``.
+    Those are drawn from the users with at least ``control_min_ratings`` rows. Drawing them from heavy raters shows
+    whether twins agree only because they rate a lot. Returns every pair with ``n_shared``, ``pearson`` and its
+    cohort's ``avg_correlation``.
     """
     for source in (ratings_path, pairs_path):
         require_apart(spark, source, comparison_path)
-    ratings, names = read_ratings(spark, ratings_path), cohort_names(n)
+    ratings, names = read_ratings(spark, ratings_path), cohort_names(n, heavy_controls=control_min_ratings > 1)
     twins = read_twins(spark, pairs_path, "user_1 bigint, user_2 bigint").withColumn("pair_type", F.lit(names[0]))
-    controls = random_pairs(distinct_users(ratings), n, seed).withColumn("pair_type", F.lit(names[1]))
+    eligible = ratings_per(ratings, "user_id").where(F.col("n_ratings") >= control_min_ratings).select("user_id")
+    controls = random_pairs(eligible, n, seed).withColumn("pair_type", F.lit(names[1]))
     per_pair = materialize(cohort_correlations(materialize(twins.unionByName(controls)), ratings))
 
     means = mean_correlation(per_pair, "pair_type").select("pair_type", "avg_correlation")

@@ -12,7 +12,7 @@ from reelkin.functions.scores import jaccard, overlap, pearson
 from reelkin.functions.values import all_present, is_finite
 from reelkin.operators.skew import NARROW_ROW_BYTES, fits_broadcast, lookup, never_broadcast, salted_join
 from reelkin.operators.top import top_overall
-from reelkin.settings import SEED, TOP_N
+from reelkin.settings import SEED, TOP_N, Limits
 from reelkin.sources.scratch import materialize
 
 PAIR = ["user_1", "user_2"]
@@ -93,8 +93,12 @@ class PairComparison:
             steps = cells.join(F.broadcast(walks), "user_id")
         else:
             steps = salted_join(walks, cells, ["user_id"], weight=F.col("steps"))
-        partners = never_broadcast(cells.toDF("partner", "movie_id", "partner_rating"))
-        both = steps.join(partners, ["partner", "movie_id"])
+        # A partner's movie is looked up at most once per pair, so only a long pair list can make it a hot key.
+        partners = cells.toDF("partner", "movie_id", "partner_rating")
+        if self._n_pairs > Limits.of(cells.sparkSession).rows_per_task:
+            both = salted_join(materialize(steps), partners, ["partner", "movie_id"])
+        else:
+            both = steps.join(never_broadcast(partners), ["partner", "movie_id"])
 
         in_order = F.col("user_id") < F.col("partner")
         return sized, both.select(
@@ -149,10 +153,10 @@ def mean_correlation(per_pair: DataFrame, *keys: str) -> DataFrame:
 
 
 def cohort_correlations(cohorts: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The ``pearson`` of each pair under each of its ``pair_type`` labels. A pair is measured only once."""
+    """``n_shared`` and ``pearson`` of each pair under each of its ``pair_type`` labels. A pair is measured once."""
     labeled = canonical_pairs(cohorts, "pair_type")
     measured = PairComparison(labeled, ratings).measures()
-    return labeled.join(measured, PAIR).select("pair_type", *PAIR, "pearson")
+    return labeled.join(measured, PAIR).select("pair_type", *PAIR, "n_shared", "pearson")
 
 
 def correlation_by_overlap(pairs: DataFrame, ratings: DataFrame) -> DataFrame:

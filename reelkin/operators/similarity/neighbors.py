@@ -9,93 +9,51 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.similarity import tiles
 from reelkin.operators.similarity.search import best_first
-from reelkin.operators.similarity.sets import FINGERPRINT, fingerprints, first_copies, searchable
-from reelkin.operators.similarity.signatures import Bands, sign_sets
-from reelkin.operators.skew import lookup, never_broadcast
+from reelkin.operators.similarity.sets import searchable
+from reelkin.operators.similarity.signatures import signatures
+from reelkin.operators.skew import lookup, never_broadcast, number_rows
 from reelkin.operators.top import top_per_group
 from reelkin.settings import NEIGHBORS, SEED, Limits
 from reelkin.sources.scratch import materialize
 
 MIN_AUDIENCE = 20
 
-_BANDS = 32
-_AUDITED_USERS = 256
-_AUDIT_PASS_SHARE = 0.99
+LINEUPS = 16
+GROUP_SIZE = 256
 
+_HASHES_PER_LINEUP = 24
 
-def nearest_users(sets: DataFrame, n: int = NEIGHBORS, quality: float = 0.9, seed: int = SEED) -> DataFrame:
+
+def nearest_users(
+    sets: DataFrame, n: int = NEIGHBORS, lineups: int | None = LINEUPS, group_size: int = GROUP_SIZE, seed: int = SEED
+) -> DataFrame:
     """Each user's ``n`` most similar peers, as ``user_id``, ``rank``, ``neighbor_id``, ``common_count``, ``jaccard``.
 
-    With many users, only those who share a MinHash band are compared. The bands are narrowed until, for nearly all
-    users of an exact audit, the listed similarities sum to ``quality`` times the best possible. If no bands manage
-    that for less than the exact search costs, or if ``quality`` is 1, the search is exact.
+    The users are lined up several times, each time sorted by another stretch of their MinHash signature, which tends
+    to put similar users side by side (Bawa, Condie and Ganesan 2005). A line is cut into even groups of at most
+    ``group_size``, and a user is compared with their groups. The work per user is thus the same at any size.
+    With ``lineups=None`` everybody is compared with everybody, which is exact and quadratic.
     """
-    sets = materialize(sets)
-    n_sets = sets.count()
-    if quality >= 1 or tiles.blocks_for(sets.sparkSession, n_sets) <= _BANDS:
-        found = _best(tiles.compare_all(searchable(sets), n_sets, tiles.neighbors_of_each(n)), n)
+    sets, report = materialize(searchable(sets)), tiles.neighbors_of_each(n)
+    if lineups is None:
+        pairs = tiles.SizeBlocks(sets, threshold=0).compare(report)
     else:
-        # Ties go to lower ids, so beyond n + 1 copies of a set, none is anybody's neighbor.
-        trimmed = materialize(searchable(first_copies(sets, n + 1, n_sets)))
-        found = _audited_search(trimmed, n, quality, seed).unionByName(_lists_of_later_copies(sets, n, n_sets))
-    return found.toDF("user_id", "rank", "neighbor_id", "common_count", "jaccard")
+        n_groups, lineup = math.ceil(sets.count() / group_size) or 1, F.col("lineup")
+        signed = materialize(signatures(sets, lineups * _HASHES_PER_LINEUP, seed))
+        stretches = signed.withColumn("lineup", F.explode(F.sequence(F.lit(0), F.lit(lineups - 1)))).select(
+            "id", lineup, F.slice("signature", lineup * _HASHES_PER_LINEUP + 1, _HASHES_PER_LINEUP).alias("stretch")
+        )
+        group = F.floor((F.col("position") - 0.5) / F.col("n_rows") * n_groups)
+        lined_up = number_rows(stretches, ["lineup"], ["stretch", "id"])
+        members = lined_up.select("id", (group * lineups + lineup).alias("bucket")).join(never_broadcast(sets), "id")
+        pairs = tiles.compare_in_buckets(members, tiles.Placement.by_hash(1), lineups * n_groups, report).distinct()
+    return _best(pairs, n).toDF("user_id", "rank", "neighbor_id", "common_count", "jaccard")
 
 
 def _best(pairs: DataFrame, n: int) -> DataFrame:
     return top_per_group(pairs, ["id_1"], best_first("id_2"), n)
 
 
-def _lists_of_later_copies(sets: DataFrame, n: int, n_sets: int) -> DataFrame:
-    """A user who comes after n + 1 users with the same set has the first n of them as neighbors."""
-    prints = fingerprints(sets)
-    ranked = top_per_group(prints, FINGERPRINT, ["user_id"], n + 1).groupBy(FINGERPRINT)
-    full = ranked.agg(F.sort_array(F.collect_list("user_id")).alias("first")).where(F.size("first") > n)
-    later = lookup(prints, full, FINGERPRINT, table_rows=n_sets).where(F.col("user_id") > F.array_max("first"))
-    entries = later.select("user_id", "n_movies", F.posexplode(F.slice("first", 1, n)).alias("index", "neighbor"))
-    listed = entries.select("user_id", F.col("index") + 1, "neighbor", "n_movies", F.lit(1.0))
-    return listed.toDF("id_1", "rank", "id_2", "common_count", "jaccard")
-
-
-def _audited_search(sets: DataFrame, n: int, quality: float, seed: int) -> DataFrame:
-    n_sets, report = sets.count(), tiles.neighbors_of_each(n)
-    per_block = Limits.of(sets.sparkSession).sets_per_block
-    best_sums = materialize(_exact_sums_of_some(sets, n_sets, n, seed))
-    # The widest bands leave about a block of sets per bucket if strangers have a similarity of one third.
-    for width in range(math.ceil(math.log(max(n_sets / per_block, 1), 3)) + 1, 0, -1):
-        filed = materialize(sign_sets(sets, Bands(width, _BANDS, seed)).select("id", F.explode("keys").alias("bucket")))
-        buckets = materialize(filed.groupBy("bucket").count().where(F.col("count") > 1))
-        work = tiles.BucketWork(F.col("count"), per_block)
-        n_buckets, cost, n_tiles = buckets.agg(F.count("*"), F.sum(work.cost), F.sum(work.n_tiles)).first()
-        if not n_buckets:
-            continue
-        if cost > math.comb(n_sets, 2):
-            break
-        members = lookup(filed, buckets, "bucket", table_rows=n_buckets).join(never_broadcast(sets), "id")
-        pairs = tiles.compare_in_buckets(members, work.blocks, int(n_tiles), report)
-        found = materialize(_best(pairs.distinct(), n))
-        if _share_reaching(found, best_sums, quality) >= _AUDIT_PASS_SHARE:
-            return found
-    return _best(tiles.compare_all(sets, n_sets, report), n)
-
-
-def _exact_sums_of_some(sets: DataFrame, n_sets: int, n: int, seed: int) -> DataFrame:
-    """The summed similarity of the true neighbors of a few random users, who visit every block of the others."""
-    n_blocks = tiles.blocks_for(sets.sparkSession, n_sets)
-    audited = materialize(sets.select("id").orderBy(F.xxhash64(F.lit(seed), "id")).limit(_AUDITED_USERS))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    own_block = F.pmod(F.hash("id"), F.lit(n_blocks))
-    visitors = sets.join(F.broadcast(audited), "id").withColumn("bucket", every_block)
-    hosts = sets.join(F.broadcast(audited), "id", "left_anti").withColumn("bucket", own_block)
-    pairs = tiles.compare_in_buckets(visitors.unionByName(hosts), F.lit(1), n_blocks, tiles.neighbors_of_each(n))
-    theirs = pairs.join(F.broadcast(audited.toDF("id_1")), "id_1").distinct()
-    return _best(theirs, n).groupBy("id_1").agg(F.sum("jaccard").alias("best_sum"))
-
-
-def _share_reaching(found: DataFrame, best_sums: DataFrame, quality: float) -> float:
-    sums = found.join(F.broadcast(best_sums), "id_1").groupBy("id_1", "best_sum").agg(F.sum("jaccard").alias("sum"))
-    return sums.where(F.col("sum") >= quality * F.col("best_sum")).count() / max(best_sums.count(), 1)
-
-
 def similar_movies(ratings: DataFrame, min_audience: int = MIN_AUDIENCE, n: int = NEIGHBORS) -> DataFrame:
     """For each movie with enough distinct raters, the ``n`` such movies whose audiences overlap most, exactly.
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.arrays import to_matrix
 from reelkin.operators.similarity import tiles
 from reelkin.operators.similarity.search import top_pairs
-from reelkin.operators.similarity.signatures import min_hash_arrays
+from reelkin.operators.similarity.sets import searchable
+from reelkin.operators.similarity.signatures import signatures
 from reelkin.settings import SEED, TOP_N
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import small_table
@@ -21,24 +25,15 @@ def recall_report(
 ) -> DataFrame:
     """Per ``num_hashes``: the pairs that agree on any of that many hashes, and the true top ``k`` among them.
 
-    The candidates are counted in tiles, never listed.
+    The candidates are counted in one pass over tiles of signatures, and never listed.
     """
     spark = sets.sparkSession
     sets = materialize(sets)
-    rated = sets.select("user_id", F.explode("movies").alias("movie_id"))
-    signatures = materialize(min_hash_arrays(rated, max(table_counts), seed))
-    shortened = signatures.withColumn("num_hashes", F.explode(F.lit(list(table_counts)))).select(
-        "num_hashes", "user_id", F.slice("signature", 1, F.col("num_hashes"))
-    )
-
-    blocks = tiles.blocks_for(spark, signatures.count())
-    members = shortened.toDF("bucket", "id", "elements").withColumn("size", F.col("bucket"))
-    n_tiles = len(table_counts) * math.comb(blocks + 1, 2)
-    candidates = (
-        tiles.compare_in_buckets(members, F.lit(blocks), n_tiles, tiles.overlapping_pair_count())
-        .groupBy(F.col("bucket").cast("int").alias("num_hashes"))
-        .agg(F.sum("n_pairs").alias("n_candidates"))
+    signed = materialize(signatures(searchable(sets), max(table_counts), seed))
+    shortened = signed.withColumn("num_hashes", F.explode(F.lit(list(table_counts)))).select(
+        "num_hashes", "id", F.slice("signature", 1, F.col("num_hashes"))
     )
+    agree = F.array_contains(F.zip_with("hashes_1", "hashes_2", lambda first, second: first == second), True)
     true_pairs = F.broadcast(top_pairs(sets, k, hash_tables=None, seed=seed))
     with_first = F.broadcast(shortened.toDF("num_hashes", "user_1", "hashes_1").join(true_pairs, "user_1"))
     found = (
@@ -47,15 +42,37 @@ def recall_report(
         .groupBy("num_hashes")
         .agg(
             F.count("*").alias("n_true"),
-            F.count_if(F.arrays_overlap("hashes_1", "hashes_2")).alias("n_found"),
+            F.count_if(agree).alias("n_found"),
             F.avg(1 - (1 - F.col("jaccard")) ** F.col("num_hashes")).alias("expected_recall"),
         )
     )
     counts = ["n_true", "n_candidates", "n_found"]
     return (
         small_table(spark, zip(table_counts), "num_hashes int")
-        .join(candidates, "num_hashes", "left")
+        .join(_candidate_totals(signed, table_counts), "num_hashes", "left")
         .join(found, "num_hashes", "left")
         .fillna(0, counts)
         .select("num_hashes", *counts, F.try_divide("n_found", "n_true").alias("recall"), "expected_recall")
     )
+
+
+def _candidate_totals(signed: DataFrame, table_counts: Sequence[int]) -> DataFrame:
+    """Equal signatures are compared once; their ``size`` is here the number of users who have them."""
+
+    def count(left: pa.Table, right: pa.Table) -> pa.Table:
+        agree, totals = np.zeros((len(left), len(right)), bool), {}
+        left_users, right_users = left["size"].to_numpy(), right["size"].to_numpy()
+        for n_hashes, values in enumerate(zip(to_matrix(left["elements"]).T, to_matrix(right["elements"]).T), 1):
+            agree |= np.equal.outer(*values)
+            if n_hashes in table_counts:
+                n_pairs = int(left_users @ agree @ right_users)
+                totals[n_hashes] = (n_pairs - int(left_users.sum())) // 2 if left is right else n_pairs
+        return pa.table({"num_hashes": pa.array(list(totals), pa.int32()), "n_pairs": list(totals.values())})
+
+    merged = signed.groupBy(F.col("signature").alias("elements")).agg(F.min("id"), F.count("*"))
+    members = materialize(merged.toDF("elements", "id", "size")).withColumn("bucket", F.lit(0))
+    blocks = tiles.blocks_for(signed.sparkSession, members.count())
+    per_tile = tiles.for_each_tile(
+        members, tiles.Placement.by_hash(blocks), math.comb(blocks + 1, 2), count, "num_hashes int, n_pairs bigint"
+    )
+    return per_tile.groupBy("num_hashes").agg(F.sum("n_pairs").alias("n_candidates"))

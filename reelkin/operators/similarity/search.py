@@ -1,8 +1,8 @@
 """Finding the users whose sets of movies overlap most. Reported overlaps and similarities are always exact.
 
 A search files each set under keys that similar sets share, and compares only within a key's bucket: a small bucket
-pair by pair, a crowded one in tiles. No bucket is cut short. Where the sets are few, or so alike that the keys
-would save nothing, all of them are compared in tiles.
+pair by pair, a crowded one in tiles. No bucket is cut short, and both ways give the same rows. Only the caller decides
+whether a search may miss pairs; the number of users, the cluster and the session's limits never change a result.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.scores import jaccard, overlap
 from reelkin.operators.similarity import tiles
 from reelkin.operators.similarity.sets import EqualSets, first_copies, searchable
-from reelkin.operators.similarity.signatures import Bands, Covering, sign_sets
+from reelkin.operators.similarity.signatures import HASH_BUDGET, Bands, Covering, sign_sets
 from reelkin.operators.skew import lookup, never_broadcast
 from reelkin.operators.top import top_overall
 from reelkin.settings import HASH_TABLES, SEED, TOP_N, Limits
@@ -26,94 +26,117 @@ PAIR_SCHEMA = "user_1 bigint, user_2 bigint, common_count bigint, jaccard double
 
 MISS_CHANCE = 0.01
 
-_SMALL_BUCKET = 64
 # Keys are never planned for a similarity nearer to 1 than this.
 _HIGHEST_THRESHOLD = 0.99
+# Below this similarity, bands for a top list would let so many strangers through that single hashes are cheaper.
+_LEAST_BANDED_FLOOR = 0.6
 _SCOUTING_WIDTHS = (2, 4, 8, 16)
 _SCOUTING_BANDS = 8
 
+_TRIAL_SETS = 256
+# Listing and measuring one pair costs about as much as this many pairs in a tile.
+_LISTED_PAIR_COST = 30
+
 
 def best_first(*ties: str) -> list[Column | str]:
     return [-F.col("jaccard"), -F.col("common_count"), *ties]
 
 
-def _are_few(sets: DataFrame, n_sets: int) -> bool:
-    return n_sets <= 2 * Limits.of(sets.sparkSession).sets_per_block
+def best_pairs(pairs: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` with their ``rank``, by similarity, then shared movies, then lower ids."""
+    return top_overall(pairs, best_first("user_1", "user_2"), k)
 
 
-def pairs_reaching(
-    sets: DataFrame,
-    n_sets: int,
-    threshold: float,
-    miss_chance: float = 0.0,
-    seed: int = SEED,
-    limit: int | None = None,
+def pairs_sharing_a_key(
+    signed: DataFrame, sets: DataFrame, scheme: Bands | Covering, threshold: float, limit: int | None = None
 ) -> DataFrame:
-    """The overlapping pairs of stored ``sets`` whose similarity is at least ``threshold``.
+    """The overlapping pairs of ``sets`` that share one of their stored keys and reach the similarity ``threshold``.
 
-    Each is missed with at most ``miss_chance``; at 0 the search is exact. With ``limit``, pairs that cannot be
-    among the best ``limit`` may be left out. ``n_sets`` is an upper bound on the number of sets.
+    ``signed`` is as from ``sign_sets``. If it has a column ``is_new``, only the pairs with a new set are wanted. With
+    ``limit``, pairs that cannot be among the best so many may be left out. Without it, bands also turn away the pairs
+    whose sketches differ too much.
     """
-    sets, report = searchable(sets), tiles.pairs_from(threshold, limit)
-    planned_for = min(threshold, _HIGHEST_THRESHOLD)
-    if threshold <= 0 or _are_few(sets, n_sets):
-        scheme = None
-    elif miss_chance:
-        scheme = Bands.plan(planned_for, miss_chance, n_sets, seed)
-    else:
-        (n_elements,) = sets.agg(F.sum("size")).first()
-        scheme = Covering.plan(planned_for, n_sets, n_elements or 1, seed)
-    if scheme is None:
-        found = tiles.compare_all(sets, n_sets, report)
-    else:
-        found = _compare_by_keys(sets, n_sets, scheme, threshold, report)
-    return found.toDF("user_1", "user_2", "common_count", "jaccard")
-
-
-def _compare_by_keys(
-    sets: DataFrame, n_sets: int, scheme: Bands | Covering, threshold: float, report: tiles.Report
-) -> DataFrame:
-    limits = Limits.of(sets.sparkSession)
-    filed = materialize(sign_sets(sets, scheme)).select("id", "size", "sketch", F.explode("keys").alias("bucket"))
-    members = F.col("count")
-    buckets = materialize(filed.groupBy("bucket").count().where(members > 1))
-    is_small, work = members <= _SMALL_BUCKET, tiles.BucketWork(members, limits.sets_per_block)
-    workload = buckets.agg(
-        F.count("*"),
-        F.sum(F.when(is_small, work.n_pairs * scheme.pair_cost)),
-        F.sum(F.when(~is_small, work.cost)),
-        F.sum(F.when(~is_small, work.n_tiles)),
-    )
-    n_buckets, listed_cost, tiled_cost, n_tiles = (int(total or 0) for total in workload.first())
-    if listed_cost + tiled_cost > math.comb(n_sets, 2):
-        return tiles.compare_all(sets, n_sets, report)
+    is_new = F.col("is_new") if "is_new" in signed.columns else F.lit(True)
+    filed = signed.withColumn("is_new", is_new).withColumn("bucket", F.explode("keys")).drop("keys")
+    counts = F.count_if("is_new").alias("n_new"), F.count_if(~F.col("is_new")).alias("n_old")
+    n_members = F.col("n_new") + F.col("n_old")
+    buckets = materialize(filed.groupBy("bucket").agg(*counts).where((F.col("n_new") > 0) & (n_members > 1)))
+
+    # The new sets of a bucket fill its first blocks, and the other sets meet only those.
+    per_block, is_listed = Limits.of(sets.sparkSession).sets_per_block, n_members <= scheme.largest_listed_bucket
+    new_blocks, old_blocks = (F.ceil(F.col(name) / per_block) for name in ("n_new", "n_old"))
+    among_new, among_old = (F.pmod(F.xxhash64("id"), blocks) for blocks in (new_blocks, old_blocks))
+    block = F.when(F.col("is_new"), among_new).otherwise(new_blocks + among_old)
+    placement = tiles.Placement(block, F.lit(0), new_blocks - 1 + F.when(F.col("is_new"), old_blocks).otherwise(0))
+    tiles_of_bucket = F.when(~is_listed, new_blocks * ((new_blocks + 1) / 2 + old_blocks))
+    n_buckets, n_tiles = buckets.agg(F.count("*"), F.ceil(F.sum(tiles_of_bucket))).first()
 
     shared = lookup(filed, buckets, "bucket", table_rows=n_buckets)
-    in_small = shared.where(is_small).select("bucket", "id", "size", "sketch")
-    first, second = (in_small.toDF("bucket", f"id_{side}", f"size_{side}", f"sketch_{side}") for side in (1, 2))
-    listed = (
-        first.join(second, "bucket")
-        .where(F.col("id_1") < F.col("id_2"))
-        .where(F.least("size_1", "size_2") / F.greatest("size_1", "size_2") >= threshold)
-        .where(scheme.may_be_similar(F.col("sketch_1"), F.col("sketch_2")))
-    )
-    candidates = listed.select("id_1", "id_2").distinct()
-    found = _measured(candidates, sets).where(F.col("jaccard") >= threshold)
-    if not n_tiles:
-        return found
-    crowded = shared.where(~is_small).select("bucket", "count", "id").join(never_broadcast(sets), "id")
-    return found.unionByName(tiles.compare_in_buckets(crowded, work.blocks, n_tiles, report)).distinct()
+    sketching = scheme if isinstance(scheme, Bands) and not limit else None
+    found = _measured(_listed_pairs(shared.where(is_listed), threshold, sketching), sets)
+    if n_tiles:
+        crowded = shared.where(~is_listed).drop("size", "sketch").join(never_broadcast(sets), "id")
+        tiled = tiles.compare_in_buckets(crowded, placement, n_tiles, tiles.pairs_from(threshold, limit))
+        found = found.union(_with_close_sketches(tiled, signed, sketching) if sketching else tiled).distinct()
+    return _as_users(found.where((F.col("common_count") > 0) & (F.col("jaccard") >= threshold)))
+
+
+def _side(rows: DataFrame, side: int, *names: str) -> DataFrame:
+    return rows.select([F.col(name).alias(f"{name}_{side}") for name in names])
+
+
+def _as_users(pairs: DataFrame) -> DataFrame:
+    return pairs.toDF("user_1", "user_2", "common_count", "jaccard")
+
+
+def _listed_pairs(filed: DataFrame, threshold: float, sketching: Bands | None) -> DataFrame:
+    first, second = (_side(filed, side, *filed.columns) for side in (1, 2))
+    pairs = first.join(second, (F.col("bucket_1") == F.col("bucket_2")) & (F.col("id_1") < F.col("id_2")))
+    pairs = pairs.where(F.least("size_1", "size_2") / F.greatest("size_1", "size_2") >= threshold)
+    if sketching:
+        pairs = pairs.where(sketching.may_be_similar(F.col("sketch_1"), F.col("sketch_2")))
+    return pairs.select("id_1", "id_2").distinct()
+
+
+def _with_close_sketches(pairs: DataFrame, signed: DataFrame, bands: Bands) -> DataFrame:
+    sketched = pairs.distinct()
+    for side in (1, 2):
+        sketched = sketched.join(never_broadcast(_side(signed, side, "id", "sketch")), f"id_{side}")
+    return sketched.where(bands.may_be_similar(F.col("sketch_1"), F.col("sketch_2"))).select(pairs.columns)
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in (1, 2):
-        of_side = sets.toDF(f"id_{side}", f"size_{side}", f"elements_{side}")
-        pairs = pairs.join(never_broadcast(of_side), f"id_{side}")
+        pairs = pairs.join(never_broadcast(_side(sets, side, "id", "size", "elements")), f"id_{side}")
     counted = pairs.withColumn("common_count", overlap(F.col("elements_1"), F.col("elements_2")))
     similarity = jaccard(F.col("common_count"), F.col("size_1"), F.col("size_2"))
     return counted.select("id_1", "id_2", "common_count", similarity.alias("jaccard"))
 
 
+def pairs_reaching(sets: DataFrame, threshold: float, limit: int | None = None) -> DataFrame:
+    """All overlapping pairs of the stored ``sets`` whose similarity is at least ``threshold``. None is missed.
+
+    They are found by covering keys if a trial shows those to be worth making, else among the sets of like size.
+    With ``limit``, pairs that cannot be among the best so many may be left out.
+    """
+    sets = searchable(sets)
+    by_size = tiles.SizeBlocks(sets, threshold)
+    if threshold > 0 and by_size.n_sets:
+        scheme = Covering.plan(min(threshold, _HIGHEST_THRESHOLD), by_size.n_sets, by_size.n_elements)
+        if scheme and _cost_per_pair(sets, scheme) * math.comb(by_size.n_sets, 2) < by_size.n_pairs:
+            return pairs_sharing_a_key(materialize(sign_sets(sets, scheme)), sets, scheme, threshold, limit)
+    return _as_users(by_size.compare(tiles.pairs_from(threshold, limit)))
+
+
+def _cost_per_pair(sets: DataFrame, scheme: Covering) -> float:
+    """The work that keys would cause per pair, going by a few sets. A key that three of those share makes a tile."""
+    trial = materialize(sets.select("id").orderBy(F.xxhash64("id")).limit(_TRIAL_SETS))
+    keys = sign_sets(sets.join(F.broadcast(trial), "id"), scheme).select(F.explode("keys").alias("key"))
+    n = F.col("count")
+    cost = F.sum(F.when(n == 2, _LISTED_PAIR_COST).otherwise(n * (n - 1) / 2))
+    return keys.groupBy("key").count().agg(cost).first()[0] / math.comb(trial.count(), 2)
+
+
 def similarity_floor(sets: DataFrame, k: int, seed: int = SEED) -> float:
     """A similarity that at least ``k`` pairs are known to reach, or 0. It takes linear work to find.
 
@@ -135,32 +158,52 @@ def similarity_floor(sets: DataFrame, k: int, seed: int = SEED) -> float:
     return lowest if n_found == k else 0.0
 
 
+def bands_above(floor: float, hash_tables: int = HASH_TABLES, seed: int = SEED) -> tuple[Bands, float]:
+    """Bands, and the similarity from which on they miss a pair no more often than ``hash_tables`` single hashes do."""
+    floor = min(floor, _HIGHEST_THRESHOLD)
+    wide = floor >= _LEAST_BANDED_FLOOR and Bands.plan(floor, min(MISS_CHANCE, (1 - floor) ** hash_tables), seed)
+    return (wide, floor) if wide else (Bands(1, hash_tables, seed), 0.0)
+
+
 def top_pairs(sets: DataFrame, k: int = TOP_N, hash_tables: int | None = HASH_TABLES, seed: int = SEED) -> DataFrame:
     """The ``k`` most similar pairs, ranked by similarity, then shared movies, then lower ids.
 
     A pair of similarity s is missed with a chance of at most (1 - s) ** ``hash_tables``; with ``None``, never.
-    The search first learns a floor under the k-th best similarity and then looks only above it.
+    The search first learns a floor under the best similarities and then looks only above it. An approximate search
+    puts it under twice ``k`` pairs, so that its misses do not leave the list short.
     """
-    sets = materialize(sets)
-    n_sets = sets.count()
-    floor = 0.0
-    if not _are_few(sets, n_sets):
-        # Ties go to lower ids, so any pair with a later copy of a set comes after k pairs with its earlier copies.
-        sets = materialize(first_copies(sets, k + 1, n_sets))
-        floor = similarity_floor(sets, k, seed + 1)
-    miss_chance = min(MISS_CHANCE, max(1 - floor, 1e-3) ** hash_tables) if hash_tables else 0.0
-    return top_overall(pairs_reaching(sets, n_sets, floor, miss_chance, seed, k), best_first("user_1", "user_2"), k)
-
-
-def similarity_join(
-    sets: DataFrame, max_distance: float, miss_chance: float = MISS_CHANCE, seed: int = SEED
-) -> DataFrame:
-    """The pairs ``user_1 < user_2`` whose Jaccard distance is strictly below ``max_distance``.
+    sets = first_copies(materialize(sets), k + 1)
+    if not hash_tables:
+        return best_pairs(pairs_reaching(sets, similarity_floor(sets, k, seed), k), k)
+    bands, floor = bands_above(similarity_floor(sets, 2 * k, seed + 1), hash_tables, seed)
+    sets = searchable(sets)
+    return best_pairs(pairs_sharing_a_key(materialize(sign_sets(sets, bands)), sets, bands, floor, k), k)
+
+
+def join_bands(
+    max_distance: float,
+    miss_chance: float = MISS_CHANCE,
+    seed: int = SEED,
+    hash_budget: int = HASH_BUDGET,
+    hash_tables: int = HASH_TABLES,
+) -> Bands:
+    """Bands that miss a pair at the distance limit with at most ``miss_chance``, and a closer pair far less often.
+
+    No bands can promise that for a limit near 1, which gets ``hash_tables`` single hashes.
+    """
+    planned = Bands.plan(min(1 - max_distance, _HIGHEST_THRESHOLD), miss_chance, seed, hash_budget)
+    return planned or Bands(1, hash_tables, seed)
+
+
+def similarity_join(sets: DataFrame, max_distance: float, bands: Bands | None = None) -> DataFrame:
+    """The pairs ``user_1 < user_2`` that share a band and whose Jaccard distance is strictly below ``max_distance``.
 
-    A pair at the limit is missed with at most ``miss_chance``, a closer pair far less often, and equal sets never.
+    Whether a pair is found depends on its two sets and on ``bands`` alone, by default ``join_bands(max_distance)``.
+    Equal sets are never missed.
     """
-    equal = EqualSets(sets)
-    found = pairs_reaching(equal.distinct, equal.n_users, 1 - max_distance, miss_chance, seed)
+    equal, bands = EqualSets(sets), bands or join_bands(max_distance)
+    distinct = searchable(equal.distinct)
+    found = pairs_sharing_a_key(materialize(sign_sets(distinct, bands)), distinct, bands, 1 - max_distance)
     within_groups = equal.groups.where(F.col("n_copies") > 1).select("set_id", "set_id", "n_movies", F.lit(1.0))
     links = found.toDF("set_1", "set_2", "common_count", "jaccard").union(within_groups)
     close = links.where(F.col("jaccard") > float(1 - Fraction(str(max_distance))))

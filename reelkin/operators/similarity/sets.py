@@ -65,15 +65,20 @@ def searchable(sets: DataFrame) -> DataFrame:
 
 def fingerprints(sets: DataFrame) -> DataFrame:
     """A 128-bit key that equal sets share. Users with an empty set resemble nobody and get a key of their own."""
-    content = [F.col("movies"), F.when(F.size("movies") == 0, F.col("user_id"))]
+    content = [*sets.drop("user_id").columns, F.when(F.size("movies") == 0, F.col("user_id"))]
     halves = [F.xxhash64(F.lit(half), *content).alias(half) for half in FINGERPRINT]
     return sets.select("user_id", F.size("movies").cast("bigint").alias("n_movies"), *halves)
 
 
-def first_copies(sets: DataFrame, n: int, n_sets: int) -> DataFrame:
-    """The sets of the ``n`` lowest user ids in every group of equal sets."""
-    kept = top_per_group(fingerprints(sets), FINGERPRINT, ["user_id"], n).select("user_id")
-    return lookup(sets, kept, "user_id", "left_semi", table_rows=n_sets)
+def first_copies(sets: DataFrame, n: int) -> DataFrame:
+    """Of the stored sets, those of the ``n`` lowest user ids in every group that is equal in all other columns.
+
+    Ties go to lower ids, so any pair with a later copy of a set comes after n - 1 pairs with its earlier copies.
+    """
+    if fingerprints(sets).groupBy(FINGERPRINT).count().where(F.col("count") > n).isEmpty():
+        return sets
+    kept = materialize(top_per_group(fingerprints(sets), FINGERPRINT, ["user_id"], n).select("user_id"))
+    return materialize(lookup(sets, kept, "user_id", "left_semi"))
 
 
 class EqualSets:

@@ -2,15 +2,16 @@
 
 MinHash bands (Broder 1997) miss a similar pair with a chosen small chance. Covering keys (Pagh 2016; Pham and
 Pagh 2016) never miss one, at the price of more keys per set.
+
+There is one family of MinHash functions. A seed fixes it, a signature holds its first so many values, and every band
+is cut from that signature.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.arrays import flat_values, from_matrix, list_lengths, run_starts, to_lists
-from reelkin.functions.values import all_present
+from reelkin.operators.similarity.sets import movie_sets, searchable
 from reelkin.settings import HASH_TABLES, SEED
 
-_MIN_HASH_BUDGET = 768
+HASH_BUDGET = 768
+
 _MAX_BAND_WIDTH = 32
 _MAX_SKETCH_WORDS = 8
 # The part of the allowed miss chance that is spent on the sketch; the bands get the rest.
@@ -34,16 +36,26 @@ _SIZE_CLASSES = np.unique(np.ceil(_SIZE_CLASS_GROWTH ** np.arange(150)).astype(n
 _SLACK = 1e-6
 
 _ELEMENTS_AT_ONCE = 50_000
+_LARGEST_LISTED_BUCKET = 64
 
 
-def min_hash_arrays(ratings: DataFrame, num_hashes: int = HASH_TABLES, seed: int = SEED) -> DataFrame:
-    """Per user with a movie, the ``signature``: the smallest value of each of several hashes over their movies.
+def signatures(sets: DataFrame, num_hashes: int = HASH_TABLES, seed: int = SEED) -> DataFrame:
+    """Per ``id`` of a non-empty set, its ``signature``: the smallest value of each of several hashes of ``elements``.
 
-    Two users agree at a place with a chance equal to their Jaccard similarity. A minimum needs no set to be built.
+    Two sets agree at a place with a chance equal to their Jaccard similarity.
     """
-    smallest = [F.min(F.xxhash64("movie_id", F.lit(seed), F.lit(index))) for index in range(num_hashes)]
-    rated = ratings.where(all_present("user_id", "movie_id"))
-    return rated.groupBy("user_id").agg(F.array(smallest).alias("signature"))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _in_portions(batches):
+            values = _smallest_hashes(_hashed(some, seed), list_lengths(some["elements"]), num_hashes, seed)
+            yield pa.record_batch({"id": some["id"], "signature": from_matrix(values.astype(np.int64))})
+
+    return sets.select("id", "elements").mapInArrow(sign, "id bigint, signature array<bigint>")
+
+
+def min_hash_arrays(ratings: DataFrame, num_hashes: int = HASH_TABLES, seed: int = SEED) -> DataFrame:
+    """The ``signature`` of each user who has a movie."""
+    return signatures(searchable(movie_sets(ratings)), num_hashes, seed).withColumnRenamed("id", "user_id")
 
 
 def min_hashes(ratings: DataFrame, num_hashes: int = HASH_TABLES, seed: int = SEED) -> DataFrame:
@@ -65,16 +77,12 @@ class Bands:
     seed: int = SEED
     differing_share: float = 1.0
 
-    # Checking one pair that shares a key costs about as much as this many pairs in a tile.
-    pair_cost: ClassVar[int] = 3
-
     @classmethod
-    def plan(cls, threshold: float, miss_chance: float, n_sets: int, seed: int = SEED) -> Bands | None:
-        """The widest affordable bands that miss a pair at the threshold with at most this chance.
+    def plan(cls, threshold: float, miss_chance: float, seed: int = SEED, budget: int = HASH_BUDGET) -> Bands | None:
+        """The widest bands of at most ``budget`` hashes that miss a pair at the threshold with at most this chance.
 
-        Wider bands let fewer dissimilar pairs through but take more hashes, which pays off as the sets multiply.
+        Wider bands let fewer dissimilar pairs through, so a larger budget pays off as the sets multiply.
         """
-        budget = max(_MIN_HASH_BUDGET, 32 * n_sets**0.3)
         for width in range(_MAX_BAND_WIDTH, 0, -1):
             if threshold**width * budget < 1:
                 continue
@@ -85,6 +93,11 @@ class Bands:
                 return cls(width, count, seed, (1 - threshold) / 2 + hoeffding_margin)
         return None
 
+    @property
+    def largest_listed_bucket(self) -> int:
+        """A listed pair is measured once for all its bands, while a tile is paid for in each band."""
+        return min(self.count, _LARGEST_LISTED_BUCKET)
+
     @property
     def sketch_words(self) -> int:
         return min(self.width * self.count // 64, _MAX_SKETCH_WORDS)
@@ -97,10 +110,8 @@ class Bands:
 
     def sign(self, hashed: np.ndarray, sizes: np.ndarray) -> tuple[Sequence[np.ndarray], np.ndarray]:
         """The keys and the sketch of each of some non-empty sets, whose hashed elements lie end to end."""
-        multipliers = _odd_numbers(self.seed + self.width, self.width * self.count)
-        elements, starts = hashed.astype(np.uint32), run_starts(sizes)
-        smallest = [np.minimum.reduceat(elements * multiplier, starts) for multiplier in multipliers.astype(np.uint32)]
-        values = _scramble(np.column_stack(smallest) + multipliers)
+        n_hashes = self.width * self.count
+        values = _scramble(_smallest_hashes(hashed, sizes, n_hashes, self.seed) + _odd_numbers(self.seed, n_hashes))
         bits = (values[:, : 64 * self.sketch_words] & 1).reshape(len(sizes), self.sketch_words, 64)
         keys = values.reshape(len(sizes), self.count, self.width).sum(axis=2)
         return keys, (bits << np.arange(64, dtype=np.uint64)).sum(axis=2)
@@ -120,8 +131,6 @@ class Covering:
     depth: int
     seed: int = SEED
 
-    pair_cost: ClassVar[int] = 30
-
     @classmethod
     def plan(cls, threshold: float, n_sets: int, n_elements: int, seed: int = SEED) -> Covering | None:
         """The most selective keys that still cost far less than comparing all pairs, if there are any."""
@@ -134,8 +143,9 @@ class Covering:
                 return cls(threshold, depth, seed)
         return None
 
-    def may_be_similar(self, first: Column, second: Column) -> Column:
-        return F.lit(True)
+    @property
+    def largest_listed_bucket(self) -> int:
+        return _LARGEST_LISTED_BUCKET
 
     def sign(self, hashed: np.ndarray, sizes: np.ndarray) -> tuple[Sequence[np.ndarray], np.ndarray]:
         """Like ``Bands.sign``, with empty sketches.
@@ -167,12 +177,10 @@ def sign_sets(sets: DataFrame, *schemes: Bands | Covering) -> DataFrame:
     """``id``, ``size``, ``keys`` and ``sketch`` per scheme and set, given as ``id`` and non-empty ``elements``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at_once = math.ceil(_ELEMENTS_AT_ONCE / list_lengths(batch["elements"]).mean())
-            for some, scheme in itertools.product(pa.table(batch).to_batches(at_once), schemes):
-                sizes = list_lengths(some["elements"])
-                hashed = _scramble(flat_values(some["elements"]).astype(np.uint64) + _odd_numbers(scheme.seed, 1))
-                keys, sketches = scheme.sign(hashed, sizes)
+        for some in _in_portions(batches):
+            sizes = list_lengths(some["elements"])
+            for scheme in schemes:
+                keys, sketches = scheme.sign(_hashed(some, scheme.seed), sizes)
                 key_lists = to_lists(np.concatenate(keys).view(np.int64), np.array([len(of_one) for of_one in keys]))
                 columns = [some["id"], pa.array(sizes), key_lists, from_matrix(sketches.view(np.int64))]
                 yield pa.record_batch(columns, names=["id", "size", "keys", "sketch"])
@@ -180,6 +188,22 @@ def sign_sets(sets: DataFrame, *schemes: Bands | Covering) -> DataFrame:
     return sets.mapInArrow(sign, "id bigint, size bigint, keys array<bigint>, sketch array<bigint>")
 
 
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).to_batches(math.ceil(_ELEMENTS_AT_ONCE / list_lengths(batch["elements"]).mean()))
+
+
+def _hashed(sets: pa.RecordBatch, seed: int) -> np.ndarray:
+    return _scramble(flat_values(sets["elements"]).astype(np.uint64) + _odd_numbers(seed, 1))
+
+
+def _smallest_hashes(hashed: np.ndarray, sizes: np.ndarray, num_hashes: int, seed: int) -> np.ndarray:
+    """A signature per row. Each hash function multiplies by its own odd number, which permutes the 32-bit values."""
+    elements, starts = hashed.astype(np.uint32), run_starts(sizes)
+    multipliers = _odd_numbers(seed, num_hashes).astype(np.uint32)
+    return np.column_stack([np.minimum.reduceat(elements * multiplier, starts) for multiplier in multipliers])
+
+
 def _differing_share(threshold: float) -> float:
     """Two sets of at most n elements with this similarity differ in at most this many times n."""
     return 2 * (1 - threshold) / (1 + threshold)
@@ -193,4 +217,5 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 
 def _odd_numbers(seed: int, count: int) -> np.ndarray:
-    return np.random.default_rng(seed % 2**64).integers(0, 2**64, count, np.uint64) | 1
+    steps = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return _scramble(steps + np.uint64(seed % 2**64)) | 1

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.arrays import places_in_runs, run_starts, unpack
 from reelkin.operators.similarity.overlaps import overlaps
+from reelkin.operators.skew import lookup
 from reelkin.settings import MAX_TASKS, Limits
 
 _PAIR_SCHEMA = "id_1 bigint, id_2 bigint, common_count bigint, jaccard double"
 
 _TILES_PER_MERGE = 16
-# Sending a set to a tile costs about as much as comparing this many pairs there.
-_SHIPPING_COST = 30
 
 
 class Tile(NamedTuple):
@@ -59,27 +58,17 @@ class Report(NamedTuple):
     rows: Callable[[Tile], pa.Table]
 
 
-class BucketWork(NamedTuple):
-    """What it takes to compare a bucket of ``n_sets`` in tiles. The unit of ``cost`` is one pair."""
+class Placement(NamedTuple):
+    """A set's own block in its bucket, and the first and the last of the blocks whose sets it has to meet."""
 
-    n_sets: Column
-    sets_per_block: int
+    block: Column
+    first_met: Column
+    last_met: Column
 
-    @property
-    def blocks(self) -> Column:
-        return F.ceil(self.n_sets / self.sets_per_block)
-
-    @property
-    def n_tiles(self) -> Column:
-        return self.blocks * ((self.blocks + 1) / 2)
-
-    @property
-    def n_pairs(self) -> Column:
-        return self.n_sets * ((self.n_sets - 1) / 2)
-
-    @property
-    def cost(self) -> Column:
-        return self.n_pairs + self.n_sets * _SHIPPING_COST
+    @classmethod
+    def by_hash(cls, n_blocks: Column | int) -> Placement:
+        """Every set meets every other."""
+        return cls(F.pmod(F.xxhash64("id"), F.lit(n_blocks)), F.lit(0), F.lit(n_blocks) - 1)
 
 
 def pairs_from(threshold: float, limit: int | None = None) -> Report:
@@ -121,42 +110,61 @@ def neighbors_of_each(n: int) -> Report:
     return Report(_PAIR_SCHEMA, rows)
 
 
-def overlapping_pair_count() -> Report:
-    """Per tile, its ``bucket`` and ``n_pairs``, the number of pairs that share anything."""
-
-    def rows(tile: Tile) -> pa.Table:
-        return pa.table({"bucket": [tile.bucket], "n_pairs": [int(tile.overlapping_once().sum())]})
-
-    return Report("bucket bigint, n_pairs bigint", rows)
-
-
 def blocks_for(spark: SparkSession, n_sets: int) -> int:
     """Enough blocks to bound their size, and to give every core a tile."""
     limits = Limits.of(spark)
     return max(math.ceil(n_sets / limits.sets_per_block), math.isqrt(2 * limits.cores - 1))
 
 
-def compare_all(sets: DataFrame, n_sets: int, report: Report) -> DataFrame:
-    """Report on all pairs of sets, given as ``id``, ``size`` and distinct ``elements``."""
-    blocks = blocks_for(sets.sparkSession, n_sets)
-    return compare_in_buckets(sets.withColumn("bucket", F.lit(0)), F.lit(blocks), math.comb(blocks + 1, 2), report)
+class SizeBlocks:
+    """Stored sets (``id``, ``size``, distinct ``elements``) in blocks of ascending size, for a search without loss.
 
-
-def compare_in_buckets(members: DataFrame, blocks: Column, n_tiles: int, report: Report) -> DataFrame:
-    """Report on the pairs within each ``bucket`` of sets, given as ``id``, ``size`` and ``elements``.
-
-    ``blocks`` is the number of blocks of a row's bucket, and ``n_tiles`` about how many tiles that makes in all.
+    The similarity of two sets is at most the ratio of their sizes. So a set visits only the blocks that hold a size
+    within the factor ``threshold`` of its own, and at most ``n_pairs`` pairs are compared.
     """
+
+    def __init__(self, sets: DataFrame, threshold: float) -> None:
+        # Sets of e elements in all have fewer than sqrt(2e) different sizes.
+        histogram = sets.groupBy("size").count().toArrow().sort_by("size")
+        sizes, counts = histogram["size"].to_numpy(), histogram["count"].to_numpy()
+        self._sets, self.n_sets, self.n_elements = sets, int(counts.sum()), int(counts @ sizes)
+        self._per_block = math.ceil(self.n_sets / blocks_for(sets.sparkSession, self.n_sets)) or 1
+
+        n_smaller, least_partner = np.append(0, np.cumsum(counts)), np.floor(sizes * threshold)
+        first_met = n_smaller[np.searchsorted(sizes, least_partner)] // self._per_block
+        last_met = (n_smaller[np.searchsorted(least_partner, sizes, "right")] - 1) // self._per_block
+        self._by_size = pa.table(
+            {"size": sizes, "n_equal": counts, "n_smaller": n_smaller[:-1], "first": first_met, "last": last_met}
+        )
+        self.n_pairs = int(counts @ (last_met - first_met + 1)) * self._per_block // 2
+
+    def compare(self, report: Report) -> DataFrame:
+        by_size = self._sets.sparkSession.createDataFrame(self._by_size)
+        members = lookup(self._sets, by_size, "size", table_rows=len(self._by_size)).withColumn("bucket", F.lit(0))
+        block = F.floor((F.col("n_smaller") + F.pmod(F.xxhash64("id"), "n_equal")) / self._per_block)
+        n_tiles = math.ceil(self.n_pairs / self._per_block**2 + self.n_sets / self._per_block / 2) or 1
+        return compare_in_buckets(members, Placement(block, F.col("first"), F.col("last")), n_tiles, report)
+
+
+def compare_in_buckets(members: DataFrame, placement: Placement, n_tiles: int, report: Report) -> DataFrame:
+    """Report on the pairs that meet within each ``bucket`` of sets, given as ``id``, ``size`` and ``elements``."""
+    return for_each_tile(members, placement, n_tiles, lambda *sides: report.rows(_tile_of_sets(*sides)), report.schema)
+
+
+def for_each_tile(
+    members: DataFrame, placement: Placement, n_tiles: int, rows: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``rows`` to the left and right sets of about ``n_tiles`` tiles. On the diagonal they are one object."""
     cores = Limits.of(members.sparkSession).cores
     n_tasks = min(n_tiles, max(4 * cores, n_tiles // 8), MAX_TASKS)
     if n_tiles > 100 * cores:
         # Each set is about to be copied many times, which is too much work for the few tasks that read them.
         members = members.repartition(n_tasks, "bucket", "id")
-    own, other = F.pmod(F.xxhash64("id"), blocks), F.col("other")
+    own, other = placement.block, F.col("other")
     left, right = F.least(own, other), F.greatest(own, other)
     # A bucket's tiles are numbered consecutively and dealt out to the tasks in turn.
     number = F.hash("bucket") + F.floor(right * (right + 1) / 2) + left
-    copies = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+    copies = members.withColumn("other", F.explode(F.sequence(placement.first_met, placement.last_met))).select(
         F.pmod(number, F.lit(n_tasks)).cast("int").alias("task"),
         "bucket",
         left.alias("left_block"),
@@ -168,10 +176,13 @@ def compare_in_buckets(members: DataFrame, blocks: Column, n_tiles: int, report:
     )
 
     def compare(sets: pa.Table) -> pa.Table:
-        return report.rows(_tile_of_sets(sets))
+        _, left_block, right_block = _tile_key(sets)
+        on_left = sets.filter(sets["is_left"])
+        on_right = on_left if left_block == right_block else sets.filter(~sets["is_left"].to_numpy())
+        return rows(on_left, on_right) if len(on_left) and len(on_right) else pa.table({})
 
     by_tile = copies.repartitionById(n_tasks, "task").groupBy("task", "bucket", "left_block", "right_block")
-    return by_tile.applyInArrow(compare, report.schema)
+    return by_tile.applyInArrow(compare, schema)
 
 
 def compare_sharded(pieces: DataFrame, n_sets: int, n_shards: int, report: Report) -> DataFrame:
@@ -182,7 +193,8 @@ def compare_sharded(pieces: DataFrame, n_sets: int, n_shards: int, report: Repor
     """
     blocks = blocks_for(pieces.sparkSession, n_sets)
     per_shard = math.comb(blocks + 1, 2)
-    tiles = compare_in_buckets(pieces, F.lit(blocks), per_shard * n_shards, report if n_shards == 1 else _WHOLE_TILE)
+    first_report = report if n_shards == 1 else _WHOLE_TILE
+    tiles = compare_in_buckets(pieces, Placement.by_hash(blocks), per_shard * n_shards, first_report)
     while n_shards > 1:
         n_shards = math.ceil(n_shards / _TILES_PER_MERGE)
         tiles = _merge_shards(tiles, min(MAX_TASKS, per_shard * n_shards), report if n_shards == 1 else _WHOLE_TILE)
@@ -228,15 +240,12 @@ def _sum_of_tiles(parts: pa.Table) -> Tile:
     return Tile(*_tile_key(parts), *left, *right, common)
 
 
-def _tile_of_sets(sets: pa.Table) -> Tile:
-    bucket, left_block, right_block = _tile_key(sets)
-    left = sets.filter(sets["is_left"])
-    right = left if left_block == right_block else sets.filter(~sets["is_left"].to_numpy())
+def _tile_of_sets(left: pa.Table, right: pa.Table) -> Tile:
     common = overlaps(left["elements"], right["elements"])
     if right is left:
         np.fill_diagonal(common, 0)
     sides = [side[name].to_numpy().astype(np.int64) for side in (left, right) for name in ("id", "size")]
-    return Tile(bucket, left_block, right_block, *sides, common)
+    return Tile(*_tile_key(left), *sides, common)
 
 
 def _pair_table(id_1: np.ndarray, id_2: np.ndarray, common: np.ndarray, similarity: np.ndarray) -> pa.Table:

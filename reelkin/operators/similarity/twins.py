@@ -22,7 +22,7 @@ class TwinGraph:
 
     def __init__(self, sets: DataFrame, similarity: float = TWIN_SIMILARITY) -> None:
         self._equal = EqualSets(sets)
-        found = pairs_reaching(self._equal.distinct, self._equal.n_users, similarity)
+        found = pairs_reaching(self._equal.distinct, similarity)
         self._edges = materialize(found.select("user_1", "user_2").toDF("node", "other"))
 
     def _lookup(self, rows: DataFrame, per_node: DataFrame, on: str, how: str = "inner") -> DataFrame:

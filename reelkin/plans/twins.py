@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.jobs.twins import cohort_names, find_twins, read_twins, validate_twins
+from reelkin.jobs.twins import (
+    cohort_names,
+    find_twins,
+    find_twins_by_signatures,
+    read_twins,
+    store_signatures,
+    validate_twins,
+)
 from reelkin.operators.pairs import PairComparison, mean_correlation
 from reelkin.operators.similarity import neighbors, search, sets
 from reelkin.operators.similarity.recall import recall_report
 from reelkin.operators.similarity.signatures import min_hashes
 from reelkin.operators.similarity.twins import TwinGraph
-from reelkin.plans.pairs import PAIR_MEASURES
+from reelkin.plans.pairs import PAIR_OVERLAP_SQL, pair_overlap
 from reelkin.plans.shared import ratings_in
-from reelkin.settings import HASH_TABLES, MIN_ACTIVE_RATINGS, MIN_HEAVY_RATINGS, MIN_REGULAR_RATINGS
+from reelkin.settings import MIN_ACTIVE_RATINGS, MIN_HEAVY_RATINGS, MIN_REGULAR_RATINGS
+from reelkin.sources.csv_files import write_csv
 from reelkin.sources.scratch import scratch_path
 from reelkin.sources.tables import small_table, table_path
 
@@ -40,12 +48,17 @@ def _sets(spark: SparkSession, folder: str, min_ratings: int) -> DataFrame:
     return sets.movie_sets(ratings_in(spark, folder), min_ratings)
 
 
-def _stored_twins(spark: SparkSession, folder: str, hash_tables: int | None = HASH_TABLES) -> str:
+def _stored_twins(spark: SparkSession, folder: str) -> str:
     pairs_path = scratch_path(spark, "twins")
-    find_twins(spark, table_path(folder, "ratings"), pairs_path, hash_tables=hash_tables)
+    find_twins(spark, table_path(folder, "ratings"), pairs_path)
     return pairs_path
 
 
+def _validated_twins(spark: SparkSession, folder: str, control_min_ratings: int) -> DataFrame:
+    paths = table_path(folder, "ratings"), _stored_twins(spark, folder), scratch_path(spark, "comparison")
+    return validate_twins(spark, *paths, control_min_ratings=control_min_ratings)
+
+
 def user_item_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's distinct movies, ascending."""
     return _sets(spark, folder, 1)
@@ -105,6 +118,13 @@ def twin_pairs_top(spark: SparkSession, folder: str) -> DataFrame:
     return read_twins(spark, _stored_twins(spark, folder))
 
 
+def twin_search_from_signatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each heavy rater's stored signature, the candidates that it gives them, and their twins among the best 100."""
+    ratings_path, signatures_path = table_path(folder, "ratings"), scratch_path(spark, "signatures")
+    store_signatures(spark, ratings_path, signatures_path)
+    return find_twins_by_signatures(spark, signatures_path, ratings_path, scratch_path(spark, "twins")).per_user()
+
+
 def top_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 most similar pairs by approximate search when all regular raters take part."""
     return search.top_pairs(_sets(spark, folder, MIN_REGULAR_RATINGS))
@@ -123,28 +143,28 @@ FROM alike WHERE user_1 < user_2 QUALIFY rank <= 100
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """The pair list that an exact twin search writes, read back from CSV with inferred types."""
-    return read_twins(spark, _stored_twins(spark, folder, hash_tables=None))
+    """The listed pairs that overlap, exported in the twin search's format and read back with inferred types."""
+    path = scratch_path(spark, "pairs")
+    write_csv(pair_overlap(spark, folder).where("common_count > 0").drop("n_movies_1", "n_movies_2"), path)
+    return read_twins(spark, path)
 
 
-CSV_SCAN_INFERRED_SQL = f"SELECT * EXCLUDE (rank) FROM ({TWIN_PAIRS_EXACT_TOP_SQL})"
+CSV_SCAN_INFERRED_SQL = f"SELECT user_1, user_2, common_count, jaccard FROM ({PAIR_OVERLAP_SQL}) WHERE common_count > 0"
 
 
 def co_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Both users' ratings of every movie that one of the true top 100 pairs shares."""
-    return PairComparison(twin_pairs_exact_top(spark, folder), ratings_in(spark, folder)).co_ratings()
-
-
-CO_RATINGS_SQL = f"""
-WITH pairs AS MATERIALIZED (SELECT user_1, user_2 FROM ({TWIN_PAIRS_EXACT_TOP_SQL})),{PAIR_MEASURES}
-SELECT * FROM shared WHERE rating_1 IS NOT NULL AND rating_2 IS NOT NULL
-"""
+    """Both users' ratings of every movie that one of the 100 twin pairs shares."""
+    return PairComparison(twin_pairs_top(spark, folder), ratings_in(spark, folder)).co_ratings()
 
 
 def twin_vs_random_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The rating correlation of each twin pair and of 100 random pairs, with the mean of each cohort."""
-    ratings_path, comparison_path = table_path(folder, "ratings"), scratch_path(spark, "comparison")
-    return validate_twins(spark, ratings_path, _stored_twins(spark, folder), comparison_path)
+    return _validated_twins(spark, folder, control_min_ratings=1).drop("n_shared")
+
+
+def twin_vs_heavy_random_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """The same comparison with random pairs of heavy raters, who share about as many movies as twins do."""
+    return _validated_twins(spark, folder, MIN_HEAVY_RATINGS)
 
 
 def cohort_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import combinations
 from unittest import mock
 
@@ -16,15 +17,17 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import MinHashLSH
 from pyspark.sql import functions as F
 
+from reelkin.jobs import twins as twin_jobs
 from reelkin.operators.components import connected_components
-from reelkin.operators.similarity import neighbors, search, tiles
+from reelkin.operators.similarity import neighbors, search, signatures, tiles
 from reelkin.operators.similarity.overlaps import overlaps
-from reelkin.operators.similarity.sets import as_ml_vectors, sparse_vectors
+from reelkin.operators.similarity.sets import as_ml_vectors, searchable, sparse_vectors
 from reelkin.operators.similarity.signatures import Bands, Covering, min_hash_arrays, sign_sets
 from reelkin.operators.similarity.twins import TwinGraph
 from reelkin.plans import twins
 from reelkin.plans.pairs import PAIR_MEASURES
 from reelkin.plans.shared import ratings_in
+from reelkin.settings import Limits
 from reelkin.sources.tables import small_table
 from tests.support import assert_same_rows, database, overlapping_pairs, session_settings, stored_sets, table
 
@@ -58,6 +61,13 @@ def best_neighbors(sets, n):
     ]
 
 
+def sharing_a_band(spark, sets, pairs, bands):
+    """Those of the pairs whose published signatures agree in a whole band."""
+    published = min_hash_arrays(as_ratings(spark, sets), bands.width * bands.count, bands.seed).collect()
+    banded = {user: np.reshape(signature, (bands.count, bands.width)) for user, signature in published}
+    return [pair for pair in pairs if (banded[pair[0]] == banded[pair[1]]).all(axis=1).any()]
+
+
 def families(chance, n_families, size, changes):
     """Groups of sets, each made from a common set by swapping a few elements."""
     made = []
@@ -80,8 +90,8 @@ def population():
 
 @pytest.fixture
 def keys_only(spark, monkeypatch):
-    """Make the population count as large, and fail if a search falls back to comparing everything."""
-    monkeypatch.setattr(tiles, "compare_all", lambda *_: pytest.fail("all pairs were compared"))
+    """Use small tiles, and fail if a search compares sets that share no key."""
+    monkeypatch.setattr(tiles.SizeBlocks, "compare", lambda *_: pytest.fail("all sets of like size were compared"))
     with session_settings(spark, {"spark.reelkin.setsPerBlock": 50}):
         yield
 
@@ -113,9 +123,9 @@ def test_band_keys_agree_as_often_as_the_similarity_says(spark):
 
 
 @pytest.mark.parametrize("floor", [0.05, 0.3, 0.63, 0.9, 0.99])
-@pytest.mark.parametrize("n_sets", [3000, 10**9])
-def test_planned_bands_miss_no_more_than_five_tables_above_the_floor(floor, n_sets):
-    bands = Bands.plan(floor, (1 - floor) ** 5, n_sets)
+@pytest.mark.parametrize("budget", [768, 16_000])
+def test_planned_bands_miss_no_more_than_five_tables_above_the_floor(floor, budget):
+    bands = Bands.plan(floor, (1 - floor) ** 5, budget=budget)
     similarity, bits = np.linspace(floor, 1, 200), 64 * bands.sketch_words
     differs, too_many = (1 - similarity) / 2, range(int(bits * bands.differing_share) + 1, bits + 1)
     by_sketch = sum(float(math.comb(bits, n)) * differs**n * (1 - differs) ** (bits - n) for n in too_many)
@@ -123,7 +133,7 @@ def test_planned_bands_miss_no_more_than_five_tables_above_the_floor(floor, n_se
 
 
 def test_sketches_keep_pairs_at_the_threshold_and_turn_away_strangers(spark):
-    bands = Bands.plan(0.5, 0.01, 10**5)
+    bands = Bands.plan(0.5, 0.01)
     shifts = [20] * 100 + [40] * 100
     starts = [1000 * pair + offset for pair, shift in enumerate(shifts) for offset in (0, shift)]
     sets = signed(spark, [range(start, start + 60) for start in starts], bands)
@@ -142,7 +152,7 @@ def test_top_pairs_by_keys(spark, population, keys_only, hash_tables):
 def test_exact_threshold_search_by_keys_with_a_crowded_bucket(spark, population, keys_only):
     sets, pairs = population
     with mock.patch.object(tiles, "compare_in_buckets", wraps=tiles.compare_in_buckets) as crowded:
-        found = search.pairs_reaching(as_frame(spark, sets), len(sets), 0.85)
+        found = search.pairs_reaching(as_frame(spark, sets), 0.85)
     assert crowded.called
     assert_same_rows(found, [pair for pair in pairs if pair[3] >= 0.85])
 
@@ -154,6 +164,36 @@ def test_similarity_join_by_keys_finds_nearly_all_and_nothing_else(spark, popula
     assert {pair for pair in wanted if pair[3] == 1} <= set(found) <= wanted
 
 
+def test_the_exact_search_skips_unlike_sizes_and_loses_no_pair(spark):
+    sets = {size: set(range(size)) for size in range(1, 200)} | {-copy: set(range(70)) for copy in range(30)}
+    with session_settings(spark, {"spark.reelkin.setsPerBlock": 10}):
+        by_size = tiles.SizeBlocks(searchable(as_frame(spark, sets)), 0.7)
+        assert_same_rows(by_size.compare(tiles.pairs_from(0.7)), [p for p in overlapping_pairs(sets) if p[3] >= 0.7])
+        assert by_size.compare(tiles.pairs_from(0)).count() <= by_size.n_pairs < 0.4 * math.comb(len(sets), 2)
+
+
+def test_what_a_join_misses_depends_on_no_limit_and_on_no_other_user(spark, monkeypatch):
+    chance = random.Random(8)
+    made = families(chance, 1, 30, [9] * 60) + families(chance, 60, 30, [0, 9])
+    sets, bands = dict(enumerate(made)), Bands(8, 16, differing_share=0.12)
+    found = search.similarity_join(as_frame(spark, sets), 0.5, bands).collect()
+    banded = sharing_a_band(spark, sets, [pair for pair in overlapping_pairs(sets) if pair[3] > 0.5], bands)
+    assert found and set(found) < set(banded)
+
+    limits = replace(Limits.of(spark), sets_per_block=7, cores=3)
+    monkeypatch.setattr(Limits, "of", lambda _: limits)
+    joined_by = dict(enumerate(families(chance, 2100, 20, [0]) + [one | {-1} for one in made], 1000))
+    among_more = search.similarity_join(as_frame(spark, sets | joined_by), 0.5, bands)
+    assert_same_rows(among_more.where("user_2 < 1000"), found)
+
+
+def test_a_search_finds_exactly_the_pairs_that_the_published_signatures_give(spark, population, keys_only):
+    (sets, pairs), bands = population, Bands(3, 4)
+    expected = sharing_a_band(spark, sets, pairs, bands)
+    assert 0 < len(expected) < len(pairs)
+    assert_same_rows(search.similarity_join(as_frame(spark, sets), 1.0, bands), expected)
+
+
 def test_the_distance_limit_is_strict(spark):
     sets = as_frame(spark, {1: set(range(7)), 2: set(range(10)), 3: set(range(8))})
     assert_same_rows(search.similarity_join(sets, 0.3), [(1, 3, 7, 7 / 8), (2, 3, 8, 0.8)])
@@ -184,13 +224,13 @@ def test_audiences_in_many_shards_add_up(spark):
     assert_same_rows(found, best_neighbors({movie: users for movie, users in audiences.items() if len(users) >= 20}, 3))
 
 
-def test_nearest_users_by_bands_reach_the_wanted_quality(spark, keys_only):
+def test_nearest_users_in_small_groups_reach_the_wanted_quality(spark, keys_only):
     chance = random.Random(6)
     made = families(chance, 300, 30, [0, 1, 2, 3, 5, 8]) + families(chance, 1, 30, [0] * 900) + [set()]
     sets = dict(enumerate(made))
-    found, exact = neighbors.nearest_users(as_frame(spark, sets), 3).collect(), best_neighbors(sets, 3)
+    found, exact = neighbors.nearest_users(as_frame(spark, sets), 3, group_size=100).collect(), best_neighbors(sets, 3)
     assert all(common == len(sets[user] & sets[other]) for user, _, other, common, _ in found)
-    assert {row for row in exact if row[0] >= 1800} <= set(found)
+    assert Counter(row.jaccard for row in found if row.user_id >= 1800) == {1.0: 3 * 900}
     shortfall = Counter()
     for rows, weight in ((exact, 0.9), (found, -1)):
         for user, *_, jaccard in rows:
@@ -198,11 +238,15 @@ def test_nearest_users_by_bands_reach_the_wanted_quality(spark, keys_only):
     assert len(found) == len({row[:2] for row in found}) and len(+shortfall) <= 0.01 * len(sets)
 
 
-def test_nearest_users_become_exact_when_bands_fail_the_audit(spark):
+def test_nearest_users_are_exact_on_request_and_otherwise_ignore_the_limits(spark):
     chance = random.Random(7)
-    sets = {user: set(chance.sample(range(40_000), 100)) for user in range(340)}
-    with session_settings(spark, {"spark.reelkin.setsPerBlock": 10}):
-        assert_same_rows(neighbors.nearest_users(as_frame(spark, sets), 3), best_neighbors(sets, 3))
+    sets = {user: set(chance.sample(range(40_000), 100)) for user in range(140)}
+    frame, exact = as_frame(spark, sets), best_neighbors(sets, 3)
+    approximate = neighbors.nearest_users(frame, 3, lineups=2, group_size=30).collect()
+    with session_settings(spark, {"spark.reelkin.setsPerBlock": 10, "spark.reelkin.rowsPerTask": 100}):
+        assert_same_rows(neighbors.nearest_users(frame, 3, lineups=None), exact)
+        assert_same_rows(neighbors.nearest_users(frame, 3, lineups=2, group_size=30), approximate)
+    assert set(approximate) != set(exact)
 
 
 def test_vectors_work_with_mllib_and_give_the_same_distances(spark):
@@ -211,39 +255,65 @@ def test_vectors_work_with_mllib_and_give_the_same_distances(spark):
     model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=50, seed=1).fit(vectors)
     joined = model.approxSimilarityJoin(vectors, vectors, 1.0).where("datasetA.user_id < datasetB.user_id")
     distances = joined.select("datasetA.user_id", "datasetB.user_id", 1 - F.col("distCol"))
-    assert_same_rows(search.similarity_join(vectors, 1.0).drop("common_count"), distances)
+    found = search.similarity_join(vectors.select("user_id", "movies"), 1.0, search.join_bands(1.0, hash_tables=50))
+    assert_same_rows(found.drop("common_count"), distances)
 
 
 def test_min_hashes_follow_the_sets(spark, medium_folder):
     sets = stored_sets(medium_folder, 1)
-    signatures = defaultdict(list)
+    published = defaultdict(list)
     for user, _, value in sorted(twins.minhash_signatures(spark, medium_folder).collect()):
-        signatures[user].append(value)
-    assert {user: len(values) for user, values in signatures.items()} == {user: 5 for user in sets if sets[user]}
-    agreement = [(s, np.equal(signatures[a], signatures[b]).mean()) for a, b, _, s in overlapping_pairs(sets)]
+        published[user].append(value)
+    assert {user: len(values) for user, values in published.items()} == {user: 5 for user in sets if sets[user]}
+    agreement = [(s, np.equal(published[a], published[b]).mean()) for a, b, _, s in overlapping_pairs(sets)]
     assert all(share == 1 for s, share in agreement if s == 1)
     assert np.mean([share > 0 for s, share in agreement if s >= 0.8]) >= 0.9
     assert np.mean([share for s, share in agreement if s < 0.1]) < 0.3
 
 
-def test_approximate_searches_on_the_sample_tables(spark, medium_folder):
+def test_approximate_searches_on_the_sample_tables(spark, medium_folder, keys_only):
     regular, heavy = (overlapping_pairs(stored_sets(medium_folder, rows)) for rows in (20, 2500))
-    assert_same_rows(twins.twin_pairs_top(spark, medium_folder), heavy[:100])
-    with session_settings(spark, {"spark.reelkin.setsPerBlock": 100}):
-        joined = set(twins.lsh_similarity_join(spark, medium_folder).collect())
-        top = set(twins.top_similar_pairs(spark, medium_folder).drop("rank").collect())
+    found = set(twins.twin_pairs_top(spark, medium_folder).collect())
+    assert found == set(sharing_a_band(spark, stored_sets(medium_folder, 2500), heavy, Bands(1, 5))[:100])
+    assert {pair for pair in heavy if pair[3] >= 0.8} <= found and len(found & set(heavy[:100])) >= 50
+    joined = set(twins.lsh_similarity_join(spark, medium_folder).collect())
+    top = set(twins.top_similar_pairs(spark, medium_folder).drop("rank").collect())
     close = {pair for pair in regular if pair[3] > 0.5}
     assert joined <= close and len(joined) >= 0.9 * len(close)
     assert len(top) == 100 and top <= set(regular) and len(top & set(regular[:100])) >= 90
 
 
+def test_stored_signatures_explain_every_twin_and_candidate(spark, medium_folder):
+    sets = stored_sets(medium_folder, 2500)
+    published = dict(min_hash_arrays(ratings_in(spark, medium_folder)).collect())
+    candidates = sharing_a_band(spark, sets, overlapping_pairs(sets), Bands(1, 5))
+    expected = []
+    for user in sets:
+        kept = [(a + b - user, common, jaccard) for a, b, common, jaccard in candidates[:100] if user in (a, b)]
+        lists = [[entry[field] for entry in kept] for field in range(3)]
+        expected.append((user, published[user], sum(user in pair[:2] for pair in candidates), *lists))
+    assert_same_rows(twins.twin_search_from_signatures(spark, medium_folder), expected)
+
+
+def test_a_search_from_signatures_signs_nobody(spark, tmp_path, monkeypatch):
+    as_ratings(spark, {1: {1, 2}, 2: {1, 2}, 3: {2, 3}, 4: {9}, 5: {1}}).write.parquet(f"{tmp_path}/ratings")
+    given = [(1, [7, 8]), (2, [8, 7]), (3, [7, 7]), (4, [7, 8]), (6, [7, 8])]
+    small_table(spark, given, "user_id bigint, signature array<bigint>").write.parquet(f"{tmp_path}/signatures")
+    monkeypatch.setattr(signatures, "_smallest_hashes", None)
+    paths = (f"{tmp_path}/{name}" for name in ("signatures", "ratings", "pairs"))
+    per_user = twin_jobs.find_twins_by_signatures(spark, *paths, min_ratings=1).per_user()
+    expected = [(1, 2, [3]), (2, 1, [3]), (3, 3, [1, 2]), (4, 2, [])]
+    assert_same_rows(per_user.select("user_id", "n_candidates", "twins"), expected)
+    assert twin_jobs.read_twins(spark, f"{tmp_path}/pairs").collect() == [(1, 3, 1, 1 / 3), (2, 3, 1, 1 / 3)]
+
+
 def test_the_recall_report_counts_what_the_signatures_give(spark, medium_folder):
     sets = stored_sets(medium_folder, 2500)
-    signatures = dict(min_hash_arrays(ratings_in(spark, medium_folder), 64).collect())
+    published = dict(min_hash_arrays(ratings_in(spark, medium_folder), 64).collect())
     all_pairs = list(combinations(sorted(sets), 2))
     true_pairs, expected = overlapping_pairs(sets)[:100], []
     for n in (5, 32, 64):
-        agreeing = {(a, b) for a, b in all_pairs if np.equal(signatures[a], signatures[b])[:n].any()}
+        agreeing = {(a, b) for a, b in all_pairs if np.equal(published[a], published[b])[:n].any()}
         found = sum(pair[:2] in agreeing for pair in true_pairs)
         chance = float(np.mean([1 - (1 - pair[3]) ** n for pair in true_pairs]))
         expected.append((n, 100, len(agreeing), found, found / 100, chance))
@@ -251,16 +321,36 @@ def test_the_recall_report_counts_what_the_signatures_give(spark, medium_folder)
     assert_same_rows(twins.lsh_recall_report(spark, medium_folder), expected)
 
 
-def test_twins_and_random_pairs_get_their_exact_correlations(spark, awkward_folder):
-    result = twins.twin_vs_random_correlation(spark, awkward_folder).collect()
-    listed = ", ".join(f"('{row.pair_type}', {row.user_1}, {row.user_2})" for row in result)
-    sql = f"""
+def measured_by_sql(rows):
+    """SQL that defines ``shared`` and ``measured`` for the pairs of some rows, which it knows as ``listed``."""
+    listed = ", ".join(f"('{row.pair_type}', {row.user_1}, {row.user_2})" for row in rows)
+    return f"""
         WITH listed(pair_type, user_1, user_2) AS (VALUES {listed}),
         pairs AS (SELECT DISTINCT user_1, user_2 FROM listed), {PAIR_MEASURES}
-        SELECT listed.*, pearson, avg(pearson) OVER (PARTITION BY pair_type) FROM listed NATURAL JOIN measured
     """
-    assert_same_rows(result, database(awkward_folder).sql(sql).fetchall())
-    n_twins = len(overlapping_pairs(stored_sets(awkward_folder, 2500)))
+
+
+COHORT_MEAN = "avg(pearson) OVER (PARTITION BY pair_type) FROM listed NATURAL JOIN measured"
+
+
+def test_twins_and_random_pairs_get_their_exact_correlations(spark, awkward_folder):
+    result, db = twins.twin_vs_random_correlation(spark, awkward_folder).collect(), database(awkward_folder)
+    sql = f"{measured_by_sql(result)} SELECT listed.*, pearson, {COHORT_MEAN}"
+    assert_same_rows(result, db.sql(sql).fetchall())
+    sets = stored_sets(awkward_folder, 2500)
+    n_twins = len(sharing_a_band(spark, sets, overlapping_pairs(sets), Bands(1, 5)))
     assert Counter(row.pair_type for row in result) == {"top_100_pairs": n_twins, "random_100_pairs": 100}
     means = f"SELECT pair_type, count(*), count(pearson), avg(pearson) FROM ({sql}) GROUP BY pair_type"
-    assert_same_rows(twins.cohort_comparison(spark, awkward_folder), database(awkward_folder).sql(means).fetchall())
+    assert_same_rows(twins.cohort_comparison(spark, awkward_folder), db.sql(means).fetchall())
+
+    of_twins = measured_by_sql(row for row in result if row.pair_type == "top_100_pairs")
+    shared = db.sql(f"{of_twins} SELECT * FROM shared WHERE rating_1 IS NOT NULL AND rating_2 IS NOT NULL")
+    assert_same_rows(twins.co_ratings(spark, awkward_folder), shared.fetchall())
+
+
+def test_heavy_control_pairs_are_drawn_from_heavy_raters(spark, medium_folder):
+    result = twins.twin_vs_heavy_random_correlation(spark, medium_folder).collect()
+    sql = f"{measured_by_sql(result)} SELECT listed.*, n_shared, pearson, {COHORT_MEAN}"
+    assert_same_rows(result, database(medium_folder).sql(sql).fetchall())
+    assert {user for row in result for user in row[1:3]} <= stored_sets(medium_folder, 2500).keys()
+    assert len({row[1:3] for row in result if row.pair_type == "random_heavy_pairs"}) == 100
