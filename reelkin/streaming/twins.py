@@ -2,30 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators.similarity.search import PAIR_SCHEMA, top_pairs
+from reelkin.operators.similarity.search import PAIR_SCHEMA, bands_above, best_pairs, pairs_sharing_a_key
+from reelkin.operators.similarity.sets import first_copies, searchable
+from reelkin.operators.similarity.signatures import sign_sets
+from reelkin.operators.skew import lookup
+from reelkin.operators.top import top_per_group
 from reelkin.settings import MIN_HEAVY_RATINGS, TOP_N
-from reelkin.sources.published import BatchTable, SnapshotTable
+from reelkin.sources.published import BatchTable, KeyedTable, SnapshotTable
+from reelkin.sources.scratch import materialize
+from reelkin.sources.tables import small_table
 from reelkin.streaming.job import UpdatingJob
 
+# The list comes from the first of these searches that fills it: selective bands for near copies, then single hashes.
+_SEARCHES = [bands_above(0.9), bands_above(0.0)]
+
+
+class _Reserve(NamedTuple):
+    """The very best ``pairs`` that a search can find, in order. It ``is_whole`` if the search can find no others."""
+
+    pairs: list[Row]
+    is_whole: bool
+
 
 class TwinPairs(UpdatingJob):
     """Publishes the most similar pairs of heavy raters after every batch.
 
-    The state holds each user's row count and set of movies, so rows from before they became heavy count. Only the
-    heavy raters that a batch touched are written out, and the search is repeated only if there are any.
+    The state holds each user's row count and set of movies, so rows from before they became heavy count. The heavy
+    raters that a batch changes are signed once, and probed against the stored band keys of the others. Twice ``n``
+    pairs are kept in reserve, and everybody is compared again only if changes use those up. The list is always the one
+    that a search over the current sets would give, whatever the batches were.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, n: int = TOP_N, min_ratings: int = MIN_HEAVY_RATINGS) -> None:
         super().__init__(spark, folder)
-        self._n, self._min_ratings = n, min_ratings
-        self._sets = BatchTable(
-            spark, f"{folder}/sets", "user_id bigint, n_ratings bigint, movies array<bigint>", _newest_sets
-        )
+        self._n, self._reserve_size, self._min_ratings = n, 2 * n, min_ratings
+        versioned = "user_id bigint, batch bigint"
+        self._sets = KeyedTable(spark, f"{folder}/sets", f"{versioned}, movies array<bigint>", "user_id", _newest)
+        self._keys = [
+            BatchTable(spark, f"{folder}/keys_{search}", f"{versioned}, size bigint, keys array<bigint>", _newest)
+            for search in range(len(_SEARCHES))
+        ]
+        reserve = f"search int, pairs array<struct<{PAIR_SCHEMA}>>, is_whole boolean"
+        self._reserves = SnapshotTable(spark, f"{folder}/reserves", reserve)
         self._pairs = SnapshotTable(spark, f"{folder}/pairs", PAIR_SCHEMA)
 
     def transform(self, ratings: DataFrame) -> DataFrame:
@@ -34,20 +59,66 @@ class TwinPairs(UpdatingJob):
             .groupBy("user_id")
             .agg(F.count("*").alias("n_ratings"), F.collect_set("movie_id").alias("movies"))
             .where(F.col("n_ratings") >= self._min_ratings)
-            .withColumn("movies", F.sort_array("movies"))
+            .select("user_id", F.sort_array("movies").alias("movies"))
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             self._pairs.publish(self._pairs.read(), batch_id)
-        else:
-            self._sets.append(batch, batch_id)
-            self._pairs.publish(top_pairs(self._sets.read().drop("n_ratings"), self._n).drop("rank"), batch_id)
+            return
+        version = F.lit(batch_id).cast("bigint")
+        self._sets.append(batch.withColumn("batch", version), batch_id)
+        for keys, (bands, _) in zip(self._keys, _SEARCHES):
+            signed = sign_sets(searchable(batch), bands).withColumnRenamed("id", "user_id")
+            keys.append(signed.drop("sketch").withColumn("batch", version), batch_id)
+
+        before = {search: _Reserve(*reserve) for search, *reserve in self._reserves.read().collect()}
+        reserves: list[_Reserve] = []
+        for search in range(len(_SEARCHES)):
+            reserves.append(self._updated(search, before.get(search), batch.select("user_id")))
+            if len(reserves[-1].pairs) >= self._n:
+                break
+        rows = [(search, *reserve) for search, reserve in enumerate(reserves)]
+        self._reserves.publish(small_table(self.spark, rows, self._reserves.schema), batch_id)
+        self._pairs.publish(small_table(self.spark, reserves[-1].pairs[: self._n], PAIR_SCHEMA), batch_id)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
+    def _updated(self, search: int, reserve: _Reserve | None, changed: DataFrame) -> _Reserve:
+        """The changed users' old pairs go and their new ones come, down to where the reserve knows all other pairs."""
+        if reserve:
+            members = [user for pair in reserve.pairs for user in pair[:2]]
+            gone = {user for (user,) in changed.where(F.col("user_id").isin(members)).collect()}
+            standing = [pair for pair in reserve.pairs if gone.isdisjoint(pair[:2])]
+            merged = sorted(standing + self._probe(search, changed), key=_order)
+            known = [pair for pair in merged if reserve.is_whole or _order(pair) <= _order(reserve.pairs[-1])]
+            if reserve.is_whole or len(known) >= self._n:
+                return _Reserve(known[: self._reserve_size], reserve.is_whole and len(known) < self._reserve_size)
+        found = self._probe(search, None)
+        return _Reserve(found, len(found) < self._reserve_size)
+
+    def _probe(self, search: int, changed: DataFrame | None) -> list[Row]:
+        """A reserve's worth of the best pairs with one of the ``changed`` users, or with anybody."""
+        (bands, threshold), signed = _SEARCHES[search], self._keys[search].read()
+        if changed is None:
+            signed, sets = materialize(signed), self._sets.read()
+        else:
+            marked = lookup(signed, changed.withColumn("is_new", F.lit(True)), "user_id", "left")
+            signed = materialize(marked.fillna(False))
+            filed = signed.select("user_id", "is_new", F.explode("keys").alias("key"))
+            probes = materialize(filed.where("is_new").select("key").distinct())
+            mates = materialize(lookup(filed, probes, "key", "left_semi").select("user_id").distinct())
+            sets = _newest(lookup(self._sets.entries_near(mates), mates, "user_id", "left_semi"))
+        k = self._reserve_size
+        sets = searchable(first_copies(materialize(sets.drop("batch")), k + 1))
+        found = pairs_sharing_a_key(signed.withColumnRenamed("user_id", "id"), sets, bands, threshold, k)
+        return sorted(best_pairs(found, k).drop("rank").collect(), key=_order)
+
+
+def _order(pair: Row) -> tuple:
+    return -pair.jaccard, -pair.common_count, pair.user_1, pair.user_2
+
 
-def _newest_sets(sets: DataFrame) -> DataFrame:
-    newest = F.max("n_ratings").alias("n_ratings"), F.max_by("movies", "n_ratings").alias("movies")
-    return sets.groupBy("user_id").agg(*newest)
+def _newest(versions: DataFrame) -> DataFrame:
+    return top_per_group(versions, ["user_id"], [-F.col("batch")], 1).drop("rank")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from unittest import mock
+
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelkin.operators.als.model import VECTOR_SCHEMA, AlsSettings, FactorModel
+from reelkin.operators.similarity.signatures import min_hash_arrays
 from reelkin.plans import streams
 from reelkin.sources.csv_files import watch_ratings_csv
 from reelkin.sources.published import SnapshotTable
@@ -118,9 +123,29 @@ def test_twins_follow_growing_histories(spark, deliver, home):
     assert_same_rows(TwinPairs(spark, home, 1, 3).run(rows({4: [1]})), [(2, 3, 2, 2 / 3)])
 
 
-def test_streamed_twins_equal_brute_force(spark, awkward_folder):
-    expected = overlapping_pairs(stored_sets(awkward_folder, 2500))
-    assert_same_rows(streams.stream_twin_pairs(spark, awkward_folder), expected)
+def candidates_among(spark, sets):
+    """By brute force: the overlapping pairs that agree in one of five hashes, best first."""
+    ratings = table(spark, "ratings", [(user, movie, 3.0, 0) for user in sets for movie in sets[user]])
+    signatures = dict(min_hash_arrays(ratings).collect())
+    return [pair for pair in overlapping_pairs(sets) if np.equal(signatures[pair[0]], signatures[pair[1]]).any()]
+
+
+def test_streamed_twins_equal_one_search_over_the_final_sets(spark, medium_folder):
+    expected = candidates_among(spark, stored_sets(medium_folder, 2500))[:100]
+    assert_same_rows(streams.stream_twin_pairs(spark, medium_folder), expected)
+
+
+def test_only_changed_users_are_probed_until_the_reserve_runs_out(spark, deliver, home):
+    chance, job, sets = random.Random(4), TwinPairs(spark, home, 3, 1), {}
+    first = {user: set(chance.sample(range(60), 25)) for user in range(30)}
+    leader = candidates_among(spark, first)[0][0]
+    spoiled = {user: set(range(100 * user + 100, 100 * user + 130)) for user in range(25)}
+    for added, compares_all in ((first, True), ({leader: {1000, 1001}, 30: first[1] | {99}}, False), (spoiled, True)):
+        sets |= {user: sets.get(user, set()) | added[user] for user in added}
+        rows = deliver("ratings", [(user, movie, 3.0, 0) for user in added for movie in added[user]])
+        with mock.patch.object(job, "_probe", wraps=job._probe) as probes:
+            assert_same_rows(job.run(rows), candidates_among(spark, sets)[:3])
+        assert any(call.args[1] is None for call in probes.call_args_list) == compares_all
 
 
 def test_a_hit_is_found_whichever_side_comes_first(spark, deliver, home):
@@ -141,23 +166,33 @@ def test_each_event_is_scored_once(spark, deliver, home, tmp_path):
     assert_same_rows(scored, [(1, 1, 1, 3.0, 4.0), (4, 1, 1, 3.0, 4.0)])
 
 
-def test_the_model_follows_new_users_new_movies_and_deletes(spark, deliver, home):
-    stored = {(user, movie): rating for user, movie, rating, _ in planted_ratings()} | {(7, 70): 3.0}
+def test_all_lists_follow_new_users_new_movies_and_deletes(spark, deliver, home):
+    stored = {(user, movie): rating for user, movie, rating, _ in planted_ratings()} | {(7, 70): 9.0, (7, 0): 4.5}
     settings = AlsSettings(rank=3, max_iter=2)
     ratings = table(spark, "ratings", [(*key, stored[key], 50) for key in stored])
 
     def job():
         return ModelRefresh(spark, home, ratings, settings, 4)
 
-    crash_after_applying(job(), deliver("rating_feed", [rate(1, 8, 0, 5.0), rate(2, 8, 80, 4.0), delete(3, 7, 70, 60)]))
+    def assert_fresh(current, named_users):
+        model = resumed.model()
+        users, movies = vectors_of(model.users), vectors_of(model.movies)
+        assert users.keys() == {user for user, _ in current} and movies.keys() == {movie for _, movie in current}
+        named = best_vectors([(*key, current[key]) for key in current if key[0] in named_users], movies, settings.reg)
+        assert_same_vectors({user: users[user] for user in named}, named)
+        assert_best_lists(resumed.result().drop("refreshed").collect(), users, movies, 4, set(current))
+        return users, movies
+
+    assert job().result().where("movie_id = 70").count() > 1
+    crash_after_applying(job(), deliver("rating_feed", [rate(1, 8, 0, 5.0), rate(2, 8, 80, 9.0), delete(3, 7, 70, 60)]))
     resumed = job()
-    lists = resumed.run(deliver("rating_feed", [rate(4, 8, 1, 1.0), rate(5, BIG, 0, 2.0)])).collect()
-
-    current = stored | {(8, 0): 5.0, (8, 80): 4.0, (8, 1): 1.0, (BIG, 0): 2.0}
-    model = resumed.model()
-    users, movies = vectors_of(model.users), vectors_of(model.movies)
-    assert 7 not in users and 70 not in movies and 80 in movies
-    touched = best_vectors([(*key, current[key]) for key in current if key[0] in (8, BIG)], movies, settings.reg)
-    assert_same_vectors({user: users[user] for user in touched}, touched)
-    assert_best_lists([row[:4] for row in lists if row.refreshed], touched, movies, 4, set(current))
-    assert {row.user_id for row in lists} == users.keys()
+    assert resumed.run(deliver("rating_feed", [delete(4, 7, 0, 60)])).where("movie_id = 80").count() > 1
+    current = {key: rating for key, rating in stored.items() if key[0] != 7} | {(8, 0): 5.0, (8, 80): 9.0}
+    users, _ = assert_fresh(current, [])
+
+    # A single event is enough to renew a much-rated movie.
+    resumed.run(deliver("rating_feed", [rate(5, BIG, 0, 0.5)]))
+    current[BIG, 0] = 0.5
+    _, movies = assert_fresh(current, [BIG])
+    of_movie = [(0, user, rating) for (user, movie), rating in current.items() if movie == 0]
+    assert_same_vectors({0: movies[0]}, best_vectors(of_movie, users, settings.reg))
