@@ -4,4 +4,16 @@ Where SQL can state a query's result, a constant named ``<QUERY>_SQL`` stands be
 views of the same tables, says plainly what the Spark job computes at scale, and is what the tests compare it with.
 """
 
-__all__ = ["activity", "baselines", "catalog", "factors", "ingest", "pairs", "served", "splits", "streams", "twins"]
+__all__ = [
+    "activity",
+    "baselines",
+    "catalog",
+    "factors",
+    "ingest",
+    "neighborhoods",
+    "pairs",
+    "served",
+    "splits",
+    "streams",
+    "twins",
+]
