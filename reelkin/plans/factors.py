@@ -8,7 +8,7 @@ from reelkin.jobs.evaluate import evaluate_als, evaluate_both
 from reelkin.jobs.study import Study
 from reelkin.jobs.upkeep import publish_recommendations
 from reelkin.operators.als.training import Trainer, fit
-from reelkin.operators.als.tuning import BEST_KNOWN, Grid, GridSearch
+from reelkin.operators.als.tuning import Grid, GridSearch
 from reelkin.operators.recommenders import compare_seen_exclusion, predict_light_users
 from reelkin.operators.splits import held_out, rows_of, usable
 from reelkin.plans.shared import in_split_folders, random_split, ratings_in, time_split
@@ -112,8 +112,8 @@ def als_recommend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def als_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Test RMSE, precision, MAP and NDCG on the random split."""
-    return evaluate_als(spark, in_split_folders(random_split(spark, folder)), grid=BEST_KNOWN)
+    """The winner of the whole default grid on the random split, with its test RMSE, precision, MAP and NDCG."""
+    return evaluate_als(spark, in_split_folders(random_split(spark, folder)))
 
 
 def full_study_run(spark: SparkSession, folder: str) -> DataFrame:
