@@ -65,12 +65,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Like ``materialize`` for a step whose working data is far larger than its result.
 
-    The step's shuffle files are freed as each of its queries ends, and its own scratch tables when it ends.
+    The step's scratch tables are freed when it ends. So are its shuffle files as each of its queries ends, unless the
+    session says otherwise.
     """
-    path, setting = scratch_path(spark, "table"), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    path, setting = scratch_path(spark, "table"), spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, setting or "true")
     try:
         with scratch_scope(spark):
             return write_parquet(compute(), path)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
+        if setting is None:
+            spark.conf.unset(_FREE_SHUFFLES)

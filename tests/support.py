@@ -62,6 +62,12 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
+def rows_scanned(rows):
+    """Run a query without shuffles over one stored table, and tell how many rows its scan had to decode."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def stored_sets(folder, min_ratings):
     rows = database(folder).sql(
         "SELECT user_id, list_distinct(list(movie_id)) FROM ratings WHERE user_id IS NOT NULL "

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from reelkin.concurrency import in_parallel
 from reelkin.sources.files import StoredPath
 from reelkin.sources.published import BatchTable, KeyedTable, SnapshotTable
-from reelkin.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
-from tests.support import assert_same_rows, session_settings
+from reelkin.sources.scratch import distill, materialize, scratch_path, scratch_scope, shared_folder
+from tests.support import assert_same_rows, rows_scanned, session_settings
 
 
 def test_a_half_written_version_is_invisible_and_is_replaced(spark, tmp_path):
@@ -46,9 +46,19 @@ def test_reading_a_few_keys_skips_most_of_a_keyed_table(spark, tmp_path):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         keyed.append(spark.range(400_000).select((F.col("id") % 1000).alias("id")), 0)
     near = keyed.entries_near(spark.range(7, 8))
-    assert near.where("id = 7").count() == 400 and len(near.collect()) <= 1200
-    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+    assert near.where("id = 7").count() == 400 and near.count() <= 1200 and 0 < rows_scanned(near) < 100_000
+
+
+def test_distilling_keeps_only_the_result(spark):
+    before, files = spark.conf.getAll, []
+
+    def compute():
+        step = materialize(spark.range(5))
+        files.extend(step.inputFiles())
+        return step.agg(F.sum("id").alias("total"))
+
+    assert_same_rows(distill(spark, compute), [(10,)])
+    assert not any(StoredPath(spark, file).exists() for file in files) and spark.conf.getAll == before
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
