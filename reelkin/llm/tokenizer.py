@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from abc import ABC, abstractmethod
-from array import array
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
 from pyspark.sql import Column
 
-from reelkin.functions.arrays import list_lengths, to_lists
+from reelkin.functions.arrays import list_lengths
 from reelkin.llm.documents import per_text
-from reelkin.llm.kernels.words import SPACE, cut_at, flat_bytes, number_values
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -26,8 +25,6 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LONGEST_RUN = 500_000
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 32
 
 
 class Tokenizer(ABC):
@@ -70,15 +67,10 @@ class Tokenizer(ABC):
 class RankFileTokenizer(Tokenizer):
     """Byte-level BPE from a ``.tiktoken`` file.
 
-    No token reaches back over the space before a word, so each distinct word is encoded once and remembered.
-    A run of over ``LONGEST_RUN`` characters without such a space is encoded in parts of that length, because the
-    split pattern's matcher runs out of stack on it.
+    The split pattern's matcher runs out of stack on endless runs. So a run of over ``LONGEST_RUN`` characters that are
+    all white space, or none of them, is encoded in parts of that length.
     """
 
-    def __init__(self, vocabulary: bytes) -> None:
-        super().__init__(vocabulary)
-        self._known: dict[str, bytes] = {}
-
     def _load(self) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._vocabulary.splitlines())}
         return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -87,25 +79,14 @@ class RankFileTokenizer(Tokenizer):
         return self._model.n_vocab
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(texts)
-        codes = np.frombuffer(data + b"  ", np.uint8)
-        is_cut = (codes[:-1] == SPACE) & (codes[1:] > SPACE) & (codes[1:] < 0x7F)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        numbers, words = number_values(cut_at(data, cuts))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        packed = [self._known.get(word) or self._packed_ids(word) for word in words.to_numpy(zero_copy_only=False)]
-        ids, ends = flat_bytes(pa.array(packed, pa.large_binary()).take(numbers))
-        return to_lists(np.frombuffer(ids, np.int32), np.diff(ends[np.searchsorted(cuts, offsets)]) // 4)
-
-    def _packed_ids(self, word: str) -> bytes:
-        if len(word) > LONGEST_RUN:
-            return b"".join(self._packed_ids(word[at : at + LONGEST_RUN]) for at in range(0, len(word), LONGEST_RUN))
-        packed = array("i", self._model.encode_ordinary(word)).tobytes()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self._known[word] = packed
-        return packed
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
+
+    def _ids(self, text: str) -> list[int]:
+        if len(text) <= LONGEST_RUN:
+            return self._model.encode_ordinary(text)
+        runs = (run.span() for run in re.finditer(r"\s+|\S+", text))
+        cuts = [0, *(at for start, end in runs for at in range(start + LONGEST_RUN, end, LONGEST_RUN)), len(text)]
+        return [token for start, end in pairwise(cuts) for token in self._model.encode_ordinary(text[start:end])]
 
 
 class JsonTokenizer(Tokenizer):

@@ -40,12 +40,12 @@ def encode():
 
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from([*" \n\t 'sa1.é😀", "  ", "<|endoftext|>"])).map("".join), min_size=1))
-def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encode, texts):
+def test_both_forms_of_a_vocabulary_encode_alike(tokenizer, encode, texts):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == encode(texts)
 
 
-def test_an_endless_run_of_spaces_is_encoded(tokenizer):
-    assert len(tokenizer.encode(pa.array([" " * 1_200_000]))[0]) == 1_200_000
+def test_endless_runs_are_encoded(tokenizer):
+    assert list(map(len, tokenizer.encode(pa.array([" " * 1_200_000, "a" * 1_200_000])))) == [1_200_000, 300_000]
 
 
 @pytest.mark.parametrize(("name", "end_id"), [("piece_bpe_32k.model", 2), ("word_bpe_49k.json", 49407)])
