@@ -10,8 +10,9 @@ from reelkin.jobs.split import split_ratings
 from reelkin.operators.splits import Ratios, split_at_random, split_by_time
 from reelkin.plans import splits
 from reelkin.plans.shared import ratings_in
+from reelkin.sources import split_folders
 from reelkin.sources.schemas import RATING_COLUMNS
-from tests.support import assert_same_rows, session_settings, table
+from tests.support import assert_same_rows, rows_scanned, session_settings, table
 
 # A user's rows, and how many of them go to train, val and test.
 SIZES = {1: (1, 0, 0), 4: (4, 0, 0), 5: (4, 1, 0), 9: (8, 1, 0), 10: (8, 1, 1), 19: (16, 2, 1), 500: (400, 50, 50)}
@@ -96,3 +97,15 @@ def test_the_job_overwrites_three_folders_of_plain_ratings(spark, small_folder,
     assert spark.read.parquet(f"{tmp_path}/val").columns == RATING_COLUMNS
     assert stored.groupBy("user_id").count().agg(F.min("count")).first()[0] >= 500
     assert "Split test holds" in caplog.text
+
+
+def test_each_split_folder_is_written_from_its_own_rows_alone(spark, tmp_path, monkeypatch):
+    scanned = {}
+
+    def record(rows, path):
+        scanned[path.rpartition("/")[2]] = rows_scanned(rows)
+
+    monkeypatch.setattr(split_folders, "write_parquet", record)
+    labeled = split_at_random(table(spark, "ratings", [(1, movie, 3.0, 0) for movie in range(1000)]))
+    split_folders.write_splits(labeled, str(tmp_path), train_files=None)
+    assert scanned == {"train": 800, "val": 100, "test": 100}
