@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.arrays import places_in_runs, run_starts
 from reelkin.llm.documents import Columns, per_text, tally, whole_text
 from reelkin.llm.kernels.words import GOLDEN_RATIO, Words, flat_bytes, places_in
 from reelkin.sources.scratch import materialize
@@ -68,30 +68,43 @@ def _gram_counts(words: DataFrame, longest: int) -> DataFrame:
 
 
 def _frequent(counts: DataFrame, min_frequency: float) -> DataFrame:
-    """The stored counts that make up at least this share of their ``lang`` and ``length``, with ``log_frequency``."""
+    """The stored counts that make up at least this share of their ``lang`` and ``length``.
+
+    Each gets a ``score``: its log10 frequency, counted from that of a feature which the language lacks.
+    """
     totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
     frequency = F.col("n") / F.col("total")
     # The broadcast has a row per language and n-gram length.
     frequent = counts.join(F.broadcast(totals), ["lang", "length"]).where(frequency >= min_frequency)
-    return frequent.withColumn("log_frequency", F.log10(frequency)).drop("n", "total")
+    return frequent.withColumn("score", F.log10(frequency * _ABSENCE_PENALTY / min_frequency)).drop("n", "total")
 
 
 class _Frequencies(NamedTuple):
-    """The log10 frequency of each of some ``features`` (columns) in each language (rows)."""
+    """A sparse table. Feature i has the ``n_entries[i]`` entries from ``starts[i]`` on: a language and its score."""
 
     features: pd.Index
+    starts: np.ndarray
+    n_entries: np.ndarray
+    languages: np.ndarray
     scores: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, feature: str, languages: list[str], absent: float) -> _Frequencies:
-        columns, features = pd.factorize(rows[feature].to_numpy())
-        scores = np.full((len(languages), len(features)), absent, np.float32)
-        scores[pd.Index(languages).get_indexer(rows["lang"].to_numpy()), columns] = rows["log_frequency"].to_numpy()
-        return cls(pd.Index(features, dtype=features.dtype), scores)
-
-
-def _sums_by_owner(scores: np.ndarray, columns: np.ndarray, owners: np.ndarray, n_owners: int) -> np.ndarray:
-    return np.array([np.bincount(owners, row[columns], n_owners) for row in scores], float)
+    def of(cls, rows: pa.Table, feature: str, languages: list[str]) -> _Frequencies:
+        rows = rows.sort_by(feature)
+        numbers, features = pd.factorize(rows[feature].to_numpy())
+        n_entries, of_entries = np.bincount(numbers), pd.Index(languages).get_indexer(rows["lang"].to_numpy())
+        narrow = (values.astype(np.int32) for values in (run_starts(n_entries), n_entries, of_entries))
+        return cls(pd.Index(features, dtype=features.dtype), *narrow, rows["score"].to_numpy().astype(np.float32))
+
+    def add_means(self, scores: np.ndarray, places: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Give each word, a column of ``scores``, the mean over its known features. Tells which words have none."""
+        places, words = places[places >= 0], words[places >= 0]
+        n_known, n_entries = np.bincount(words, minlength=scores.shape[1]), self.n_entries[places]
+        entries = np.repeat(self.starts[places], n_entries) + places_in_runs(n_entries)
+        words = np.repeat(words, n_entries)
+        cells = np.ravel_multi_index((self.languages[entries], words), scores.shape)
+        np.add.at(scores.ravel(), cells, self.scores[entries] / n_known[words])
+        return n_known == 0
 
 
 @dataclass(frozen=True)
@@ -121,10 +134,9 @@ class LanguageIdentifier:
         words = known_words.where(F.length("word") <= _LONGEST_WORD).toArrow()
         grams = _frequent(materialize(_gram_counts(counts, longest_gram)), min_frequency).toArrow()
         languages = sorted(pc.unique(grams["lang"]).to_pylist()) or [UNDETERMINED]
-        absent = math.log10(min_frequency / _ABSENCE_PENALTY)
         by_length = [grams.filter(pc.equal(grams["length"], length)) for length in range(1, longest_gram + 1)]
-        gram_tables = [_Frequencies.of(rows, "gram", languages, absent) for rows in by_length]
-        return cls(languages, _Frequencies.of(words, "word", languages, absent), gram_tables)
+        gram_tables = [_Frequencies.of(rows, "gram", languages) for rows in by_length]
+        return cls(languages, _Frequencies.of(words, "word", languages), gram_tables)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the language with the highest sum over the text's words, and its ``score`` from 0 to 1.
@@ -137,25 +149,21 @@ class LanguageIdentifier:
 
     def _predict(self, texts: pa.Array) -> Columns:
         words = Words.of_letters(texts)
-        numbers, distinct = words.numbered()
-        sums = _sums_by_owner(self._word_scores(distinct), numbers, words.owners(), len(texts))
+        (numbers, distinct), owners = words.numbered(), words.owners()
+        sums = np.array([np.bincount(owners, row[numbers], len(texts)) for row in self._word_scores(distinct)], float)
         odds = 10 ** ((sums - sums.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         predicted = np.where(has_letter, np.array(self.languages, object)[sums.argmax(axis=0)], UNDETERMINED)
         return {"lang_pred": predicted, "score": np.where(predicted == UNDETERMINED, 0, 1 / odds.sum(axis=0))}
 
     def _word_scores(self, words: pa.Array) -> np.ndarray:
-        places = places_in(self.words.features, words)
+        """A row per language. A word that has no known n-gram either favors none."""
         scores = np.zeros((len(self.languages), len(words)))
-        scores[:, places >= 0] = self.words.scores[:, places[places >= 0]]
-        unknown = np.flatnonzero(places < 0)
-        is_open = np.ones(len(unknown), bool)
+        is_open = self.words.add_means(scores, places_in(self.words.features, words), np.arange(len(words)))
+        unknown = np.flatnonzero(is_open)
         grams = _character_grams(words.take(unknown), len(self.grams))
         for table, (hashes, owners) in reversed(list(zip(self.grams, grams))):
-            places, owners = table.features.get_indexer(hashes[is_open[owners]]), owners[is_open[owners]]
-            places, owners = places[places >= 0], owners[places >= 0]
-            n_known = np.bincount(owners, minlength=len(unknown))
-            settled = np.flatnonzero(n_known)
-            sums = _sums_by_owner(table.scores, places, owners, len(unknown))
-            scores[:, unknown[settled]], is_open[settled] = sums[:, settled] / n_known[settled], False
+            is_needed = is_open[unknown[owners]]
+            places = table.features.get_indexer(hashes[is_needed])
+            is_open &= table.add_means(scores, places, unknown[owners[is_needed]])
         return scores
