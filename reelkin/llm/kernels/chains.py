@@ -5,6 +5,8 @@ Tables have a row per state and a column per token. ``transitions[a, b]`` weighs
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +22,16 @@ class Lockstep:
 
     def __init__(self, lengths: np.ndarray) -> None:
         lanes = np.argsort(np.argsort(-lengths, kind="stable"))
-        widths = len(lengths) - np.cumsum(np.bincount(lengths, minlength=2))[:-1]
-        starts = run_starts(widths)
-        self.places = starts[places_in_runs(lengths)] + np.repeat(lanes, lengths)
-        self.first_tokens = slice(0, int(widths[0]))
-        # Per step, the columns of its tokens' predecessors and of the tokens themselves.
-        self.steps = [
-            (slice(before, before + width), slice(start, start + width))
-            for before, start, width in zip(starts.tolist(), starts[1:].tolist(), widths[1:].tolist())
-        ]
+        self._widths = len(lengths) - np.cumsum(np.bincount(lengths, minlength=2))[:-1]
+        self._starts = run_starts(self._widths)
+        self.places = self._starts[places_in_runs(lengths)] + np.repeat(lanes, lengths)
+        self.first_tokens = slice(0, int(self._widths[0]))
+
+    def steps(self, backward: bool = False) -> Iterator[tuple[slice, slice]]:
+        """Per step after the first, the columns of its tokens' predecessors and of the tokens themselves."""
+        columns = self._starts[:-1], self._starts[1:], self._widths[1:]
+        for before, start, width in zip(*(column[:: -1 if backward else 1].data for column in columns)):
+            yield slice(before, before + width), slice(start, start + width)
 
     def arrange(self, per_token: np.ndarray) -> np.ndarray:
         """Values that lie sequence after sequence, in this order. Indexing by ``places`` undoes it."""
@@ -53,7 +56,7 @@ def scaled_forward(
     A sequence's scales multiply to the summed weight of all its paths: for a hidden Markov model, its likelihood.
     """
     forward, scales, into = emitted.copy(), np.empty(emitted.shape[1]), transitions.T.copy()
-    for before, now in [(None, order.first_tokens), *order.steps]:
+    for before, now in chain([(None, order.first_tokens)], order.steps()):
         current = forward[:, now]
         current *= initial[:, None] if before is None else into @ forward[:, before]
         current /= np.add.reduce(current, out=scales[now])
@@ -65,7 +68,7 @@ def forward_backward(
 ) -> Expectations:
     states, scales = scaled_forward(order, initial, transitions, emitted)
     ahead, pairs = emitted / scales, np.zeros_like(transitions)
-    for before, now in reversed(order.steps):
+    for before, now in order.steps(backward=True):
         earlier, later = states[:, before], ahead[:, now]
         pairs += earlier @ later.T
         backward = transitions @ later
@@ -78,10 +81,10 @@ def viterbi(order: Lockstep, initial: np.ndarray, transitions: np.ndarray, score
     """Each token's state on its sequence's best path. Here weights are added, and ``scores`` is overwritten."""
     scores[:, order.first_tokens] += initial[:, None]
     step_scores = transitions[:, :, None]
-    for before, now in order.steps:
+    for before, now in order.steps():
         scores[:, now] += np.maximum.reduce(scores[:, None, before] + step_scores)
     path, n_running = np.empty(scores.shape[1], np.int64), 0
-    for before, now in reversed([(None, order.first_tokens), *order.steps]):
+    for before, now in chain(order.steps(backward=True), [(None, order.first_tokens)]):
         if now.start + n_running < now.stop:
             last_tokens = slice(now.start + n_running, now.stop)
             path[last_tokens], n_running = scores[:, last_tokens].argmax(axis=0), now.stop - now.start

@@ -93,7 +93,7 @@ class ShapeTagger(NamedTuple):
         seen = _Observations(lines, feature_numbers)
 
         true_tags = np.eye(N_TAGS)[:, seen.order.arrange(_tags_of_examples(lines, examples))]
-        steps = (true_tags[:, before] @ true_tags[:, now].T for before, now in seen.order.steps)
+        steps = (true_tags[:, before] @ true_tags[:, now].T for before, now in seen.order.steps())
         true_counts = seen.counts(true_tags, sum(steps, np.zeros((N_TAGS, N_TAGS))))
 
         def loss(vector: np.ndarray) -> tuple[float, np.ndarray]:

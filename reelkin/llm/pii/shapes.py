@@ -102,7 +102,7 @@ class Lines(NamedTuple):
         return cls(data, offsets, words, lengths[lengths > 0], form_numbers[numbers].astype(np.int32), features)
 
     def contexts(self) -> list[np.ndarray]:
-        """The forms of each word's predecessor, of the word, and of its successor. The last form marks a line's edge."""
+        """The forms of each word's predecessor, of the word, and of its successor. The last form is a line's edge."""
         before, after, ends = np.roll(self.forms, 1), np.roll(self.forms, -1), np.cumsum(self.lengths)
         before[ends - self.lengths] = after[ends - 1] = len(self.features) - 1
         return [before, self.forms, after]

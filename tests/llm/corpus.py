@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from functools import cache
 
 import pyarrow.parquet as pq
 
@@ -42,6 +43,7 @@ def prose(chance, n_words, lang="en"):
     return "".join(word + chance.choice([" "] * 20 + [", ", ". ", ".\n"]) for word in words).strip()
 
 
+@cache
 def odd_rows():
     """Nulls in every column, blank and very long texts, other scripts, repeated rows, and ids that are shared."""
     chance = random.Random(1)

@@ -105,10 +105,11 @@ def assert_well_batched(sequences, token_budget):
 
 def test_packing_loses_no_token(spark, tokenizer, encode):
     packed = BucketPacker(tokenizer, 100, 4, 450).pack(awkward_documents(spark, odd_rows()), with_tokens=True).collect()
+    ended = [[*ids, tokenizer.end_id()] for ids in encode(row[1] for row in odd_rows())]
     expected = [
-        (row[0], first, [*ids, tokenizer.end_id()][first : first + 100])
-        for row, ids in zip(odd_rows(), encode(row[1] for row in odd_rows()))
-        for first in range(0, len(ids) + 1, 100)
+        (row[0], first, ids[first : first + 100])
+        for row, ids in zip(odd_rows(), ended)
+        for first in range(0, len(ids), 100)
     ]
     assert_same_rows([(row.doc_id, row.first_token, row.token_ids) for row in packed], expected)
     assert all(row.n_tokens == len(row.token_ids) for row in packed)
