@@ -99,8 +99,6 @@ def neighbors_of_each(n: int) -> Report:
         return ranked.filter(places_in_runs(np.bincount(own)) < n)
 
     def rows(tile: Tile) -> pa.Table:
-        if not tile.common.size:
-            return _pair_table(*np.empty((4, 0), np.int64))
         similarity = tile.jaccard()
         forward = best(tile.left_ids, tile.right_ids, tile.common, similarity)
         if tile.is_diagonal:
