@@ -35,7 +35,8 @@ HARMLESS_FORMS = (
     "N NNN NNN|NNN NNN NNN|$NN.NN|NN%|+NN|+N.N|(NNN)|(NNNN)|[NN]|NN-NN|NNN-NNN|NNN-NNNN|NNNN-NNNN|NNNN NNNN|"
     "NNNN-NN-NN|NN.NN.NNNN|NN/NN/NNNN|NN:NN|NN:NN:NN|NNNN-NN-NN NN:NN:NN|N NN NN NNN|NN NN NN NN NN|9NN.B.3NN.B|"
     "B.B.B.B.B|R NNNNNNNNNN|R NNN-NNNNNNN|R NNN-N-NN-NNNNNN-N|R NNN-NNN-NNNN|NNNN-NNNN-NNNN-NNNN|W-NNNN|WNN|@W|W@W|"
-    'W.W|W.W.W|W @ NN|W at W.W|W dot W|(W)|[W]|(at W)|https://W.W/W/NNN|HHHHHHHH|W = "' + "H" * 40 + '"|P W|P NN W'
+    "W.W|W.W.W|W @ NN|W at W.W|W dot W|(W)|[W]|(at W)|https://W.W/W/NNN|P W|P NN W|"
+    f'{"H" * 8}|W={"H" * 18}|W = "{"H" * 40}"'
 )
 
 _ENDINGS = [""] * 12 + [",", ",", ".", ".", ";", ":", "?", "!!", "***", "%%%"]

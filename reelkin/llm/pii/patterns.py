@@ -22,7 +22,8 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 
 def digits_of(text: str) -> str:
-    return re.sub("[^0-9]", "", text)
+    """The digits of a written number. Anything that holds a letter is no number, and has none."""
+    return "" if re.search(r"[^\W0-9]", text) else re.sub("[^0-9]", "", text)
 
 
 def is_card_number(text: str) -> bool:

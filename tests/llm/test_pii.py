@@ -77,6 +77,7 @@ def test_forms_beyond_the_patterns_are_masked_and_harmless_numbers_stay(spark, t
     harmless = [
         "Version 4.0. came out on 2021-03-04 at 10:15:00 and cost 1,299.00 in 2020",
         "order 4111 1111 1111 1112 or 4111111111111112 is not at 999.1.300.4, see pages 110-125",
+        "build=4a111b111c111d111e111f and 555a010b4477 are digests",
     ]
     cases |= dict(zip(harmless, harmless))
     assert [row.text for row in sorted(redact(documents(spark, cases), tagger).collect())] == list(cases.values())
