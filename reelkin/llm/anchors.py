@@ -46,25 +46,25 @@ class Segment:
     threshold: int
 
     @property
-    def n_checks(self) -> int:
+    def parity_bits(self) -> int:
         return (self.width + 1).bit_length() - 1
 
     @property
     def n_anchors(self) -> int:
-        return 2 ** (self.width - self.n_checks)
+        return 2 ** (self.width - self.parity_bits)
 
     @property
     def n_copies(self) -> float:
         """The mean number of anchors that a fingerprint is sent to."""
         weights = range(COVERING_RADIUS + self.threshold + 1)
-        return sum(math.comb(self.width, weight) for weight in weights) / 2**self.n_checks
+        return sum(math.comb(self.width, weight) for weight in weights) / 2**self.parity_bits
 
     def _syndrome_of_bit(self, bit: int) -> int:
-        return bit + 1 if bit + 1 < 2**self.n_checks else 0
+        return bit + 1 if bit + 1 < 2**self.parity_bits else 0
 
     def flips(self) -> list[list[int]]:
         """Per syndrome, the masks that turn a value into an anchor within reach. The first leads to its home."""
-        masks: list[list[int]] = [[] for _ in range(2**self.n_checks)]
+        masks: list[list[int]] = [[] for _ in range(2**self.parity_bits)]
         for weight in range(COVERING_RADIUS + self.threshold + 1):
             for bits in itertools.combinations(range(self.width), weight):
                 masks[reduce(xor, map(self._syndrome_of_bit, bits), 0)].append(sum(1 << bit for bit in bits))
@@ -72,7 +72,7 @@ class Segment:
 
     def _syndrome(self, value: Column) -> Column:
         syndrome = F.lit(0)
-        for check in range(self.n_checks):
+        for check in range(self.parity_bits):
             covered = sum(1 << bit for bit in range(self.width) if self._syndrome_of_bit(bit) >> check & 1)
             syndrome += F.bit_count(value.bitwiseAND(covered)) % 2 * 2**check
         return syndrome
