@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,18 +45,20 @@ class HotKeys:
         per_task = Limits.of(rows.sparkSession).rows_per_task
         step = math.ceil(per_task / _TALLIES_PER_TASK)
         key_hash, size = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), F.col("_size")
-        large = materialize(
+        large = (
             rows.select(key_hash.alias("_hash"), (F.lit(1) if weight is None else weight).alias("weight"))
             .where(F.rand(SEED) * step < F.col("weight"))
             .rollup("_hash")
             .agg(F.sum(F.greatest("weight", F.lit(step))).alias("_size"))
             .where(size > per_task / 10)
         )
-        (total,) = large.agg(F.max(size)).first()
-        if total is None:
-            return cls(key_hash, large, 0, 0)
-        sizes = large.where(F.col("_hash").isNotNull() & (size > min(per_task, total / 5)))
-        return cls(key_hash, sizes, *sizes.agg(F.count("*"), F.zeroifnull(F.sum(size))).first())
+        listed = large.limit(_broadcast_keys(rows) + 1).toArrow()
+        if len(listed) > _broadcast_keys(rows):
+            sizes = materialize(large.dropna().where(size > per_task))
+            return cls(key_hash, sizes, *sizes.agg(F.count("*"), F.zeroifnull(F.sum(size))).first())
+        total = pc.max(listed["_size"]).as_py() or 0
+        hot = listed.drop_null().filter(pc.field("_size") > min(per_task, total / 5))
+        return cls(key_hash, rows.sparkSession.createDataFrame(hot), len(hot), pc.sum(hot["_size"]).as_py() or 0)
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
@@ -72,7 +75,7 @@ class HotKeys:
         def joined(some: DataFrame, sizes: DataFrame) -> DataFrame:
             return some.join(sizes, self.key_hash == F.col("_hash"), "left").drop("_hash")
 
-        room = max(_ALWAYS_BROADCAST_KEYS, Limits.of(rows.sparkSession).broadcast_bytes // NARROW_ROW_BYTES)
+        room = _broadcast_keys(rows)
         if self.n_keys <= room:
             return joined(rows, F.broadcast(self.sizes))
         tried = joined(rows, F.broadcast(self.sizes.where(F.col("_size") >= self.total_rows / room)))
@@ -80,6 +83,10 @@ class HotKeys:
         return tried.where(is_found).union(joined(tried.where(~is_found).drop("_size"), never_broadcast(self.sizes)))
 
 
+def _broadcast_keys(rows: DataFrame) -> int:
+    return max(_ALWAYS_BROADCAST_KEYS, Limits.of(rows.sparkSession).broadcast_bytes // NARROW_ROW_BYTES)
+
+
 def fits_broadcast(table: DataFrame, n_rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
     return n_rows * row_bytes <= Limits.of(table.sparkSession).broadcast_bytes
 
