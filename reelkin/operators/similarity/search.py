@@ -92,6 +92,7 @@ def _as_users(pairs: DataFrame) -> DataFrame:
 def _listed_pairs(filed: DataFrame, threshold: float, sketching: Bands | None) -> DataFrame:
     first, second = (_side(filed, side, *filed.columns) for side in (1, 2))
     pairs = first.join(second, (F.col("bucket_1") == F.col("bucket_2")) & (F.col("id_1") < F.col("id_2")))
+    pairs = pairs.where(F.col("is_new_1") | F.col("is_new_2"))
     pairs = pairs.where(F.least("size_1", "size_2") / F.greatest("size_1", "size_2") >= threshold)
     if sketching:
         pairs = pairs.where(sketching.may_be_similar(F.col("sketch_1"), F.col("sketch_2")))

@@ -194,6 +194,14 @@ def test_a_search_finds_exactly_the_pairs_that_the_published_signatures_give(spa
     assert_same_rows(search.similarity_join(as_frame(spark, sets), 1.0, bands), expected)
 
 
+def test_a_probe_finds_just_the_pairs_with_a_new_set(spark, population, keys_only):
+    (sets, pairs), bands = population, Bands(3, 4)
+    frame = searchable(as_frame(spark, sets))
+    marked = sign_sets(frame, bands).withColumn("is_new", F.col("id") % 3 == 0)
+    expected = [pair for pair in sharing_a_band(spark, sets, pairs, bands) if pair[0] % 3 == 0 or pair[1] % 3 == 0]
+    assert_same_rows(search.pairs_sharing_a_key(marked, frame, bands, 0.0), expected)
+
+
 def test_the_distance_limit_is_strict(spark):
     sets = as_frame(spark, {1: set(range(7)), 2: set(range(10)), 3: set(range(8))})
     assert_same_rows(search.similarity_join(sets, 0.3), [(1, 3, 7, 7 / 8), (2, 3, 8, 0.8)])
