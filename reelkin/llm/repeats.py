@@ -64,7 +64,8 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_lengths: Sequence[in
     def pieces_with_shared_anchors() -> DataFrame:
         pieces = materialize(_pieces(texts, window, anchor_bytes))
         uses = pieces.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("may_repeat").cast("int")).alias("n"))
-        return salted_join(pieces.drop("may_repeat"), uses.where(F.col("n") > 1), ["anchor"], "left_semi")
+        shared = materialize(uses.where(F.col("n") > 1).select("anchor"))
+        return salted_join(pieces.drop("may_repeat"), shared, ["anchor"], "left_semi")
 
     def runs_in_texts() -> DataFrame:
         pieces = distill(spark, pieces_with_shared_anchors)
