@@ -35,7 +35,8 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or shared. Only repeats of the same id and text are equal."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # The hash is nullable, as it is in a stored key. Otherwise a join would cast the key, and shuffle the texts again.
+    return F.struct(F.col("doc_id"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
 
 
 def is_held_out(remainder: int = 0, folds: int = 5) -> Column:
