@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.llm.tokenizer import Tokenizer
-from reelkin.operators.skew import lookup
+from reelkin.operators.skew import lookup, running_totals
 from reelkin.settings import SEED, Limits
 from reelkin.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ class BucketPacker:
         That is place ``slot`` of batch ``batch_id``, in the ``bucket`` whose length is ``padded_length``. All numbers
         count from 0 without gaps. ``with_tokens`` adds the ``token_ids``. Other columns of ``docs`` are not kept.
         """
-        sequences = materialize(self._sequences(docs, with_tokens))
+        sequences = materialize(self._sequences(docs, with_tokens).withColumn("row", F.monotonically_increasing_id()))
         # The histogram has at most max_length rows.
         histogram = sorted(sequences.groupBy("n_tokens").count().collect())
         lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T
@@ -135,13 +135,15 @@ def _number_in_buckets(sequences: DataFrame, n_sequences: int, n_buckets: int) -
     """Add each sequence's ``position`` in its bucket by ``draw``.
 
     A bucket may hold most of the corpus. Draws are uniform, so their leading bits cut it into even shards, which are
-    numbered apart and then moved up by the sizes of the shards before them.
+    numbered apart and then moved up by the sizes of the shards before them. Only repeats of one document can crowd a
+    shard. They are interchangeable, so their stored ``row`` numbers can cut them into ranges without changing a result.
     """
     shard_bits = (_SHARDS_PER_TASK * Limits.of(sequences.sparkSession).tasks_for(n_sequences // n_buckets)).bit_length()
     sharded = sequences.withColumn("shard", F.shiftright("draw", 64 - shard_bits))
     before = Window.partitionBy("bucket").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sharded.groupBy("bucket", "shard").count()
     offsets = sizes.select("bucket", "shard", F.zeroifnull(F.sum("count").over(before)).alias("offset"))
-    in_shard = F.row_number().over(Window.partitionBy("bucket", "shard").orderBy("draw", "doc_id", "first_token"))
-    placed = lookup(sharded, offsets, ["bucket", "shard"], table_rows=n_buckets << shard_bits)
-    return placed.withColumn("position", F.col("offset") + in_shard - 1)
+    order = ["draw", "doc_id", "first_token", "row"]
+    numbered = running_totals(sharded.withColumn("one", F.lit(1)), ["bucket", "shard"], order, {"in_shard": "one"})
+    placed = lookup(numbered, offsets, ["bucket", "shard"], table_rows=n_buckets << shard_bits)
+    return placed.withColumn("position", F.col("offset") + F.col("in_shard") - 1)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelkin.llm import queries
 from reelkin.llm.packing import BucketPacker, optimal_boundaries
@@ -128,6 +129,17 @@ def test_batches_are_padded_and_do_not_depend_on_the_layout(spark, tokenizer, en
         assert_same_rows(packer.batches(documents(spark, texts).repartition(5)), batches)
 
 
+def test_repeats_of_one_row_are_packed_by_many_tasks(spark, tokenizer):
+    chance = random.Random(3)
+    docs = documents(spark, [prose(chance, 10) for _ in range(200)] + [(7, "the same row again", "en")] * 3000)
+    packer = BucketPacker(tokenizer, 64, 3, 512)
+    with session_settings(spark, {"spark.reelkin.rowsPerTask": 200, "spark.sql.adaptive.enabled": "false"}):
+        packed = packer.pack(docs, with_tokens=True).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in packed).values()) < 1500
+    assert_well_batched(packed, 512)
+    assert_same_rows([row[:-1] for row in packed], packer.pack(docs, with_tokens=True))
+
+
 def test_the_queries_cover_the_sample_corpus(spark, small_folder, encode):
     lengths = list(map(len, encode(row["text"] for row in stored_rows(small_folder))))
     assert {row[0]: row[1] for row in queries.token_length_histogram(spark, small_folder).collect()} == Counter(lengths)
