@@ -13,6 +13,8 @@ import numpy as np
 
 from reelkin.functions.arrays import places_in_runs, run_starts
 
+PIECE_TOKENS = 2048
+
 
 class Lockstep:
     """An order of the tokens of some sequences: all first tokens, then all second ones, longest sequence first.
@@ -40,6 +42,56 @@ class Lockstep:
         return arranged
 
 
+class Pieces(Lockstep):
+    """A lockstep in which long sequences are cut into pieces, so that a recursion takes at most ``longest`` steps.
+
+    After ``stitch``, sums over the paths of the pieces equal those over the paths of the whole sequences.
+    """
+
+    def __init__(self, lengths: np.ndarray, longest: int = PIECE_TOKENS) -> None:
+        n_pieces = -(-lengths // longest)
+        numbers, is_cut = places_in_runs(n_pieces), np.repeat(n_pieces > 1, n_pieces)
+        sizes = np.minimum(np.repeat(lengths, n_pieces) - numbers * longest, longest)
+        super().__init__(sizes)
+        self._cut_sizes, self._cut_places = sizes[is_cut], self.places[np.repeat(is_cut, sizes)]
+        self._sequels = np.flatnonzero(numbers[is_cut])
+
+    def stitch(self, initial: np.ndarray, transitions: np.ndarray, emitted: np.ndarray) -> np.ndarray:
+        """Weigh, in ``emitted``, the token on either side of each cut by all that lies on the other side.
+
+        Returns the expected counts of the transitions across the cuts. All weights must be positive.
+        """
+        crossings, sequels = np.zeros_like(transitions), self._sequels
+        if not len(sequels):
+            return crossings
+        through = self._transfer_matrices(transitions, emitted)
+        entering = np.tile(initial, (len(through), 1))
+        reached, leaving = np.empty_like(entering), np.ones_like(entering)
+        for piece in sequels:
+            weights = entering[piece - 1] @ through[piece - 1]
+            reached[piece - 1] = weights / weights.sum()
+            entering[piece] = reached[piece - 1] @ transitions
+        for piece in sequels[::-1]:
+            onward = transitions * (through[piece] @ leaving[piece])
+            onward /= reached[piece - 1] @ onward.sum(axis=1)
+            leaving[piece - 1] = onward.sum(axis=1)
+            crossings += reached[piece - 1, :, None] * onward
+        cuts = run_starts(self._cut_sizes)[sequels]
+        emitted[:, self._cut_places[cuts]] *= (entering[sequels] / initial).T
+        emitted[:, self._cut_places[cuts - 1]] *= leaving[sequels - 1].T
+        return crossings
+
+    def _transfer_matrices(self, transitions: np.ndarray, emitted: np.ndarray) -> np.ndarray:
+        """Per piece of a cut sequence, the weight of its paths from each first to each last state, up to a factor."""
+        order, into = Lockstep(self._cut_sizes), transitions.T.copy()
+        emitted = emitted.take(order.arrange(self._cut_places), axis=1)
+        through = np.eye(len(transitions))[:, :, None] * emitted[:, order.first_tokens]
+        for _, now in order.steps():
+            running = through[:, :, : now.stop - now.start]
+            np.multiply(into @ running, emitted[:, now] / running.sum(axis=(0, 1)), out=running)
+        return through.transpose(2, 0, 1)[order.places[run_starts(self._cut_sizes)]]
+
+
 class Expectations(NamedTuple):
     """The chance of each state at each token, the expected transition counts, and the log of all paths' weight."""
 

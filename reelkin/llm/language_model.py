@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.arrays import flat_values, from_matrix, pack, run_starts, to_lists, unpack
 from reelkin.llm.documents import Columns, per_text, tally, whole_text
 from reelkin.llm.kernels.batches import text_portions
-from reelkin.llm.kernels.chains import Lockstep, forward_backward, scaled_forward
+from reelkin.llm.kernels.chains import Pieces, forward_backward, scaled_forward
 from reelkin.llm.kernels.words import AT_WHITE_SPACE, Words, flat_bytes, places_in, run_sums
 from reelkin.operators.skew import never_broadcast, salted_join
 from reelkin.sources.scratch import materialize
@@ -147,15 +147,19 @@ class Chain(NamedTuple):
         return cls(*(table / table.sum(axis=-1, keepdims=True) for table in smoothed))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        order = Lockstep(lengths)
+        order = Pieces(lengths)
         arranged = order.arrange(symbols).astype(np.int64)
-        expected = forward_backward(order, self.initial, self.transitions, self.emissions.take(arranged, axis=1))
+        emitted = self.emissions.take(arranged, axis=1)
+        crossings = order.stitch(self.initial, self.transitions, emitted)
+        expected = forward_backward(order, self.initial, self.transitions, emitted)
+        first_states = expected.states[:, order.places[run_starts(lengths)]].sum(axis=1)
         emissions = np.column_stack([np.bincount(arranged, row, self.emissions.shape[1]) for row in expected.states])
-        return np.vstack([expected.states[:, order.first_tokens].sum(axis=1), expected.transitions, emissions])
+        return np.vstack([first_states, expected.transitions + crossings, emissions])
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        order = Lockstep(lengths)
+        order = Pieces(lengths)
         emitted = self.emissions.take(order.arrange(symbols), axis=1)
+        order.stitch(self.initial, self.transitions, emitted)
         _, scales = scaled_forward(order, self.initial, self.transitions, emitted)
         return run_sums(np.log10(scales[order.places]), lengths)
 

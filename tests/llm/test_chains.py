@@ -7,8 +7,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from reelkin.llm.kernels.chains import Lockstep, forward_backward, viterbi
+from reelkin.llm.kernels.chains import Lockstep, Pieces, forward_backward, scaled_forward, viterbi
 from reelkin.llm.kernels.optimize import minimize
+from reelkin.llm.kernels.words import run_sums
 
 N_STATES = 3
 
@@ -37,6 +38,28 @@ def test_recursions_equal_sums_and_maxima_over_all_paths(lengths):
     assert list(viterbi(order, np.log(initial), np.log(transitions), np.log(arranged))[order.places]) == best_paths
 
 
+@pytest.mark.parametrize("longest", [1, 2, 7, 500])
+@pytest.mark.parametrize("lengths", [[1], [7, 1, 15, 14, 2, 8], [3, 2001, 40]])
+@pytest.mark.parametrize("switching", [1, 1e-9])
+def test_stitched_pieces_equal_whole_sequences(lengths, longest, switching):
+    chance, lengths = np.random.default_rng(longest), np.array(lengths)
+    initial, transitions = chance.random(N_STATES), np.eye(N_STATES) + switching * chance.random((N_STATES, N_STATES))
+    emitted = chance.random((lengths.sum(), N_STATES)) * 1e-6
+    whole, pieces = Lockstep(lengths), Pieces(lengths, longest)
+    in_whole, in_pieces = whole.arrange(emitted).T, pieces.arrange(emitted).T
+    crossings = pieces.stitch(initial, transitions, in_pieces)
+    assert len(list(pieces.steps())) < longest
+
+    def outcome(order, arranged):
+        expected = forward_backward(order, initial, transitions, arranged)
+        _, scales = scaled_forward(order, initial, transitions, arranged)
+        return expected.states.T[order.places], run_sums(np.log(scales[order.places]), lengths), expected.transitions
+
+    states, log_weights, steps = outcome(pieces, in_pieces)
+    for found, wanted in zip((states, log_weights, steps + crossings), outcome(whole, in_whole)):
+        np.testing.assert_allclose(found, wanted, rtol=1e-9)
+
+
 def test_the_optimizer_solves_least_squares():
     chance = np.random.default_rng(0)
     design, wanted = chance.normal(size=(50, 8)) * np.arange(1, 9), chance.normal(size=50)

@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 
 from reelkin.llm import queries
-from reelkin.llm.language_model import END, HiddenMarkovModel
+from reelkin.llm.kernels.chains import PIECE_TOKENS
+from reelkin.llm.language_model import END, Chain, HiddenMarkovModel
 from tests.llm.corpus import SYLLABLES, awkward_documents, documents, lower, odd_rows, prose, stored_rows, words_of
 from tests.support import session_settings
 
@@ -72,6 +73,14 @@ def test_baum_welch_raises_the_likelihood_and_keeps_distributions(spark, model):
         np.testing.assert_allclose(table.sum(axis=-1), 1)
 
 
+def test_a_long_text_counts_one_start_and_every_step():
+    chance, lengths = np.random.default_rng(0), np.array([3 * PIECE_TOKENS + 1, 5, PIECE_TOKENS])
+    symbols, chain = chance.integers(10, size=lengths.sum()), Chain.from_counts(chance.random((1 + 3 + 10, 3)))
+    starts, steps, emissions = np.split(chain.expected_counts(symbols, lengths), [1, 4])
+    assert (starts.sum(), steps.sum()) == pytest.approx((len(lengths), (lengths - 1).sum()))
+    np.testing.assert_allclose(emissions.sum(axis=1), np.bincount(symbols))
+
+
 def test_odd_rows_train_and_are_scored(spark):
     docs, texts = awkward_documents(spark, odd_rows()), [row[1] for row in odd_rows()]
     training = documents(spark, texts[:10])
