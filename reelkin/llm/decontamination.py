@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.arrays import places_in_runs, run_starts, to_lists
 from reelkin.llm.documents import Columns, per_text, row_key, spare_name, whole_text
-from reelkin.llm.kernels.words import Words, run_sums, splitting_at
+from reelkin.llm.kernels.words import Words, number_values, run_sums, splitting_at
 from reelkin.llm.kernels.wu_manber import WuManber
 from reelkin.operators.skew import salted_join
 from reelkin.settings import Limits
@@ -29,35 +29,48 @@ _INDEX_GROWTH = 16
 
 
 class _BenchmarkIndex:
-    """The windows of some items. Each is searched with the spaces around it, so that only whole words match."""
+    """The windows of some items. Each is searched with the spaces around it, so that only whole words match.
+
+    Equal windows are one pattern, so an instruction that thousands of items share costs one comparison.
+    """
 
     def __init__(self, items: pa.Table, window_words: int) -> None:
         words = Words.of(items["text"].combine_chunks(), _AT_PUNCTUATION)
         data, offsets = words.joined()
         self._item_ids = items["item_id"].to_pylist()
-        self._widths = np.minimum(words.counts, window_words)
-        n_windows = (words.counts - self._widths + 1) * (words.counts > 0)
-        self._item_of_window = np.repeat(np.arange(len(items), dtype=np.int32), n_windows)
+        widths = np.minimum(words.counts, window_words)
+        n_windows = (words.counts - widths + 1) * (words.counts > 0)
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), n_windows)
         firsts = np.repeat(run_starts(words.counts), n_windows) + places_in_runs(n_windows)
-        self._search = WuManber(b" " + data, offsets[firsts], offsets[firsts + self._widths[self._item_of_window]] + 1)
+        starts, ends = offsets[firsts], offsets[firsts + widths[owners]]
+        patterns, _ = number_values(pa.array((data[low:high] for low, high in zip(starts, ends)), pa.large_binary()))
+        _, examples, n_copies = np.unique(patterns, return_index=True, return_counts=True)
+        self._items = owners[np.argsort(patterns)]
+        self._item_offsets = np.append(0, np.cumsum(n_copies)).astype(np.int32)
+        self._widths = widths[owners[examples]].astype(np.int32)
+        self._search = WuManber(b" " + data, starts[examples], ends[examples] + 1)
+
+    def _ids_of(self, patterns: set[int]) -> list[str]:
+        runs = (self._items[self._item_offsets[pattern] : self._item_offsets[pattern + 1]] for pattern in patterns)
+        return sorted({self._item_ids[item] for run in runs for item in run.tolist()} - {None})
 
     def findings(self, texts: pa.Array) -> Columns:
         words = Words.of(texts, _AT_PUNCTUATION)
         (data, offsets), owners = words.joined(), words.owners()
         is_hit = np.zeros(len(owners), bool)
-        quoted: list[set[str | None]] = [set() for _ in range(len(texts))]
-        for position, window in self._search.occurrences(b" " + data):
-            item, first = self._item_of_window[window], offsets.searchsorted(position)
-            end = first + self._widths[item]
+        quoted: list[set[int]] = [set() for _ in range(len(texts))]
+        for position, pattern in self._search.occurrences(b" " + data):
+            first = offsets.searchsorted(position)
+            end = first + self._widths[pattern]
             if owners[first] == owners[end - 1]:
                 is_hit[first:end] = True
-                quoted[owners[first]].add(self._item_ids[item])
+                quoted[owners[first]].add(pattern)
         hits = np.flatnonzero(is_hit)
         places = (hits - run_starts(words.counts)[owners[hits]]).astype(np.int32)
         return {
             "n_words": words.counts,
             "hit_words": to_lists(places, run_sums(is_hit, words.counts)),
-            "item_ids": [sorted(ids - {None}) for ids in quoted],
+            "item_ids": [self._ids_of(patterns) for patterns in quoted],
         }
 
 

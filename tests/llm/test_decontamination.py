@@ -78,6 +78,13 @@ def test_quotes_in_odd_rows_are_found_with_a_benchmark_of_any_size(spark, broadc
     assert_same_rows(clean.select("doc_id", "text", "lang"), untouched)
 
 
+def test_a_window_that_items_and_a_long_text_repeat_names_every_item(spark):
+    benchmark = small_table(spark, [(item, "0 " * 100 + f"answer{item}") for item in range(500)], BENCHMARK)
+    found = find_quotes(documents(spark, ["0 " * 50_000, "0 " * 9 + "answer7"]), benchmark)
+    expected = [(0, 50_000, sorted(map(str, range(500)))), (1, 10, ["7"])]
+    assert_same_rows(found.selectExpr("doc_id", "size(hit_words)", "item_ids"), expected)
+
+
 def test_empty_tables_contaminate_nothing(spark):
     assert not find_quotes(documents(spark, ["a text"]), small_table(spark, [], BENCHMARK)).first().contaminated
     assert find_quotes(documents(spark, []), small_table(spark, [(1, "an item")], BENCHMARK)).collect() == []
