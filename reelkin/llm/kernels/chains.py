@@ -45,7 +45,8 @@ class Lockstep:
 class Pieces(Lockstep):
     """A lockstep in which long sequences are cut into pieces, so that a recursion takes at most ``longest`` steps.
 
-    After ``stitch``, sums over the paths of the pieces equal those over the paths of the whole sequences.
+    After ``stitch``, sums over the paths of the pieces equal those over the paths of the whole sequences. After
+    ``pin``, the best paths of the pieces make up the best paths of the whole sequences.
     """
 
     def __init__(self, lengths: np.ndarray, longest: int = PIECE_TOKENS) -> None:
@@ -91,6 +92,42 @@ class Pieces(Lockstep):
             np.multiply(into @ running, emitted[:, now] / running.sum(axis=(0, 1)), out=running)
         return through.transpose(2, 0, 1)[order.places[run_starts(self._cut_sizes)]]
 
+    def pin(self, initial: np.ndarray, transitions: np.ndarray, scores: np.ndarray) -> None:
+        """Leave, in ``scores``, the token on either side of each cut only its state on the sequence's best path.
+
+        Here weights are added. Sums across pieces are taken in 64 bits, so rounding does not grow with the length.
+        """
+        sequels, n_states = self._sequels, len(transitions)
+        if not len(sequels):
+            return
+        through = self._best_passages(transitions, scores).astype(np.float64)
+        best = through + initial[:, None]
+        for piece in sequels:
+            entering = (best[piece - 1].max(axis=0)[:, None] + transitions).max(axis=0)
+            best[piece] = through[piece] + entering[:, None]
+        firsts, lasts = np.divmod(best.reshape(len(best), -1).argmax(axis=1), n_states)
+        for piece in sequels[::-1] - 1:
+            onward = best[piece] + transitions[:, firsts[piece + 1]]
+            firsts[piece], lasts[piece] = divmod(onward.argmax(), n_states)
+        cuts = run_starts(self._cut_sizes)[sequels]
+        scores[:, self._cut_places[cuts]] += _staying(scores)[:, firsts[sequels]]
+        scores[:, self._cut_places[cuts - 1]] += _staying(scores)[:, lasts[sequels - 1]]
+
+    def _best_passages(self, transitions: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Per piece of a cut sequence, the score of its best path from each first to each last state."""
+        order, step_scores = Lockstep(self._cut_sizes), transitions[:, :, None]
+        scores = scores.take(order.arrange(self._cut_places), axis=1)
+        through = _staying(scores)[:, :, None] + scores[:, order.first_tokens]
+        for _, now in order.steps():
+            running = through[:, :, : now.stop - now.start]
+            np.add((running[:, :, None] + step_scores).max(axis=1), scores[:, now], out=running)
+        return through.transpose(2, 0, 1)[order.places[run_starts(self._cut_sizes)]]
+
+
+def _staying(scores: np.ndarray) -> np.ndarray:
+    """Added weights between the states of ``scores`` that rule out every change of state."""
+    return np.where(np.eye(len(scores), dtype=bool), 0, -np.inf).astype(scores.dtype)
+
 
 class Expectations(NamedTuple):
     """The chance of each state at each token, the expected transition counts, and the log of all paths' weight."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.documents import whole_text
-from reelkin.llm.kernels.chains import Lockstep, forward_backward, viterbi
+from reelkin.llm.kernels.chains import Lockstep, Pieces, forward_backward, viterbi
 from reelkin.llm.kernels.optimize import minimize
 from reelkin.llm.pii.patterns import KINDS, Span
 from reelkin.llm.pii.shapes import Lines, core_of
@@ -41,10 +41,10 @@ class Weights(NamedTuple):
 
 
 class _Observations:
-    """The features of some lines, with the words in lockstep order. A form is scored once, however often it occurs."""
+    """The features of some lines, with the words in ``order``. A form is scored once, however often it occurs."""
 
-    def __init__(self, lines: Lines, feature_numbers: dict[str, int]) -> None:
-        self.order = Lockstep(lines.lengths)
+    def __init__(self, lines: Lines, feature_numbers: dict[str, int], order: Lockstep) -> None:
+        self.order = order
         self._contexts = [self.order.arrange(forms) for forms in lines.contexts()]
         self._n_forms, self._n_features = len(lines.features), len(feature_numbers)
         known = [
@@ -90,7 +90,7 @@ class ShapeTagger(NamedTuple):
         lines = Lines.of(pa.array([text for text, _ in examples]))
         names = sorted({name for of_form in lines.features for name in of_form})
         feature_numbers = {name: number for number, name in enumerate(names)}
-        seen = _Observations(lines, feature_numbers)
+        seen = _Observations(lines, feature_numbers, Lockstep(lines.lengths))
 
         true_tags = np.eye(N_TAGS)[:, seen.order.arrange(_tags_of_examples(lines, examples))]
         steps = (true_tags[:, before] @ true_tags[:, now].T for before, now in seen.order.steps())
@@ -111,10 +111,12 @@ class ShapeTagger(NamedTuple):
     def spans(self, texts: pa.Array) -> Iterator[tuple[int, Span, str]]:
         """The tagged spans without the punctuation around them, each with its text's number and its content."""
         lines = Lines.of(texts)
-        seen = _Observations(lines, self.feature_numbers)
-        path = viterbi(seen.order, self.weights.initial, self.weights.transitions, seen.scores(self.weights))
+        order, (initial, transitions, _) = Pieces(lines.lengths), self.weights
+        scores = _Observations(lines, self.feature_numbers, order).scores(self.weights)
+        order.pin(initial, transitions, scores)
+        path = viterbi(order, initial, transitions, scores)
         owner = position = n_code_points = -1
-        for kind, first, last in _tagged_runs(path[seen.order.places], np.cumsum(lines.lengths)):
+        for kind, first, last in _tagged_runs(path[order.places], np.cumsum(lines.lengths)):
             start, end = lines.words.starts[first], lines.words.ends[last]
             if start >= lines.offsets[owner + 1]:
                 owner = int(np.searchsorted(lines.offsets, start, "right")) - 1

@@ -18,7 +18,7 @@ _IS_PLAUSIBLE = {
     "card": is_card_number,
     "phone": lambda content: 7 <= len(digits_of(content)) <= 15,
 }
-# Decoding takes a step per word of a chunk's longest line, so larger chunks share that cost better.
+# Decoding takes up to a few thousand steps for a chunk of any size, so larger chunks share that cost better.
 _CHUNK_BYTES = 4 << 20
 
 

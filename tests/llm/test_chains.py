@@ -60,6 +60,20 @@ def test_stitched_pieces_equal_whole_sequences(lengths, longest, switching):
         np.testing.assert_allclose(found, wanted, rtol=1e-9)
 
 
+@pytest.mark.parametrize("longest", [1, 2, 7, 500])
+@pytest.mark.parametrize("lengths", [[1], [7, 1, 15, 14, 2, 8], [3, 2001, 40]])
+@pytest.mark.parametrize("stickiness", [0, 30])
+def test_pinned_pieces_decode_as_whole_sequences(lengths, longest, stickiness):
+    chance, lengths = np.random.default_rng(longest), np.array(lengths)
+    initial, scores = chance.normal(size=N_STATES), chance.normal(size=(lengths.sum(), N_STATES))
+    transitions = stickiness * np.eye(N_STATES) + chance.normal(size=(N_STATES, N_STATES))
+    whole, pieces = Lockstep(lengths), Pieces(lengths, longest)
+    in_pieces = pieces.arrange(scores).T
+    pieces.pin(initial, transitions, in_pieces)
+    wanted = viterbi(whole, initial, transitions, whole.arrange(scores).T)[whole.places]
+    np.testing.assert_array_equal(viterbi(pieces, initial, transitions, in_pieces)[pieces.places], wanted)
+
+
 def test_the_optimizer_solves_least_squares():
     chance = np.random.default_rng(0)
     design, wanted = chance.normal(size=(50, 8)) * np.arange(1, 9), chance.normal(size=50)

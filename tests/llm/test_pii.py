@@ -65,6 +65,12 @@ def test_the_tagger_finds_held_out_examples(spark, tagger):
     assert len(found & true) >= 0.95 * max(len(true), len(found))
 
 
+def test_the_end_of_a_line_of_millions_of_words_is_tagged_like_its_start(tagger):
+    passage = "so it goes on " * 1250 + "mail jo [at] example [dot] org or ring (555) 010-4477 today "
+    found = [(span.kind, content) for _, span, content in tagger.spans(pa.array([passage * 800]))]
+    assert found == [("email", "jo [at] example [dot] org"), ("phone", "(555) 010-4477")] * 800
+
+
 def test_forms_beyond_the_patterns_are_masked_and_harmless_numbers_stay(spark, tagger):
     cases = {
         "Écris à zoé.b@exemple.fr, merci": "Écris à [EMAIL], merci",
