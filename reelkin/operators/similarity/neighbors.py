@@ -25,19 +25,23 @@ _HASHES_PER_LINEUP = 24
 
 
 def nearest_users(
-    sets: DataFrame, n: int = NEIGHBORS, lineups: int | None = LINEUPS, group_size: int = GROUP_SIZE, seed: int = SEED
+    sets: DataFrame, n: int = NEIGHBORS, lineups: int | None = None, group_size: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """Each user's ``n`` most similar peers, as ``user_id``, ``rank``, ``neighbor_id``, ``common_count``, ``jaccard``.
 
-    The users are lined up several times, each time sorted by another stretch of their MinHash signature, which tends
-    to put similar users side by side (Bawa, Condie and Ganesan 2005). A line is cut into even groups of at most
-    ``group_size``, and a user is compared with their groups. The work per user is thus the same at any size.
-    With ``lineups=None`` everybody is compared with everybody, which is exact and quadratic.
+    Everybody is compared with everybody, in tiles of bounded size. No peer is missed, and the work is quadratic: the
+    last of a user's best peers is often hardly closer than a stranger, so no MinHash key can single them out.
+
+    A caller who gives ``lineups`` or ``group_size`` asks for an estimate in linear time instead. The users are then
+    lined up several times, each time sorted by another stretch of their MinHash signature, which tends to put similar
+    users side by side (Bawa, Condie and Ganesan 2005). A line is cut into even groups of at most ``group_size``, and a
+    user is compared only with their groups. That misses peers, even close ones, and more so as the users multiply.
     """
     sets, report = materialize(searchable(sets)), tiles.neighbors_of_each(n)
-    if lineups is None:
+    if lineups is None and group_size is None:
         pairs = tiles.SizeBlocks(sets, threshold=0).compare(report)
     else:
+        lineups, group_size = lineups or LINEUPS, group_size or GROUP_SIZE
         n_groups, lineup = math.ceil(sets.count() / group_size) or 1, F.col("lineup")
         signed = materialize(signatures(sets, lineups * _HASHES_PER_LINEUP, seed))
         stretches = signed.withColumn("lineup", F.explode(F.sequence(F.lit(0), F.lit(lineups - 1)))).select(

@@ -232,6 +232,13 @@ def test_audiences_in_many_shards_add_up(spark):
     assert_same_rows(found, best_neighbors({movie: users for movie, users in audiences.items() if len(users) >= 20}, 3))
 
 
+def test_nearest_users_miss_no_peer_among_many_users(spark):
+    chance = random.Random(8)
+    sets = {user: set(chance.sample(range(90), chance.randint(20, 40))) for user in range(1100)}
+    sets |= {2000: set(), 2001: {500}, 2**40: sets[0]}
+    assert_same_rows(neighbors.nearest_users(as_frame(spark, sets)), best_neighbors(sets, 10))
+
+
 def test_nearest_users_in_small_groups_reach_the_wanted_quality(spark, keys_only):
     chance = random.Random(6)
     made = families(chance, 300, 30, [0, 1, 2, 3, 5, 8]) + families(chance, 1, 30, [0] * 900) + [set()]
