@@ -97,8 +97,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The length bucket, batch and slot of every sequence that the documents are cut into."""
-    return BucketPacker(load_tokenizer()).pack(read_corpus_table(spark, folder))
+    """The token ids, length bucket, batch and slot of every sequence that the documents are cut into."""
+    return BucketPacker(load_tokenizer()).pack(read_corpus_table(spark, folder), with_tokens=True)
 
 
 BENCHMARK_OVERLAP_SQL = r"""

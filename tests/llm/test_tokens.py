@@ -146,3 +146,11 @@ def test_the_queries_cover_the_sample_corpus(spark, small_folder, encode):
     packed = queries.packed_sequences(spark, small_folder).collect()
     assert sum(row.n_tokens for row in packed) == sum(lengths) + len(lengths)
     assert_well_batched(packed, BucketPacker.token_budget)
+
+
+def test_packed_sequences_hold_every_token_of_the_sample_corpus(spark, small_folder, tokenizer, encode):
+    rows, rebuilt = stored_rows(small_folder), defaultdict(list)
+    for sequence in queries.packed_sequences(spark, small_folder).orderBy("first_token").collect():
+        rebuilt[sequence.doc_id] += sequence.token_ids
+    encoded = encode(row["text"] for row in rows)
+    assert rebuilt == {row["doc_id"]: [*ids, tokenizer.end_id()] for row, ids in zip(rows, encoded)}
