@@ -1,4 +1,8 @@
-"""Language identification by words first, backing off to character n-grams (Jauhiainen and others 2016)."""
+"""Language identification by words first, backing off to character n-grams (Jauhiainen and others 2016).
+
+The model holds every word and n-gram of the training texts in distributed tables. The common ones also go to every
+task, and the others are looked up by a join.
+"""
 
 from __future__ import annotations
 
@@ -10,23 +14,29 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrays import places_in_runs, run_starts
-from reelkin.llm.documents import Columns, per_text, tally, whole_text
-from reelkin.llm.kernels.words import GOLDEN_RATIO, Words, flat_bytes, places_in
-from reelkin.sources.scratch import materialize
+from reelkin.functions.arrays import from_matrix, places_in_runs, run_starts, to_lists
+from reelkin.llm.documents import Columns, per_text, row_key, spare_name, tally, whole_text
+from reelkin.llm.kernels.words import GOLDEN_RATIO, Words, flat_bytes, places_in, run_sums
+from reelkin.operators.skew import never_broadcast, salted_join
+from reelkin.sources.scratch import distill, materialize
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-MIN_FREQUENCY = 2e-6
 
-# A longer run of letters is no word of any language, and is scored by its n-grams.
-_LONGEST_WORD = 48
+# The least share of a language's words, or n-grams of one length, that sends a feature to every task. No more than the
+# inverse of a share can reach it.
+BROADCAST_FREQUENCY = 2e-6
+
+_LONGEST_BROADCAST_WORD = 48
 # A feature that a language lacks counts as this many times rarer than the rarest that it may have.
 _ABSENCE_PENALTY = 10
+# Every language has features this rare, even if its training texts are too few to show them.
+_RARE_FREQUENCY = 2e-6
 _WHOLE_WORD = 0
+_GRAM_KEY = ["length", "gram"]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -67,16 +77,25 @@ def _gram_counts(words: DataFrame, longest: int) -> DataFrame:
     return tally(words.withColumnRenamed("word", "text"), count, "length int, gram bigint", per="lang")
 
 
-def _frequent(counts: DataFrame, min_frequency: float) -> DataFrame:
-    """The stored counts that make up at least this share of their ``lang`` and ``length``.
+def _scored(counts: DataFrame, min_frequency: float) -> DataFrame:
+    """The stored counts as a ``frequency`` within their ``lang`` and ``length``, from ``min_frequency`` on.
 
     Each gets a ``score``: its log10 frequency, counted from that of a feature which the language lacks.
     """
-    totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
+    totals = materialize(counts.groupBy("lang", "length").agg(F.sum("n").alias("total")))
+    rarest = F.lit(min_frequency) if min_frequency else F.least(1 / F.max("total"), F.lit(_RARE_FREQUENCY))
+    totals = totals.join(totals.groupBy("length").agg(rarest.alias("rarest")), "length")
     frequency = F.col("n") / F.col("total")
+    score = F.log10(frequency * _ABSENCE_PENALTY / F.col("rarest")).cast("float")
     # The broadcast has a row per language and n-gram length.
-    frequent = counts.join(F.broadcast(totals), ["lang", "length"]).where(frequency >= min_frequency)
-    return frequent.withColumn("score", F.log10(frequency * _ABSENCE_PENALTY / min_frequency)).drop("n", "total")
+    known = counts.join(F.broadcast(counts.sparkSession.createDataFrame(totals.toArrow())), ["lang", "length"])
+    scored = known.where(frequency >= min_frequency).withColumns({"frequency": frequency, "score": score})
+    return scored.drop("n", "total", "rarest")
+
+
+def _in_all_languages(scored: DataFrame, key: list[str], is_common: Column) -> pa.Table:
+    """All rows of the features that are common in any language, however rare they are in the others."""
+    return scored.join(F.broadcast(scored.where(is_common).select(key)), key, "left_semi").drop("frequency").toArrow()
 
 
 class _Frequencies(NamedTuple):
@@ -96,15 +115,62 @@ class _Frequencies(NamedTuple):
         narrow = (values.astype(np.int32) for values in (run_starts(n_entries), n_entries, of_entries))
         return cls(pd.Index(features, dtype=features.dtype), *narrow, rows["score"].to_numpy().astype(np.float32))
 
-    def add_means(self, scores: np.ndarray, places: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Give each word, a column of ``scores``, the mean over its known features. Tells which words have none."""
+    def add_scores(self, sums: np.ndarray, places: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Add to each word, a column of ``sums``, the scores of its known features. Tells how many each word has."""
         places, words = places[places >= 0], words[places >= 0]
-        n_known, n_entries = np.bincount(words, minlength=scores.shape[1]), self.n_entries[places]
+        n_entries = self.n_entries[places]
         entries = np.repeat(self.starts[places], n_entries) + places_in_runs(n_entries)
-        words = np.repeat(words, n_entries)
-        cells = np.ravel_multi_index((self.languages[entries], words), scores.shape)
-        np.add.at(scores.ravel(), cells, self.scores[entries] / n_known[words])
-        return n_known == 0
+        cells = np.ravel_multi_index((self.languages[entries], np.repeat(words, n_entries)), sums.shape)
+        np.add.at(sums.ravel(), cells, self.scores[entries].astype(float))
+        return np.bincount(words, minlength=sums.shape[1])
+
+
+class _CommonFeatures(NamedTuple):
+    """The part of a model that goes to every task. It gives ``sums`` per language, and lists the rest as ``rare``."""
+
+    n_languages: int
+    words: _Frequencies
+    grams: list[_Frequencies]
+
+    def word_sums(self) -> dict[str, Column]:
+        """Over the words of ``text``."""
+        return per_text(self._sum_words, "sums array<double>, n_words bigint, has_letter boolean, rare array<string>")
+
+    def gram_sums(self) -> dict[str, Column]:
+        """Over the ``n_known`` common n-grams of the word in ``text``, at the greatest ``length`` that has any.
+
+        Shorter n-grams cannot count, so they are not listed.
+        """
+        schema = "sums array<double>, length int, n_known bigint, rare array<struct<length: int, gram: bigint>>"
+        return per_text(self._sum_grams, schema)
+
+    def _sum_words(self, texts: pa.Array) -> Columns:
+        words = Words.of_letters(texts)
+        (numbers, distinct), owners = words.numbered(), words.owners()
+        scores, places = np.zeros((self.n_languages, len(distinct))), places_in(self.words.features, distinct)
+        is_rare = (self.words.add_scores(scores, places, np.arange(len(distinct))) == 0)[numbers]
+        sums = np.array([np.bincount(owners, row[numbers], len(texts)) for row in scores], float)
+        return {
+            "sums": from_matrix(sums.T),
+            "n_words": words.counts,
+            "has_letter": pc.match_substring_regex(texts, r"\p{L}"),
+            "rare": to_lists(distinct.take(numbers[is_rare]).cast(pa.string()), run_sums(is_rare, words.counts)),
+        }
+
+    def _sum_grams(self, words: pa.Array) -> Columns:
+        sums, n_known = np.zeros((self.n_languages, len(words))), np.zeros(len(words), np.int64)
+        reached, missing = np.zeros(len(words), np.int32), []
+        for length, (hashes, owners) in reversed(list(enumerate(_character_grams(words, len(self.grams)), 1))):
+            table, is_open = self.grams[length - 1], n_known == 0
+            hashes, owners = hashes[is_open[owners]], owners[is_open[owners]]
+            places = table.features.get_indexer(hashes)
+            reached[is_open] = length
+            n_known += table.add_scores(sums, places, owners)
+            missing.append([values[places < 0] for values in (owners, reached[owners], hashes)])
+        owners, *key = map(np.concatenate, zip(*missing))
+        by_word = pa.StructArray.from_arrays(key, _GRAM_KEY).take(np.argsort(owners, kind="stable"))
+        rare = to_lists(by_word, np.bincount(owners, minlength=len(words)))
+        return {"sums": from_matrix(sums.T), "length": reached, "n_known": n_known, "rare": rare}
 
 
 @dataclass(frozen=True)
@@ -115,55 +181,86 @@ class LanguageIdentifier:
     """
 
     languages: list[str]
-    words: _Frequencies
-    grams: list[_Frequencies]
+    words: DataFrame
+    grams: DataFrame
+    common: _CommonFeatures
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, longest_gram: int = LONGEST_GRAM, min_frequency: float = MIN_FREQUENCY
+        cls,
+        docs: DataFrame,
+        longest_gram: int = LONGEST_GRAM,
+        min_frequency: float = 0.0,
+        broadcast_frequency: float = BROADCAST_FREQUENCY,
     ) -> LanguageIdentifier:
         """Count over all ``docs`` with a non-null ``lang``.
 
-        A language knows the words and n-grams that have at least ``min_frequency`` in it. So at any corpus size, it has
-        at most 1 / ``min_frequency`` of each kind, and the model can go to every task.
+        A language knows all its words and n-grams, unless the caller prunes those below a ``min_frequency``.
+        ``broadcast_frequency`` changes the plan, and no score.
         """
-        if longest_gram < 1 or not 0 < min_frequency < 1:
-            raise ValueError("N-grams have at least one character, and the least frequency lies between 0 and 1")
-        counts = materialize(word_counts(docs))
-        known_words = _frequent(counts.withColumn("length", F.lit(_WHOLE_WORD)), min_frequency)
-        words = known_words.where(F.length("word") <= _LONGEST_WORD).toArrow()
-        grams = _frequent(materialize(_gram_counts(counts, longest_gram)), min_frequency).toArrow()
-        languages = sorted(pc.unique(grams["lang"]).to_pylist()) or [UNDETERMINED]
-        by_length = [grams.filter(pc.equal(grams["length"], length)) for length in range(1, longest_gram + 1)]
+        if longest_gram < 1 or not 0 <= min_frequency < 1 or not 0 < broadcast_frequency <= 1:
+            raise ValueError("N-grams have at least one character, and frequencies lie between 0 and 1")
+        counts = distill(docs.sparkSession, lambda: word_counts(docs))
+        languages = sorted(lang for (lang,) in counts.select("lang").distinct().collect()) or [UNDETERMINED]
+        words = _scored(counts.withColumn("length", F.lit(_WHOLE_WORD)), min_frequency)
+        grams = _scored(materialize(_gram_counts(counts, longest_gram)), min_frequency)
+
+        is_common = F.col("frequency") >= broadcast_frequency
+        common_words = _in_all_languages(words, ["word"], is_common & (F.length("word") <= _LONGEST_BROADCAST_WORD))
+        common_grams = _in_all_languages(grams, _GRAM_KEY, is_common)
+        by_length = [common_grams.filter(pc.equal(common_grams["length"], n)) for n in range(1, longest_gram + 1)]
         gram_tables = [_Frequencies.of(rows, "gram", languages) for rows in by_length]
-        return cls(languages, _Frequencies.of(words, "word", languages), gram_tables)
+        common = _CommonFeatures(len(languages), _Frequencies.of(common_words, "word", languages), gram_tables)
+        return cls(languages, words.drop("length", "frequency"), grams.drop("frequency"), common)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the language with the highest sum over the text's words, and its ``score`` from 0 to 1.
 
         The score is the language's softmax share of the sums, damped by the root of the word count since words are
         not independent. A tie goes to the first language by name. A text without a letter is ``und`` with score 0, and
-        so is every text if nothing was learned.
+        so is every text if nothing was learned. Results find their rows again by ``doc_id`` and ``text``.
         """
-        return docs.withColumns(per_text(self._predict, "lang_pred string, score double"))
-
-    def _predict(self, texts: pa.Array) -> Columns:
-        words = Words.of_letters(texts)
-        (numbers, distinct), owners = words.numbered(), words.owners()
-        sums = np.array([np.bincount(owners, row[numbers], len(texts)) for row in self._word_scores(distinct)], float)
-        odds = 10 ** ((sums - sums.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        predicted = np.where(has_letter, np.array(self.languages, object)[sums.argmax(axis=0)], UNDETERMINED)
-        return {"lang_pred": predicted, "score": np.where(predicted == UNDETERMINED, 0, 1 / odds.sum(axis=0))}
-
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        """A row per language. A word that has no known n-gram either favors none."""
-        scores = np.zeros((len(self.languages), len(words)))
-        is_open = self.words.add_means(scores, places_in(self.words.features, words), np.arange(len(words)))
-        unknown = np.flatnonzero(is_open)
-        grams = _character_grams(words.take(unknown), len(self.grams))
-        for table, (hashes, owners) in reversed(list(zip(self.grams, grams))):
-            is_needed = is_open[unknown[owners]]
-            places = table.features.get_indexer(hashes[is_needed])
-            is_open &= table.add_means(scores, places, unknown[owners[is_needed]])
-        return scores
+        key, found = spare_name(docs, "key"), spare_name(docs, "found")
+        verdicts = distill(docs.sparkSession, lambda: self._verdicts(docs)).select(F.struct("*").alias(found))
+        # With the key as a column, the texts are shuffled only if the caller keeps them.
+        keyed = docs.withColumn(key, row_key())
+        joined = keyed.join(never_broadcast(verdicts), F.col(key) == F.col(found)["key"], "left")
+        return joined.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(key, found)
+
+    def _verdicts(self, docs: DataFrame) -> DataFrame:
+        texts = _stored(docs.select(row_key().alias("key"), "text"), self.common.word_sums(), "row")
+        joined = salted_join(texts.select("row", F.explode("rare").alias("word")), self.words, ["word"], "left")
+        is_unknown = F.col("lang").isNull()
+        rare = materialize(joined.select("row", "lang", "score", F.when(is_unknown, F.col("word")).alias("text")))
+        known = rare.where(~is_unknown).select("row", self._in_own_language())
+        parts = texts.select("row", "sums").union(known).union(self._backoff(rare.where(is_unknown)))
+        summed = texts.drop("sums").join(never_broadcast(parts.groupBy("row").agg(self._summed())), "row")
+
+        best, damping = F.array_max("sums"), F.sqrt(F.greatest("n_words", F.lit(1)))
+        odds = F.aggregate("sums", F.lit(0.0), lambda total, one: total + F.pow(10, (one - best) / damping))
+        winner = F.element_at(F.lit(self.languages), F.array_position("sums", best).cast("int"))
+        predicted = F.when(F.col("has_letter"), winner).otherwise(UNDETERMINED)
+        score = F.when(predicted == UNDETERMINED, 0.0).otherwise(1 / odds)
+        return summed.select("key", predicted.alias("lang_pred"), score.alias("score")).dropDuplicates(["key"])
+
+    def _backoff(self, unknown: DataFrame) -> DataFrame:
+        """For each use of an unknown word, given as ``row`` and ``text``, what it adds to the ``sums`` of its row."""
+        uses = _stored(unknown.select("row", "text"), self.common.gram_sums(), "use")
+        grams = self.grams.select(*_GRAM_KEY, self._in_own_language()).groupBy(_GRAM_KEY).agg(self._summed())
+        rare = salted_join(uses.select("row", "use", F.inline("rare")), grams, _GRAM_KEY).drop("gram")
+        known = uses.where(F.col("n_known") > 0).drop("rare").unionByName(rare.withColumn("n_known", F.lit(1)))
+        by_length = known.groupBy("row", "use", "length").agg(self._summed(), F.sum("n_known").alias("n_known"))
+        means = F.transform("sums", lambda one: one / F.col("n_known"))
+        return by_length.groupBy("row", "use").agg(F.max_by(means, "length").alias("sums")).drop("use")
+
+    def _in_own_language(self) -> Column:
+        scores = [F.when(F.col("lang") == lang, F.col("score")).otherwise(0.0) for lang in self.languages]
+        return F.array(scores).alias("sums")
+
+    def _summed(self) -> Column:
+        return F.array([F.sum(F.col("sums")[place]) for place in range(len(self.languages))]).alias("sums")
+
+
+def _stored(rows: DataFrame, measures: dict[str, Column], number: str) -> DataFrame:
+    """Replace ``text`` by its measures and a row number, which is stored so that a retried task cannot change it."""
+    return materialize(rows.withColumns(measures).drop("text").withColumn(number, F.monotonically_increasing_id()))

@@ -25,7 +25,7 @@ def features(word):
     return [[word], *([padded[at : at + n] for at in range(len(padded) - n + 1)] for n in (4, 3, 2, 1))]
 
 
-def plain_prediction(text):
+def plain_prediction(text, least=MIN_FREQUENCY):
     counts = defaultdict(Counter)
     for _, known_text, lang in TRAINING:
         for word in regex.findall(r"\p{L}+", known_text):
@@ -34,12 +34,12 @@ def plain_prediction(text):
 
     def frequencies(level, feature):
         shares = np.array([counts[level, lang][feature] / counts[level, lang].total() for lang in LANGUAGES])
-        return np.where(shares >= MIN_FREQUENCY, shares, MIN_FREQUENCY / 10)
+        return np.where(shares >= least, shares, least / 10)
 
     words, sums = regex.findall(r"\p{L}+", text.lower()), np.zeros(len(LANGUAGES))
     for word in words:
         for level, found in enumerate(features(word)):
-            if known := [f for f in (frequencies(level, feature) for feature in found) if f.max() >= MIN_FREQUENCY]:
+            if known := [f for f in (frequencies(level, feature) for feature in found) if f.max() >= least]:
                 sums += np.log10(known).mean(axis=0)
                 break
     return LANGUAGES[sums.argmax()], 1 / sum(10 ** ((sums - sums.max()) / math.sqrt(len(words))))
@@ -58,6 +58,25 @@ def test_known_words_and_each_level_of_backoff_score_as_defined(spark, model):
         assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-5))
 
 
+def test_words_and_grams_seen_once_in_a_large_corpus_still_count(spark):
+    # Made-up languages. The first has only a single use of each word that tells it from the second.
+    training = [(1, "the " * 600_000 + "zuzu жж " + "zu" * 30, "en"), (2, "zu " * 10 + "zuzuzu", "de")]
+    predicted = LanguageIdentifier.fit(documents(spark, training)).predict(documents(spark, ["zuzu", "ж", "zu" * 30]))
+    assert [row.lang_pred for row in predicted.collect()] == ["en"] * 3
+
+
+@pytest.mark.parametrize("broadcast_frequency", [1e-9, 4e-3, 1])
+def test_joined_and_broadcast_features_score_alike(spark, broadcast_frequency):
+    texts = ["th", "Th, SCH—ung!", "keitkeitkeitkeit", "xßx xßx", "тс", "漢字", "q7w e", "thschст erber", "inein"]
+    texts += [" ".join(prose(random.Random(seed), 3, lang) for lang in LANGUAGES) for seed in range(12)]
+    model = LanguageIdentifier.fit(documents(spark, TRAINING), broadcast_frequency=broadcast_frequency)
+    predicted = model.predict(documents(spark, texts)).collect()
+    assert len(predicted) == len(texts)
+    for row in predicted:
+        lang, score = plain_prediction(row.text, least=2e-6)
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-5))
+
+
 def test_odd_rows_get_a_language_exactly_if_they_have_a_letter(spark, model):
     predicted = model.predict(awkward_documents(spark, odd_rows())).collect()
     assert_same_rows([row[:3] for row in predicted], odd_rows())
