@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from contextlib import contextmanager
 from itertools import combinations
 
@@ -68,6 +69,22 @@ def rows_scanned(rows):
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+@contextmanager
+def stages_run(spark):
+    """Yields a list that holds, after the block, Spark's figures for each stage that the block ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
+    known = [store.lastStageAttempt(stage) for stage in ids if status.getStageInfo(stage)]
+    stages += [stage for stage in known if stage.numCompleteTasks()]
+
+
 def stored_sets(folder, min_ratings):
     rows = database(folder).sql(
         "SELECT user_id, list_distinct(list(movie_id)) FROM ratings WHERE user_id IS NOT NULL "

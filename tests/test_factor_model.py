@@ -29,7 +29,7 @@ from tests.planted import (
     ranking_scores,
     vectors_of,
 )
-from tests.support import assert_same_rows, session_settings, table
+from tests.support import assert_same_rows, session_settings, stages_run, table
 
 SMALL = AlsSettings(rank=4, reg=0.05, max_iter=6)
 ROWS = planted_ratings() + [(BIG, 99, 5.0, 0)]
@@ -83,6 +83,47 @@ def test_cutting_hot_users_and_movies_into_parts_changes_nothing(spark, ratings,
         assert_same_vectors(vectors_of(in_parts.users), vectors_of(in_one.users))
 
 
+@pytest.mark.parametrize(
+    "alpha, limits",
+    [
+        (None, {"rowsPerTask": 20}),
+        (1.0, {"rowsPerTask": 20}),
+        (None, {"rowsPerTask": 200, "broadcastBytes": 0}),
+        (1.0, {"rowsPerTask": 200, "broadcastBytes": 0}),
+    ],
+)
+def test_both_plans_give_the_same_vectors_with_cut_ids(spark, ratings, alpha, limits, monkeypatch):
+    monkeypatch.setattr(blocks, "_PARTS_PER_SUM", 8)
+    points = [replace(SMALL, max_iter=1), replace(SMALL, rank=2, reg=0.3, max_iter=1)]
+    whole = Trainer(ratings, alpha).fit_all(points)
+    with session_settings(spark, {f"spark.reelkin.{name}": value for name, value in limits.items()}):
+        trainer = Trainer(ratings, alpha)
+        cut = trainer.fit_all(points)
+    assert all(layout.n_cut_ids for layout in trainer._layouts.values())
+    for in_parts, in_one in zip(cut, whole):
+        assert_same_vectors(vectors_of(in_parts.users), vectors_of(in_one.users))
+
+
+def test_users_too_many_to_broadcast_meet_broadcast_movies_one_trial_at_a_time(spark):
+    ratings = table(spark, "ratings", planted_ratings(n_users=300))
+    points = [replace(SMALL, max_iter=2), replace(SMALL, rank=2, max_iter=1)]
+    with session_settings(spark, {"spark.reelkin.broadcastBytes": 800}):
+        trainer = Trainer(ratings)
+        mixed = trainer.fit_all(points)
+    assert [layout.by_broadcast for layout in trainer._layouts.values()] == [True, False]
+    for apart, together in zip(mixed, Trainer(ratings).fit_all(points)):
+        assert_same_vectors(vectors_of(apart.users), vectors_of(together.users))
+
+
+def test_more_iterations_and_trials_shuffle_no_more_rows(spark, ratings):
+    def shuffled(points):
+        with stages_run(spark) as stages:
+            Trainer(ratings).fit_all(points)
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert shuffled(Grid((2, 4), (0.05,), (3,)).points()) == shuffled([replace(SMALL, max_iter=1)]) > 0
+
+
 def test_one_shipped_user_vector_serves_many_cut_movies(spark):
     drawn = spark.range(200_000).selectExpr("id div 10 AS user_id", "pmod(hash(id), 50) AS movie_id", "3.0d AS rating")
     cells = materialize(rating_cells(drawn))
