@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
@@ -196,3 +197,16 @@ def test_all_lists_follow_new_users_new_movies_and_deletes(spark, deliver, home)
     _, movies = assert_fresh(current, [BIG])
     of_movie = [(0, user, rating) for (user, movie), rating in current.items() if movie == 0]
     assert_same_vectors({0: movies[0]}, best_vectors(of_movie, users, settings.reg))
+
+
+def test_the_model_stream_keeps_no_shuffled_copy_of_the_ratings(spark, home):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    ratings = spark.range(50_000).selectExpr(
+        "id div 500 AS user_id", "id % 500 AS movie_id", "3.0d AS rating", "xxhash64(id) AS ts"
+    )
+    before = shuffle_files()
+    ModelRefresh(spark, home, ratings, AlsSettings(rank=2, max_iter=1), 4)
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 8 * 50_000
