@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ class PairComparison:
         members = self._pairs.select(F.explode(F.array(*PAIR)).alias("user_id")).distinct()
         rated = ratings.where(all_present("user_id", "movie_id")).select("user_id", "movie_id", "rating")
         self._ratings = lookup(rated, members, "user_id", "left_semi", table_rows=2 * self._n_pairs)
+        self._limits, self._all_ratings = Limits.of(ratings.sparkSession), ratings
+
+    @cached_property
+    def _n_tasks(self) -> int:
+        """Spark sizes tasks by their compressed bytes, which lets millions of narrow rows into one hash table."""
+        return self._limits.tasks_for(self._all_ratings.count())
 
     def _with_both(self, per_user: DataFrame, name: str, how: str, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
         """The pairs with the column ``name`` of each of their users, as ``name_1`` and ``name_2``."""
@@ -136,7 +143,9 @@ class PairComparison:
         union. Histories that fit in the sketch give the exact value.
         """
         hashes = F.slice(F.sort_array(F.collect_list(F.xxhash64(F.lit(seed), "movie_id"))), 1, sketch_size)
-        sketches = materialize(self._ratings.drop("rating").distinct().groupBy("user_id").agg(hashes.alias("sketch")))
+        seen = self._ratings.drop("rating").repartition(self._n_tasks, "user_id", "movie_id").distinct()
+        by_user = seen.repartition(self._n_tasks, "user_id").groupBy("user_id")
+        sketches = materialize(by_user.agg(hashes.alias("sketch")))
         ends = [F.get(f"sketch_{side}", sketch_size - 1) for side in (1, 2)]
         both = self._with_both(sketches, "sketch", "inner", row_bytes=8 * sketch_size)
         both = both.withColumn("end", F.least(*ends, F.lit(2**63 - 1)))
