@@ -86,9 +86,11 @@ class PairComparison:
         huge history therefore costs little, however many pairs they are in.
         """
         mean_rating = F.avg(F.when(is_finite("rating"), F.col("rating")))
-        cells = materialize(self._ratings.groupBy("user_id", "movie_id").agg(mean_rating.alias("rating")))
+        by_cell = self._ratings.repartition(self._n_tasks, "user_id", "movie_id").groupBy("user_id", "movie_id")
+        cells = materialize(by_cell.agg(mean_rating.alias("rating")))
         sizes = cells.groupBy("user_id").agg(F.count("*").alias("n_movies"))
-        sized = self._with_both(sizes, "n_movies", "left").fillna(0).select(*PAIR, "n_movies_1", "n_movies_2")
+        sized = self._with_both(sizes, "n_movies", "left").fillna(0)
+        sized = materialize(sized.select(*PAIR, "n_movies_1", "n_movies_2"))
 
         first_is_shorter = F.col("n_movies_1") <= F.col("n_movies_2")
         walks = sized.select(
@@ -96,16 +98,19 @@ class PairComparison:
             F.when(first_is_shorter, F.col("user_2")).otherwise(F.col("user_1")).alias("partner"),
             F.least("n_movies_1", "n_movies_2").alias("steps"),
         )
-        if fits_broadcast(walks, self._n_pairs):
+        per_partner = walks.groupBy("partner").agg(F.count("*").alias("n_pairs"), F.sum("steps").alias("steps"))
+        most_pairs, n_steps = per_partner.agg(F.max("n_pairs"), F.sum("steps")).fillna(0).first()
+        n_tasks = self._limits.tasks_for(n_steps + cells.count())
+        if n_tasks == self._limits.cores and fits_broadcast(walks, self._n_pairs):
             steps = cells.join(F.broadcast(walks), "user_id")
         else:
-            steps = salted_join(walks, cells, ["user_id"], weight=F.col("steps"))
-        # A partner's movie is looked up at most once per pair, so only a long pair list can make it a hot key.
-        partners = cells.toDF("partner", "movie_id", "partner_rating")
-        if self._n_pairs > Limits.of(cells.sparkSession).rows_per_task:
-            both = salted_join(materialize(steps), partners, ["partner", "movie_id"])
+            steps = salted_join(walks, cells, ["user_id"], weight=F.col("steps"), n_tasks=n_tasks)
+        # A partner's movie is looked up at most once per pair, so only very many pairs can make it a hot key.
+        key, partners = ["partner", "movie_id"], cells.toDF("partner", "movie_id", "partner_rating")
+        if most_pairs > self._limits.rows_per_task:
+            both = salted_join(materialize(steps), partners, key, n_tasks=n_tasks)
         else:
-            both = steps.join(never_broadcast(partners), ["partner", "movie_id"])
+            both = steps.repartition(n_tasks, *key).join(never_broadcast(partners.repartition(n_tasks, *key)), key)
 
         in_order = F.col("user_id") < F.col("partner")
         return sized, both.select(

@@ -10,7 +10,7 @@ from tests.support import session_settings, stages_run
 ROWS_PER_TASK = 2000
 
 
-@pytest.mark.parametrize("measure", [PairComparison.jaccard_estimates])
+@pytest.mark.parametrize("measure", [PairComparison.jaccard_estimates, PairComparison.co_ratings])
 def test_no_stage_gives_its_tasks_more_rows_than_the_limit(spark, measure):
     ratings = spark.range(30_000).selectExpr("id div 100 AS user_id", "id % 100 AS movie_id", "3.0d AS rating")
     pairs = spark.range(299).selectExpr("id AS user_1", "id + 1 AS user_2")
