@@ -27,3 +27,14 @@ def test_a_set_is_copied_once_per_bundle_and_not_once_per_block(spark, monkeypat
     with stages_run(spark) as stages:
         assert_same_rows(by_size.compare(tiles.pairs_from(0.7)), [p for p in overlapping_pairs(sets) if p[3] >= 0.7])
     assert sum(stage.shuffleWriteRecords() for stage in stages) <= 4 * len(sets)
+
+
+def test_large_sets_are_expanded_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(tiles, "_ELEMENTS_AT_ONCE", 30_000)
+    sets = {user: set(range(user, 9000 + 2 * user)) for user in range(11)}
+    elements = compress_sets(pa.array(map(list, sets.values())))
+    key = dict.fromkeys(["bucket", "left_block", "right_block"], [0] * len(sets))
+    bundle = pa.table({**key, "id": list(sets), "size": list(map(len, sets.values())), "elements": elements})
+    made = list(tiles._tiles_by_size(bundle, bundle, 0, 1024))
+    assert max(sizes.sum() for tile in made for sizes in (tile.left_sizes, tile.right_sizes)) < 40_000
+    assert_same_rows(pa.concat_tables(map(tiles.pairs_from(0).rows, made)).to_pylist(), overlapping_pairs(sets))
