@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,15 +15,18 @@ from reelkin.operators.pairs import PairComparison
 from reelkin.operators.similarity.neighbors import similar_movies
 from reelkin.operators.similarity.search import similarity_join
 from reelkin.operators.similarity.sets import FINGERPRINT
-from reelkin.operators.skew import NARROW_ROW_BYTES, lookup, never_broadcast, salted_join
+from reelkin.operators.skew import NARROW_ROW_BYTES, fits_broadcast, lookup, never_broadcast, salted_join
 from reelkin.operators.splits import held_out, held_out_names, rows_of, usable
 from reelkin.operators.top import top_per_group
 from reelkin.settings import TOP_N, Limits
 from reelkin.sources.schemas import RATING_COLUMNS
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import distill, materialize
 
 TWIN_DISTANCE = 0.5
 
+# A neighbor's number and its similarity.
+_NEIGHBOR_BYTES = 12
+
 
 def predict_from_twins(labeled: DataFrame, max_distance: float = TWIN_DISTANCE) -> DataFrame:
     """The usable held-out rows of a split, with ``n_twins`` who rated the movie in train, and a ``prediction``.
@@ -91,15 +99,73 @@ def recommend_by_audience(train: DataFrame, n: int = TOP_N, n_neighbors: int = T
     (Deshpande and Karypis 2004). Scores that agree to nine decimals tie, and ties go to the lower id.
     """
     seen = materialize(train.select("user_id", "movie_id").dropna().distinct())
+    neighbors = distill(train.sparkSession, lambda: similar_movies(seen, 1, n_neighbors))
+    n_movies = neighbors.where(F.col("rank") == 1).count()
+    if fits_broadcast(neighbors, n_movies, NARROW_ROW_BYTES + _NEIGHBOR_BYTES * n_neighbors):
+        return _lists_by_broadcast(seen, neighbors, n, n_neighbors)
+    return _lists_by_join(seen, neighbors, n, n_neighbors)
+
+
+def _lists_by_broadcast(seen: DataFrame, neighbors: DataFrame, n: int, n_neighbors: int) -> DataFrame:
+    """Sum each user's gifts where their history lies, without a row for every gift."""
+    spark, table = seen.sparkSession, neighbors.select("movie_id", "rank", "neighbor_id", "jaccard").toArrow()
+    ids, rows = np.unique(table["movie_id"].to_numpy(), return_inverse=True)
+    takers, gifts = np.zeros((len(ids), n_neighbors), np.int32), np.zeros((len(ids), n_neighbors))
+    places = rows, table["rank"].to_numpy() - 1
+    takers[places], gifts[places] = np.searchsorted(ids, table["neighbor_id"].to_numpy()), table["jaccard"].to_numpy()
+    shared = spark.sparkContext.broadcast((ids, takers, gifts))
+    (_, user_type), (_, movie_type) = seen.dtypes
+    columns = {"user_id": user_type, "rank": "int", "movie_id": movie_type, "score": "double", "because_of": movie_type}
+
+    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, takers, gifts = shared.value
+        row_of = pd.Index(ids)
+        for batch in batches:
+            lists = []
+            for user, history in zip(batch["user_id"].to_numpy(), batch["movies"]):
+                own = row_of.get_indexer(history.values.to_numpy())
+                own = np.sort(own[own >= 0])
+                movies, scores, reasons = _best_candidates(own, takers[own], gifts[own], n)
+                ranks = np.arange(1, len(movies) + 1, dtype=np.int32)
+                lists.append((np.full(len(movies), user), ranks, ids[movies], scores, ids[reasons]))
+            yield pa.record_batch([np.concatenate(column) for column in zip(*lists)], names=list(columns))
+
+    by_user = seen.repartition(Limits.of(spark).tasks_for(seen.count()), "user_id")
+    histories = by_user.groupBy("user_id").agg(F.collect_list("movie_id").alias("movies"))
+    return histories.mapInArrow(recommend, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+
+
+def _best_candidates(
+    own: np.ndarray, takers: np.ndarray, gifts: np.ndarray, n: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One user's movies, scores and reasons. Their movie ``own[i]``, ascending, gives ``gifts[i]`` to ``takers[i]``."""
+    if not len(own):
+        return own, np.empty(0), own
+    numbers, candidates = pd.factorize(takers.ravel())
+    scores = np.bincount(numbers, gifts.ravel())
+    rounded, best = np.rint(scores * 1e9), np.flatnonzero((scores > 0) & ~np.isin(candidates, own))
+    if len(best) > n > 0:
+        best = best[rounded[best] >= np.partition(rounded[best], -n)[-n]]
+    best = best[np.lexsort((candidates[best], -rounded[best]))[:n]]
+
+    column_of = np.full(len(candidates), len(best))
+    column_of[best] = np.arange(len(best))
+    given = np.zeros((len(own), len(best) + 1))
+    np.put_along_axis(given, column_of[numbers].reshape(gifts.shape), gifts, axis=1)
+    return candidates[best], scores[best], own[given[:, :-1].argmax(axis=0)]
+
+
+def _lists_by_join(seen: DataFrame, neighbors: DataFrame, n: int, n_neighbors: int) -> DataFrame:
+    """The same lists for a catalog whose neighbors are too many to broadcast."""
     # A candidate's givers are numbered from the strongest, so that a plain minimum finds its reason. Each movie also
     # gives to itself as number 0, which marks the candidates that the user has seen.
     strongest_first = Window.partitionBy("neighbor_id").orderBy(F.desc("jaccard"), "movie_id")
-    gifts = materialize(similar_movies(seen, 1, n_neighbors).withColumn("giver", F.row_number().over(strongest_first)))
+    gifts = materialize(neighbors.withColumn("giver", F.row_number().over(strongest_first)))
     gift = F.struct("neighbor_id", "giver", "jaccard")
     by_movie = materialize(gifts.groupBy("movie_id").agg(F.collect_list(gift).alias("gifts")))
     to_itself = F.struct(F.col("movie_id").alias("neighbor_id"), F.lit(0).alias("giver"), F.lit(0.0).alias("jaccard"))
 
-    by_user = seen.repartition(Limits.of(train.sparkSession).tasks_for(seen.count() * n_neighbors // 10), "user_id")
+    by_user = seen.repartition(Limits.of(seen.sparkSession).tasks_for(seen.count() * n_neighbors // 10), "user_id")
     scored = (
         lookup(by_user, by_movie, "movie_id", row_bytes=NARROW_ROW_BYTES + 32 * n_neighbors)
         .select("user_id", F.inline(F.array_append("gifts", to_itself)))

@@ -6,11 +6,11 @@ import random
 
 import pytest
 
-from reelkin.operators.neighborhoods import twin_prediction_errors
+from reelkin.operators.neighborhoods import recommend_by_audience, twin_prediction_errors
 from reelkin.plans import neighborhoods
 from reelkin.sources.tables import small_table
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_rows, database
+from tests.support import assert_same_rows, database, session_settings, table
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,14 @@ def test_neighbor_lists_match_their_sql_and_are_scored(spark, folder, caplog):
     expected = database(folder).sql(neighborhoods.MOVIE_NEIGHBOR_RECOMMENDATIONS_SQL).fetchall()
     assert_same_rows(neighborhoods.movie_neighbor_recommendations(spark, folder), expected)
     assert expected and "ndcg_at_k" in caplog.text
+
+
+def test_neighbor_lists_need_no_row_per_gift_and_equal_those_of_the_join(spark):
+    chance = random.Random(4)
+    rows = [(user, movie, 3.0, 0) for user in range(40) for movie in chance.sample(range(-5, 25), chance.randint(1, 9))]
+    rows += [(50, 99, 3.0, 0), *((51, movie, 3.0, 0) for movie in range(-5, 25))]
+    lists = recommend_by_audience(table(spark, "ratings", rows), n=5, n_neighbors=4)
+    assert "Generate" not in lists._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in lists._jdf.queryExecution().optimizedPlan().toString()
+    with session_settings(spark, {"spark.reelkin.broadcastBytes": 0}):
+        assert_same_rows(lists, recommend_by_audience(table(spark, "ratings", rows), n=5, n_neighbors=4))
