@@ -40,7 +40,8 @@ def losing_executors(spark, group):
         return sum(info.currentAttemptId for info in map(status.getStageInfo, stages) if info)
 
     def lose():
-        while not done.wait(0.3) and retries() < ENOUGH_RETRIES:
+        # Only a loss in the middle of a stage makes it run again, and short stages slip between rare losses.
+        while not done.wait(0.3 if retries() else 0.03) and retries() < ENOUGH_RETRIES:
             scheduler.workerRemoved("worker", blocks.blockManagerId().host(), "lost on purpose")
             for cached in list(context._jsc.getPersistentRDDs().keys()):
                 blocks.master().removeRdd(cached, False)
