@@ -72,13 +72,26 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_lengths: Sequence[in
         example = F.min(F.struct("id", "start", "n_windows")).alias("example")
         merged = pieces.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), example)
         distinct = materialize(merged.select("anchor", "digest", "copies", "example.*"))
-        runs = materialize(_runs_in_pieces(distinct, texts, window, longer_anchors)).toDF("digest", "first", "stop")
+        runs = materialize(_joined_runs(_runs_in_pieces(distinct, texts, window, longer_anchors)))
         placed = salted_join(pieces.select("id", "start", "digest"), runs, ["digest"])
-        return placed.selectExpr("id", "start + first AS start", "start + stop AS end")
+        each = placed.select("id", "start", F.inline("runs"))
+        return each.selectExpr("id", "start + first AS start", "start + stop AS end")
 
     return distill(spark, runs_in_texts)
 
 
+def _joined_runs(runs: DataFrame) -> DataFrame:
+    """One row per piece: its ``digest`` and its maximal ``runs`` (``first``, ``stop``), from runs that never overlap.
+
+    A piece that was dealt out again comes back in fragments, at worst one per window. They are joined here, once, so
+    that the piece's copies do not each get all of them.
+    """
+    edges = runs.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    firsts = F.sort_array(F.array_except("starts", "ends")).alias("first")
+    stops = F.sort_array(F.array_except("ends", "starts")).alias("stop")
+    return edges.select(F.col("id").alias("digest"), F.arrays_zip(firsts, stops).alias("runs"))
+
+
 def _runs_in_pieces(pieces: DataFrame, texts: DataFrame, window: int, longer_anchors: Sequence[int]) -> DataFrame:
     """Like ``_repeated_windows`` for stored, distinct pieces, whose ``id`` in the result is their digest."""
     filled = _with_content(pieces, texts, window)

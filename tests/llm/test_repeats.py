@@ -90,6 +90,15 @@ def test_a_passage_that_crowds_its_buckets_is_dealt_out_by_longer_anchors(spark)
     assert [(row.removed, row.kept) for row in cleaned] == without_repeats(texts, 40)
 
 
+def test_each_copy_of_a_piece_that_was_dealt_out_again_gets_one_run(spark):
+    content = prose(random.Random(9), 40).encode()
+    rows = [(copy, content, 1) for copy in range(20)]
+    texts = spark.createDataFrame(rows, "id bigint, content binary, copies bigint")
+    with session_settings(spark, {"spark.reelkin.rowsPerTask": 80}):
+        runs = repeats._repeated_windows(texts, 40, [13, 40])
+    assert_same_rows(runs, repeats._pieces(texts, 40, 13).selectExpr("id", "start", "start + n_windows"))
+
+
 def test_an_empty_corpus_stays_empty_and_tiny_windows_are_refused(spark):
     assert repeats.remove_repeats(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least"):
