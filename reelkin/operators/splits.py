@@ -85,7 +85,8 @@ def split_by_time(ratings: DataFrame, ratios: Ratios = Ratios(), min_ratings: in
     """Split each active user's rows in time order, the oldest for training."""
     rows = _of_known_users(ratings)
     hot = HotKeys.of(rows, ["user_id"])
-    ordinary = assign_splits(number_by_window(hot.ordinary(rows), ["user_id"], _TIME_ORDER), ratios, min_ratings)
+    numbered = number_by_window(hot.dealt(rows, ["user_id"]), ["user_id"], _TIME_ORDER)
+    ordinary = assign_splits(numbered, ratios, min_ratings)
     if not hot.n_keys:
         return ordinary
     return ordinary.unionByName(_split_by_period(hot.crowded(rows), hot.n_keys, ratios, min_ratings))
