@@ -42,3 +42,9 @@ def test_the_time_split_sorts_a_bounded_number_of_rows_per_task(session, folder)
     with stages_run(session) as stages:
         assert splits.split_by_time(ratings_in(session, folder)).toArrow().num_rows == 20_000
     assert_tasks_are_bounded(stages)
+
+
+def test_the_random_split_sorts_a_bounded_number_of_rows_per_task(session, folder):
+    with stages_run(session) as stages:
+        assert splits.split_at_random(ratings_in(session, folder)).toArrow().num_rows == 20_000
+    assert_tasks_are_bounded(stages)
