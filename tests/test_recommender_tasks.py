@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from reelkin.operators import splits
+from reelkin.operators.als.training import Trainer
+from reelkin.plans import factors
 from reelkin.plans.shared import ratings_in
 from tests.awkward_tables import write_tables
 from tests.support import session_settings, stages_run
@@ -14,6 +17,12 @@ from tests.support import session_settings, stages_run
 ROWS_PER_TASK = 5000
 PARTITIONS = "spark.sql.shuffle.partitions"
 
+QUERIES = [
+    factors.als_predict_held_out,
+    factors.als_recommend,
+    factors.als_evaluation,
+]
+
 
 @pytest.fixture
 def session(spark):
@@ -38,6 +47,20 @@ def assert_tasks_are_bounded(stages):
     assert 0 < max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 1.5 * ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("query", QUERIES)
+def test_no_stage_gives_its_tasks_more_rows_than_the_limit(session, folder, monkeypatch, query):
+    fit_all = Trainer.fit_all
+
+    def fit_once(trainer, points):
+        """Every iteration has the same stages."""
+        return fit_all(trainer, [replace(point, rank=2, max_iter=1) for point in points])
+
+    monkeypatch.setattr(Trainer, "fit_all", fit_once)
+    with stages_run(session) as stages:
+        assert query(session, folder).toArrow().num_rows
+    assert_tasks_are_bounded(stages)
+
+
 def test_the_time_split_sorts_a_bounded_number_of_rows_per_task(session, folder):
     with stages_run(session) as stages:
         assert splits.split_by_time(ratings_in(session, folder)).toArrow().num_rows == 20_000
