@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from reelkin.operators import splits
+from reelkin.operators.als.blocks import Layout
 from reelkin.operators.als.training import Trainer
 from reelkin.plans import factors
 from reelkin.plans.shared import ratings_in
@@ -21,6 +22,7 @@ QUERIES = [
     factors.als_predict_held_out,
     factors.als_recommend,
     factors.als_evaluation,
+    factors.als_tune_and_evaluate,
 ]
 
 
@@ -71,3 +73,9 @@ def test_the_random_split_sorts_a_bounded_number_of_rows_per_task(session, folde
     with stages_run(session) as stages:
         assert splits.split_at_random(ratings_in(session, folder)).toArrow().num_rows == 20_000
     assert_tasks_are_bounded(stages)
+
+
+def test_every_core_gets_equally_many_blocks(session):
+    cores = session.sparkContext.defaultParallelism
+    cells = session.range((cores + 1) * ROWS_PER_TASK // 2).selectExpr("id div 10 AS user_id", "id % 10 AS movie_id")
+    assert Layout.plan(cells, "user", by_broadcast=True).n_blocks == 2 * cores
