@@ -5,13 +5,16 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from reelkin.operators import splits
 from reelkin.operators.als.blocks import Layout
+from reelkin.operators.als.model import VECTOR_SCHEMA, AlsSettings, FactorModel
 from reelkin.operators.als.training import Trainer
 from reelkin.plans import factors
 from reelkin.plans.shared import ratings_in
+from reelkin.sources.tables import small_table
 from tests.awkward_tables import write_tables
 from tests.support import session_settings, stages_run
 
@@ -23,6 +26,7 @@ QUERIES = [
     factors.als_recommend,
     factors.als_evaluation,
     factors.als_tune_and_evaluate,
+    factors.als_grid_search,
 ]
 
 
@@ -79,3 +83,14 @@ def test_every_core_gets_equally_many_blocks(session):
     cores = session.sparkContext.defaultParallelism
     cells = session.range((cores + 1) * ROWS_PER_TASK // 2).selectExpr("id div 10 AS user_id", "id % 10 AS movie_id")
     assert Layout.plan(cells, "user", by_broadcast=True).n_blocks == 2 * cores
+
+
+def test_predictions_are_exact_sums_without_an_interpreted_loop(spark):
+    vectors = np.random.default_rng(1).normal(size=(20, 200)).astype(np.float32).tolist()
+    side = small_table(spark, [(n, 1, vector) for n, vector in enumerate(vectors)], VECTOR_SCHEMA)
+    rows = spark.range(400).selectExpr("id div 20 AS user_id", "id % 20 AS movie_id")
+    predicted, expected = FactorModel(side, side, AlsSettings(rank=200)).predict(rows), np.zeros((20, 20))
+    for coordinate in np.array(vectors).T:
+        expected += np.outer(coordinate, coordinate)
+    assert [row.prediction for row in sorted(predicted.collect())] == expected.ravel().tolist()
+    assert "lambdafunction" not in predicted._jdf.queryExecution().optimizedPlan().toString()
