@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.functions.arrays import ListColumn, flat_values, list_lengths, to_matrix
+from reelkin.operators.skew import summarize_by
 from reelkin.operators.top import top_per_group
 from reelkin.settings import MAX_TASKS, Limits
 
@@ -49,11 +50,14 @@ def best_matches(
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
 
+    def per_block(barred: DataFrame) -> DataFrame:
+        groups = barred.distinct().groupBy("id", block("match", columns).alias("column"))
+        return groups.agg(F.collect_list("match").alias("excluded"))
+
     asking = seekers.select("id", "factors", block("id", rows).alias("row"), every(columns).alias("column"))
     if excluded is not None:
-        barred = excluded.toDF("id", "match").dropna().distinct()
-        per_block = barred.groupBy("id", block("match", columns).alias("column"))
-        asking = asking.join(per_block.agg(F.collect_list("match").alias("excluded")), ["id", "column"], "left")
+        exclusions = summarize_by(excluded.toDF("id", "match").dropna(), ["id"], per_block)
+        asking = asking.join(exclusions, ["id", "column"], "left")
         asking = asking.withColumn("excluded", F.coalesce("excluded", F.array()))
     if rows > limits.cores:
         candidates = candidates.repartition(limits.tasks_for(rows * n_candidates), "id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.values import all_present
 from reelkin.operators.activity import ratings_per
 from reelkin.operators.metrics import list_metrics, mean_metrics, shared_list_hits
-from reelkin.operators.skew import lookup, number_rows
+from reelkin.operators.skew import lookup, number_rows, summarize_by
 from reelkin.operators.splits import held_out, held_out_names, rows_of
 from reelkin.operators.top import top_overall
 from reelkin.settings import TOP_N
@@ -71,9 +71,13 @@ def recommend_unseen(counts: DataFrame, history: DataFrame, n: int = TOP_N) -> D
     """
     ranking = materialize(rank_all_movies(materialize(counts)))
     n_movies = ranking.count()
-    rows = history.select("user_id", "movie_id").where(F.col("user_id").isNotNull()).distinct()
-    placed = lookup(rows, ranking.drop("n_ratings"), "movie_id", "left", table_rows=n_movies)
-    users = placed.groupBy("user_id").agg(F.collect_list("place").alias("seen"))
+
+    def seen_places(rows: DataFrame) -> DataFrame:
+        placed = lookup(rows.distinct(), ranking.drop("n_ratings"), "movie_id", "left", table_rows=n_movies)
+        return placed.groupBy("user_id").agg(F.collect_list("place").alias("seen"))
+
+    rows = history.select("user_id", "movie_id").where(F.col("user_id").isNotNull())
+    users = summarize_by(rows, ["user_id"], seen_places)
     first_places = F.sequence(F.lit(1).cast("bigint"), F.size("seen").cast("bigint") + n)
     free = users.select(
         "user_id", F.posexplode(F.slice(F.array_except(first_places, "seen"), 1, n)).alias("index", "place")

@@ -27,6 +27,7 @@ QUERIES = [
     factors.als_evaluation,
     factors.als_tune_and_evaluate,
     factors.als_grid_search,
+    factors.recommendations_with_fallback,
 ]
 
 
