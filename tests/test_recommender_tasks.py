@@ -12,6 +12,7 @@ from reelkin.operators import splits
 from reelkin.operators.als.blocks import Layout
 from reelkin.operators.als.model import VECTOR_SCHEMA, AlsSettings, FactorModel
 from reelkin.operators.als.training import Trainer
+from reelkin.operators.skew import salted_join
 from reelkin.plans import factors
 from reelkin.plans.shared import ratings_in
 from reelkin.sources.tables import small_table
@@ -28,6 +29,7 @@ QUERIES = [
     factors.als_tune_and_evaluate,
     factors.als_grid_search,
     factors.recommendations_with_fallback,
+    factors.als_predict,
 ]
 
 
@@ -95,3 +97,11 @@ def test_predictions_are_exact_sums_without_an_interpreted_loop(spark):
         expected += np.outer(coordinate, coordinate)
     assert [row.prediction for row in sorted(predicted.collect())] == expected.ravel().tolist()
     assert "lambdafunction" not in predicted._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_join_too_large_for_the_shuffle_partitions_takes_more_tasks(session, folder):
+    users = session.range(640).selectExpr("id AS user_id", "-id AS value")
+    with stages_run(session) as stages:
+        joined = salted_join(ratings_in(session, folder), users, ["user_id"]).toArrow()
+    assert len(joined) == 32_000 and (joined["value"].to_numpy() == -joined["user_id"].to_numpy()).all()
+    assert_tasks_are_bounded(stages)
