@@ -30,6 +30,7 @@ QUERIES = [
     factors.als_grid_search,
     factors.recommendations_with_fallback,
     factors.als_predict,
+    factors.als_fit,
 ]
 
 
