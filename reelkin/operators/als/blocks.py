@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrays import from_matrix, pack, run_starts, to_matrix, unpack
+from reelkin.functions.arrays import compress_records, expand_records, from_matrix, pack, run_starts, to_matrix, unpack
 from reelkin.operators.als.ridge import normal_equations, solve_ridges
 from reelkin.operators.skew import lookup
 from reelkin.settings import MAX_TASKS, Limits
@@ -39,6 +39,12 @@ _KEPT_COLUMNS = ["trial", "id", "n_ratings", "readers", "part"]
 # Every iteration reads all cells, and Spark hands over one run of bytes far faster than a list of structs.
 _CELL = np.dtype([("other", np.int64), ("weight", np.float32), ("target", np.float32)])
 
+# On their way to a block, cells travel in compressed parcels. There, an id that is not cut has the part -1.
+_PLACED_CELL = np.dtype(
+    [("id", np.int64), ("part", np.int64), ("n_ratings", np.int64), ("reader", np.int32), *_CELL.descr]
+)
+_CELLS_PARCELED_AT_ONCE = 250_000
+
 # A block with fewer cells spends more time on starting its task than on solving.
 _MIN_BLOCK_CELLS = 20_000
 
@@ -149,7 +155,8 @@ class Layout:
         own, other = self.kind, OTHER_KIND[self.kind]
         names = {f"{own}_block": "block", f"{own}_id": "id", f"{own}_part": "part"}
         cells = placed.withColumnsRenamed({**names, f"{other}_id": "other", f"{other}_block": "reader"})
-        by_block = cells.repartitionById(min(self.n_blocks, MAX_TASKS), "block").groupBy("block")
+        parcels = cells.fillna({"part": -1}).mapInArrow(_parcels, "block int, cells binary")
+        by_block = parcels.repartitionById(min(self.n_blocks, MAX_TASKS), "block").groupBy("block")
         return by_block.applyInArrow(_gather_block, f"block int, {_ID_COLUMNS}, cells binary")
 
 
@@ -247,20 +254,42 @@ def readers_per_id(parts: DataFrame, *keys: str) -> DataFrame:
     return each.groupBy(*keys).agg(F.collect_list("reader").alias("readers"))
 
 
-def _gather_block(cells: pa.Table) -> pa.Table:
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's placed cells, a bounded number at a time, as one row per block."""
+    waiting, n_cells = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_cells += len(batch)
+        if n_cells >= _CELLS_PARCELED_AT_ONCE:
+            yield _parcel_by_block(pa.Table.from_batches(waiting))
+            waiting, n_cells = [], 0
+    if n_cells:
+        yield _parcel_by_block(pa.Table.from_batches(waiting))
+
+
+def _parcel_by_block(cells: pa.Table) -> pa.RecordBatch:
+    cells = cells.sort_by("block")
+    blocks, starts = np.unique(cells["block"].to_numpy(), return_index=True)
+    records = np.rec.fromarrays([cells[name].to_numpy() for name in _PLACED_CELL.names], _PLACED_CELL)
+    return pa.record_batch({"block": blocks, "cells": list(map(compress_records, np.split(records, starts[1:])))})
+
+
+def _gather_block(parcels: pa.Table) -> pa.Table:
+    placed = np.concatenate([expand_records(parcel, _PLACED_CELL) for parcel in parcels["cells"].to_pylist()])
+    cells = pa.table({name: placed[name].copy() for name in _PLACED_CELL.names})
     cells = cells.sort_by([(name, "ascending") for name in ("id", "part", "other")])
-    runs = cells.group_by(["block", "id", "part"], use_threads=False).aggregate(
+    runs = cells.group_by(["id", "part"], use_threads=False).aggregate(
         [("n_ratings", "sum"), ("reader", "distinct"), ("other", "count")]
     )
     runs = runs.sort_by([("id", "ascending"), ("part", "ascending")])
     records = np.rec.fromarrays([cells[name].to_numpy() for name in _CELL.names], _CELL)
     return pa.table(
         {
-            "block": runs["block"],
+            "block": pa.repeat(parcels["block"][0], len(runs)),
             "id": runs["id"],
             "n_ratings": runs["n_ratings_sum"],
             "readers": runs["reader_distinct"],
-            "part": runs["part"],
+            "part": pc.if_else(pc.less(runs["part"], 0), None, runs["part"]),
             "cells": pack(records, runs["other_count"].to_numpy()),
         }
     )

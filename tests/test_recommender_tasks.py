@@ -31,6 +31,7 @@ QUERIES = [
     factors.recommendations_with_fallback,
     factors.als_predict,
     factors.als_fit,
+    factors.als_factors,
 ]
 
 
@@ -106,3 +107,11 @@ def test_a_join_too_large_for_the_shuffle_partitions_takes_more_tasks(session, f
         joined = salted_join(ratings_in(session, folder), users, ["user_id"]).toArrow()
     assert len(joined) == 32_000 and (joined["value"].to_numpy() == -joined["user_id"].to_numpy()).all()
     assert_tasks_are_bounded(stages)
+
+
+def test_cells_reach_their_blocks_in_parcels(spark, folder):
+    trainer = Trainer(ratings_in(spark, folder))
+    with stages_run(spark) as stages:
+        model = trainer.fit(AlsSettings(rank=2, max_iter=1))
+    assert sum(row.n_ratings for row in model.vectors().collect()) == 2 * 32_000
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 4 * 2 * 32_000
