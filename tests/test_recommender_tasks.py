@@ -33,6 +33,7 @@ QUERIES = [
     factors.als_fit,
     factors.als_factors,
     streams.stream_als_scoring,
+    factors.als_fold_in_users,
 ]
 
 
