@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.scores import overlap
 from reelkin.operators import popularity
 from reelkin.operators.activity import active_ratings
 from reelkin.operators.als.model import AlsSettings, FactorModel
 from reelkin.operators.als.training import Trainer, fit, with_new_users
 from reelkin.operators.als.tuning import ranking_quality
 from reelkin.operators.metrics import prediction_error
-from reelkin.operators.skew import NARROW_ROW_BYTES, lookup, never_broadcast
+from reelkin.operators.skew import NARROW_ROW_BYTES, lookup, never_broadcast, summarize_by
 from reelkin.operators.splits import Ratios, positions_by_time, rows_of, usable
 from reelkin.settings import MIN_ACTIVE_RATINGS, TOP_N
 from reelkin.sources.schemas import RATING_COLUMNS
@@ -56,14 +57,17 @@ def compare_seen_exclusion(labeled: DataFrame, settings: AlsSettings = AlsSettin
     named = [listed.select(*map(F.lit, key), "user_id", "movie_id") for key, listed in lists.items()]
     entries = reduce(DataFrame.union, named).toDF(*variant, "user_id", "movie_id")
 
-    per_cell = rows.where(F.col("split") != "val").groupBy("user_id", "movie_id")
-    rated = materialize(per_cell.agg(F.bool_or(F.col("split") == "train").alias("seen")))
-    scored_users = rated.where(~F.col("seen")).select("user_id").distinct().join(users, "user_id")
+    in_train = (F.col("split") == "train").alias("in_train")
+    rated = rows.where(F.col("split") != "val").select("user_id", "movie_id", in_train)
+    histories = summarize_by(rated, ["user_id"], _seen_and_new_movies)
+    scored_users = materialize(histories.where((F.size("seen") > 0) & (F.size("new") > 0)))
+    n_hits, n_seen = (F.sum(overlap(F.col(movies), F.col("listed"))) for movies in ("new", "seen"))
     totals = (
-        entries.join(never_broadcast(rated), ["user_id", "movie_id"])
-        .join(scored_users, "user_id", "left_semi")
+        entries.groupBy(*variant, "user_id")
+        .agg(F.collect_list("movie_id").alias("listed"))
+        .join(never_broadcast(scored_users), "user_id")
         .groupBy(variant)
-        .agg(F.count_if(~F.col("seen")).alias("n_hits"), F.count_if("seen").alias("n_seen"))
+        .agg(n_hits.alias("n_hits"), n_seen.alias("n_seen"))
     )
     return (
         small_table(labeled.sparkSession, lists, "model string, exclude_seen boolean")
@@ -74,6 +78,13 @@ def compare_seen_exclusion(labeled: DataFrame, settings: AlsSettings = AlsSettin
     )
 
 
+def _seen_and_new_movies(rated: DataFrame) -> DataFrame:
+    """Per user, the distinct movies ``seen`` in train and those that are ``new`` in the other rows."""
+    cells = rated.groupBy("user_id", "movie_id").agg(F.bool_or("in_train").alias("in_train"))
+    seen, new = (F.collect_list(F.when(F.col("in_train") == wanted, F.col("movie_id"))) for wanted in (True, False))
+    return cells.groupBy("user_id").agg(seen.alias("seen"), new.alias("new"))
+
+
 def predict_light_users(
     ratings: DataFrame, settings: AlsSettings = AlsSettings(), min_ratings: int = MIN_ACTIVE_RATINGS
 ) -> DataFrame:

@@ -34,6 +34,7 @@ QUERIES = [
     factors.als_factors,
     streams.stream_als_scoring,
     factors.als_fold_in_users,
+    factors.seen_exclusion_comparison,
 ]
 
 
