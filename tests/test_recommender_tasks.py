@@ -35,6 +35,7 @@ QUERIES = [
     streams.stream_als_scoring,
     factors.als_fold_in_users,
     factors.seen_exclusion_comparison,
+    factors.als_recommend_all_users,
 ]
 
 
