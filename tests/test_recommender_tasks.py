@@ -36,6 +36,7 @@ QUERIES = [
     factors.als_fold_in_users,
     factors.seen_exclusion_comparison,
     factors.als_recommend_all_users,
+    factors.als_recommend_unseen,
 ]
 
 
