@@ -37,6 +37,7 @@ QUERIES = [
     factors.seen_exclusion_comparison,
     factors.als_recommend_all_users,
     factors.als_recommend_unseen,
+    factors.model_comparison,
 ]
 
 
