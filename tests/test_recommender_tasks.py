@@ -38,6 +38,7 @@ QUERIES = [
     factors.als_recommend_all_users,
     factors.als_recommend_unseen,
     factors.model_comparison,
+    factors.als_similar_movies,
 ]
 
 
