@@ -44,7 +44,8 @@ def preference_cells(ratings: DataFrame, alpha: float) -> DataFrame:
     The background penalty charges all pairs as unrated, so a cell holds only the difference (Hu, Koren and
     Volinsky 2008).
     """
-    pairs = ratings.where(all_present("user_id", "movie_id")).select("user_id", "movie_id").distinct()
+    rows = materialize(ratings.where(all_present("user_id", "movie_id")).select("user_id", "movie_id"))
+    pairs = summarize_by(rows, ["user_id"], lambda some: some.distinct())
     weight, target = F.lit(alpha).cast("float"), F.lit((1 + alpha) / alpha).cast("float")
     return pairs.withColumns({"n_ratings": F.lit(1), "target": target, "weight": weight})
 

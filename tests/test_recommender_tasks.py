@@ -39,6 +39,7 @@ QUERIES = [
     factors.als_recommend_unseen,
     factors.model_comparison,
     factors.als_similar_movies,
+    factors.als_implicit_recommendations,
 ]
 
 
