@@ -13,7 +13,7 @@ from reelkin.operators.als.blocks import Layout
 from reelkin.operators.als.model import VECTOR_SCHEMA, AlsSettings, FactorModel
 from reelkin.operators.als.training import Trainer
 from reelkin.operators.skew import salted_join
-from reelkin.plans import factors, streams
+from reelkin.plans import factors, streams, twins
 from reelkin.plans.shared import ratings_in
 from reelkin.sources.tables import small_table
 from tests.awkward_tables import write_tables
@@ -40,6 +40,7 @@ QUERIES = [
     factors.model_comparison,
     factors.als_similar_movies,
     factors.als_implicit_recommendations,
+    twins.twin_recommendations,
 ]
 
 
