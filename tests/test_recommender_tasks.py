@@ -41,6 +41,7 @@ QUERIES = [
     factors.als_similar_movies,
     factors.als_implicit_recommendations,
     twins.twin_recommendations,
+    factors.full_study_run,
 ]
 
 
