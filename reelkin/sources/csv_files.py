@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from reelkin.functions.text import genre_list
+from reelkin.settings import Limits
 from reelkin.sources.files import StoredPath, require_input
 from reelkin.sources.schemas import CSV_HEADERS, TABLES
 
@@ -15,6 +16,7 @@ from reelkin.sources.schemas import CSV_HEADERS, TABLES
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 _READING = {**_DIALECT, "mode": "PERMISSIVE", "recursiveFileLookup": True}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
 def _typed(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, dataset: str) -> DataFrame:
@@ -56,9 +58,15 @@ def read_inferred_csv(spark: SparkSession, path: str, widen_to: str | None = Non
     return rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(widen_to)])
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite a folder of headered CSV files. Nulls are written as empty fields."""
-    rows.write.options(**_WRITING).csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, compact: bool = False) -> None:
+    """Overwrite a folder of headered CSV files. Nulls are written as empty fields.
+
+    With ``compact`` the files are gzipped. Such a file is read by a single task, so its rows are bounded.
+    """
+    writer = rows.write.options(**_WRITING)
+    if compact:
+        writer = writer.options(**_GZIP, maxRecordsPerFile=Limits.of(rows.sparkSession).rows_per_task)
+    writer.csv(path, mode="overwrite")
 
 
 def _delivered_name(path: Column) -> Column:
