@@ -24,7 +24,7 @@ from reelkin.operators.als.blocks import (
 from reelkin.operators.als.model import AlsSettings, FactorModel
 from reelkin.operators.skew import lookup, summarize_by
 from reelkin.operators.splits import usable
-from reelkin.settings import Limits
+from reelkin.settings import Limits, batching_by_rows
 from reelkin.sources.scratch import distill, materialize
 
 _VECTOR_COLUMNS = ["id", "n_ratings", "factors"]
@@ -91,7 +91,8 @@ class Trainer:
         def stored_problems(kind: str) -> DataFrame:
             other = layouts[OTHER_KIND[kind]]
             cells = _without_readers(self.cells, kind) if other.by_broadcast else other.place(self.cells)
-            return distill(self._spark, lambda: layouts[kind].problems(layouts[kind].place(cells)), compact=True)
+            with batching_by_rows(self._spark):
+                return distill(self._spark, lambda: layouts[kind].problems(layouts[kind].place(cells)), compact=True)
 
         self._problems = self._problems or {kind: stored_problems(kind) for kind in OTHER_KIND}
 

@@ -21,6 +21,7 @@ from tests.support import session_settings, stages_run
 
 ROWS_PER_TASK = 5000
 PARTITIONS = "spark.sql.shuffle.partitions"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 QUERIES = [
     factors.als_predict_held_out,
@@ -125,3 +126,18 @@ def test_cells_reach_their_blocks_in_parcels(spark, folder):
         model = trainer.fit(AlsSettings(rank=2, max_iter=1))
     assert sum(row.n_ratings for row in model.vectors().collect()) == 2 * 32_000
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 4 * 2 * 32_000
+
+
+@pytest.mark.parametrize("own_limit", [None, "100000"])
+def test_cells_are_batched_by_count_unless_the_session_limits_bytes(spark, folder, monkeypatch, own_limit):
+    problems, limits = Layout.problems, []
+
+    def recording(layout, placed):
+        limits.append(spark.conf.get(BATCH_BYTES))
+        return problems(layout, placed)
+
+    monkeypatch.setattr(Layout, "problems", recording)
+    with session_settings(spark, {BATCH_BYTES: own_limit} if own_limit else {}):
+        Trainer(ratings_in(spark, folder)).fit(AlsSettings(rank=2, max_iter=1))
+        assert spark.conf.get(BATCH_BYTES, None) == own_limit
+    assert limits == [own_limit or str(2**31 - 1)] * 2
