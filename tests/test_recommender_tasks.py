@@ -141,3 +141,17 @@ def test_cells_are_batched_by_count_unless_the_session_limits_bytes(spark, folde
         Trainer(ratings_in(spark, folder)).fit(AlsSettings(rank=2, max_iter=1))
         assert spark.conf.get(BATCH_BYTES, None) == own_limit
     assert limits == [own_limit or str(2**31 - 1)] * 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_als_scoring,
+    ],
+)
+def test_no_stage_shuffles_more_rows_than_the_active_users_have(spark, folder, monkeypatch, query):
+    fit_all = Trainer.fit_all
+    monkeypatch.setattr(Trainer, "fit_all", lambda trainer, _: fit_all(trainer, [AlsSettings(rank=2, max_iter=2)]))
+    with stages_run(spark) as stages:
+        assert query(spark, folder).toArrow().num_rows
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 20_000
