@@ -25,16 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrays import (
-    compress_records,
-    expand_records,
-    from_matrix,
-    in_chunks,
-    pack,
-    run_starts,
-    to_matrix,
-    unpack,
-)
+from reelkin.functions.arrays import from_matrix, pack, run_starts, to_matrix, unpack
+from reelkin.operators.als.parcels import apply_per_block
 from reelkin.operators.als.ridge import normal_equations, solve_ridges
 from reelkin.operators.skew import lookup
 from reelkin.settings import MAX_TASKS, Limits
@@ -52,7 +44,6 @@ _CELL = np.dtype([("other", np.int64), ("weight", np.float32), ("target", np.flo
 _PLACED_CELL = np.dtype(
     [("id", np.int64), ("part", np.int64), ("n_ratings", np.int64), ("reader", np.int32), *_CELL.descr]
 )
-_CELLS_PARCELED_AT_ONCE = 250_000
 
 # A block with fewer cells spends more time on starting its task than on solving.
 _MIN_BLOCK_CELLS = 20_000
@@ -164,9 +155,8 @@ class Layout:
         own, other = self.kind, OTHER_KIND[self.kind]
         names = {f"{own}_block": "block", f"{own}_id": "id", f"{own}_part": "part"}
         cells = placed.withColumnsRenamed({**names, f"{other}_id": "other", f"{other}_block": "reader"})
-        parcels = cells.fillna({"part": -1}).mapInArrow(_parcels, "block int, cells binary")
-        by_block = parcels.repartitionById(min(self.n_blocks, MAX_TASKS), "block").groupBy("block")
-        return by_block.applyInArrow(_gather_block, f"block int, {_ID_COLUMNS}, cells binary")
+        schema = f"block int, {_ID_COLUMNS}, cells binary"
+        return apply_per_block(cells.fillna({"part": -1}), self.n_blocks, _PLACED_CELL, ["id"], _gather_block, schema)
 
 
 class HalfStep:
@@ -263,22 +253,7 @@ def readers_per_id(parts: DataFrame, *keys: str) -> DataFrame:
     return each.groupBy(*keys).agg(F.collect_list("reader").alias("readers"))
 
 
-def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's placed cells, a bounded number at a time, as one row per block."""
-    yield from map(_parcel_by_block, in_chunks(batches, _CELLS_PARCELED_AT_ONCE))
-
-
-def _parcel_by_block(cells: pa.Table) -> pa.RecordBatch:
-    """Within a parcel the cells are ordered by id, which then takes next to no room."""
-    cells = cells.take(np.lexsort([cells[name].to_numpy() for name in ("id", "block")]))
-    blocks, starts = np.unique(cells["block"].to_numpy(), return_index=True)
-    records = np.rec.fromarrays([cells[name].to_numpy() for name in _PLACED_CELL.names], _PLACED_CELL)
-    return pa.record_batch({"block": blocks, "cells": list(map(compress_records, np.split(records, starts[1:])))})
-
-
-def _gather_block(parcels: pa.Table) -> pa.Table:
-    placed = np.concatenate([expand_records(parcel, _PLACED_CELL) for parcel in parcels["cells"].to_pylist()])
-    cells = pa.table({name: placed[name].copy() for name in _PLACED_CELL.names})
+def _gather_block(cells: pa.Table) -> pa.Table:
     cells = cells.sort_by([(name, "ascending") for name in ("id", "part", "other")])
     runs = cells.group_by(["id", "part"], use_threads=False).aggregate(
         [("n_ratings", "sum"), ("reader", "distinct"), ("other", "count")]
@@ -287,7 +262,7 @@ def _gather_block(parcels: pa.Table) -> pa.Table:
     records = np.rec.fromarrays([cells[name].to_numpy() for name in _CELL.names], _CELL)
     return pa.table(
         {
-            "block": pa.repeat(parcels["block"][0], len(runs)),
+            "block": pa.repeat(cells["block"][0], len(runs)),
             "id": runs["id"],
             "n_ratings": runs["n_ratings_sum"],
             "readers": runs["reader_distinct"],

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import astuple, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +24,34 @@ from reelkin.operators.als.blocks import (
     vectors_fit_broadcast,
 )
 from reelkin.operators.als.model import AlsSettings, FactorModel
-from reelkin.operators.skew import lookup, summarize_by
+from reelkin.operators.als.parcels import apply_per_block
+from reelkin.operators.skew import HotKeys, lookup, summarize_by
 from reelkin.operators.splits import usable
 from reelkin.settings import Limits, batching_by_rows
 from reelkin.sources.scratch import distill, materialize
 
 _VECTOR_COLUMNS = ["id", "n_ratings", "factors"]
+_RATING = np.dtype([("user_id", np.int64), ("movie_id", np.int64), ("rating", np.float64)])
+_PAIR = ["user_id", "movie_id"]
+_MERGED_SCHEMA = "user_id bigint, movie_id bigint, n_ratings bigint, target double"
 
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
     """Merge repeated ratings into their mean, weighted by their number. The best vectors stay the same."""
     rows = materialize(usable(ratings).select("user_id", "movie_id", "rating"), compact=True)
-    totals = F.count("*").alias("n_ratings"), F.avg("rating").cast("float").alias("target")
-    merged = summarize_by(rows, ["user_id"], lambda some: some.groupBy("user_id", "movie_id").agg(*totals))
-    return merged.withColumn("weight", F.col("n_ratings").cast("float"))
+    hot = HotKeys.of(rows, ["user_id"])
+    n_blocks = Limits.of(rows.sparkSession).tasks_for(hot.other_rows)
+    placed = hot.ordinary(rows).withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
+    merged = apply_per_block(placed, n_blocks, _RATING, _PAIR, _merge_repeats, _MERGED_SCHEMA)
+    if hot.n_keys:
+        totals = F.count("*").alias("n_ratings"), F.avg("rating").alias("target")
+        merged = merged.unionByName(hot.crowded(rows).groupBy(_PAIR).agg(*totals))
+    return merged.withColumns({"target": F.col("target").cast("float"), "weight": F.col("n_ratings").cast("float")})
+
+
+def _merge_repeats(ratings: pa.Table) -> pa.Table:
+    merged = ratings.group_by(_PAIR, use_threads=False).aggregate([("rating", "count"), ("rating", "mean")])
+    return merged.select([*_PAIR, "rating_count", "rating_mean"]).rename_columns([*_PAIR, "n_ratings", "target"])
 
 
 def preference_cells(ratings: DataFrame, alpha: float) -> DataFrame:
@@ -59,11 +75,12 @@ class Trainer:
     def __init__(self, train: DataFrame, implicit_alpha: float | None = None, n_trials: int = 1) -> None:
         spark = self._spark = train.sparkSession
         self._implicit, self._n_trials = implicit_alpha is not None, n_trials
-        self.cells = distill(
-            spark,
-            lambda: preference_cells(train, implicit_alpha) if self._implicit else rating_cells(train),
-            compact=True,
-        )
+        with batching_by_rows(spark):
+            self.cells = distill(
+                spark,
+                lambda: preference_cells(train, implicit_alpha) if self._implicit else rating_cells(train),
+                compact=True,
+            )
         layouts = in_parallel(spark, lambda kind: Layout.plan(self.cells, kind, by_broadcast=True), OTHER_KIND)
         self._layouts, self._problems = dict(zip(OTHER_KIND, layouts)), {}
 

@@ -6,10 +6,11 @@ import gzip
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin.jobs.study import Study
 from reelkin.operators.als.model import AlsSettings
-from reelkin.operators.als.training import Trainer
+from reelkin.operators.als.training import Trainer, rating_cells
 from reelkin.operators.similarity.search import similarity_floor
 from reelkin.operators.similarity.sets import movie_sets
 from reelkin.operators.splits import split_at_random, split_by_time
@@ -79,3 +80,13 @@ def test_the_laid_out_ratings_are_stored_compactly(spark):
     with stages_run(spark) as stages:
         trainer.fit(AlsSettings(rank=2, max_iter=1))
     assert 0 < sum(stage.outputBytes() for stage in stages) < 3.5 * 2 * trainer.cells.count()
+
+
+@pytest.mark.parametrize("user", ["id div 1000", "if(id < 12000, -1, id div 1000)"])
+def test_repeated_ratings_are_merged_without_shuffling_them_one_by_one(spark, user):
+    ratings = drawn_ratings(spark, 60_000, user).withColumn("movie_id", F.col("movie_id") % 500)
+    with session_settings(spark, {ROWS_PER_TASK: 10_000}), stages_run(spark) as stages:
+        cells = rating_cells(ratings).collect()
+    totals = F.count("*"), F.avg("rating").cast("float"), F.count("*").cast("float")
+    assert_same_rows(cells, ratings.dropna().groupBy("user_id", "movie_id").agg(*totals))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 3 * 60_000
