@@ -183,7 +183,8 @@ def fold_in(kind: str, ratings: DataFrame, fixed: DataFrame, reg: float) -> Data
 
     def solved() -> DataFrame:
         known = lookup(ratings, fixed.select(F.col("id").alias(other)), other, "left_semi", table_rows=n_fixed)
-        cells = materialize(rating_cells(known))
+        with batching_by_rows(spark):
+            cells = materialize(rating_cells(known), compact=True)
         layout = Layout.plan(cells, kind, by_broadcast=vectors_fit_broadcast(spark, n_fixed, rank))
         placed, needed = layout.place(_without_readers(cells, kind)), fixed.withColumn("trial", F.lit(0))
         if not layout.by_broadcast:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.scores import overlap
 from reelkin.operators import popularity
-from reelkin.operators.activity import active_ratings
+from reelkin.operators.activity import active_ratings, light_ratings
 from reelkin.operators.als.model import AlsSettings, FactorModel
 from reelkin.operators.als.training import Trainer, fit, with_new_users
 from reelkin.operators.als.tuning import ranking_quality
 from reelkin.operators.metrics import prediction_error
 from reelkin.operators.skew import NARROW_ROW_BYTES, lookup, never_broadcast, summarize_by
-from reelkin.operators.splits import Ratios, positions_by_time, rows_of, usable
+from reelkin.operators.splits import Ratios, positions_by_time, rows_of, split_by_time, usable
 from reelkin.settings import MIN_ACTIVE_RATINGS, TOP_N
 from reelkin.sources.schemas import RATING_COLUMNS
 from reelkin.sources.scratch import materialize
@@ -89,12 +89,12 @@ def predict_light_users(
     ratings: DataFrame, settings: AlsSettings = AlsSettings(), min_ratings: int = MIN_ACTIVE_RATINGS
 ) -> DataFrame:
     """Predict the newest fifth of each light user's ratings from the rest, over the active users' movie vectors."""
+    trained = fit(rows_of(split_by_time(ratings, min_ratings=min_ratings), "train"), settings)
     is_known = Ratios().label(F.col("position"), F.col("n_rows")) == "train"
-    flags = is_known.alias("known"), (F.col("n_rows") >= min_ratings).alias("active")
-    rows = materialize(usable(positions_by_time(ratings)).select(*RATING_COLUMNS, *flags))
-    known, active = F.col("known"), F.col("active")
-    model = with_new_users(fit(rows.where(active & known), settings), rows.where(~active & known))
-    return model.predict(rows.where(~active & ~known).select(RATING_COLUMNS))
+    light = usable(positions_by_time(light_ratings(ratings, min_ratings)))
+    rows = materialize(light.select(*RATING_COLUMNS, is_known.alias("known")), compact=True)
+    known = F.col("known")
+    return with_new_users(trained, rows.where(known)).predict(rows.where(~known).select(RATING_COLUMNS))
 
 
 def recommend_with_fallback(

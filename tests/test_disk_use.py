@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelkin.jobs.study import Study
 from reelkin.operators.als.model import AlsSettings
 from reelkin.operators.als.training import Trainer, rating_cells
+from reelkin.operators.recommenders import predict_light_users
 from reelkin.operators.similarity.search import similarity_floor
 from reelkin.operators.similarity.sets import movie_sets
 from reelkin.operators.splits import split_at_random, split_by_time
@@ -90,3 +91,12 @@ def test_repeated_ratings_are_merged_without_shuffling_them_one_by_one(spark, us
     totals = F.count("*"), F.avg("rating").cast("float"), F.count("*").cast("float")
     assert_same_rows(cells, ratings.dropna().groupBy("user_id", "movie_id").agg(*totals))
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 3 * 60_000
+
+
+def test_predicting_for_light_users_stores_no_second_copy_of_the_active_ones(spark):
+    ratings = drawn_ratings(spark, 101_000, "if(id < 100000, id div 1000, id div 10)")
+    ratings = ratings.withColumn("movie_id", F.col("movie_id") % 50).fillna({"rating": 3.0})
+    with stages_run(spark) as stages:
+        predicted = predict_light_users(ratings, AlsSettings(rank=2, max_iter=1)).collect()
+    assert sorted(row.user_id for row in predicted) == sorted(2 * list(range(10_000, 10_100)))
+    assert 0 < sum(stage.outputBytes() for stage in stages) < 4 * 101_000
