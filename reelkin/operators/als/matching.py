@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.functions.arrays import ListColumn, flat_values, list_lengths, to_matrix
-from reelkin.operators.skew import summarize_by
+from reelkin.operators.skew import NARROW_ROW_BYTES, fits_broadcast, summarize_by
 from reelkin.operators.top import top_per_group
 from reelkin.settings import MAX_TASKS, Limits
 
@@ -27,6 +27,7 @@ def best_matches(
     n_seekers: int,
     candidates: DataFrame,
     n_candidates: int,
+    n_factors: int,
     n: int,
     excluded: DataFrame | None = None,
     cosine: bool = False,
@@ -35,10 +36,11 @@ def best_matches(
 
     Seekers and candidates have an ``id`` and ``factors``; ``excluded`` has two columns, a seeker and a candidate.
     Both sides are hashed into blocks of bounded size. A task scores one block against one block and returns only
-    its best ``n`` per seeker.
+    its best ``n`` per seeker. Candidates that fit a broadcast are one block, and are not shuffled to each task.
     """
     limits = Limits.of(seekers.sparkSession)
-    columns = max(1, math.ceil(n_candidates / limits.vectors_per_block))
+    by_broadcast = fits_broadcast(candidates, n_candidates, NARROW_ROW_BYTES + 4 * n_factors)
+    columns = 1 if by_broadcast else max(1, math.ceil(n_candidates / limits.vectors_per_block))
     for_size = math.ceil(_SEEKER_WEIGHT * n_seekers / limits.vectors_per_block)
     for_speed = min(limits.cores, math.ceil(n_seekers * n_candidates / _SCORES_AT_ONCE)) // columns
     rows = max(2, for_size, for_speed)
@@ -59,9 +61,6 @@ def best_matches(
         exclusions = summarize_by(excluded.toDF("id", "match").dropna(), ["id"], per_block)
         asking = asking.join(exclusions, ["id", "column"], "left")
         asking = asking.withColumn("excluded", F.coalesce("excluded", F.array()))
-    if rows > limits.cores:
-        candidates = candidates.repartition(limits.tasks_for(rows * n_candidates), "id")
-    offered = candidates.select("id", "factors", every(rows).alias("row"), block("id", columns).alias("column"))
 
     def by_tile(side: DataFrame) -> GroupedData:
         tiled = side.withColumn("tile", (F.col("row") * columns + F.col("column")).cast("int")).drop("row", "column")
@@ -70,7 +69,14 @@ def best_matches(
     def match(askers: pa.Table, offers: pa.Table) -> pa.Table:
         return _match_tile(askers, offers, n, cosine)
 
-    offered = offered.withColumnsRenamed({"id": "match", "factors": "match_factors"})
+    offered = candidates.select("id", "factors").toDF("match", "match_factors")
+    if by_broadcast:
+        shared = seekers.sparkSession.sparkContext.broadcast(offered.toArrow())
+        return by_tile(asking).applyInArrow(lambda askers: match(askers, shared.value), _MATCH_SCHEMA)
+
+    if rows > limits.cores:
+        offered = offered.repartition(limits.tasks_for(rows * n_candidates), "match")
+    offered = offered.select("*", every(rows).alias("row"), block("match", columns).alias("column"))
     matches = by_tile(asking).cogroup(by_tile(offered)).applyInArrow(match, _MATCH_SCHEMA)
     return matches if columns == 1 else top_per_group(matches, ["id"], [-F.col("score"), "match"], n)
 

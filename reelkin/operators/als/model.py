@@ -68,13 +68,13 @@ class FactorModel:
         They are left out before the cut, so a list is short only if the movies run out.
         """
         excluded = None if exclude is None else exclude.select("user_id", "movie_id")
-        matches = best_matches(self.users, self.n_users, self.movies, self.n_movies, n, excluded)
+        matches = best_matches(self.users, self.n_users, self.movies, self.n_movies, self.settings.rank, n, excluded)
         return matches.toDF("user_id", "rank", "movie_id", "score")
 
     def similar_movies(self, n: int = NEIGHBORS) -> DataFrame:
         """Each movie with its ``n`` nearest ``neighbors`` by cosine, and those ``similarities``."""
-        itself = self.movies.select("id", "id")
-        matches = best_matches(self.movies, self.n_movies, self.movies, self.n_movies, n, itself, cosine=True)
+        side, itself = (self.movies, self.n_movies), self.movies.select("id", "id")
+        matches = best_matches(*side, *side, self.settings.rank, n, itself, cosine=True)
         ranked = F.sort_array(F.collect_list(F.struct("rank", "match", "score"))).alias("ranked")
         return self.movies.join(matches.groupBy("id").agg(ranked), "id", "left").select(
             F.col("id").alias("movie_id"),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import gzip
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelkin.jobs.study import Study
-from reelkin.operators.als.model import AlsSettings
+from reelkin.operators.als.model import VECTOR_SCHEMA, AlsSettings, FactorModel
 from reelkin.operators.als.training import Trainer, rating_cells
 from reelkin.operators.recommenders import predict_light_users
 from reelkin.operators.similarity.search import similarity_floor
@@ -19,6 +20,7 @@ from reelkin.plans import factors
 from reelkin.sources.csv_files import read_csv
 from reelkin.sources.scratch import materialize
 from reelkin.sources.split_folders import read_splits, write_splits
+from reelkin.sources.tables import small_table
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, session_settings, stages_run
 
@@ -34,6 +36,14 @@ def drawn_ratings(spark, n_rows, user):
     )
 
 
+def drawn_model(spark, n_users, n_movies):
+    """A stored model of rank 100, and its two matrices."""
+    matrices = np.split(np.random.default_rng(1).normal(size=(n_users + n_movies, 100)).astype(np.float32), [n_users])
+    sides = ([(n, 1, vector) for n, vector in enumerate(matrix.tolist())] for matrix in matrices)
+    tables = (materialize(small_table(spark, side, VECTOR_SCHEMA)) for side in sides)
+    return FactorModel(*tables, AlsSettings()), *matrices
+
+
 def test_the_study_exports_its_ratings_as_gzipped_files_of_bounded_size(spark, tmp_path, monkeypatch):
     rows = [(n // 10, n % 10, 3.5, n) for n in range(249)] + [(None, None, None, None)]
     write_tables(tmp_path, {"ratings": rows})
@@ -100,3 +110,15 @@ def test_predicting_for_light_users_stores_no_second_copy_of_the_active_ones(spa
         predicted = predict_light_users(ratings, AlsSettings(rank=2, max_iter=1)).collect()
     assert sorted(row.user_id for row in predicted) == sorted(2 * list(range(10_000, 10_100)))
     assert 0 < sum(stage.outputBytes() for stage in stages) < 4 * 101_000
+
+
+def test_recommending_does_not_shuffle_a_catalog_that_fits_a_broadcast(spark):
+    model, users, movies = drawn_model(spark, 60, 600)
+    best = np.argsort(-users @ movies.T)[:, :5]
+    expected = [(user, place + 1, int(movie)) for (user, place), movie in np.ndenumerate(best)]
+    with session_settings(spark, {"spark.reelkin.vectorsPerBlock": 200}):
+        with stages_run(spark) as stages:
+            assert_same_rows(model.recommend(5).drop("score"), expected)
+        with session_settings(spark, {"spark.reelkin.broadcastBytes": 0}):
+            assert_same_rows(model.recommend(5).drop("score"), expected)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < movies.nbytes / 2
