@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrays import ListColumn, flat_values, list_lengths, to_matrix
-from reelkin.operators.skew import NARROW_ROW_BYTES, fits_broadcast, summarize_by
+from reelkin.functions.arrays import ListColumn, compress_sets, expand_sets, flat_values, list_lengths, to_matrix
+from reelkin.operators.als.parcels import apply_per_block
+from reelkin.operators.skew import NARROW_ROW_BYTES, HotKeys, fits_broadcast
 from reelkin.operators.top import top_per_group
 from reelkin.settings import MAX_TASKS, Limits
 
 _MATCH_SCHEMA = "id bigint, rank int, match bigint, score double"
 _MATCH_TYPES = pa.schema({"id": pa.int64(), "rank": pa.int32(), "match": pa.int64(), "score": pa.float64()})
+_EXCLUSION = np.dtype([("id", np.int64), ("column", np.int64), ("match", np.int64)])
 _SCORES_AT_ONCE = 1_000_000
 # With its exclusions and its results, a seeker takes the room of several candidates.
 _SEEKER_WEIGHT = 4
@@ -46,21 +48,12 @@ def best_matches(
     rows = max(2, for_size, for_speed)
     n_tasks = min(rows * columns, MAX_TASKS)
 
-    def block(name: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(blocks))
-
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
 
-    def per_block(barred: DataFrame) -> DataFrame:
-        groups = barred.distinct().groupBy("id", block("match", columns).alias("column"))
-        return groups.agg(F.collect_list("match").alias("excluded"))
-
-    asking = seekers.select("id", "factors", block("id", rows).alias("row"), every(columns).alias("column"))
+    asking = seekers.select("id", "factors", _block("id", rows).alias("row"), every(columns).alias("column"))
     if excluded is not None:
-        exclusions = summarize_by(excluded.toDF("id", "match").dropna(), ["id"], per_block)
-        asking = asking.join(exclusions, ["id", "column"], "left")
-        asking = asking.withColumn("excluded", F.coalesce("excluded", F.array()))
+        asking = asking.join(_exclusion_sets(excluded, columns), ["id", "column"], "left")
 
     def by_tile(side: DataFrame) -> GroupedData:
         tiled = side.withColumn("tile", (F.col("row") * columns + F.col("column")).cast("int")).drop("row", "column")
@@ -76,11 +69,36 @@ def best_matches(
 
     if rows > limits.cores:
         offered = offered.repartition(limits.tasks_for(rows * n_candidates), "match")
-    offered = offered.select("*", every(rows).alias("row"), block("match", columns).alias("column"))
+    offered = offered.select("*", every(rows).alias("row"), _block("match", columns).alias("column"))
     matches = by_tile(asking).cogroup(by_tile(offered)).applyInArrow(match, _MATCH_SCHEMA)
     return matches if columns == 1 else top_per_group(matches, ["id"], [-F.col("score"), "match"], n)
 
 
+def _block(name: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(blocks))
+
+
+def _exclusion_sets(excluded: DataFrame, columns: int) -> DataFrame:
+    """Per seeker ``id`` and ``column`` of candidates, the ``excluded`` ones as a compressed set.
+
+    A hot seeker's repeats are dropped where they lie, and its columns go to different tasks.
+    """
+    pairs = excluded.toDF("id", "match").dropna()
+    hot = HotKeys.of(pairs, ["id"])
+    if hot.n_keys:
+        pairs = hot.ordinary(pairs).union(hot.crowded(pairs).distinct())
+    n_blocks = Limits.of(pairs.sparkSession).tasks_for(hot.other_rows + hot.total_rows)
+    placed = pairs.withColumn("column", _block("match", columns))
+    placed = placed.withColumn("block", F.pmod(F.hash("id", "column"), F.lit(n_blocks)))
+    schema = "id bigint, column bigint, excluded binary"
+    return apply_per_block(placed, n_blocks, _EXCLUSION, ["id", "match"], _gather_exclusions, schema)
+
+
+def _gather_exclusions(pairs: pa.Table) -> pa.Table:
+    sets = pairs.group_by(["id", "column"], use_threads=False).aggregate([("match", "distinct")])
+    return sets.select(["id", "column"]).append_column("excluded", compress_sets(sets["match_distinct"]))
+
+
 def _match_tile(seekers: pa.Table, candidates: pa.Table, n: int, cosine: bool) -> pa.Table:
     if not len(seekers) or not len(candidates):
         return _MATCH_TYPES.empty_table()
@@ -91,8 +109,9 @@ def _match_tile(seekers: pa.Table, candidates: pa.Table, n: int, cosine: bool) -
     for some in seekers.to_batches(max(1, _SCORES_AT_ONCE // len(matches))):
         scores = _vectors(some["factors"], cosine) @ offered.T
         if "excluded" in some.column_names:
-            owners = np.repeat(np.arange(len(some)), list_lengths(some["excluded"]))
-            barred = matches.get_indexer(flat_values(some["excluded"]))
+            sets = expand_sets(some["excluded"].drop_null())
+            owners = np.repeat(np.flatnonzero(some["excluded"].is_valid()), list_lengths(sets))
+            barred = matches.get_indexer(flat_values(sets))
             scores[owners[barred >= 0], barred[barred >= 0]] = -np.inf
         best = _best_columns(scores, min(n, len(matches)))
         seeker, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))

@@ -122,3 +122,17 @@ def test_recommending_does_not_shuffle_a_catalog_that_fits_a_broadcast(spark):
         with session_settings(spark, {"spark.reelkin.broadcastBytes": 0}):
             assert_same_rows(model.recommend(5).drop("score"), expected)
     assert sum(stage.shuffleWriteBytes() for stage in stages) < movies.nbytes / 2
+
+
+def test_seen_movies_reach_their_users_compressed(spark):
+    """User 0 has seen nothing, and user 1 the same movies many times."""
+    model, users, movies = drawn_model(spark, 41, 3000)
+    seen = spark.range(0, 80_000, numPartitions=2).selectExpr(
+        "if(id < 60000, 1 + id div 1500, 1) AS user_id", "pmod(xxhash64(id), if(id < 60000, 3000, 50)) AS movie_id"
+    )
+    scores = users @ movies.T
+    scores[tuple(column.to_numpy() for column in seen.toArrow())] = -np.inf
+    expected = [(user, place + 1, int(movie)) for (user, place), movie in np.ndenumerate(np.argsort(-scores)[:, :5])]
+    with session_settings(spark, {ROWS_PER_TASK: 10_000}), stages_run(spark) as stages:
+        assert_same_rows(model.recommend(5, exclude=seen).drop("score"), expected)
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 5 * 60_000
