@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from reelkin.operators.similarity.search import similarity_floor
 from reelkin.operators.similarity.sets import movie_sets
 from reelkin.operators.splits import split_at_random, split_by_time
 from reelkin.plans import factors
+from reelkin.plans.shared import in_split_folders
 from reelkin.sources.csv_files import read_csv
 from reelkin.sources.scratch import materialize
 from reelkin.sources.split_folders import read_splits, write_splits
@@ -136,3 +138,16 @@ def test_seen_movies_reach_their_users_compressed(spark):
     with session_settings(spark, {ROWS_PER_TASK: 10_000}), stages_run(spark) as stages:
         assert_same_rows(model.recommend(5, exclude=seen).drop("score"), expected)
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 5 * 60_000
+
+
+def test_splits_for_a_new_folder_are_written_once(spark):
+    labeled = drawn_ratings(spark, 5000, "id div 500").selectExpr("*", "if(ts % 5 = 0, 'test', 'train') AS split")
+    with stages_run(spark) as stages:
+        folder = Path(in_split_folders(labeled).removeprefix("file:"))
+    assert sum(stage.outputRecords() for stage in stages) == 5000
+    assert {path.name for path in folder.iterdir() if path.is_dir()} == {"train", "val", "test"}
+    assert_same_rows(read_splits(spark, str(folder)), labeled)
+
+    fewer = labeled.where("user_id < 3")
+    write_splits(fewer, str(folder), train_files=None)
+    assert_same_rows(read_splits(spark, str(folder)), fewer)
