@@ -76,7 +76,8 @@ class FactorModel:
         side, itself = (self.movies, self.n_movies), self.movies.select("id", "id")
         matches = best_matches(*side, *side, self.settings.rank, n, itself, cosine=True)
         ranked = F.sort_array(F.collect_list(F.struct("rank", "match", "score"))).alias("ranked")
-        return self.movies.join(matches.groupBy("id").agg(ranked), "id", "left").select(
+        lists, row_bytes = matches.groupBy("id").agg(ranked), (1 + n) * NARROW_ROW_BYTES
+        return lookup(self.movies, lists, "id", "left", table_rows=self.n_movies, row_bytes=row_bytes).select(
             F.col("id").alias("movie_id"),
             "n_ratings",
             "factors",

@@ -151,3 +151,13 @@ def test_splits_for_a_new_folder_are_written_once(spark):
     fewer = labeled.where("user_id < 3")
     write_splits(fewer, str(folder), train_files=None)
     assert_same_rows(read_splits(spark, str(folder)), fewer)
+
+
+def test_movie_vectors_are_not_shuffled_again_to_meet_their_neighbors(spark):
+    model, _, movies = drawn_model(spark, 1, 2000)
+    units = movies / np.linalg.norm(movies.astype(float), axis=1, keepdims=True)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), stages_run(spark) as stages:
+        found = sorted(model.similar_movies(2).collect())
+    assert [row.neighbors for row in found] == np.argsort(-units @ units.T)[:, 1:3].tolist()
+    assert [row.factors for row in found] == movies.tolist()
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 3 * movies.nbytes
